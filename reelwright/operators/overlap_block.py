@@ -1,0 +1,44 @@
+"""The part of :mod:`reelwright.operators.overlap` that runs inside a task."""
+
+import numpy as np
+import pyarrow as pa
+
+COLUMNS = ("item", "size", "partner", "partner_size", "counted", "via_hubs")
+
+
+def _entries(table: pa.Table, column: str) -> np.ndarray:
+    return table[column].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+
+
+def count_overlaps(block: pa.Table, k: int, min_shared: int, part_size: int) -> pa.Table:
+    """Add up the baskets of each item's members, and keep only the item's ``k`` best partners.
+
+    A row holds one member's basket and the member's ``own`` items in this block. An item with more
+    than ``part_size`` members has only some of them here, so all of its counts are passed on.
+    """
+    items, sizes, hubs = (_entries(block, f"own_{name}") for name in ("item", "size", "hubs"))
+    partners, partner_sizes, partner_hubs = (_entries(block, n) for n in ("item", "size", "hubs"))
+    row_of_item = block["own_item"].combine_chunks().value_parent_indices().to_numpy()
+    basket_sizes = block["item"].combine_chunks().value_lengths().to_numpy().astype(np.int64)
+    basket_ends = np.cumsum(basket_sizes)
+    partners, first, codes = np.unique(partners, return_index=True, return_inverse=True)
+    partner_sizes, partner_hubs = partner_sizes[first], partner_hubs[first]
+
+    results = []
+    by_item = np.argsort(items)
+    for entries in np.split(by_item, np.flatnonzero(np.diff(items[by_item])) + 1):
+        item, size, rows = items[entries[0]], sizes[entries[0]], row_of_item[entries]
+        lengths = basket_sizes[rows]
+        places = np.repeat(basket_ends[rows] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+        found, counted = np.unique(codes[places], return_counts=True)
+        via_hubs = np.bitwise_count(partner_hubs[found] & hubs[entries[0]])
+        keep = np.flatnonzero(partners[found] != item)
+        if size <= part_size:
+            shared = counted + via_hubs
+            keep = keep[shared[keep] >= min_shared]
+            similarity = shared[keep] / (size + partner_sizes[found[keep]] - shared[keep])
+            keep = keep[np.lexsort((found[keep], -shared[keep], -similarity))[:k]]
+        chosen = found[keep]
+        values = item, size, partners[chosen], partner_sizes[chosen], counted[keep], via_hubs[keep]
+        results.append(np.array(np.broadcast_arrays(*values), dtype=np.int64))
+    return pa.table(dict(zip(COLUMNS, np.hstack(results), strict=True)))
