@@ -15,12 +15,15 @@ DATE_FORMS = (
     r"\d{4}",
 )
 
+_MONTH_INITIALS = ",".join(month[:3] for month in MONTHS.split("|"))
+
 
 def date_form(written: Column) -> Column:
     """Which of ``DATE_FORMS``, counted from 1, the text is; it must be exactly one of them."""
+    starts_with_digit = written < "A"
     return (
         F.when(F.length(written) == 4, 4)
-        .when(written.rlike(r"^\d"), 2)
+        .when(starts_with_digit, 2)
         .when(written.contains(","), 1)
         .when(written.isNotNull(), 3)
     )
@@ -31,19 +34,14 @@ def calendar_date(written: Column) -> Column:
 
     A missing month or day is the first. An impossible day or an implausible year gives null.
     """
-    form = date_form(written)
-    numeric = form == 2
-    year = F.regexp_extract(written, r"\d{4}", 0)
-    month_no = F.array_position(F.split(F.lit(MONTHS), r"\|"), F.regexp_extract(written, r"\w+", 0))
-    month = (
-        F.when(numeric, F.substring(written, 6, 2))
-        .when(form == 4, "1")
+    starts_with_digit = written < "A"
+    year = F.substring(written, F.when(starts_with_digit, 1).otherwise(-4), 4)
+    month_no = F.find_in_set(F.substring(written, 1, 3), F.lit(_MONTH_INITIALS))
+    month_and_day = (
+        F.when(F.length(written) == 4, "1")
+        .when(starts_with_digit, F.overlay(F.substring(written, 6, 5), F.lit("-"), 3))
+        .when(written.contains(","), F.concat_ws("-", month_no, F.substring(written, -8, 2)))
         .otherwise(month_no.cast("string"))
     )
-    day = (
-        F.when(numeric, F.substring(written, 9, 2))
-        .when(form == 1, F.regexp_extract(written, r"\d\d", 0))
-        .otherwise("1")
-    )
     plausible = year.between(str(FIRST_YEAR), str(LAST_YEAR))
-    return F.when(plausible, F.concat_ws("-", year, month, day).try_cast("date"))
+    return F.when(plausible, F.concat_ws("-", year, month_and_day).try_cast("date"))

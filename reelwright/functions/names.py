@@ -1,4 +1,11 @@
-"""Column names taken from data, which may hold dots, spaces, brackets or backticks."""
+"""Names and keys taken from data, which may hold dots, spaces, quotes or backticks.
+
+Expressions that repeat per column or key are written as SQL text throughout the library: one call
+into the JVM then does the work of hundreds.
+"""
+
+import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,4 +18,14 @@ def quoted(name: str) -> str:
 
 def named(name: str) -> Column:
     """The column called ``name``; a dot does not step into a struct."""
-    return F.expr(quoted(name))
+    return F.col(quoted(name))
+
+
+def literal(text: str) -> str:
+    """``text`` as a SQL string. The brace is escaped so that Spark sees no ``${variable}`` in it."""
+    return "'" + re.sub(r"([\\'{])", r"\\\1", text) + "'"
+
+
+def literals(texts: Iterable[str]) -> str:
+    """``texts`` as SQL strings separated by commas."""
+    return ", ".join(map(literal, texts))

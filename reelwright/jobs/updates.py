@@ -91,27 +91,29 @@ def current_catalog(warehouse: FolderWarehouse) -> DataFrame:
 
 
 def start_movies(films: DataFrame, warehouse: FolderWarehouse) -> None:
-    """Build the current film table in full, from clean infobox films and the stored catalog."""
-    current_movies_table(warehouse).replace(build_movies(films, current_catalog(warehouse)))
+    """Build the current film table from clean infobox films and the stored catalog, if need be."""
+    table = current_movies_table(warehouse)
+    if not table.exists():
+        table.replace(build_movies(films, current_catalog(warehouse)))
 
 
-def refresh_movies(
-    films: DataFrame, updates: DataFrame, warehouse: FolderWarehouse, label: str
-) -> None:
+def refresh_movies(films: DataFrame, updates: DataFrame, warehouse: FolderWarehouse) -> None:
     """Apply catalog updates, rebuild only the films they name, and log what changed.
 
-    The log is written before the film table and under the same ``label``, so a run that stops
-    between the two neither loses nor repeats entries when it is started again.
+    The log is written first, labelled with the ``movies_version`` that it leads to. A run that stops
+    anywhere and is started again with the same updates so neither loses nor repeats entries.
     """
-    apply_catalog_updates(updates, warehouse, label)
+    apply_catalog_updates(updates, warehouse)
     named_ids = split_updates(updates)[0].select("id").distinct()
     movies = current_movies_table(warehouse)
     old = movies.read().join(named_ids.toDF("kaggle_id"), "kaggle_id", "semi")
     new = build_movies(films, current_catalog(warehouse).join(named_ids, "id", "semi"))
     changes = materialize(movie_changes(old.select(*MOVIE_COLUMNS), new))
-    notable = changes.where("changed_columns IS DISTINCT FROM ''")
-    warehouse.table(MOVIE_CHANGES).append(notable.withColumn("label", F.lit(label)), label)
-    movies.upsert(changes.selectExpr(*MOVIE_COLUMNS, f"change_type = 'delete' AS {DELETED}"), label)
+    version = movies.version() + 1
+    entries = changes.where("changed_columns IS DISTINCT FROM ''")
+    change_log = warehouse.table(MOVIE_CHANGES)
+    change_log.append(entries.withColumn("movies_version", F.lit(version)), label=str(version))
+    movies.upsert(changes.selectExpr(*MOVIE_COLUMNS, f"change_type = 'delete' AS {DELETED}"))
 
 
 def _earliest_films(records: DataFrame) -> DataFrame:
@@ -124,10 +126,14 @@ def _earliest_films(records: DataFrame) -> DataFrame:
 def start_scraped_films(
     infoboxes: DataFrame, warehouse: FolderWarehouse, file_id_type: str = "bigint"
 ) -> None:
-    """Store the films of the first scrape. Later files may be identified by number or by path."""
-    no_file = {"file_id": F.lit(None).cast(file_id_type), "element_no": F.lit(None).cast("int")}
-    films = _earliest_films(page_records(infoboxes).withColumns(no_file))
-    insert_missing(scraped_films_table(warehouse), films)
+    """Store the films of the first scrape, unless there are stored films already.
+
+    ``file_id_type`` is ``string`` if later files will be identified by their paths.
+    """
+    table = scraped_films_table(warehouse)
+    if not table.exists():
+        no_file = {"file_id": F.lit(None).cast(file_id_type), "element_no": F.lit(None).cast("int")}
+        table.replace(_earliest_films(page_records(infoboxes).withColumns(no_file)))
 
 
 def merge_scrape_files(files: DataFrame, warehouse: FolderWarehouse) -> None:

@@ -5,21 +5,22 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.conversions import is_blank
+from reelwright.models.linear import linear_score
 from reelwright.plans.catalog import entry_names
 from reelwright.scratch import materialize, materialize_with
 
 HOLDOUT_FROM = date(2012, 1, 1)
 
-# The genre model has one weight per genre and hashed word, and these two bound its size.
+# The genre model has one weight per genre and word, and these two bound its size.
 MAX_GENRES = 128
-WORD_BUCKETS = 2**16
+MAX_WORDS = 2**16
 
 
 def _row_use(is_known: Column, holdout_from: date) -> Column:
@@ -57,21 +58,22 @@ def estimate_revenue(catalog: DataFrame, holdout_from: date = HOLDOUT_FROM) -> D
     elif seen["lowest"] == seen["highest"]:
         estimate = F.lit(math.exp(seen["lowest"]))
     else:
-        films = films.withColumn("features", array_to_vector(F.col("signals")))
-        regression = LinearRegression(solver="normal", regParam=0.01)
-        films = regression.fit(films.where("label IS NOT NULL")).transform(films)
-        estimate = F.exp(F.least(F.greatest("prediction", F.lit(seen["lowest"])), F.lit(seen["highest"])))
+        features = array_to_vector(F.col("signals"))
+        training = films.where("label IS NOT NULL").withColumn("features", features)
+        model = LinearRegression(solver="normal", regParam=0.01).fit(training)
+        at_least_lowest = F.greatest(linear_score("signals", model), F.lit(seen["lowest"]))
+        estimate = F.exp(F.least(at_least_lowest, F.lit(seen["highest"])))
     return films.select("pos", "row_use", "revenue", estimate.alias("estimated_revenue"))
 
 
 def predict_genres(catalog: DataFrame, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
     """For each clean row with an overview: ``pos``, ``row_use``, ``genre`` and ``predicted_genre``.
 
-    A film's genre is the first it lists. Naive Bayes over the distinct words of the whole overview
+    A film's genre is the first it lists. Naive Bayes over the word counts of the whole overview
     chooses among the ``MAX_GENRES`` most frequent training genres.
     """
     genre = F.get(entry_names("genres"), 0)
-    words = F.array_distinct(F.regexp_extract_all(F.lower("overview"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+    words = F.split(F.lower("overview"), r"[^\p{L}\p{M}\p{N}]+")
     films = materialize(
         catalog.where(~is_blank(F.col("overview"))).select(
             "pos",
@@ -86,8 +88,8 @@ def predict_genres(catalog: DataFrame, holdout_from: date = HOLDOUT_FROM) -> Dat
     predicted = F.lit(None).cast("string")
     if genres:
         names = F.lit(genres)
-        hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS)
-        classifier = Pipeline(stages=[hashing, NaiveBayes(smoothing=0.03)])
+        word_counts = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_WORDS)
+        classifier = Pipeline(stages=[word_counts, NaiveBayes(smoothing=0.3)])
         labelled = training.withColumn("label", F.array_position(names, F.col("genre")) - 1.0)
         films = classifier.fit(labelled).transform(films)
         predicted = F.get(names, F.col("prediction").cast("int"))

@@ -6,10 +6,11 @@ joined pairs that it takes for made ones are the suspects (Elkan and Noto, 2008)
 """
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelwright.models.linear import linear_score
 from reelwright.plans.identity import comparable_title
 from reelwright.plans.movies import MEASURES
 from reelwright.scratch import materialize_counted, materialize_with
@@ -69,10 +70,10 @@ def score_matches(matches: DataFrame) -> DataFrame:
     if found["made"]:
         # Squashing keeps a unit error in one figure from outweighing all other evidence.
         signals = ", ".join(f"nanvl(coalesce(tanh({g}), 0), 0), int({g} IS NULL)" for g in GAPS)
-        examples = examples.withColumn("features", array_to_vector(F.expr(f"array({signals})")))
+        examples = examples.withColumn("signals", F.expr(f"array({signals})"))
         classifier = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4)
-        examples = classifier.fit(examples).transform(examples)
-        looks_made = F.get(vector_to_array(F.col("probability")), 1)
+        model = classifier.fit(examples.withColumn("features", array_to_vector(F.col("signals"))))
+        looks_made = 1 / (1 + F.exp(-linear_score("signals", model)))
         typical = examples.where("label = 1").agg(F.avg(looks_made)).first()[0]
         odds_ratio = F.try_divide(looks_made * (1 - typical), (1 - looks_made) * typical)
         probability = F.least(odds_ratio, F.lit(1.0))

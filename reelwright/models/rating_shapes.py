@@ -24,6 +24,8 @@ def cluster_shapes(ratings: DataFrame, clusters: int = 6, min_ratings: int = 50)
     cluster_no = F.lit(1)
     if film_count:
         shapes = films.withColumn("features", array_to_vector(F.col("shape")))
-        films = KMeans(k=clusters, maxIter=100, tol=1e-3, seed=1).fit(shapes).transform(shapes)
+        # Only the row solver copes with fewer distinct shapes than clusters.
+        k_means = KMeans(k=clusters, solver="row", maxIter=100, tol=1e-3, seed=1)
+        films = k_means.fit(shapes).transform(shapes)
         cluster_no = F.col("prediction") + 1
     return films.select("movie_id", "rating_count", cluster_no.alias("cluster_no"))

@@ -22,11 +22,18 @@ def _require(df: DataFrame, names: Iterable[str]) -> None:
         raise KeyError(f"No such columns: {sorted(missing)}")
 
 
+def by_position(df: DataFrame) -> DataFrame:
+    """``df`` with its columns named ``_0``, ``_1`` and so on, which are safe in any expression."""
+    return df.toDF(*(f"_{index}" for index in range(len(df.columns))))
+
+
 def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep the named columns, in the order given."""
     _require(df, names)
-    slots = {name: f"_{index}" for index, name in enumerate(df.columns)}
-    return df.toDF(*slots.values()).selectExpr(*(f"{slots[n]} AS {quoted(n)}" for n in names))
+    columns = df.columns
+    if all(map(str.isidentifier, names)) and len(set(map(str.lower, columns))) == len(columns):
+        return df.selectExpr(*map(quoted, names))
+    return by_position(df).selectExpr(*(f"_{columns.index(name)}" for name in names)).toDF(*names)
 
 
 def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -38,7 +45,7 @@ def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename columns all at once, so that two may swap names."""
     _require(df, mapping)
-    return df.toDF(*(mapping.get(name, name) for name in df.columns))
+    return df.toDF(*(mapping.get(name, name) for name in df.columns)) if mapping else df
 
 
 def discover_columns(values: DataFrame, limit: int = MAX_DISCOVERED_COLUMNS) -> list:
@@ -79,7 +86,8 @@ def sparse_columns(
 
 def drop_sparse_columns(df: DataFrame, max_null_ratio: float = MAX_NULL_RATIO) -> DataFrame:
     """Remove columns that are null in at least ``max_null_ratio`` of the rows. Runs one job."""
-    counts = df.select(fill_counts(df.columns)).first()[0]
+    slots = by_position(df)
+    counts = slots.select(fill_counts(slots.columns)).first()[0]
     return drop_columns(df, sparse_columns(df.columns, counts, max_null_ratio))
 
 

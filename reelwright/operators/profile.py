@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.functions.names import named, quoted
+from reelwright.functions.names import literals, named, quoted
 from reelwright.functions.patterns import matches_any
 from reelwright.operators.columns import fill_counts, fill_nulls
 from reelwright.operators.filters import filter_not_null
@@ -14,7 +14,7 @@ from reelwright.operators.filters import filter_not_null
 
 def _per_name(summary: DataFrame, names: Sequence[str]) -> DataFrame:
     """Repeat a one-row summary for each name, with the name's zero-based ``index``."""
-    return summary.select("*", F.posexplode(F.lit(list(names))).alias("index", "column_name"))
+    return summary.selectExpr("*", f"posexplode(array({literals(names)})) AS (index, column_name)")
 
 
 def row_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
@@ -28,7 +28,7 @@ def row_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
 
 def schema_profile(df: DataFrame) -> DataFrame:
     """Per column: ``column_no`` from 1, its name, ``data_type``, and its null and filled counts."""
-    types = F.lit([kind for _, kind in df.dtypes]).alias("types")
+    types = F.expr(f"array({literals(kind for _, kind in df.dtypes)}) AS types")
     summary = df.select(fill_counts(df.columns).alias("counts"), types)
     return _per_name(summary, df.columns).selectExpr(
         "index + 1 AS column_no",

@@ -5,36 +5,38 @@ identify the record. The map tells an absent key from one that holds JSON null,
 list, which a table with an inferred schema cannot. It is null for an unreadable record.
 """
 
-import operator
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.functions.names import quoted
-from reelwright.operators.columns import discover_columns
+from reelwright.functions.names import literal, literals, quoted
+from reelwright.operators.columns import by_position, discover_columns
 
 FIELDS = "fields"
 FIELDS_TYPE = "map<string, variant>"
 
 
+def _first_present(keys: Iterable[str]) -> str:
+    return f"coalesce({', '.join(f'{FIELDS}[{literal(key)}]' for key in keys)})"
+
+
 def field(*keys: str) -> Column:
     """The cell under the first of ``keys`` that the record has, even if it holds JSON null."""
-    return reduce(F.nvl, (F.element_at(FIELDS, key) for key in keys))
+    return F.expr(_first_present(keys))
 
 
 def has_keys(
     any_of: Sequence[str] = (), all_of: Sequence[str] = (), none_of: Sequence[str] = ()
 ) -> Column:
-    """Whether a readable record has one of ``any_of``, each of ``all_of`` and none of ``none_of``."""
-    tests = [F.isnotnull(FIELDS)]
-    tests += [F.isnotnull(field(key)) for key in all_of]
+    """Whether a readable record has one of ``any_of``, all of ``all_of`` and no ``none_of``."""
+    tests = [f"{FIELDS} IS NOT NULL"]
+    tests += [f"{_first_present([key])} IS NOT NULL" for key in all_of]
     if any_of:
-        tests.append(F.isnotnull(field(*any_of)))
+        tests.append(f"{_first_present(any_of)} IS NOT NULL")
     if none_of:
-        tests.append(F.isnull(field(*none_of)))
-    return reduce(operator.and_, tests)
+        tests.append(f"{_first_present(none_of)} IS NULL")
+    return F.expr(" AND ".join(tests))
 
 
 def filter_by_keys(
@@ -49,9 +51,11 @@ def filter_by_keys(
 
 def fold_keys_to_map(records: DataFrame, keys: Sequence[str], into: str) -> DataFrame:
     """Move ``keys`` out of each record into the map column ``into``, null if it has none."""
-    moved = F.map_filter(FIELDS, lambda key, _: key.isin(*keys))
-    kept = F.map_filter(FIELDS, lambda key, _: ~key.isin(*keys))
-    return records.withColumns({into: F.when(F.size(moved) > 0, moved), FIELDS: kept})
+    is_moved = f"key IN ({literals(keys)})"
+    has_any = f"exists(map_keys({FIELDS}), key -> {is_moved})"
+    moved = f"if({has_any}, map_filter({FIELDS}, (key, cell) -> {is_moved}), NULL)"
+    kept = f"if({has_any}, map_filter({FIELDS}, (key, cell) -> NOT {is_moved}), {FIELDS})"
+    return records.withColumns({into: F.expr(moved), FIELDS: F.expr(kept)})
 
 
 def merge_synonym_keys(records: DataFrame, synonyms: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -59,31 +63,34 @@ def merge_synonym_keys(records: DataFrame, synonyms: Mapping[str, Sequence[str]]
 
     The standard key's own cell ranks last. Cells are never combined.
     """
-    ranked = {standard: (*others, standard) for standard, others in synonyms.items()}
-    involved = [key for keys in ranked.values() for key in keys]
-    winners = F.map_from_arrays(F.lit(list(ranked)), F.array(*(field(*k) for k in ranked.values())))
-    merged = F.map_concat(
-        F.map_filter(FIELDS, lambda key, _: ~key.isin(involved)),
-        F.map_filter(winners, lambda _, cell: F.isnotnull(cell)),
-    )
-    return records.withColumn(FIELDS, merged)
+    ranked = [(*others, standard) for standard, others in synonyms.items()]
+    involved = literals(key for keys in ranked for key in keys)
+    winners = ", ".join(f"{literal(keys[-1])}, {_first_present(keys)}" for keys in ranked)
+    merged = f"""
+        map_concat(
+            map_filter({FIELDS}, (key, cell) -> key NOT IN ({involved})),
+            map_filter(map({winners}), (key, cell) -> cell IS NOT NULL))
+    """
+    return records.withColumn(FIELDS, F.expr(merged))
 
 
 def explode_fields(records: DataFrame, *keep: str | Column) -> DataFrame:
     """One row per record and key, with the columns ``keep``, ``key`` and ``cell``."""
-    return records.select(*keep, F.explode(FIELDS).alias("key", "cell"))
+    # Ahead of an inner explode Spark adds a test for emptiness that computes the map twice more.
+    cells = records.select(*keep, F.explode_outer(FIELDS).alias("key", "cell"))
+    return cells.where("key IS NOT NULL")
 
 
 def _distinct_names(keys: Iterable[str], reserved: Iterable[str]) -> list[str]:
     """Names that differ in more than case: "Date" and "date" become "Date" and "date_2"."""
-    taken = {name.lower() for name in reserved}
+    taken = {name.casefold() for name in reserved}
     names = []
     for key in keys:
         name, copy = key, 1
-        while not name or name.lower() in taken:
+        while not name or name.casefold() in taken:
             copy += 1
             name = f"{key}_{copy}"
-        taken.add(name.lower())
+        taken.add(name.casefold())
         names.append(name)
     return names
 
@@ -95,20 +102,25 @@ def records_to_table(records: DataFrame, keys: Sequence[str] | None = None) -> D
     another column's gets a numbered suffix.
     """
     if keys is None:
-        keys = discover_columns(explode_fields(records).select("key"))
+        keys = discover_columns(records.select(F.explode(F.map_keys(FIELDS))))
     others = [name for name in records.columns if name != FIELDS]
-    names = _distinct_names(keys, records.columns)
-    return records.withColumns(dict(zip(names, map(field, keys), strict=True))).selectExpr(
-        *map(quoted, others),
-        *(f"if(is_variant_null({name}), NULL, {name}) AS {name}" for name in map(quoted, names)),
+    if not keys:
+        return records.drop(FIELDS)
+    # One loop over the keys: a lookup per column would generate a method too long for the JIT.
+    # The map is also named outside the loop, or Spark would move its computation into it.
+    looked_up = f"transform(array({literals(keys)}), key -> {FIELDS}[key])"
+    cells = f"transform({looked_up}, cell -> if(is_variant_null(cell), NULL, cell))"
+    return (
+        records.withColumn(FIELDS, F.expr(f"if({FIELDS} IS NULL, NULL, {cells})"))
+        .selectExpr(*map(quoted, others), *(f"{FIELDS}[{index}]" for index in range(len(keys))))
+        .toDF(*others, *_distinct_names(keys, others))
     )
 
 
-def cells_to_text(df: DataFrame) -> DataFrame:
-    """Turn every variant column into text that any sink takes: strings as they are, else JSON."""
-    return df.selectExpr(
-        *(
-            f"string({quoted(name)}) AS {quoted(name)}" if kind == "variant" else quoted(name)
-            for name, kind in df.dtypes
-        )
+def cells_to_text(df: DataFrame, but: Collection[str] = ()) -> DataFrame:
+    """Turn variant columns into text that any sink takes: strings as they are, the rest as JSON."""
+    texts = (
+        f"string(_{index})" if kind == "variant" and name not in but else f"_{index}"
+        for index, (name, kind) in enumerate(df.dtypes)
     )
+    return by_position(df).selectExpr(*texts).toDF(*df.columns)

@@ -67,9 +67,10 @@ def normalize_money(
 
     With ``citations``, marks are removed first, which rescues amounts like "$12[3] million".
     """
-    text = last_bound(prose(_cell(column)))
-    df = df.withColumn(column, without_citations(text) if citations else text)
-    df = extract_forms(df, column, MONEY_FORMS.values(), ignore_case=True)
+    text = last_bound(flat_text(_cell(column)))
+    if citations:
+        text = without_citations(text)
+    df = df.withColumn(column, first_match(text, MONEY_FORMS.values(), ignore_case=True))
     return _replace(df, column, dollars(named(column)), into)
 
 

@@ -167,10 +167,11 @@ def tabulate_films(firsts: DataFrame) -> DataFrame:
     """
     fields = TEXT_FIELDS | MEASURE_FIELDS
     columns = list(fields.values())
-    cells = rename_columns(records_to_table(firsts.select("pos", "imdb_id", FIELDS), list(fields)), fields)
+    table = records_to_table(firsts.select("pos", "imdb_id", FIELDS), list(fields))
+    cells = cells_to_text(rename_columns(table, fields), but=MEASURE_FIELDS.values())
     observation = Observation()
     counted = cells.observe(observation, fill_counts(columns).alias("counts"))
-    films = materialize(cells_to_text(parse_measures(counted)))
+    films = materialize(parse_measures(counted))
     sparse = sparse_columns(columns, observation.get["counts"])
     return films.withColumns({c: F.lit(None).cast(films.schema[c].dataType) for c in sparse})
 

@@ -10,7 +10,8 @@ from reelwright.jobs import ingest, load
 from reelwright.operators.records import FIELDS
 from reelwright.plans.infoboxes import string_field
 from reelwright.queries.inputs import read_ratings
-from reelwright.sinks.warehouse import AUDIT_TABLE, scratch_warehouse
+from reelwright.sinks.warehouse import load_metrics as read_audit
+from reelwright.sinks.warehouse import scratch_warehouse
 from reelwright.sources.csv_records import OK
 from reelwright.sources.json_records import RECORD
 from reelwright.sources.locations import SourceLocations
@@ -43,7 +44,7 @@ def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the audit table says about one run of the whole load, apart from its timings."""
     warehouse = scratch_warehouse(spark)
     load.load_warehouse(spark, SourceLocations.in_data_folder(data_dir), warehouse.root)
-    return warehouse.table(AUDIT_TABLE).read().select("table_name", "action", "rows_loaded")
+    return read_audit(warehouse).select("table_name", "action", "rows_loaded")
 
 
 def build_movies(spark: SparkSession, data_dir: str) -> DataFrame:

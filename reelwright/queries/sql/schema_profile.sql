@@ -1,9 +1,11 @@
 -- uses: build_movies
 WITH counts AS (
-    SELECT {'column_name': any_value(alias(COLUMNS(*))), 'data_type': typeof(any_value(COLUMNS(*))),
-            'null_count': count(*) - count(COLUMNS(*)), 'filled_count': count(COLUMNS(*))}
+    SELECT {'data_type': replace(lower(typeof(any_value(COLUMNS(*)))), 'varchar', 'string'),
+            'null_count': count(*) - count(COLUMNS(*)),
+            'filled_count': count(COLUMNS(*))}
     FROM build_movies
-), listed AS (SELECT [*COLUMNS(*)] AS entries FROM counts)
-SELECT * REPLACE (replace(lower(data_type), 'varchar', 'string') AS data_type)
-FROM (SELECT generate_subscripts(entries, 1)::INTEGER AS column_no, unnest(entries, recursive := true)
-      FROM listed)
+), named AS (
+    SELECT {'column_name': alias(COLUMNS(*)), 'figures': COLUMNS(*)} FROM counts
+)
+SELECT generate_subscripts(entries, 1)::INTEGER AS column_no, unnest(entries, recursive := true)
+FROM (SELECT [*COLUMNS(*)] AS entries FROM named)

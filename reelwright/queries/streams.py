@@ -52,7 +52,7 @@ def stream_ratings_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and mean of each delivery's ratings by the language of the rated film."""
     warehouse, schedule = _new_run(spark)
     stream = replay(read_ratings(spark, data_dir))
-    ratings.total_by_language(stream, read_movies(spark, data_dir), warehouse, schedule)
+    ratings.total_by_language(stream, warehouse, schedule, read_movies(spark, data_dir))
     return ratings.language_ratings_table(warehouse).read().drop("rating_sum")
 
 

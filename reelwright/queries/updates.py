@@ -34,7 +34,7 @@ def refresh_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     updates.start_catalog(read_table(spark, data_dir, "film_catalog"), warehouse)
     updates.start_movies(films, warehouse)
     later_exports = read_table(spark, data_dir, "catalog_updates")
-    updates.refresh_movies(films, later_exports, warehouse, label="catalog_updates")
+    updates.refresh_movies(films, later_exports, warehouse)
     changes = warehouse.table(updates.MOVIE_CHANGES).read()
     return changes.select(
         "kaggle_id", "change_type", "changed_columns", "title", "runtime", "budget", "revenue"

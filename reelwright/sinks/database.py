@@ -3,17 +3,20 @@
 Spark commits each partition on its own, so a plain JDBC write can stop halfway, and a task that is
 retried after its executor was lost can insert its rows twice. Here executors fill a staging table,
 its rows are counted, and one transaction then publishes them. That needs a database with
-transactional DDL, such as PostgreSQL. Labels work as they do for folder tables.
+transactional DDL, such as PostgreSQL. Labels work as they do for folder tables. NaN, which many
+databases reject, is stored as null.
 """
 
 import logging
+import math
 import uuid
 from collections.abc import Mapping
 from contextlib import closing
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwright.scratch import materialize_counted
 from reelwright.sinks.folders import BATCH_ROWS, label_tag
 
 LABELS_TABLE = "load_labels"
@@ -51,14 +54,12 @@ class DatabaseTable:
         entry = (F.col("table_name") == self.name) & (F.col("label") == label_tag(label))
         return not self._read(LABELS_TABLE).where(entry).isEmpty()
 
-    def append(
-        self, rows: DataFrame, label: str | None = None, batch_rows: int = BATCH_ROWS
-    ) -> None:
-        """Add ``rows``, sending at most ``batch_rows`` of them at a time."""
+    def append(self, rows: DataFrame, label: str | None = None, batch_rows: int = BATCH_ROWS) -> int:
+        """Add ``rows``, sending at most ``batch_rows`` at a time, and return how many were added."""
         if self.has_label(label):
-            return
+            return 0
         self._create_if_missing(rows, self.name)
-        staging = self._stage(rows, batch_rows)
+        staging, row_count = self._stage(rows, batch_rows)
         columns = ", ".join('"' + column.replace('"', '""') + '"' for column in rows.columns)
         statements = [f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"]
         if label is not None:
@@ -69,10 +70,11 @@ class DatabaseTable:
             self._transaction(*statements)
         finally:
             self._transaction(f"DROP TABLE {staging}")
+        return row_count
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table, whatever rows and columns it had."""
-        staging = self._stage(rows, BATCH_ROWS)
+    def replace(self, rows: DataFrame) -> int:
+        """Make ``rows`` the table, whatever rows and columns it had, and return their number."""
+        staging, row_count = self._stage(rows, BATCH_ROWS)
         try:
             self._create_if_missing(rows, self.name)
             self._transaction(
@@ -82,24 +84,28 @@ class DatabaseTable:
             )
         finally:
             self._transaction(f"DROP TABLE {staging}")
+        return row_count
 
-    def _stage(self, rows: DataFrame, batch_rows: int) -> str:
-        """Write ``rows`` to a new table, exactly once each, and return its name."""
+    def _stage(self, rows: DataFrame, batch_rows: int) -> tuple[str, int]:
+        """Write ``rows`` to a new table, exactly once each; return its name and their number.
+
+        The rows are computed first, on the whole cluster and not just in the tasks that connect.
+        """
+        rows, row_count = materialize_counted(rows.replace(math.nan, None))
         request_rows = min(batch_rows, int(self.options.get("batchsize", _ROWS_PER_REQUEST)))
         options = {"numPartitions": str(_CONNECTIONS), **self.options, "batchsize": str(request_rows)}
         for _ in range(STAGING_ATTEMPTS):
-            staging, sent, complete = f"staging_{uuid.uuid4().hex}", Observation(), False
+            staging, complete = f"staging_{uuid.uuid4().hex}", False
             self._create_if_missing(rows, staging)
             try:
-                counted = rows.observe(sent, F.count("*").alias("rows"))
-                counted.write.jdbc(self.url, staging, "append", options)
+                rows.write.jdbc(self.url, staging, "append", options)
                 arrived = self._read(f"(SELECT COUNT(*) AS n FROM {staging}) counted").first()[0]
-                complete = arrived == sent.get["rows"]
+                complete = arrived == row_count
             finally:
                 if not complete:
                     self._transaction(f"DROP TABLE {staging}")
             if complete:
-                return staging
+                return staging, row_count
             log.warning("A retried task doubled rows meant for %s; staging them again.", self.name)
         raise RuntimeError(f"The rows for {self.name} could not be staged exactly once.")
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.operators.ordering import dedup_first
@@ -63,6 +63,10 @@ class _VersionedFolder:
         """Whether any write has completed."""
         return bool(self._versions())
 
+    def version(self) -> int:
+        """The number of the latest completed write; 0 before the first."""
+        return max((version.number for version in self._versions()), default=0)
+
     def has_label(self, label: str | None) -> bool:
         """Whether a write with this label has completed."""
         return label is not None and any(v.tag == label_tag(label) for v in self._versions())
@@ -93,7 +97,7 @@ class _VersionedFolder:
     ) -> None:
         if self.has_label(label):
             return
-        number = max((version.number for version in self._versions()), default=0) + 1
+        number = self.version() + 1
         folder = f"{_VERSION}={number:010d}-{action}-{label_tag(label)}-{uuid.uuid4().hex[:8]}"
         (
             rows.write.option("maxRecordsPerFile", batch_rows)
@@ -111,15 +115,13 @@ class _VersionedFolder:
 class FolderTable(_VersionedFolder):
     """A table that is appended to or replaced as a whole."""
 
-    def append(
-        self, rows: DataFrame, label: str | None = None, batch_rows: int = BATCH_ROWS
-    ) -> None:
-        """Add ``rows``, in files of at most ``batch_rows`` rows."""
-        self._write(rows, _APPEND, label, batch_rows)
+    def append(self, rows: DataFrame, label: str | None = None, batch_rows: int = BATCH_ROWS) -> int:
+        """Add ``rows``, in files of at most ``batch_rows`` rows, and return how many were added."""
+        return 0 if self.has_label(label) else self._write_counted(rows, _APPEND, label, batch_rows)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table, whatever rows and columns it had."""
-        self._write(rows, _REPLACE, None)
+    def replace(self, rows: DataFrame) -> int:
+        """Make ``rows`` the table, whatever rows and columns it had, and return their number."""
+        return self._write_counted(rows, _REPLACE, None, BATCH_ROWS)
 
     def live_folders(self) -> list[str]:
         """The plain Parquet folders that make up the table now, for other tools to read."""
@@ -129,6 +131,11 @@ class FolderTable(_VersionedFolder):
         """The table as it is now. Later writes do not affect the result."""
         return self._scan(self.live_folders()).drop(_VERSION)
 
+    def _write_counted(self, rows: DataFrame, action: str, label: str | None, batch_rows: int) -> int:
+        written = Observation()
+        self._write(rows.observe(written, F.expr("count(1) AS rows")), action, label, batch_rows)
+        return written.get["rows"]
+
 
 class PartitionedTable(_VersionedFolder):
     """A table with one folder per value of a column. A write replaces the partitions it has."""

@@ -3,11 +3,10 @@
 import logging
 import re
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.scratch import scratch_path
 from reelwright.sinks.database import DatabaseTable
@@ -87,11 +86,9 @@ class LoadReport:
     seconds: float
 
 
-def load_metrics(rows: DataFrame, write: Callable[[DataFrame], None]) -> tuple[int, float]:
-    """Run ``write`` on ``rows``; return how many it took, counted on the way, and the seconds."""
-    observation, started = Observation(), time.monotonic()
-    write(rows.observe(observation, F.count("*").alias("rows")))
-    return observation.get["rows"], time.monotonic() - started
+def load_metrics(warehouse: Warehouse) -> DataFrame:
+    """The audit table: one :class:`LoadReport` per load, with the time it ``finished_at``."""
+    return warehouse.table(AUDIT_TABLE).read()
 
 
 def _record(warehouse: Warehouse, report: LoadReport) -> LoadReport:
@@ -108,8 +105,9 @@ def _record(warehouse: Warehouse, report: LoadReport) -> LoadReport:
 
 def write_replace(rows: DataFrame, warehouse: Warehouse, name: str) -> LoadReport:
     """Replace a table with ``rows`` and record the load in the audit table."""
-    loaded, seconds = load_metrics(rows, warehouse.table(name).replace)
-    return _record(warehouse, LoadReport(name, "replace", None, loaded, seconds))
+    started = time.monotonic()
+    loaded = warehouse.table(name).replace(rows)
+    return _record(warehouse, LoadReport(name, "replace", None, loaded, time.monotonic() - started))
 
 
 def write_append(
@@ -123,9 +121,10 @@ def write_append(
 
     A ``label`` is loaded and recorded only once, even if a run stopped between the two.
     """
-    table = warehouse.table(name)
+    started, table = time.monotonic(), warehouse.table(name)
     if table.has_label(label):
-        loaded, seconds = rows.count(), 0.0
+        log.info("%s already holds %r, which is not appended again", name, label)
+        loaded = rows.count()
     else:
-        loaded, seconds = load_metrics(rows, lambda df: table.append(df, label, batch_rows))
-    return _record(warehouse, LoadReport(name, "append", label, loaded, seconds))
+        loaded = table.append(rows, label, batch_rows)
+    return _record(warehouse, LoadReport(name, "append", label, loaded, time.monotonic() - started))

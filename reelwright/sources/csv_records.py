@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from reelwright.functions.conversions import INTEGER, PLAIN_DECIMAL
-from reelwright.functions.names import quoted
+from reelwright.functions.names import literals, quoted
 from reelwright.sources.text_files import file_position
 
 OK = "ok"
@@ -62,10 +62,10 @@ def split_csv_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     columns, null where empty or missing, and the record as it was written in ``source_text``.
     """
     header = _fields(F.regexp_extract("file_text", _RECORD, 0))
-    places = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name) - 1)
+    places = f"transform(array({literals(columns)}), name -> int(array_position(header, name)) - 1)"
     records = (
         files.withColumn("header", header)
-        .withColumns({"width": F.size("header"), "places": places.cast("array<int>")})
+        .withColumns({"width": F.size("header"), "places": F.expr(places)})
         .select(
             "file_id",
             "width",

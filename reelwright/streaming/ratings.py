@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.times import utc_day, utc_time
+from reelwright.jobs.load import MOVIES
 from reelwright.operators.joins import lookup_join
 from reelwright.operators.sessions import event_spans, revise_sessions
 from reelwright.plans.ratings import half_star_counts, is_late, is_on_scale, is_timed, rated_month
@@ -12,7 +13,7 @@ from reelwright.sinks.folders import DELETED, FolderTable, KeyedTable
 from reelwright.sinks.merges import accumulate
 from reelwright.sinks.warehouse import FolderWarehouse, Warehouse, write_append
 from reelwright.sources.schemas import RATING_COLUMNS
-from reelwright.streaming.runner import Schedule, run_batches
+from reelwright.streaming.runner import Schedule, run_aggregate, run_batches
 
 DELIVERED_RATINGS = "delivered_ratings"
 SESSION_GAP_SECONDS = 1_800
@@ -54,7 +55,7 @@ def incremental_append(
 
 def count_half_stars(stream: DataFrame, warehouse: FolderWarehouse, schedule: Schedule) -> None:
     """After each batch, store the new counts of the films it touched."""
-    run_batches(half_star_counts(stream), rating_counts_table(warehouse).upsert, schedule, "update")
+    run_aggregate(half_star_counts(stream), rating_counts_table(warehouse), schedule)
 
 
 def track_days(stream: DataFrame, warehouse: FolderWarehouse, schedule: Schedule) -> None:
@@ -68,17 +69,23 @@ def track_days(stream: DataFrame, warehouse: FolderWarehouse, schedule: Schedule
             F.count_if(is_late()).alias("late_count"),
         )
     )
-    run_batches(days, daily_ratings_table(warehouse).upsert, schedule, "update")
+    run_aggregate(days, daily_ratings_table(warehouse), schedule)
 
 
 def total_by_language(
-    stream: DataFrame, movies: DataFrame, warehouse: FolderWarehouse, schedule: Schedule
+    stream: DataFrame,
+    warehouse: FolderWarehouse,
+    schedule: Schedule,
+    movies: DataFrame | None = None,
 ) -> None:
-    """Add each batch to the totals per delivery and language, looking films up in ``movies``.
+    """Add each batch to the totals per delivery and language of the rated film.
 
+    Films are looked up in ``movies``, by default the warehouse's film table as it is at the start.
     A batch is reduced to one row per film and delivery before the lookup.
     """
     table = language_ratings_table(warehouse)
+    if movies is None:
+        movies = warehouse.table(MOVIES).read()
     languages = materialize(
         movies.groupBy(F.col("kaggle_id").alias("movie_id")).agg(
             F.min("original_language").alias("original_language"), F.lit(True).alias("known_film")

@@ -2,17 +2,15 @@
 
 import math
 import threading
-import time
 from collections.abc import Callable
 from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from reelwright.scratch import scratch_path
-from reelwright.sinks.folders import BATCH_ROWS
+from reelwright.sinks.folders import BATCH_ROWS, KeyedTable
 
 _POLL_SECONDS = 0.05
 
@@ -41,7 +39,11 @@ def read_inbox(
     """Stream the files that arrive in a folder. A wrong CSV header or line stops the stream."""
     reader = spark.readStream.format(file_format).schema(schema)
     if file_format == "csv":
-        reader = reader.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        has_text = any(field.dataType == StringType() for field in fields)
+        reader = reader.options(
+            header=True, escape='"', multiLine=has_text, enforceSchema=False, mode="FAILFAST"
+        )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(path)
@@ -74,27 +76,35 @@ def run_batches(
     After a stop, Spark repeats the last batch if it is not sure that it was written. The label is
     the same then, so tables that take a label only once hold every batch exactly once.
     """
-    running: Future[StreamingQuery] = Future()
+    stream_id: Future[str] = Future()
     enough = threading.Event()
     written = 0
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         nonlocal written
-        query = running.result()
-        write_batch(batch, f"{query.id}/{batch_id}")
-        written += 1
-        if written == schedule.max_batches:
+        # Returning would mark the batch as done, so wait in the JVM, where a stop can interrupt.
+        while written == schedule.max_batches:
             enough.set()
-            while query.isActive:
-                time.sleep(_POLL_SECONDS)
+            batch.sparkSession._jvm.java.lang.Thread.sleep(1_000)
+        write_batch(batch, f"{stream_id.result()}/{batch_id}")
+        written += 1
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
     query = writer.start(checkpointLocation=schedule.checkpoint)
-    running.set_result(query)
+    stream_id.set_result(query.id)
     try:
         while query.isActive and not enough.wait(_POLL_SECONDS):
             continue
     finally:
         query.stop()
     query.awaitTermination()
+
+
+def run_aggregate(totals: DataFrame, table: KeyedTable, schedule: Schedule) -> None:
+    """Upsert the groups of a streaming aggregate that each batch changes.
+
+    The rows are totals, not increments, so a repeated batch is harmless and needs no label. It must
+    not be skipped either, because computing it is what brings Spark's state up to date.
+    """
+    run_batches(totals, lambda changed, _: table.upsert(changed), schedule, "update")

@@ -2,16 +2,17 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.queries.definitions import sql_definition
-from reelwright.sources.schemas import TABLES
+from reelwright.sources.schemas import CATALOG_COLUMNS, TABLES
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -27,17 +28,79 @@ def shared_data(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def page(number: int | str, **changes: object) -> dict:
+    """The record of a film page whose link holds ``number`` as its title id."""
+    digits = f"{number:07d}" if isinstance(number, int) else number
+    return {
+        "url": f"https://pages.example/{number}",
+        "title": f"Film {number}",
+        "imdb_link": f"https://titles.example/title/tt{digits}/",
+        "Directed by": "Ana Example",
+        **changes,
+    }
+
+
+def catalog_row(number: int, **changes: object) -> dict:
+    """The text columns of a valid catalog row with ``number`` as its id and its title id."""
+    return {
+        **dict.fromkeys(CATALOG_COLUMNS),
+        "adult": "False",
+        "budget": "1000",
+        "id": str(number),
+        "imdb_id": f"tt{number:07d}",
+        "popularity": "1.5",
+        "release_date": "2000-01-01",
+        "revenue": "3000",
+        "runtime": "90.0",
+        "title": f"Film {number}",
+        "video": "False",
+        **changes,
+    }
+
+
+def raw_frame(spark: SparkSession, table: str, records: Iterable[Mapping | tuple]) -> DataFrame:
+    """Rows in the schema of one of the raw tables."""
+    return frame(spark, TABLES[table], records)
+
+
+def frame(spark: SparkSession, ddl: str, records: Iterable[Mapping | tuple]) -> DataFrame:
+    """Rows of simple types as a frame. Going through Arrow spares starting Python workers."""
+    return spark.createDataFrame(_arrow_table(ddl, records), ddl)
+
+
+def _arrow_table(ddl: str, records: Iterable[Mapping | tuple]) -> pa.Table:
+    columns = (column.rsplit(" ", 1) for column in ddl.split(", "))
+    schema = pa.schema([(name.strip("`"), _ARROW_TYPES[kind]) for name, kind in columns])
+    named = [
+        row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True))
+        for row in records
+    ]
+    return pa.Table.from_pylist(named, schema)
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The plan as text; after an action on ``df`` itself, the one that was run."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def write_data_folder(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
     """Write a data folder with the given rows; the tables that are not named stay empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, ddl in TABLES.items():
-        columns = [column.split() for column in ddl.split(", ")]
-        schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
-        records = [
-            row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True))
-            for row in tables.get(name, ())
-        ]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+        pq.write_table(_arrow_table(ddl, tables.get(name, ())), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -57,7 +120,8 @@ def defined_result(data_dir: str, name: str) -> pa.Table:
 def _sort_key(row: tuple) -> list:
     """Exact values first, so that the last digits of a double cannot reorder rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact + [f"{value:.6e}" for value in row if isinstance(value, float)]
+    doubles = [value for value in row if isinstance(value, float)]
+    return exact + [f"{value:.6e}" for value in doubles] + [f"{value:.16e}" for value in doubles]
 
 
 def _same(left: object, right: object) -> bool:
