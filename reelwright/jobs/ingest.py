@@ -1,12 +1,13 @@
 """Take in raw files: store what can be read, and quarantine the rest with its original text.
 
-Each job appends. Given a ``label``, such as the name of a delivery, running it again adds nothing.
+Each job parses its input once and appends. Given a ``label``, such as the name of a delivery,
+running it again adds nothing.
 """
 
 from pyspark.sql import DataFrame
 
 from reelwright.operators.records import FIELDS
-from reelwright.scratch import cached
+from reelwright.scratch import cached, materialize
 from reelwright.sinks.warehouse import FolderWarehouse, Warehouse
 from reelwright.sources.csv_records import OK, parse_number_lines, split_csv_files
 from reelwright.sources.json_records import RECORD, split_json_arrays
@@ -31,18 +32,18 @@ def ingest_infobox_files(
 
 def ingest_catalog_files(files: DataFrame, warehouse: Warehouse, label: str | None = None) -> None:
     """Store the records of catalog CSV files as text; those of the wrong width are quarantined."""
-    with cached(split_csv_files(files, CATALOG_COLUMNS)) as records:
-        well_formed = records.where("well_formed").drop("well_formed", "source_text")
-        warehouse.table(CATALOG_RECORDS).append(well_formed, label)
-        malformed = records.where("NOT well_formed").drop("well_formed")
-        warehouse.table(CATALOG_FILE_QUARANTINE).append(malformed, label)
+    records = materialize(split_csv_files(files, CATALOG_COLUMNS))
+    well_formed = records.where("well_formed").drop("well_formed", "source_text")
+    warehouse.table(CATALOG_RECORDS).append(well_formed, label)
+    malformed = records.where("NOT well_formed").drop("well_formed")
+    warehouse.table(CATALOG_FILE_QUARANTINE).append(malformed, label)
 
 
 def ingest_rating_lines(lines: DataFrame, warehouse: Warehouse, label: str | None = None) -> None:
     """Store the valid lines of rating CSV files as typed rows. A line sent twice counts once."""
-    with cached(parse_number_lines(lines.distinct(), RATING_FIELDS)) as parsed:
-        is_ok = parsed["status"] == OK
-        records = parsed.where(is_ok).select("file_id", "line_no", *RATING_COLUMNS)
-        warehouse.table(RATING_RECORDS).append(records, label)
-        rejects = parsed.where(~is_ok).drop(*RATING_COLUMNS)
-        warehouse.table(RATING_LINE_QUARANTINE).append(rejects, label)
+    parsed = materialize(parse_number_lines(lines.distinct(), RATING_FIELDS))
+    is_ok = parsed["status"] == OK
+    records = parsed.where(is_ok).select("file_id", "line_no", *RATING_COLUMNS)
+    warehouse.table(RATING_RECORDS).append(records, label)
+    rejects = parsed.where(~is_ok).drop(*RATING_COLUMNS)
+    warehouse.table(RATING_LINE_QUARANTINE).append(rejects, label)

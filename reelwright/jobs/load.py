@@ -12,7 +12,6 @@ from reelwright.plans.infoboxes import (
     column_density,
     film_pages,
     mark_first,
-    page_records,
     standardize_keys,
 )
 from reelwright.plans.movies import build_movies
@@ -62,11 +61,11 @@ def admit_catalog(catalog: DataFrame, warehouse: Warehouse, strict: bool = False
 
 
 def load_movies(
-    infoboxes: DataFrame, catalog: DataFrame, warehouse: Warehouse, strict: bool = False
+    records: DataFrame, catalog: DataFrame, warehouse: Warehouse, strict: bool = False
 ) -> LoadReport:
-    """Clean and reconcile both raw film sources, and replace the table ``movies``."""
+    """Clean and reconcile page records and the raw catalog, and replace the table ``movies``."""
     admitted = admit_catalog(catalog, warehouse, strict)
-    return write_replace(build_movies(clean_infoboxes(infoboxes), admitted), warehouse, MOVIES)
+    return write_replace(build_movies(clean_infoboxes(records), admitted), warehouse, MOVIES)
 
 
 def load_ratings(ratings: DataFrame, warehouse: Warehouse, label: str | None = None) -> LoadReport:
@@ -88,10 +87,10 @@ def load_warehouse(
     them the same ``ratings_label``.
     """
     warehouse = open_warehouse(spark, target, options)
-    infoboxes, catalog = sources.read_infoboxes(spark), sources.read_catalog(spark)
+    records, catalog = sources.read_infoboxes(spark), sources.read_catalog(spark)
     ratings = sources.read_ratings(spark)
     return [
-        load_movies(infoboxes, catalog, warehouse, strict),
+        load_movies(records, catalog, warehouse, strict),
         load_ratings(ratings, warehouse, ratings_label),
     ]
 
@@ -107,12 +106,12 @@ def load_monthly_ratings(ratings: DataFrame, warehouse: FolderWarehouse) -> None
     monthly_ratings_table(warehouse).replace_partitions(with_rating_times(ratings))
 
 
-def load_dense_infoboxes(infoboxes: DataFrame, warehouse: FolderWarehouse) -> None:
+def load_dense_infoboxes(records: DataFrame, warehouse: FolderWarehouse) -> None:
     """Store each film's first record with only the fields that over a tenth of the films fill.
 
     The table ``infobox_columns`` records how each field was judged.
     """
-    films = mark_first(standardize_keys(film_pages(page_records(infoboxes))))
+    films = mark_first(standardize_keys(film_pages(records)))
     density = warehouse.table(INFOBOX_COLUMNS)
     density.replace(column_density(films))
     kept = discover_columns(density.read().where("kept").select("field"))

@@ -100,8 +100,8 @@ def start_movies(films: DataFrame, warehouse: FolderWarehouse) -> None:
 def refresh_movies(films: DataFrame, updates: DataFrame, warehouse: FolderWarehouse) -> None:
     """Apply catalog updates, rebuild only the films they name, and log what changed.
 
-    The log is written first, labelled with the ``movies_version`` that it leads to. A run that stops
-    anywhere and is started again with the same updates so neither loses nor repeats entries.
+    The log is written first, labelled with the version of the film table that it ``applies_to``. A
+    run that stops anywhere and is repeated with the same updates neither loses nor doubles entries.
     """
     apply_catalog_updates(updates, warehouse)
     named_ids = split_updates(updates)[0].select("id").distinct()
@@ -109,10 +109,10 @@ def refresh_movies(films: DataFrame, updates: DataFrame, warehouse: FolderWareho
     old = movies.read().join(named_ids.toDF("kaggle_id"), "kaggle_id", "semi")
     new = build_movies(films, current_catalog(warehouse).join(named_ids, "id", "semi"))
     changes = materialize(movie_changes(old.select(*MOVIE_COLUMNS), new))
-    version = movies.version() + 1
+    version = movies.version()
     entries = changes.where("changed_columns IS DISTINCT FROM ''")
     change_log = warehouse.table(MOVIE_CHANGES)
-    change_log.append(entries.withColumn("movies_version", F.lit(version)), label=str(version))
+    change_log.append(entries.withColumn("applies_to", F.lit(version)), label=str(version))
     movies.upsert(changes.selectExpr(*MOVIE_COLUMNS, f"change_type = 'delete' AS {DELETED}"))
 
 

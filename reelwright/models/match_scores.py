@@ -1,13 +1,13 @@
 """Learn how likely it is that a joined pair describes two different films.
 
 No pair is labelled, but wrong pairs are easy to make: give each page the catalog row of another
-film. A classifier that tells those from the joined pairs learns what a wrong pair looks like, and the
-joined pairs that it takes for made ones are the suspects (Elkan and Noto, 2008).
+film. A classifier that tells those from the joined pairs learns what a wrong pair looks like, and
+the joined pairs that it takes for made ones are the suspects (Elkan and Noto, 2008).
 """
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwright.models.linear import linear_score
@@ -15,7 +15,8 @@ from reelwright.plans.identity import comparable_title
 from reelwright.plans.movies import MEASURES
 from reelwright.scratch import materialize_counted, materialize_with
 
-GAPS = ("title_gap", "year_gap", *(f"{measure}_gap" for measure in MEASURES))
+# Each gap between the sources, with the size beyond which a wider one tells little more.
+GAPS = {"title_gap": 1, "year_gap": 3, "runtime_gap": 0.2, "budget_gap": 1, "revenue_gap": 1}
 
 _SHUFFLE_GROUP_ROWS = 1_000
 
@@ -34,13 +35,21 @@ def _sides(matches: DataFrame) -> DataFrame:
 
 
 def _mismatched(pairs: DataFrame, pair_count: int) -> DataFrame:
-    """Each page with the catalog side of its neighbour in a small, randomly drawn group."""
+    """Each page with the catalog side of its neighbour in a small, randomly drawn group.
+
+    A wrong link often leads to a film of the same name, so half of the pairs keep their titles.
+    """
     groups = max(pair_count // _SHUFFLE_GROUP_ROWS, 1)
     draw = F.xxhash64("catalog_pos")
     shuffled = Window.partitionBy(F.pmod(draw, F.lit(groups))).orderBy(draw)
     other = F.lag(F.struct("imdb_id", "kaggle")).over(shuffled)
-    different = pairs.withColumn("other", other).where("other.imdb_id <> imdb_id")
-    return different.withColumn("kaggle", F.col("other.kaggle")).drop("other")
+    title = F.when(draw < 0, F.col("kaggle.title")).otherwise(F.col("other.kaggle.title"))
+    return (
+        pairs.withColumn("other", other)
+        .where("other.imdb_id <> imdb_id")
+        .withColumn("kaggle", F.col("other.kaggle").withField("title", title))
+        .drop("other")
+    )
 
 
 def _with_gaps(pairs: DataFrame) -> DataFrame:
@@ -50,15 +59,21 @@ def _with_gaps(pairs: DataFrame) -> DataFrame:
         "* EXCEPT (wiki, kaggle)",
         f"try_divide(levenshtein(wiki.title, kaggle.title), {longer_title}) AS title_gap",
         "abs(wiki.year - kaggle.year) AS year_gap",
-        *(f"abs(wiki.{measure} - kaggle.{measure}) AS {measure}_gap" for measure in MEASURES),
+        *(f"nanvl(abs(wiki.{name} - kaggle.{name}), NULL) AS {name}_gap" for name in MEASURES),
     )
 
 
+def _signals() -> Column:
+    """Each gap, squashed so that one unit error cannot outweigh all else, and whether it is known."""
+    pairs = (f"nvl(tanh({gap} / {wide}), 0), int({gap} IS NULL)" for gap, wide in GAPS.items())
+    return F.expr(f"array({', '.join(pairs)})")
+
+
 def score_matches(matches: DataFrame) -> DataFrame:
     """Each match with its ``GAPS``, the fixed rule's ``bad_match`` and a ``mismatch_probability``.
 
     The title gap is the share of characters to edit, and the gaps of the measures are logarithms of
-    ratios. The probability is null if there are too few films to learn from.
+    ratios. The model never sees ``bad_match``. With a single film the probability is null.
     """
     joined, pair_count = materialize_counted(_sides(matches))
     made = _mismatched(joined, pair_count).withColumn("label", F.lit(1.0))
@@ -68,15 +83,13 @@ def score_matches(matches: DataFrame) -> DataFrame:
     )
     probability = F.lit(None).cast("double")
     if found["made"]:
-        # Squashing keeps a unit error in one figure from outweighing all other evidence.
-        signals = ", ".join(f"nanvl(coalesce(tanh({g}), 0), 0), int({g} IS NULL)" for g in GAPS)
-        examples = examples.withColumn("signals", F.expr(f"array({signals})"))
+        examples = examples.withColumn("signals", _signals())
         classifier = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4)
         model = classifier.fit(examples.withColumn("features", array_to_vector(F.col("signals"))))
-        looks_made = 1 / (1 + F.exp(-linear_score("signals", model)))
-        typical = examples.where("label = 1").agg(F.avg(looks_made)).first()[0]
-        odds_ratio = F.try_divide(looks_made * (1 - typical), (1 - looks_made) * typical)
-        probability = F.least(odds_ratio, F.lit(1.0))
+        odds = F.exp(linear_score("signals", model))
+        doubt = examples.where("label = 1").agg(F.avg(1 / (1 + odds))).first()[0]
+        # A pair is surely wrong once its odds reach those of the average made pair.
+        probability = F.least(odds * (doubt / (1 - doubt)), F.lit(1.0))
     return examples.where("label = 0").select(
         "catalog_pos", "imdb_id", *GAPS, "bad_match", probability.alias("mismatch_probability")
     )

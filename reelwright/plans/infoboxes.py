@@ -1,4 +1,4 @@
-"""From scraped pages (``pos``, ``infobox``) to one typed row per film."""
+"""From the records of scraped pages, ordered by ``pos``, to one typed row per film."""
 
 from collections.abc import Sequence
 
@@ -111,7 +111,7 @@ def string_field(key: str) -> Column:
 
 
 def page_records(infoboxes: DataFrame) -> DataFrame:
-    """All scraped pages as a record frame."""
+    """The raw table of scraped pages (``pos``, ``infobox``) as a record frame."""
     return parse_records(infoboxes, "infobox").drop("infobox")
 
 
@@ -126,9 +126,9 @@ def standardize_keys(records: DataFrame) -> DataFrame:
     return merge_synonym_keys(fold_keys_to_map(records, ALTERNATE_TITLE_KEYS, "alt_titles"), SYNONYMS)
 
 
-def first_films(infoboxes: DataFrame) -> DataFrame:
+def first_films(records: DataFrame) -> DataFrame:
     """The earliest record of each film, with standard keys. Pages without an id count as one film."""
-    return standardize_keys(dedup_first(film_pages(page_records(infoboxes)), ["imdb_id"], ["pos"]))
+    return standardize_keys(dedup_first(film_pages(records), ["imdb_id"], ["pos"]))
 
 
 def mark_first(films: DataFrame) -> DataFrame:
@@ -176,9 +176,9 @@ def tabulate_films(firsts: DataFrame) -> DataFrame:
     return films.withColumns({c: F.lit(None).cast(films.schema[c].dataType) for c in sparse})
 
 
-def clean_infoboxes(infoboxes: DataFrame) -> DataFrame:
+def clean_infoboxes(records: DataFrame) -> DataFrame:
     """One typed row per film, from its earliest page. Later copies never fill its gaps."""
-    return tabulate_films(first_films(infoboxes))
+    return tabulate_films(first_films(records))
 
 
 def column_density(films: DataFrame) -> DataFrame:

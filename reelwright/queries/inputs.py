@@ -15,12 +15,12 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_first_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's earliest record, with standard keys."""
-    return first_films(read_table(spark, data_dir, "infoboxes"))
+    return first_films(read_records(spark, data_dir))
 
 
 def read_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean infobox films."""
-    return clean_infoboxes(read_table(spark, data_dir, "infoboxes"))
+    return clean_infoboxes(read_records(spark, data_dir))
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

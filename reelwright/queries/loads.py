@@ -9,7 +9,7 @@ from reelwright.functions.cells import cell_type
 from reelwright.jobs import ingest, load
 from reelwright.operators.records import FIELDS
 from reelwright.plans.infoboxes import string_field
-from reelwright.queries.inputs import read_ratings
+from reelwright.queries.inputs import read_ratings, read_records
 from reelwright.sinks.warehouse import load_metrics as read_audit
 from reelwright.sinks.warehouse import scratch_warehouse
 from reelwright.sources.csv_records import OK
@@ -50,8 +50,8 @@ def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The film table as stored: both sources cleaned, joined and reconciled into 31 columns."""
     warehouse = scratch_warehouse(spark)
-    infoboxes, catalog = (read_table(spark, data_dir, t) for t in ("infoboxes", "film_catalog"))
-    load.load_movies(infoboxes, catalog, warehouse)
+    catalog = read_table(spark, data_dir, "film_catalog")
+    load.load_movies(read_records(spark, data_dir), catalog, warehouse)
     return warehouse.table(load.MOVIES).read()
 
 
@@ -78,7 +78,7 @@ def ratings_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def infobox_column_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each infobox field is null among the films, and whether it was kept for storing."""
     warehouse = scratch_warehouse(spark)
-    load.load_dense_infoboxes(read_table(spark, data_dir, "infoboxes"), warehouse)
+    load.load_dense_infoboxes(read_records(spark, data_dir), warehouse)
     return warehouse.table(load.INFOBOX_COLUMNS).read()
 
 

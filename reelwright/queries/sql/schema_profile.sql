@@ -4,8 +4,7 @@ WITH counts AS (
             'null_count': count(*) - count(COLUMNS(*)),
             'filled_count': count(COLUMNS(*))}
     FROM build_movies
-), named AS (
-    SELECT {'column_name': alias(COLUMNS(*)), 'figures': COLUMNS(*)} FROM counts
 )
-SELECT generate_subscripts(entries, 1)::INTEGER AS column_no, unnest(entries, recursive := true)
-FROM (SELECT [*COLUMNS(*)] AS entries FROM named)
+SELECT generate_subscripts(figures, 1)::INTEGER AS column_no, unnest(column_names) AS column_name,
+       unnest(figures, recursive := true)
+FROM (SELECT json_keys(to_json(counts)) AS column_names, [*COLUMNS(*)] AS figures FROM counts)

@@ -10,6 +10,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from reelwright.filesystem import remove_on_exit
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -34,10 +36,11 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and return it with its lineage cut.
 
     Parquet serves later steps better than an RDD checkpoint: they read only the columns they need,
-    and their joins are planned from real sizes instead of estimates.
+    and their joins are planned from real sizes. The copy lasts until Spark shuts down.
     """
     path = scratch_path(df.sparkSession, "step")
     df.write.parquet(path)
+    remove_on_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -10,13 +10,13 @@ databases reject, is stored as null.
 import logging
 import math
 import uuid
-from collections.abc import Mapping
-from contextlib import closing
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.scratch import materialize_counted
+from reelwright.scratch import cached
 from reelwright.sinks.folders import BATCH_ROWS, label_tag
 
 LABELS_TABLE = "load_labels"
@@ -24,7 +24,7 @@ STAGING_ATTEMPTS = 3
 
 # Defaults for Spark's JDBC options: rows sent per request, and connections open at once.
 _ROWS_PER_REQUEST = 10_000
-_CONNECTIONS = 32
+_CONNECTIONS = "32"
 
 log = logging.getLogger(__name__)
 
@@ -38,9 +38,9 @@ class DatabaseTable:
         self.name = name
         self.options = dict(options)
 
-    def read(self) -> DataFrame:
+    def read(self, **options: str) -> DataFrame:
         """The stored rows. Give Spark's ``partitionColumn`` options to read in parallel."""
-        return self._read(self.name)
+        return self._read(self.name, **options)
 
     def has_label(self, label: str | None) -> bool:
         """Whether a write with this label has been published."""
@@ -54,63 +54,59 @@ class DatabaseTable:
         entry = (F.col("table_name") == self.name) & (F.col("label") == label_tag(label))
         return not self._read(LABELS_TABLE).where(entry).isEmpty()
 
-    def append(self, rows: DataFrame, label: str | None = None, batch_rows: int = BATCH_ROWS) -> int:
-        """Add ``rows``, sending at most ``batch_rows`` at a time, and return how many were added."""
+    def append(
+        self, rows: DataFrame, label: str | None = None, batch_rows: int = BATCH_ROWS
+    ) -> int:
+        """Add ``rows``, sending at most ``batch_rows`` at once, and return how many were added."""
         if self.has_label(label):
             return 0
-        self._create_if_missing(rows, self.name)
-        staging, row_count = self._stage(rows, batch_rows)
         columns = ", ".join('"' + column.replace('"', '""') + '"' for column in rows.columns)
-        statements = [f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"]
-        if label is not None:
-            statements.append(
-                f"INSERT INTO {LABELS_TABLE} VALUES ('{self.name}', '{label_tag(label)}')"
+        note_label = f"INSERT INTO {LABELS_TABLE} VALUES ('{self.name}', '{label_tag(label)}')"
+        with self._staged(rows, batch_rows) as (staging, row_count):
+            self._create_if_missing(rows, self.name)
+            self._transaction(
+                f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}",
+                *([] if label is None else [note_label]),
             )
-        try:
-            self._transaction(*statements)
-        finally:
-            self._transaction(f"DROP TABLE {staging}")
         return row_count
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the table, whatever rows and columns it had, and return their number."""
-        staging, row_count = self._stage(rows, BATCH_ROWS)
-        try:
+        with self._staged(rows, BATCH_ROWS) as (staging, row_count):
             self._create_if_missing(rows, self.name)
             self._transaction(
                 f"DROP TABLE {self.name}",
                 f"CREATE TABLE {self.name} AS SELECT * FROM {staging} WITH NO DATA",
                 f"INSERT INTO {self.name} SELECT * FROM {staging}",
             )
-        finally:
-            self._transaction(f"DROP TABLE {staging}")
         return row_count
 
-    def _stage(self, rows: DataFrame, batch_rows: int) -> tuple[str, int]:
-        """Write ``rows`` to a new table, exactly once each; return its name and their number.
+    @contextmanager
+    def _staged(self, rows: DataFrame, batch_rows: int) -> Iterator[tuple[str, int]]:
+        """The name of a temporary table that holds each of ``rows`` exactly once, and their number.
 
-        The rows are computed first, on the whole cluster and not just in the tasks that connect.
+        Counting computes and caches the rows on the whole cluster, not just in the connected tasks.
         """
-        rows, row_count = materialize_counted(rows.replace(math.nan, None))
         request_rows = min(batch_rows, int(self.options.get("batchsize", _ROWS_PER_REQUEST)))
-        options = {"numPartitions": str(_CONNECTIONS), **self.options, "batchsize": str(request_rows)}
-        for _ in range(STAGING_ATTEMPTS):
-            staging, complete = f"staging_{uuid.uuid4().hex}", False
-            self._create_if_missing(rows, staging)
-            try:
-                rows.write.jdbc(self.url, staging, "append", options)
-                arrived = self._read(f"(SELECT COUNT(*) AS n FROM {staging}) counted").first()[0]
-                complete = arrived == row_count
-            finally:
-                if not complete:
+        options = {"numPartitions": _CONNECTIONS, **self.options, "batchsize": str(request_rows)}
+        with cached(rows.replace(math.nan, None)) as portable:
+            row_count = portable.count()
+            for _ in range(STAGING_ATTEMPTS):
+                staging = f"staging_{uuid.uuid4().hex}"
+                self._create_if_missing(portable, staging)
+                try:
+                    portable.write.jdbc(self.url, staging, "append", options)
+                    arrived = self._read(f"(SELECT COUNT(*) AS n FROM {staging}) counted")
+                    if arrived.first()[0] == row_count:
+                        yield staging, row_count
+                        return
+                finally:
                     self._transaction(f"DROP TABLE {staging}")
-            if complete:
-                return staging, row_count
-            log.warning("A retried task doubled rows meant for %s; staging them again.", self.name)
+                log.warning("A retried task doubled rows for %s; staging them again.", self.name)
         raise RuntimeError(f"The rows for {self.name} could not be staged exactly once.")
 
-    def _read(self, table: str) -> DataFrame:
-        return self.spark.read.jdbc(self.url, table, properties=self.options)
+    def _read(self, table: str, **options: str) -> DataFrame:
+        return self.spark.read.jdbc(self.url, table, properties={**self.options, **options})
 
     def _create_if_missing(self, like: DataFrame, table: str, **options: str) -> None:
         columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in like.schema)

@@ -1,8 +1,8 @@
 """Parquet tables on any file system that Spark reaches.
 
-Every write goes to a new folder, ``<table>/table_version=<number>-...``, and counts
-once Spark has marked it with ``_SUCCESS``. Readers so never see half a write, a failed replace leaves
-the old rows in place, and a table can be rebuilt from its own rows. Nothing is ever deleted;
+Every write goes to a new folder, ``<table>/table_version=<number>-...``, and counts once Spark has
+marked it with ``_SUCCESS``. Readers therefore never see half a write, a failed replace leaves the
+old rows in place, and a table can be rebuilt from its own rows. Nothing is ever deleted;
 ``obsolete_folders`` tells a retention job what may go. Each table takes one writer at a time.
 
 A write may carry a ``label``, such as the name of a delivery. Writing a label again does nothing,
@@ -16,7 +16,9 @@ from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from reelwright.filesystem import matching_paths
 from reelwright.operators.ordering import dedup_first
 
 BATCH_ROWS = 1_000_000
@@ -26,14 +28,6 @@ _APPEND, _REPLACE = "append", "replace"
 _VERSION = "table_version"
 
 
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted paths that match a pattern, found with the session's Hadoop settings."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    settings = spark._jsparkSession.sessionState().newHadoopConf()
-    matches = path.getFileSystem(settings).globStatus(path) or []
-    return sorted(match.getPath().toString() for match in matches)
-
-
 def label_tag(label: str | None) -> str:
     """Any label as short text that is safe in folder names and SQL."""
     return "none" if label is None else sha256(label.encode()).hexdigest()[:24]
@@ -44,12 +38,11 @@ class _Version:
     path: str
     number: int
     action: str
-    tag: str
 
     @classmethod
     def at(cls, path: str) -> "_Version":
-        number, action, tag, _ = path.rpartition("=")[2].split("-")
-        return cls(path, int(number), action, tag)
+        number, action, *_ = path.rpartition("=")[2].split("-")
+        return cls(path, int(number), action)
 
 
 class _VersionedFolder:
@@ -61,43 +54,47 @@ class _VersionedFolder:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._versions())
+        return bool(self._completed())
 
     def version(self) -> int:
         """The number of the latest completed write; 0 before the first."""
-        return max((version.number for version in self._versions()), default=0)
+        return max((version.number for version in self._completed()), default=0)
 
     def has_label(self, label: str | None) -> bool:
         """Whether a write with this label has completed."""
-        return label is not None and any(v.tag == label_tag(label) for v in self._versions())
+        return label is not None and bool(self._completed(f"*-{label_tag(label)}-*"))
 
     def obsolete_folders(self) -> list[str]:
         """Folders that no reader needs. Once one is removed, its label can be written again."""
-        live = self._live()
-        attempts = map(_Version.at, _glob(self.spark, f"{self.path}/{_VERSION}=*"))
-        return [v.path for v in attempts if live and v.number <= live[-1].number and v not in live]
+        live = set(self._live())
+        latest = max((version.number for version in live), default=0)
+        return [v.path for v in self._attempted() if v.number < latest and v not in live]
 
-    def _versions(self) -> list[_Version]:
-        marks = _glob(self.spark, f"{self.path}/{_VERSION}=*/_SUCCESS")
+    def _attempted(self) -> list[_Version]:
+        return [_Version.at(path) for path in self._find("*")]
+
+    def _completed(self, pattern: str = "*") -> list[_Version]:
+        marks = self._find(f"{pattern}/_SUCCESS")
         return [_Version.at(mark.removesuffix("/_SUCCESS")) for mark in marks]
 
     def _live(self) -> list[_Version]:
         """The latest replace and every write after it."""
-        versions = self._versions()
+        versions = self._completed()
         replaces = [index for index, version in enumerate(versions) if version.action == _REPLACE]
         return versions[max(replaces, default=0) :]
 
+    def _find(self, pattern: str) -> list[str]:
+        return matching_paths(self.spark, f"{self.path}/{_VERSION}={pattern}")
+
     def _write(
         self,
         rows: DataFrame,
         action: str,
-        label: str | None,
+        label: str | None = None,
         batch_rows: int = BATCH_ROWS,
         partition_by: str | None = None,
     ) -> None:
-        if self.has_label(label):
-            return
-        number = self.version() + 1
+        number = max((version.number for version in self._attempted()), default=0) + 1
         folder = f"{_VERSION}={number:010d}-{action}-{label_tag(label)}-{uuid.uuid4().hex[:8]}"
         (
             rows.write.option("maxRecordsPerFile", batch_rows)
@@ -105,7 +102,7 @@ class _VersionedFolder:
             .parquet(f"{self.path}/{folder}", partitionBy=partition_by)
         )
 
-    def _scan(self, paths: Sequence[str], schema: str | None = None) -> DataFrame:
+    def _scan(self, paths: Sequence[str], schema: StructType | str | None = None) -> DataFrame:
         if not paths:
             raise FileNotFoundError(f"Nothing has been written to {self.path}.")
         reader = self.spark.read.option("basePath", self.path)
@@ -115,7 +112,9 @@ class _VersionedFolder:
 class FolderTable(_VersionedFolder):
     """A table that is appended to or replaced as a whole."""
 
-    def append(self, rows: DataFrame, label: str | None = None, batch_rows: int = BATCH_ROWS) -> int:
+    def append(
+        self, rows: DataFrame, label: str | None = None, batch_rows: int = BATCH_ROWS
+    ) -> int:
         """Add ``rows``, in files of at most ``batch_rows`` rows, and return how many were added."""
         return 0 if self.has_label(label) else self._write_counted(rows, _APPEND, label, batch_rows)
 
@@ -131,7 +130,9 @@ class FolderTable(_VersionedFolder):
         """The table as it is now. Later writes do not affect the result."""
         return self._scan(self.live_folders()).drop(_VERSION)
 
-    def _write_counted(self, rows: DataFrame, action: str, label: str | None, batch_rows: int) -> int:
+    def _write_counted(
+        self, rows: DataFrame, action: str, label: str | None, batch_rows: int
+    ) -> int:
         written = Observation()
         self._write(rows.observe(written, F.expr("count(1) AS rows")), action, label, batch_rows)
         return written.get["rows"]
@@ -147,16 +148,16 @@ class PartitionedTable(_VersionedFolder):
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Write ``rows``. Rebalancing gives small partitions one file and splits large ones."""
-        self._write(rows.hint("rebalance", self.column), _APPEND, None, partition_by=self.column)
+        self._write(rows.hint("rebalance", self.column), _APPEND, partition_by=self.column)
 
     def live_folders(self) -> list[str]:
         """The latest folder of each partition."""
-        return list({path.rpartition("/")[2]: path for path in self._partitions()}.values())
+        return self._latest(self._partitions())
 
     def obsolete_folders(self) -> list[str]:
         """Unfinished writes, and partitions that a later write has replaced."""
-        replaced = set(self._partitions()) - set(self.live_folders())
-        return super().obsolete_folders() + sorted(replaced)
+        partitions = self._partitions()
+        return super().obsolete_folders() + sorted(set(partitions) - set(self._latest(partitions)))
 
     def read(self) -> DataFrame:
         """The table as it is now; a filter on the partition column skips whole folders."""
@@ -166,9 +167,13 @@ class PartitionedTable(_VersionedFolder):
         return self._scan(folders, self.schema).drop(_VERSION)
 
     def _partitions(self) -> list[str]:
-        complete = {version.path for version in self._versions()}
-        folders = _glob(self.spark, f"{self.path}/{_VERSION}=*/{self.column}=*")
-        return [folder for folder in folders if folder.rpartition("/")[0] in complete]
+        completed = {version.path for version in self._completed()}
+        folders = self._find(f"*/{self.column}=*")
+        return [folder for folder in folders if folder.rpartition("/")[0] in completed]
+
+    @staticmethod
+    def _latest(partitions: Sequence[str]) -> list[str]:
+        return list({path.rpartition("/")[2]: path for path in partitions}.values())
 
 
 class KeyedTable(_VersionedFolder):
@@ -191,16 +196,18 @@ class KeyedTable(_VersionedFolder):
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must be unique by key, the table."""
-        self._write(rows, _REPLACE, None)
+        self._write(rows, _REPLACE)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or replace ``rows``, unique by key; delete those whose ``_deleted`` is true."""
+        if self.has_label(label):
+            return
         changes = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
         live = self._live()
         if not live:
             self._write(changes.where(f"NOT {DELETED}").drop(DELETED), _REPLACE, label)
         elif len(live) > self.max_upserts:
-            self._write(self._overlay(self.read(), changes), _REPLACE, label)
+            self._write(self._overlay(self.read(), changes, changes), _REPLACE, label)
         else:
             self._write(changes, _APPEND, label)
 
@@ -210,11 +217,11 @@ class KeyedTable(_VersionedFolder):
         full_copy = self._scan(paths[:1]).drop(_VERSION)
         if len(paths) == 1:
             return full_copy
-        changes = self._scan(paths[1:])
-        if len(paths) > 2:
-            changes = dedup_first(changes, self.keys, [F.desc(_VERSION)])
-        return self._overlay(full_copy, changes.drop(_VERSION))
-
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        unchanged = rows.alias("old").join(changes.alias("new"), self.same_key("old", "new"), "anti")
-        return unchanged.unionByName(changes.where(f"NOT {DELETED}").drop(DELETED))
+        changes = self._scan(paths[1:], StructType([*full_copy.schema]).add(DELETED, "boolean"))
+        latest = dedup_first(changes, self.keys, [F.desc(_VERSION)]) if len(paths) > 2 else changes
+        return self._overlay(full_copy, changes, latest.drop(_VERSION))
+
+    def _overlay(self, rows: DataFrame, changes: DataFrame, latest: DataFrame) -> DataFrame:
+        """The ``rows`` whose key has no ``changes``, and the ``latest`` change of each other key."""
+        kept = rows.alias("old").join(changes.alias("new"), self.same_key("old", "new"), "anti")
+        return kept.unionByName(latest.where(f"NOT {DELETED}").drop(DELETED))

@@ -1,20 +1,35 @@
-"""Ways to merge new rows into a keyed table. Each writes only the keys that change."""
+"""Ways to merge new rows into a keyed table. Each writes only the keys that change.
+
+The stored rows are always narrowed by a semi join first. Spark can broadcast a small batch into that
+join, and then scans the table without shuffling it.
+"""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.operators.ordering import dedup_first
+from reelwright.scratch import cached
 from reelwright.sinks.folders import KeyedTable
 
 
+def _stored_for(table: KeyedTable, rows: DataFrame, *conditions: Column) -> DataFrame:
+    """The stored rows, as ``old``, that have the key of one of ``rows``, as ``new``."""
+    matching = [*table.same_key("old", "new"), *conditions]
+    return table.read().alias("old").join(rows.alias("new"), matching, "semi")
+
+
+def _unless_stored(table: KeyedTable, rows: DataFrame, *conditions: Column) -> DataFrame:
+    if not table.exists():
+        return rows
+    blocking = _stored_for(table, rows, *conditions).alias("old")
+    return rows.alias("new").join(blocking, table.same_key("new", "old"), "anti")
+
+
 def insert_missing(table: KeyedTable, rows: DataFrame, label: str | None = None) -> None:
     """Insert those of ``rows``, unique by key, whose key is not stored yet."""
-    if table.exists():
-        stored = table.read().alias("old")
-        rows = rows.alias("new").join(stored, table.same_key("new", "old"), "anti")
-    table.upsert(rows, label)
+    table.upsert(_unless_stored(table, rows), label)
 
 
 def upsert_newer(
@@ -24,12 +39,9 @@ def upsert_newer(
 
     Late and repeated rows so change nothing. A null version is older than any other.
     """
-    rows = dedup_first(rows, table.keys, [F.desc(column) for column in version])
-    if table.exists():
-        old, new = (F.struct(*(f"{side}.{column}" for column in version)) for side in ("old", "new"))
-        outdated = [*table.same_key("new", "old"), old >= new]
-        rows = rows.alias("new").join(table.read().alias("old"), outdated, "anti")
-    table.upsert(rows, label)
+    newest = dedup_first(rows, table.keys, [F.desc(column) for column in version])
+    old, new = (F.struct(*(f"{side}.{column}" for column in version)) for side in ("old", "new"))
+    table.upsert(_unless_stored(table, newest, old >= new), label)
 
 
 def accumulate(
@@ -43,9 +55,8 @@ def accumulate(
     ``combine`` reduces rows of the table's shape to one per key, for instance by adding up counts.
     Folding the same rows twice would count them twice, so a retry must repeat its ``label``.
     """
-    rows = combine(rows)
-    if table.exists():
-        stored = table.read().alias("old")
-        touched = stored.join(rows.alias("new"), table.same_key("old", "new"), "semi")
-        rows = combine(touched.unionByName(rows))
-    table.upsert(rows, label)
+    if not table.exists():
+        table.upsert(combine(rows), label)
+        return
+    with cached(combine(rows)) as batch:
+        table.upsert(combine(_stored_for(table, batch).unionByName(batch)), label)

@@ -59,7 +59,7 @@ def split_csv_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Spark's reader applies one header to all files, so it cannot do this. The result has
     ``file_id``, ``record_no`` from 1, ``well_formed`` (as many fields as the header), the text
-    columns, null where empty or missing, and the record as it was written in ``source_text``.
+    columns, null where empty or missing, and the ``source_text`` of a malformed record.
     """
     header = _fields(F.regexp_extract("file_text", _RECORD, 0))
     places = f"transform(array({literals(columns)}), name -> int(array_position(header, name)) - 1)"
@@ -83,7 +83,7 @@ def split_csv_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
         "record_no",
         "size(texts) = width AS well_formed",
         *(f"nullif(get(texts, places[{i}]), '') AS {quoted(c)}" for i, c in enumerate(columns)),
-        "source_text",
+        "if(size(texts) = width, NULL, source_text) AS source_text",
     )
 
 
@@ -94,25 +94,26 @@ def parse_number_lines(lines: DataFrame, fields: Mapping[str, tuple[str, str]])
     and ``ok``, and the typed columns, which are null unless it is ``ok``. A field may be padded
     with spaces, quoted or empty.
     """
+    numbers = (_LINE_SYNTAX[kind] for _, kind in fields.values())
+    syntax = ",".join(f' *+(?:{number}|"(?:{number})?")? *+' for number in numbers)
     line, parts = F.col("_line"), F.col("_parts")
-    values, valid = {}, []
+    values, in_range = {}, []
     for index, (column, kind) in enumerate(fields.values()):
-        text = F.get(parts, index)
-        values[column] = F.regexp_extract(text, rf'^ *("?)({_LINE_SYNTAX[kind]})\1 *\z', 2).try_cast(
-            kind
-        )
-        valid.append(F.isnotnull(column) | text.rlike(r'^ *(?:"")? *\z'))
+        digits = F.get(parts, index)
+        values[column] = F.when(F.col("_fits") & (digits != ""), digits.try_cast(kind))
+        in_range.append(F.isnotnull(column) | (digits == ""))
     status = (
         F.when(line.isNull() | (line == ""), "blank")
         .when(line == ",".join(fields), "header")
         .when(F.size(parts) != len(fields), "bad_shape")
-        .when(reduce(operator.and_, valid), OK)
+        .when(reduce(operator.and_, in_range, F.col("_fits")), OK)
         .otherwise("bad_value")
     )
+    bare_fields = F.split(F.replace(F.replace(line, F.lit(" ")), F.lit('"')), ",")
     is_ok = F.col("status") == OK
     return (
         lines.withColumn("_line", F.regexp_replace("line_text", r"\r\z", ""))
-        .withColumn("_parts", F.split(line, ","))
+        .withColumns({"_parts": bare_fields, "_fits": line.rlike(rf"^{syntax}\z")})
         .withColumns(values)
         .withColumn("status", status)
         .select(*lines.columns, "status", *(F.when(is_ok, F.col(c)).alias(c) for c in values))

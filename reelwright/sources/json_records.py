@@ -32,8 +32,7 @@ def split_json_arrays(files: DataFrame) -> DataFrame:
     """Split each ``file_text`` into a record frame: ``file_id``, ``element_no`` and ``status``.
 
     Elements count from 1, and those that are no object have null ``fields``. A file that is not one
-    complete array gives a single row, numbered 0. ``source_text`` holds the element as JSON, or the
-    whole of a bad file.
+    complete array gives a single row, numbered 0. What is no record keeps its ``source_text``.
     """
     parsed = _parse_whole(files, "file_text", "elements", "array<variant>")
     elements = parsed.where("elements IS NULL OR size(elements) > 0").select(
@@ -47,7 +46,7 @@ def split_json_arrays(files: DataFrame) -> DataFrame:
         F.expr("coalesce(index + 1, 0) AS element_no"),
         status.alias("status"),
         FIELDS,
-        F.nvl(F.to_json("element"), "bad_text").alias("source_text"),
+        F.when(F.isnull(FIELDS), F.nvl(F.to_json("element"), "bad_text")).alias("source_text"),
     )
 
 

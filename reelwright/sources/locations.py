@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwright.operators.records import FIELDS
 from reelwright.sources import schemas
 from reelwright.sources.csv_records import read_csv
-from reelwright.sources.json_records import BAD_FILE, read_json_records
+from reelwright.sources.json_records import BAD_FILE, parse_records, read_json_records
 from reelwright.sources.text_files import file_position
 
 INFOBOX_FORMATS = ("json", "jsonl", "parquet")
@@ -38,19 +39,18 @@ class SourceLocations:
         return cls(*paths, "parquet", "parquet", "parquet")
 
     def read_infoboxes(self, spark: SparkSession) -> DataFrame:
-        """``pos`` and ``infobox``. A broken array file fails the job, as its films would be lost."""
-        if self.infobox_format == "parquet":
-            return spark.read.schema(schemas.TABLES["infoboxes"]).parquet(self.infoboxes)
+        """A record frame with ``pos``. A broken array file fails the job rather than lose films."""
+        if self.infobox_format == "json":
+            problem = F.raise_error(F.format_string("%s is not one complete JSON array", "file_id"))
+            return read_json_records(spark, self.infoboxes).select(
+                F.format_string("%s#%010d", "file_id", "element_no").alias("pos"),
+                F.when(F.col("status") == BAD_FILE, problem).otherwise(F.col(FIELDS)).alias(FIELDS),
+            )
         if self.infobox_format == "jsonl":
-            lines = spark.read.text(self.infoboxes)
-            return lines.select(file_position(), "value").toDF("pos", "infobox")
-        problem = F.raise_error(F.format_string("%s is not one complete JSON array.", "file_id"))
-        return read_json_records(spark, self.infoboxes).select(
-            F.format_string("%s#%010d", "file_id", "element_no").alias("pos"),
-            F.when(F.col("status") == BAD_FILE, problem)
-            .otherwise(F.col("source_text"))
-            .alias("infobox"),
-        )
+            pages = spark.read.text(self.infoboxes).select(file_position(), "value")
+        else:
+            pages = spark.read.schema(schemas.TABLES["infoboxes"]).parquet(self.infoboxes)
+        return parse_records(pages.toDF("pos", "infobox"), "infobox").drop("infobox")
 
     def read_catalog(self, spark: SparkSession) -> DataFrame:
         """``pos`` and the catalog's text columns."""

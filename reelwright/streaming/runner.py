@@ -1,18 +1,19 @@
 """Read a folder as a stream, and hand over each batch under a label that survives restarts."""
 
 import math
-import threading
 from collections.abc import Callable
 from concurrent.futures import Future
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
+from reelwright.filesystem import matching_paths
 from reelwright.scratch import scratch_path
 from reelwright.sinks.folders import BATCH_ROWS, KeyedTable
 
-_POLL_SECONDS = 0.05
+_MIN_ROWS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -20,8 +21,8 @@ class Schedule:
     """Where a stream keeps its progress, and how long it runs.
 
     By default a run takes the files that are there and ends. With an ``interval`` such as
-    "5 minutes" it keeps looking for new ones. ``max_batches`` ends it early, and the next run with
-    the same ``checkpoint`` goes on from there.
+    "5 minutes" it keeps looking for new ones. ``max_batches`` ends it early by turning down the
+    next batch, which Spark logs as an error; a run with the same ``checkpoint`` goes on from there.
     """
 
     checkpoint: str
@@ -49,56 +50,65 @@ def read_inbox(
     return reader.load(path)
 
 
+def _share(total: int, parts: int) -> int:
+    """A size that cuts ``total`` into ``parts`` nearly even pieces, or else into a few more."""
+    even = math.ceil(total / parts)
+    return max(1, even if even * (parts - 1) < total else total // parts)
+
+
 def replay(history: DataFrame, file_format: str = "parquet", batches: int = 3) -> DataFrame:
-    """Stream stored rows, unchanged, in at least ``batches`` batches, to backfill a streaming job."""
+    """Stream stored rows, unchanged, in at least ``batches`` batches, to backfill a streaming job.
+
+    The rows are copied to a new inbox in the shared folder, so each replay needs its own checkpoint.
+    """
     spark = history.sparkSession
     inbox = scratch_path(spark, "inbox")
     row_count = history.count()
-    tasks_per_batch = min(spark.sparkContext.defaultParallelism, 1 + row_count // 50_000)
-    rows_per_file = min(BATCH_ROWS, max(1, row_count // (batches * tasks_per_batch)))
-    writer = history.write.options(header=True, escape='"', maxRecordsPerFile=rows_per_file)
-    writer.format(file_format).save(inbox)
-    files = len(spark.read.format(file_format).schema(history.schema).load(inbox).inputFiles())
-    files_per_batch = math.ceil(files / batches)
-    if files_per_batch * (batches - 1) >= files:
-        files_per_batch = max(1, files // batches)
-    return read_inbox(spark, inbox, history.schema, file_format, files_per_batch)
+    tasks = min(spark.sparkContext.defaultParallelism, 1 + row_count // batches // _MIN_ROWS_PER_TASK)
+    rows_per_file = min(BATCH_ROWS, _share(row_count, batches * tasks))
+    writer = history.write.format(file_format).option("maxRecordsPerFile", rows_per_file)
+    if file_format == "csv":
+        writer = writer.options(
+            header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        )
+    writer.save(inbox)
+    files = len(matching_paths(spark, f"{inbox}/part-*"))
+    return read_inbox(spark, inbox, history.schema, file_format, _share(files, batches))
 
 
 def run_batches(
     stream: DataFrame,
-    write_batch: Callable[[DataFrame, str], None],
+    write_batch: Callable[[DataFrame, str], object],
     schedule: Schedule,
     output_mode: str = "append",
 ) -> None:
     """Call ``write_batch`` with each batch and its label until the schedule ends the run.
 
-    After a stop, Spark repeats the last batch if it is not sure that it was written. The label is
+    After a crash, Spark repeats the last batch if it is not sure that it was written. The label is
     the same then, so tables that take a label only once hold every batch exactly once.
     """
     stream_id: Future[str] = Future()
-    enough = threading.Event()
-    written = 0
+    allowed = math.inf if schedule.max_batches is None else schedule.max_batches
+    offered = 0
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        nonlocal written
-        # Returning would mark the batch as done, so wait in the JVM, where a stop can interrupt.
-        while written == schedule.max_batches:
-            enough.set()
-            batch.sparkSession._jvm.java.lang.Thread.sleep(1_000)
+        nonlocal offered
+        offered += 1
+        if offered > allowed:
+            raise InterruptedError(f"Stopping as planned after {allowed} batches.")
         write_batch(batch, f"{stream_id.result()}/{batch_id}")
-        written += 1
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
     query = writer.start(checkpointLocation=schedule.checkpoint)
     stream_id.set_result(query.id)
     try:
-        while query.isActive and not enough.wait(_POLL_SECONDS):
-            continue
+        query.awaitTermination()
+    except StreamingQueryException:
+        if offered <= allowed:
+            raise
     finally:
         query.stop()
-    query.awaitTermination()
 
 
 def run_aggregate(totals: DataFrame, table: KeyedTable, schedule: Schedule) -> None:

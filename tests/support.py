@@ -1,5 +1,6 @@
 """Helpers for building small data folders and for comparing results with their SQL definitions."""
 
+import json
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from reelwright.plans.infoboxes import page_records
 from reelwright.queries.definitions import sql_definition
 from reelwright.sources.schemas import CATALOG_COLUMNS, TABLES
 
@@ -58,22 +60,27 @@ def catalog_row(number: int, **changes: object) -> dict:
     }
 
 
-def raw_frame(spark: SparkSession, table: str, records: Iterable[Mapping | tuple]) -> DataFrame:
+def raw_frame(spark: SparkSession, table: str, values: Iterable[Mapping | tuple]) -> DataFrame:
     """Rows in the schema of one of the raw tables."""
-    return frame(spark, TABLES[table], records)
+    return frame(spark, TABLES[table], values)
 
 
-def frame(spark: SparkSession, ddl: str, records: Iterable[Mapping | tuple]) -> DataFrame:
+def records(spark: SparkSession, *objects: object) -> DataFrame:
+    """Scraped pages with these JSON values, in this order, as a record frame."""
+    return page_records(raw_frame(spark, "infoboxes", enumerate(map(json.dumps, objects))))
+
+
+def frame(spark: SparkSession, ddl: str, values: Iterable[Mapping | tuple]) -> DataFrame:
     """Rows of simple types as a frame. Going through Arrow spares starting Python workers."""
-    return spark.createDataFrame(_arrow_table(ddl, records), ddl)
+    return spark.createDataFrame(_arrow_table(ddl, values), ddl)
 
 
-def _arrow_table(ddl: str, records: Iterable[Mapping | tuple]) -> pa.Table:
+def _arrow_table(ddl: str, values: Iterable[Mapping | tuple]) -> pa.Table:
     columns = (column.rsplit(" ", 1) for column in ddl.split(", "))
     schema = pa.schema([(name.strip("`"), _ARROW_TYPES[kind]) for name, kind in columns])
     named = [
         row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True))
-        for row in records
+        for row in values
     ]
     return pa.Table.from_pylist(named, schema)
 

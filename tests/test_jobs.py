@@ -1,6 +1,5 @@
 """The batch jobs: what they store, and that stopping or repeating them does no harm."""
 
-import json
 from datetime import date
 
 import pytest
@@ -13,7 +12,7 @@ from reelwright.queries.inputs import read_films
 from reelwright.sinks.folders import KeyedTable
 from reelwright.sources.locations import SourceLocations
 from reelwright.sources.tables import read_table
-from tests.support import assert_same_table, defined_result, page, raw_frame, rows, run_sql, tuples
+from tests.support import assert_same_table, defined_result, page, records, rows, run_sql, tuples
 
 
 @pytest.fixture
@@ -27,7 +26,8 @@ def test_the_load_fills_a_database(spark, awkward, database):
     movies, log = (defined_result(awkward, name) for name in ("build_movies", "load_ratings"))
     assert [report.rows_loaded for report in reports] == [movies.num_rows, log.num_rows]
     assert_same_table(database.table(load.MOVIES).read().toArrow(), movies)
-    sql = "SELECT user_id, movie_id, nullif(rating, 'nan') AS rating, rated_epoch FROM ratings"
+    without_nan = "if(isnan(rating), NULL, rating) AS rating"
+    sql = f"SELECT user_id, movie_id, {without_nan}, rated_epoch FROM ratings"
     twice = run_sql(awkward, f"{sql} UNION ALL {sql}")
     assert_same_table(database.table(load.RATINGS).read().toArrow(), twice)
 
@@ -58,8 +58,8 @@ def test_every_checked_row_is_either_admitted_or_quarantined(spark, awkward, war
 
 
 def test_dense_infoboxes_have_only_the_kept_columns(spark, warehouse):
-    records = [page(0, Rare="x", French="Un"), page(1, Arabic=None), *map(page, range(10))]
-    load.load_dense_infoboxes(raw_frame(spark, "infoboxes", enumerate(map(json.dumps, records))), warehouse)
+    pages = [page(0, Rare="x", French="Un"), page(1, Arabic=None), *map(page, range(10))]
+    load.load_dense_infoboxes(records(spark, *pages), warehouse)
     stored = warehouse.table(load.DENSE_INFOBOXES).read()
     assert stored.columns == ["pos", "imdb_id", "alt_titles", "Director", "imdb_link", "title", "url"]
     assert stored.count() == 10

@@ -1,6 +1,5 @@
 """Each model beats a simple baseline on rows it has not seen, and copes with thin data."""
 
-import math
 from collections import Counter, defaultdict
 from itertools import islice
 
@@ -117,7 +116,8 @@ def test_genres_are_learned_from_whole_training_overviews_alone(spark):
         {"overview": padding + "HORSES", "genres": "[]"},
         {"overview": "  "},
     )
-    assert rows(predict_genres(films))[2:] == [(2, "holdout", "Space", "Sea"), (3, "unknown", None, "Western")]
+    unseen = rows(predict_genres(films))[2:]
+    assert unseen == [(2, "holdout", "Space", "Sea"), (3, "unknown", None, "Western")]
     assert rows(predict_genres(films.where("pos = 2"))) == [(2, "holdout", "Space", None)]
 
 
@@ -141,4 +141,4 @@ def test_match_scores_single_out_the_pairs_that_the_date_rule_drops(spark, gener
     assert found.mismatch_probability.between(0, 1).all()
     wrong, others = (found.mismatch_probability[flag] for flag in (found.bad_match, ~found.bad_match))
     assert (wrong.to_numpy()[:, None] > others.to_numpy()).mean() >= 0.95
-    assert others.median() < 0.01 and not math.isnan(wrong.median())
+    assert others.median() < 0.01 and wrong.median() > 0.5

@@ -13,15 +13,16 @@ from reelwright.operators.records import (
 )
 from reelwright.plans.infoboxes import clean_infoboxes, page_records, standardize_keys
 from reelwright.queries.scrapes import dense_film_table, infobox_wide_table
-from tests.support import defined_result, page, physical_plan, raw_frame, rows, run_sql, tuples
-
-
-def pages(spark, *objects):
-    return raw_frame(spark, "infoboxes", list(enumerate(map(json.dumps, objects))))
-
-
-def records(spark, *objects):
-    return page_records(pages(spark, *objects))
+from tests.support import (
+    defined_result,
+    page,
+    physical_plan,
+    raw_frame,
+    records,
+    rows,
+    run_sql,
+    tuples,
+)
 
 
 def decoded(df, column="fields"):
@@ -103,7 +104,7 @@ def test_any_key_can_become_a_stored_column(spark, tmp_path):
 
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_the_earliest_page_of_a_film_is_kept_whole(spark, partitions):
-    scrape = pages(
+    scrape = records(
         spark,
         page(1, **{"No. of episodes": 3}),
         page(1, title=None),
@@ -118,7 +119,7 @@ def test_the_earliest_page_of_a_film_is_kept_whole(spark, partitions):
 def test_fields_that_nine_films_in_ten_lack_are_blanked(spark):
     first = page(0, Country="Nowhere", Budget="$1 million")
     copies = [page(1, Country="Elsewhere")] * 5
-    films = clean_infoboxes(pages(spark, first, page(1, Budget="?"), *map(page, range(2, 10)), *copies))
+    films = clean_infoboxes(records(spark, first, page(1, Budget="?"), *map(page, range(2, 10)), *copies))
     assert rows(films.where("pos = 0").select("country", "budget")) == [(None, 1e6)]
 
 

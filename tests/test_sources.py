@@ -37,12 +37,12 @@ def by_name(df):
 
 def test_json_elements_keep_their_order(spark, folder):
     path = folder(a='[{"x": 1},\n null, {"x": 2}]', b='[{"x": 3}', c="[]")
-    found = by_name(read_json_records(spark, path)).drop("fields")
+    found = by_name(read_json_records(spark, path)).withColumn("fields", F.to_json("fields"))
     assert rows(found) == [
-        ("a", 1, "record", '{"x":1}'),
-        ("a", 2, "not_object", "null"),
-        ("a", 3, "record", '{"x":2}'),
-        ("b", 0, "bad_file", '[{"x": 3}'),
+        ("a", 1, "record", '{"x":1}', None),
+        ("a", 2, "not_object", None, "null"),
+        ("a", 3, "record", '{"x":2}', None),
+        ("b", 0, "bad_file", None, '[{"x": 3}'),
     ]
 
 
