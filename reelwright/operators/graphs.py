@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.operators.joins import lookup_join
+from reelwright.operators.joins import lookup_join, repeated_lookups
 from reelwright.scratch import materialize, materialize_counted
 
 
@@ -55,12 +55,13 @@ def hop_distances(links: DataFrame, start: DataFrame) -> DataFrame:
     """
     frontier, size = materialize_counted(start.selectExpr("node", "0 AS distance"))
     levels = [frontier]
-    while size:
-        groups = lookup_join(links, frontier, "node", "semi").select("group").distinct()
-        neighbours = lookup_join(links, groups, "group", "semi").select("node").distinct()
-        unseen = neighbours.join(reduce(DataFrame.union, levels[-2:]), "node", "anti")
-        frontier, size = materialize_counted(unseen.withColumn("distance", F.lit(len(levels))))
-        levels.append(frontier)
+    with repeated_lookups(links, "node") as by_node, repeated_lookups(links, "group") as by_group:
+        while size:
+            groups = by_node(frontier).select("group").distinct()
+            neighbours = by_group(groups).select("node").distinct()
+            unseen = neighbours.join(reduce(DataFrame.union, levels[-2:]), "node", "anti")
+            frontier, size = materialize_counted(unseen.withColumn("distance", F.lit(len(levels))))
+            levels.append(frontier)
     return reduce(DataFrame.union, levels)
 
 

@@ -1,11 +1,18 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelwright.functions.names import named
 from reelwright.operators.columns import rename_columns
+from reelwright.scratch import cached
 
 _RIGHT_KEY = "_right_key"
+_MIN_ROWS_PER_TASK = 20_000
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, on: str, how: str) -> DataFrame:
@@ -24,6 +31,28 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner")
     return _null_safe_join(rows, lookup.where(named(on).isNotNull()), on, how)
 
 
+@contextmanager
+def repeated_lookups(rows: DataFrame, on: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that inner-joins ``rows`` to one lookup after another, shuffling them only once.
+
+    The rows are partitioned by key, sorted and cached. Adaptive execution cannot split what is not
+    shuffled, so hot keys are salted here: their rows go to all partitions, and so does their row of
+    each lookup. A key is hot if it would fill a partition alone, which bounds how many there are.
+    """
+    row_count = rows.count()
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(1, min(most, math.ceil(row_count / _MIN_ROWS_PER_TASK)))
+    crowded = rows.groupBy(named(on)).count().where(F.col("count") > row_count / partitions)
+    is_hot = named(on).isin([row[0] for row in crowded.collect()])
+    salts = F.when(is_hot, partitions).otherwise(1)
+    own_salt = F.pmod(F.hash(*map(named, rows.columns)), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    keys = [named(on), F.col("_salt")]
+    spread = rows.withColumn("_salt", own_salt).repartition(partitions, *keys)
+    with cached(spread.sortWithinPartitions(*keys)) as placed:
+        yield lambda lookup: placed.join(lookup.withColumn("_salt", every_salt), [on, "_salt"]).drop("_salt")
+
+
 def left_enrich(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> DataFrame:
     """Add the columns of ``right`` but for its key to each row of ``left``; null if none matches."""
     return lookup_join(left, right.withColumnRenamed(right_on, left_on), left_on, "left")

@@ -95,23 +95,27 @@ def _distinct_names(keys: Iterable[str], reserved: Iterable[str]) -> list[str]:
     return names
 
 
-def records_to_table(records: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+def records_to_table(
+    records: DataFrame,
+    keys: Sequence[str] | None = None,
+    synonyms: Mapping[str, Sequence[str]] | None = None,
+) -> DataFrame:
     """Replace ``fields`` by one variant column per key, null where it is absent or JSON null.
 
-    Without ``keys``, one job finds all that occur. A key whose name Spark could not tell from
-    another column's gets a numbered suffix.
+    Without ``keys``, one job finds all that occur. ``synonyms`` fill the given keys as
+    :func:`merge_synonym_keys` would, without rebuilding the records. A key whose name Spark could
+    not tell from another column's gets a numbered suffix.
     """
     if keys is None:
         keys = discover_columns(records.select(F.explode(F.map_keys(FIELDS))))
-    others = [name for name in records.columns if name != FIELDS]
     if not keys:
         return records.drop(FIELDS)
-    # One loop over the keys: a lookup per column would generate a method too long for the JIT.
-    # The map is also named outside the loop, or Spark would move its computation into it.
-    looked_up = f"transform(array({literals(keys)}), key -> {FIELDS}[key])"
-    cells = f"transform({looked_up}, cell -> if(is_variant_null(cell), NULL, cell))"
+    others = [name for name in records.columns if name != FIELDS]
+    lookups = ", ".join(_first_present([*(synonyms or {}).get(key, ()), key]) for key in keys)
+    # As separate columns, the lookups would be compiled into one method too long for the JIT.
+    cells = f"transform(array({lookups}), cell -> if(is_variant_null(cell), NULL, cell))"
     return (
-        records.withColumn(FIELDS, F.expr(f"if({FIELDS} IS NULL, NULL, {cells})"))
+        records.withColumn(FIELDS, F.expr(cells))
         .selectExpr(*map(quoted, others), *(f"{FIELDS}[{index}]" for index in range(len(keys))))
         .toDF(*others, *_distinct_names(keys, others))
     )

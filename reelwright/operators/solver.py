@@ -1,64 +1,35 @@
 """Solve a large sparse linear system in which unknowns are coupled through groups."""
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.operators.joins import lookup_join
+from reelwright.operators.joins import repeated_lookups
 from reelwright.scratch import materialize, materialize_with
 
 MAX_STEPS = 1_000
 
-
-def _with_image(state: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``image``: the matrix times the preconditioned residual, ``residual / pivot``."""
-    group_sums = (
-        lookup_join(links, state.selectExpr("node", "residual / pivot AS entry"), "node")
-        .groupBy("group")
-        .agg(F.expr("sum(coupling * weight * entry) AS total"))
-    )
-    pulls = (
-        lookup_join(links, group_sums, "group")
-        .groupBy("node")
-        .agg(F.expr("sum(weight * total) AS pull"))
-    )
-    image = F.expr("diagonal * residual / pivot - coalesce(pull, 0)")
-    return state.join(pulls, "node", "left").withColumn("image", image).drop("pull")
+_GIVEN = ("node", "diagonal", "tolerance", "pivot")
 
 
-def solve_grouped_system(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Find each ``node``'s ``value`` x such that, for every node i::
+def _conjugate_gradient(equations: DataFrame, with_image: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The preconditioned method in the form of Chronopoulos and Gear (1989): one write per step.
 
-        diagonal[i] * x[i] - sum over groups g of weight[i, g] * coupling[g] * total[g] = target[i]
-        where total[g] = sum over nodes j of weight[j, g] * x[j]
-
-    ``nodes`` has ``node``, ``diagonal``, ``target`` and ``tolerance``, by how much the node's
-    equation may miss. ``links`` has ``node``, ``group``, ``weight`` and the group's ``coupling``; it
-    is read twice per step and should be materialized. The system must be positive definite.
-
-    This is the conjugate gradient method with a Jacobi preconditioner, in the form of Chronopoulos
-    and Gear (1989), which needs only one write per step. Only three numbers per step are collected.
+    ``with_image`` adds the column ``image``, the matrix times the vector ``residual / pivot``.
     """
-    own_pull = links.groupBy("node").agg(F.expr("sum(coupling * weight * weight) AS own_pull"))
-    state = materialize(
-        nodes.join(own_pull, "node", "left").selectExpr(
-            "node",
-            "diagonal",
-            "tolerance",
-            "diagonal - coalesce(own_pull, 0) AS pivot",
-            "0D AS value",
-            "double(target) AS residual",
-            "0D AS direction",
-            "0D AS direction_image",
-        )
+    state = equations.selectExpr(
+        *_GIVEN, "0D AS value", "target AS residual", "0D AS direction", "0D AS direction_image"
     )
     sums = {
         "energy": F.expr("sum(residual * residual / pivot)"),
         "curvature": F.expr("sum(image * residual / pivot)"),
         "unsettled": F.expr("count_if(abs(residual) > tolerance)"),
     }
-    last_energy, step = float("inf"), 1.0
+    last_energy, step = math.inf, 1.0
     for _ in range(MAX_STEPS):
-        state, found = materialize_with(_with_image(state, links), **sums)
+        state, found = materialize_with(with_image(state), **sums)
         if not found["unsettled"]:
             return state.select("node", "value")
         momentum = found["energy"] / last_energy
@@ -67,13 +38,41 @@ def solve_grouped_system(nodes: DataFrame, links: DataFrame) -> DataFrame:
         direction = f"(residual / pivot + {momentum!r}D * direction)"
         direction_image = f"(image + {momentum!r}D * direction_image)"
         state = state.selectExpr(
-            "node",
-            "diagonal",
-            "tolerance",
-            "pivot",
+            *_GIVEN,
             f"value + {step!r}D * {direction} AS value",
             f"residual - {step!r}D * {direction_image} AS residual",
             f"{direction} AS direction",
             f"{direction_image} AS direction_image",
         )
     raise ArithmeticError(f"No solution within {MAX_STEPS} steps; is the system positive definite?")
+
+
+def solve_grouped_system(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Find each ``node``'s ``value`` x such that, for every node i::
+
+        diagonal[i] * x[i] - sum over groups g of weight[i, g] * coupling[g] * total[g] = target[i]
+        where total[g] = sum over nodes j of weight[j, g] * x[j]
+
+    ``nodes`` has ``node``, ``diagonal``, ``target`` and ``tolerance``, by how much the node's
+    equation may miss. ``links`` has ``node``, ``group``, ``weight`` and the group's ``coupling``,
+    and should be materialized. The system must be positive definite.
+
+    The links stay where they are from step to step. Only vectors and partial sums are shuffled, and
+    only three numbers per step are collected.
+    """
+    own_pull = links.groupBy("node").agg(F.expr("sum(coupling * weight * weight) AS own_pull"))
+    pivot = F.expr("diagonal - coalesce(own_pull, 0)")
+    equations = materialize(nodes.join(own_pull, "node", "left").withColumn("pivot", pivot))
+    total = F.expr("sum(coupling * weight * entry) AS total")
+    pull = F.expr("sum(weight * total) AS pull")
+    image = F.expr("diagonal * residual / pivot - coalesce(pull, 0)")
+
+    with repeated_lookups(links, "node") as by_node, repeated_lookups(links, "group") as by_group:
+
+        def with_image(state: DataFrame) -> DataFrame:
+            vector = state.selectExpr("node", "residual / pivot AS entry")
+            totals = by_node(vector).groupBy("group").agg(total)
+            pulls = by_group(totals).groupBy("node").agg(pull)
+            return state.join(pulls, "node", "left").withColumn("image", image).drop("pull")
+
+        return _conjugate_gradient(equations, with_image)

@@ -7,7 +7,7 @@ from reelwright.operators.fuzzy import near_matches
 from reelwright.operators.graphs import connected_components
 from reelwright.operators.joins import lookup_join
 from reelwright.operators.ordering import dedup_first
-from reelwright.operators.records import filter_by_keys
+from reelwright.operators.records import FIELDS, filter_by_keys
 from reelwright.operators.text import extract_id, normalize_dates
 from reelwright.plans.infoboxes import (
     DIRECTOR_KEYS,
@@ -15,7 +15,7 @@ from reelwright.plans.infoboxes import (
     SERIES_KEYS,
     TITLE_ID,
     film_pages,
-    standard_field,
+    standard_cells,
     string_field,
 )
 from reelwright.plans.scrape_quality import FULL_TITLE_ID
@@ -46,9 +46,10 @@ def match_by_title(records: DataFrame, catalog: DataFrame) -> DataFrame:
     unlinked = (
         extract_id(films, string_field(LINK_KEY), TITLE_ID, "imdb_id")
         .where("imdb_id IS NULL")
-        .select("pos", string_field("title"), standard_field("Release date").alias("release_date"))
+        .select("pos", string_field("title"), FIELDS)
     )
-    dated = materialize(normalize_dates(unlinked, "release_date"))
+    cells = standard_cells(unlinked, {"Release date": "release_date"})
+    dated = materialize(normalize_dates(cells, "release_date"))
     seekers = _titles_and_years(dated, "pos").selectExpr("pos", "struct(title, year) AS sought")
     searches = (
         seekers.select("sought")

@@ -1,12 +1,12 @@
 """From the records of scraped pages, ordered by ``pos``, to one typed row per film."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelwright.functions.cells import cell_string
-from reelwright.operators.columns import fill_counts, is_dense, rename_columns, sparse_columns
+from reelwright.operators.columns import fill_counts, is_dense, sparse_columns
 from reelwright.operators.ordering import dedup_first
 from reelwright.operators.records import (
     FIELDS,
@@ -100,11 +100,6 @@ MEASURE_FIELDS = {
 }
 
 
-def standard_field(key: str) -> Column:
-    """The cell that a standard key has once its synonyms are merged."""
-    return field(*SYNONYMS.get(key, ()), key)
-
-
 def string_field(key: str) -> Column:
     """The string under ``key``, named after it; null if the key holds anything else."""
     return cell_string(field(key)).alias(key)
@@ -121,14 +116,31 @@ def film_pages(records: DataFrame) -> DataFrame:
     return extract_id(films, string_field(LINK_KEY), TITLE_ID, "imdb_id")
 
 
+def fold_titles(records: DataFrame) -> DataFrame:
+    """Move each record's alternate titles into the map ``alt_titles``, null if it has none."""
+    return fold_keys_to_map(records, ALTERNATE_TITLE_KEYS, "alt_titles")
+
+
 def standardize_keys(records: DataFrame) -> DataFrame:
-    """Move alternate titles into the map ``alt_titles`` and merge synonymous keys."""
-    return merge_synonym_keys(fold_keys_to_map(records, ALTERNATE_TITLE_KEYS, "alt_titles"), SYNONYMS)
+    """Fold the alternate titles of whole records and merge their synonymous keys."""
+    return merge_synonym_keys(fold_titles(records), SYNONYMS)
+
+
+def standard_cells(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Replace ``fields`` by the cells of some standard keys, each mapped to its column's name."""
+    others = [name for name in records.columns if name != FIELDS]
+    return records_to_table(records, list(columns), SYNONYMS).toDF(*others, *columns.values())
+
+
+def filled_cells(records: DataFrame, keys: Sequence[str], keep: str) -> DataFrame:
+    """One row per record and standard key that it fills: the column ``keep``, ``field``, ``cell``."""
+    table = records_to_table(records.select(keep, FIELDS), keys, SYNONYMS)
+    return table.unpivot(keep, None, "field", "cell").where("cell IS NOT NULL")
 
 
 def first_films(records: DataFrame) -> DataFrame:
-    """The earliest record of each film, with standard keys. Pages without an id count as one film."""
-    return standardize_keys(dedup_first(film_pages(records), ["imdb_id"], ["pos"]))
+    """Each film's earliest record, with its titles folded. Pages without an id count as one film."""
+    return fold_titles(dedup_first(film_pages(records), ["imdb_id"], ["pos"]))
 
 
 def mark_first(films: DataFrame) -> DataFrame:
@@ -153,13 +165,13 @@ def parse_measures(cells: DataFrame) -> DataFrame:
 
 
 def record_summaries(records: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Per raw record: the columns ``keep``, ``url``, ``title`` and the four parsed measures."""
-    cells = (standard_field(key).alias(column) for key, column in MEASURE_FIELDS.items())
-    return parse_measures(records.select(*keep, string_field("url"), string_field("title"), *cells))
+    """Per record: the columns ``keep``, ``url``, ``title`` and the four parsed measures."""
+    described = records.select(*keep, string_field("url"), string_field("title"), FIELDS)
+    return parse_measures(standard_cells(described, MEASURE_FIELDS))
 
 
 def tabulate_films(firsts: DataFrame) -> DataFrame:
-    """Spread the records of :func:`first_films` over typed columns, and blank the sparse ones.
+    """Merge the keys of :func:`first_films` into typed columns, and blank the sparse ones.
 
     A field that nine films in ten lack is too patchy to trust. Its column stays, all null, so that
     the schema does not depend on the data. The cells are counted while the rows are materialized,
@@ -167,12 +179,11 @@ def tabulate_films(firsts: DataFrame) -> DataFrame:
     """
     fields = TEXT_FIELDS | MEASURE_FIELDS
     columns = list(fields.values())
-    table = records_to_table(firsts.select("pos", "imdb_id", FIELDS), list(fields))
-    cells = cells_to_text(rename_columns(table, fields), but=MEASURE_FIELDS.values())
-    observation = Observation()
-    counted = cells.observe(observation, fill_counts(columns).alias("counts"))
-    films = materialize(parse_measures(counted))
-    sparse = sparse_columns(columns, observation.get["counts"])
+    cells = standard_cells(firsts.select("pos", "imdb_id", FIELDS), fields)
+    texts = cells_to_text(cells, but=MEASURE_FIELDS.values())
+    seen = Observation()
+    films = materialize(parse_measures(texts.observe(seen, fill_counts(columns).alias("counts"))))
+    sparse = sparse_columns(columns, seen.get["counts"])
     return films.withColumns({c: F.lit(None).cast(films.schema[c].dataType) for c in sparse})
 
 

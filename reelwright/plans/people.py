@@ -9,7 +9,7 @@ from reelwright.functions.cells import cell_string
 from reelwright.operators.centrality import page_rank
 from reelwright.operators.graphs import hop_distances
 from reelwright.operators.joins import lookup_join
-from reelwright.operators.records import explode_fields
+from reelwright.plans.infoboxes import filled_cells
 from reelwright.plans.ratings import film_totals
 from reelwright.scratch import materialize
 
@@ -28,17 +28,16 @@ CREDIT_ROLES = (
 def list_credits(firsts: DataFrame, roles: Sequence[str] = CREDIT_ROLES) -> DataFrame:
     """One row per ``imdb_id``, ``credit_role`` and ``person``, with the best ``billing`` from 1.
 
-    ``firsts`` holds each film's first record with standard keys. A string is one name and is never
-    split, since names hold commas too.
+    ``firsts`` holds each film's first record. A string is one name and is never split,
+    since names hold commas too.
     """
-    identified = firsts.where("imdb_id IS NOT NULL")
-    cells = explode_fields(identified, "imdb_id").where(F.col("key").isin(*roles))
+    cells = filled_cells(firsts.where("imdb_id IS NOT NULL"), roles, keep="imdb_id")
     names = F.nvl(F.col("cell").try_cast("array<variant>"), F.array("cell"))
     return (
-        cells.select("imdb_id", "key", F.posexplode(names).alias("index", "name"))
+        cells.select("imdb_id", "field", F.posexplode(names).alias("index", "name"))
         .withColumn("person", F.trim(cell_string(F.col("name"))))
         .where("person <> ''")
-        .groupBy("imdb_id", F.col("key").alias("credit_role"), "person")
+        .groupBy("imdb_id", F.col("field").alias("credit_role"), "person")
         .agg(F.expr("min(index) + 1 AS billing"))
     )
 

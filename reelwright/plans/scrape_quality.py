@@ -14,6 +14,7 @@ from reelwright.operators.text import collapse_ranges, flatten_text, strip_citat
 from reelwright.plans.infoboxes import (
     FILM_TEST,
     LINK_KEY,
+    filled_cells,
     film_pages,
     mark_first,
     standardize_keys,
@@ -63,21 +64,14 @@ def key_drift(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def free_texts(records: DataFrame) -> DataFrame:
-    """``pos``, ``field`` and ``flat_text`` of each value in a field of ``KNOWN_FORMS``."""
-    cells = explode_fields(records, "pos").where(F.col("key").isin(*KNOWN_FORMS))
-    filled = cells.where("NOT is_variant_null(cell)")
-    return flatten_text(filled, ["cell"]).toDF("pos", "field", "flat_text")
-
-
 def unparsed_texts(records: DataFrame) -> DataFrame:
     """Each distinct text that fits no known form even after clean-up, with where it occurs.
 
     Texts are grouped first, so the patterns run once per distinct text.
     """
     texts = materialize(
-        free_texts(records)
-        .groupBy("field", "flat_text")
+        flatten_text(filled_cells(records, list(KNOWN_FORMS), keep="pos"), ["cell"])
+        .groupBy("field", F.col("cell").alias("flat_text"))
         .agg(F.count("*").alias("records"), F.min("pos").alias("first_pos"))
     ).withColumn("cleaned", F.col("flat_text"))
     takings = texts.where("field = 'Box office'").transform(collapse_ranges, "cleaned")

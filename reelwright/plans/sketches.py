@@ -46,7 +46,7 @@ def raters_to_date(sketches: DataFrame) -> DataFrame:
     Years are merged in parallel, each starting from one sketch of all the years before it.
     """
     dated = sketches.withColumn("year", F.year("delivered_on"))
-    last_year = dated.agg(F.max("year")).scalar()
+    last_year = F.lit(dated.agg(F.max("year")).first()[0])
     earlier_years = (
         dated.groupBy("year")
         .agg(_merged("sketch").alias("sketch"))

@@ -14,10 +14,11 @@ from reelwright.operators.records import (
     cells_to_text,
     explode_fields,
     field,
+    merge_synonym_keys,
     records_to_table,
 )
 from reelwright.plans import infoboxes, scrape_quality
-from reelwright.plans.infoboxes import standard_field, string_field
+from reelwright.plans.infoboxes import SYNONYMS, standard_cells, string_field
 from reelwright.queries.inputs import read_films, read_first_films, read_records
 from reelwright.scratch import materialize
 from reelwright.sources.json_records import split_json_arrays
@@ -43,7 +44,7 @@ def merged_infobox_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alternate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The foreign and alternate titles of each page, and how many it has."""
-    titles = infoboxes.standardize_keys(read_records(spark, data_dir)).select(
+    titles = infoboxes.fold_titles(read_records(spark, data_dir)).select(
         "pos",
         F.explode("alt_titles").alias("title_key", "alt_title"),
         F.size("alt_titles").alias("title_count"),
@@ -60,15 +61,14 @@ def normalize_money(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's release date, and the written form it was read from."""
-    cell = standard_field("Release date").alias("release_date")
-    cells = read_records(spark, data_dir).select("pos", cell)
+    cells = standard_cells(read_records(spark, data_dir), {"Release date": "release_date"})
     return text.normalize_dates(cells, "release_date", form_into="date_form")
 
 
 def normalize_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's running time in minutes."""
-    cell = standard_field("Running time").alias("running_time")
-    return text.normalize_duration(read_records(spark, data_dir).select("pos", cell), "running_time")
+    cells = standard_cells(read_records(spark, data_dir), {"Running time": "running_time"})
+    return text.normalize_duration(cells, "running_time")
 
 
 def infobox_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +78,8 @@ def infobox_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_film_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per film with all the fields, known or not, that over a tenth of the films fill."""
-    firsts = materialize(read_first_films(spark, data_dir).drop("alt_titles"))
-    return cells_to_text(drop_sparse_columns(records_to_table(firsts)))
+    firsts = merge_synonym_keys(read_first_films(spark, data_dir).drop("alt_titles"), SYNONYMS)
+    return cells_to_text(drop_sparse_columns(records_to_table(materialize(firsts))))
 
 
 def infobox_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def infobox_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def infobox_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many films give each country, distributor and language cell, lists apart from strings."""
     keys = ["Country", "Distributor", "Language"]
-    table = records_to_table(read_first_films(spark, data_dir).select(FIELDS), keys)
+    table = records_to_table(read_first_films(spark, data_dir).select(FIELDS), keys, SYNONYMS)
     counts = profile.mixed_value_counts(table.unpivot([], keys, "field", "cell"), "cell", ["field"])
     return counts.toDF("field", "json_value", "films")
 
@@ -104,7 +104,7 @@ def infobox_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the films' amounts and running times each known written form covers."""
     forms = scrape_quality.KNOWN_FORMS
-    cells = records_to_table(read_first_films(spark, data_dir), list(forms))
+    cells = records_to_table(read_first_films(spark, data_dir), list(forms), SYNONYMS)
     coverage = profile.pattern_coverage(text.flatten_text(cells, list(forms)), forms)
     return coverage.withColumnRenamed("column_name", "field")
 

@@ -13,7 +13,7 @@ def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest rating of each film, after merging the last delivery into the others."""
     warehouse = scratch_warehouse(spark)
     ratings = read_ratings(spark, data_dir)
-    last_delivery = ratings.agg(F.max("delivered_on")).scalar()
+    last_delivery = ratings.agg(F.max("delivered_on")).first()[0]
     updates.merge_rating_delivery(ratings.where(F.col("delivered_on") < last_delivery), warehouse)
     updates.merge_rating_delivery(ratings.where(F.col("delivered_on") == last_delivery), warehouse)
     return updates.current_ratings_table(warehouse).read()

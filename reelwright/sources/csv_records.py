@@ -78,11 +78,12 @@ def split_csv_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     # Files differ widely in size, so spread their records before the costlier split into fields.
     fields = records.hint("rebalance").withColumn("texts", _fields(F.col("source_text")))
-    return fields.selectExpr(
+    values = F.expr("transform(places, place -> nullif(get(texts, place), ''))")
+    return fields.withColumn("bound", values).selectExpr(
         "file_id",
         "record_no",
         "size(texts) = width AS well_formed",
-        *(f"nullif(get(texts, places[{i}]), '') AS {quoted(c)}" for i, c in enumerate(columns)),
+        *(f"bound[{index}] AS {quoted(column)}" for index, column in enumerate(columns)),
         "if(size(texts) = width, NULL, source_text) AS source_text",
     )
 
