@@ -17,7 +17,8 @@ MINUTE_FORMS = {
 
 def minutes(text: Column) -> Column:
     """The first running time in ``text``, in minutes. Text without one gives 0; null stays null."""
-    pattern, zero = text_pattern(DURATION), F.lit("0")
+    # No match starts inside a number. Saying so keeps the search linear in a long run of digits.
+    pattern, zero = text_pattern(rf"(?<!\d)(?:{DURATION})"), F.lit("0")
     hours, minutes_after_hours, minutes_alone = (
         F.concat(zero, F.regexp_extract(text, pattern, group)).cast("double") for group in (1, 2, 3)
     )

@@ -8,7 +8,7 @@ from reelwright.functions.patterns import text_pattern
 # The written forms of an amount ("$21.5 million", "$1,234,567"), the part of a range before its
 # last bound ("$5–" in "$5–7 million") and a citation mark ("[3]").
 MONEY_FORMS = {
-    "word": r"\$\s*\d+\.?\d*\s*[mb]illi?on",
+    "word": r"\$\s*\d++\.?\d*\s*[mb]illi?on",
     "grouped": r"\$\s*\d{1,3}(?:[,.]\d{3})+(?!\s[mb]illion)",
 }
 RANGE_START = r"\$.*[-—–](?![a-z])"
@@ -20,7 +20,8 @@ def last_bound(text: Column) -> Column:
 
     The cut reaches the last dash of the line, so a later range of years takes the amount with it.
     """
-    return F.regexp_replace(text, text_pattern(RANGE_START), r"\$")
+    # Only a line's first dollar sign can start a match. Saying so keeps the search linear.
+    return F.regexp_replace(text, text_pattern(rf"(?m)^([^$\n]*+){RANGE_START}"), r"$1\$")
 
 
 def without_citations(text: Column) -> Column:

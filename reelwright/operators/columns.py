@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelwright.functions.names import named, quoted
 
 MAX_NULL_RATIO = 0.9
-MAX_DISCOVERED_COLUMNS = 2_000
+MAX_DISCOVERED_COLUMNS = 1_000
 
 
 def _require(df: DataFrame, names: Iterable[str]) -> None:

@@ -4,15 +4,22 @@ Cut a text into six parts. Two edits can touch only two of them, so the other fo
 in every near match, shifted by at most two places. Hashing four parts for each choice of the two
 gives keys for an equi-join that finds every match. As a key covers two thirds of the text, texts
 that merely share a word do not meet.
+
+Many texts may still share a key, as the episodes of a series do. Such a crowded key is not joined.
+Its texts are cut down to the two parts that the key left out, which are again at most two edits
+apart in a match, and the same method is applied to those.
 """
 
 from collections.abc import Sequence
-from itertools import combinations, product
+from functools import reduce
+from itertools import combinations, pairwise, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.functions.names import quoted
+from reelwright.functions.names import named, quoted
+from reelwright.operators.joins import lookup_join
+from reelwright.scratch import materialize, materialize_counted
 
 MAX_EDITS = 2
 
@@ -24,39 +31,85 @@ _LENGTH_CHANGES = [
 ]
 
 
-def _with_keys(df: DataFrame, column: str, length_changes: Sequence[tuple[int, int]]) -> DataFrame:
-    """One row per choice of two parts and of how much longer edits have made each, with ``_key``."""
-    text = quoted(column)
+def _cut(df: DataFrame, length_changes: Sequence[tuple[int, int]]) -> DataFrame:
+    """One row per choice of two parts of ``_rest``, and of how much longer edits have made each.
+
+    The other parts are hashed into ``_key``, and the two chosen become the new ``_rest``.
+    """
     choices = ", ".join(
-        f"({first}, {second}, {first_change}, {second_change})"
+        f"({first}, {second}, {first_change}, {first_change + second_change})"
         for first, second in combinations(range(_PARTS), 2)
         for first_change, second_change in length_changes
     )
-    unedited_length = f"(length({text}) - _first_change - _second_change)"
+    unedited_length = "(length(_rest) - _late_shift)"
+    cuts = [
+        "0",
+        f"int({unedited_length} * _first / {_PARTS})",
+        f"int({unedited_length} * (_first + 1) / {_PARTS}) + _early_shift",
+        f"int({unedited_length} * _second / {_PARTS}) + _early_shift",
+        f"int({unedited_length} * (_second + 1) / {_PARTS}) + _late_shift",
+        "length(_rest)",
+    ]
+    before, first, between, second, after = (
+        f"substr(_rest, {start} + 1, {stop} - ({start}))" for start, stop in pairwise(cuts)
+    )
+    chosen = f"inline(array({choices})) AS (_first, _second, _early_shift, _late_shift)"
+    # Few rows make many keys, so they are spread over all cores however small they are on disk.
+    spread = df.repartition(df.sparkSession.sparkContext.defaultParallelism, "_key", "_rest")
+    return spread.selectExpr("*", chosen).selectExpr(
+        *(quoted(name) for name in df.columns if name not in ("_key", "_rest")),
+        f"xxhash64(_key, {unedited_length}, {before}, {between}, {after}) AS _key",
+        f"concat({first}, {second}) AS _rest",
+    )
+
+
+def _crowded_keys(probes: DataFrame, entries: DataFrame, max_rows: int) -> DataFrame | None:
+    """The keys with over ``max_rows`` on both sides, unless so little is left that all pairs match."""
+
+    def frequent(side: DataFrame) -> DataFrame | None:
+        counts = side.groupBy("_key").count()
+        keys, key_count = materialize_counted(counts.where(f"count > {max_rows}").select("_key"))
+        return keys if key_count else None
+
+    busy = frequent(probes)
+    if busy is None:
+        return None
+    return frequent(lookup_join(entries.where(f"length(_rest) > {MAX_EDITS}"), busy, "_key", "semi"))
 
-    def parts(start: str, stop: str, shift: str) -> str:
-        begin, end = (f"int({unedited_length} * ({part}) / {_PARTS})" for part in (start, stop))
-        return f"substr({text}, {begin} + {shift} + 1, {end} - {begin})"
 
-    before = parts("0", "_first", "0")
-    between = parts("_first + 1", "_second", "_first_change")
-    after = parts("_second + 1", str(_PARTS), "_first_change + _second_change")
-    key = f"xxhash64({unedited_length}, _first, _second, {before}, {between}, {after}) AS _key"
-    chosen = f"inline(array({choices})) AS (_first, _second, _first_change, _second_change)"
-    return df.selectExpr("*", chosen).selectExpr(*map(quoted, df.columns), key)
+def _uncut(df: DataFrame, text: str, on: Sequence[str]) -> DataFrame:
+    start = {"_key": F.xxhash64(F.lit(0), *map(named, on)), "_rest": named(text)}
+    return df.where(named(text).isNotNull()).withColumns(start)
 
 
 def near_matches(
-    left: DataFrame, right: DataFrame, left_text: str, right_text: str, on: Sequence[str] = ()
+    left: DataFrame,
+    right: DataFrame,
+    left_text: str,
+    right_text: str,
+    on: Sequence[str] = (),
+    crowd_size: int = 500,
 ) -> DataFrame:
     """The distinct pairs of rows that agree in ``on`` and whose texts nearly do, with ``distance``.
 
     An edit inserts, deletes or replaces one code point. A left row makes 195 keys and a right row
     15, so the smaller side belongs on the left. Remove copies of a text from both sides first.
+    ``crowd_size`` is the number of rows that makes a key crowded; it shapes the work, not the result.
     """
-    probes = _with_keys(left, left_text, _LENGTH_CHANGES)
-    entries = _with_keys(right, right_text, [(0, 0)])
-    distance = F.levenshtein(quoted(left_text), quoted(right_text), MAX_EDITS)
-    # Spark sizes a join's sides as if generators added no rows; the hint keeps it from broadcasting.
-    candidates = probes.join(entries.hint("merge"), ["_key", *on]).drop("_key").distinct()
-    return candidates.withColumn("distance", distance).where("distance >= 0")
+    probes, entries = _uncut(left, left_text, on), _uncut(right, right_text, on)
+    candidates = []
+    while True:
+        probes, entries = _cut(probes, _LENGTH_CHANGES), _cut(entries, [(0, 0)])
+        crowded = _crowded_keys(probes, entries, crowd_size)
+        quiet = probes if crowded is None else lookup_join(probes, crowded, "_key", "anti")
+        # Spark sizes a side as if generators added no rows; the hint keeps it from broadcasting one.
+        candidates.append(quiet.join(entries.hint("merge"), ["_key", *on]).drop("_key", "_rest"))
+        if crowded is None:
+            break
+        probes, entries = (
+            materialize(lookup_join(side, crowded, "_key", "semi").distinct()) for side in (probes, entries)
+        )
+    # A pair is found under many keys. The generator keeps the comparison after removing the repeats.
+    distance = F.explode(F.array(F.levenshtein(quoted(left_text), quoted(right_text), MAX_EDITS)))
+    pairs = reduce(DataFrame.union, candidates).distinct()
+    return pairs.withColumn("distance", distance).where("distance >= 0")

@@ -11,6 +11,7 @@ from reelwright.operators.filters import filter_non_string, filter_not_null
 from reelwright.operators.ordering import head, slice_rows, tail
 from reelwright.operators.records import (
     FIELDS,
+    RARE_FIELDS,
     cells_to_text,
     explode_fields,
     field,
@@ -79,7 +80,8 @@ def infobox_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def dense_film_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per film with all the fields, known or not, that over a tenth of the films fill."""
     firsts = merge_synonym_keys(read_first_films(spark, data_dir).drop("alt_titles"), SYNONYMS)
-    return cells_to_text(drop_sparse_columns(records_to_table(materialize(firsts))))
+    table = records_to_table(materialize(firsts)).drop(RARE_FIELDS)
+    return cells_to_text(drop_sparse_columns(table))
 
 
 def infobox_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,6 +102,12 @@ def test_any_key_can_become_a_stored_column(spark, tmp_path):
     }
 
 
+def test_keys_beyond_the_widest_table_are_kept_together(spark):
+    table = records_to_table(records(spark, {"z": 1, "a": 2, "b": None}, {"z": 3}), max_columns=1)
+    assert table.columns == ["pos", "rare_fields", "z"]
+    assert rows(cells_to_text(table)) == [(0, '{"a":2,"b":null}', "1"), (1, None, "3")]
+
+
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_the_earliest_page_of_a_film_is_kept_whole(spark, partitions):
     scrape = records(

@@ -29,15 +29,18 @@ def edited(text, draw, alphabet):
     return text
 
 
-def test_near_matches_equal_brute_force(spark):
+@pytest.mark.parametrize("crowd_size", [500, 4])
+def test_near_matches_equal_brute_force(spark, crowd_size):
     draw, alphabet = random.Random(5), "abé字🎬"
     right = {"".join(draw.choices(alphabet, k=length)) for length in [*range(16), 40] * 5}
+    right |= {f"a long series, part {number * 37}" for number in range(60)}
     left = {edited(text, draw, alphabet) for text in sorted(right) for _ in range(4)}
     found = near_matches(
         frame(spark, "a string", [(text,) for text in [*left, None]]),
         frame(spark, "b string", [(text,) for text in [*right, None]]),
         "a",
         "b",
+        crowd_size=crowd_size,
     )
     distances = ((a, b, edit_distance(a, b)) for a in left for b in right)
     assert rows(found) == sorted(match for match in distances if match[2] <= 2)

@@ -36,6 +36,8 @@ AMOUNTS = [
     ("$٣ million", None),
     ("£3 million", None),
     ("x" * 200_000 + " $4 million", 4_000_000),
+    ("$ " * 100_000 + "$" + "1" * 100_000 + "\nUS$4–5 million", 5_000_000),
+    ("$1-2\n$3–4 million-ish, $5", 4_000_000),
     (4_000_000, None),
     (None, None),
 ]
@@ -71,6 +73,7 @@ TIMES = [
     ("1.5 hours", 300),
     ("102 Minutes", 0),
     ("unknown", 0),
+    ("1" * 200_000 + ", 7 min", 7),
     ([], 0),
     (102, 0),
     (None, None),
