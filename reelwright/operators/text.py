@@ -4,9 +4,11 @@ Inputs may be strings or variant cells. Unless stated otherwise the result takes
 place, under the name ``into`` if one is given.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import VariantType
 
 from reelwright.functions.cells import flat_text, prose
 from reelwright.functions.dates import DATE_FORMS, calendar_date, date_form
@@ -16,8 +18,9 @@ from reelwright.functions.names import named
 from reelwright.functions.patterns import first_match, matches_any
 
 
-def _cell(column: str) -> Column:
-    return named(column).cast("variant")
+def _text(df: DataFrame, column: str, of_cell: Callable[[Column], Column] = flat_text) -> Column:
+    is_variant = isinstance(df.schema[column].dataType, VariantType)
+    return of_cell(named(column)) if is_variant else named(column)
 
 
 def _replace(df: DataFrame, column: str, value: Column, into: str | None) -> DataFrame:
@@ -34,7 +37,8 @@ def extract_id(df: DataFrame, source: str | Column, pattern: str, into: str) ->
 
 def flatten_text(df: DataFrame, columns: Sequence[str], separator: str = " ") -> DataFrame:
     """Join list cells into one string. Strings pass unchanged and numbers become digits."""
-    return df.withColumns({column: flat_text(_cell(column), separator) for column in columns})
+    joined = partial(flat_text, separator=separator)
+    return df.withColumns({column: _text(df, column, joined) for column in columns})
 
 
 def flag_patterns(df: DataFrame, column: str, patterns: Mapping[str, str]) -> DataFrame:
@@ -67,7 +71,7 @@ def normalize_money(
 
     With ``citations``, marks are removed first, which rescues amounts like "$12[3] million".
     """
-    text = last_bound(flat_text(_cell(column)))
+    text = last_bound(_text(df, column))
     if citations:
         text = without_citations(text)
     df = df.withColumn(column, first_match(text, MONEY_FORMS.values(), ignore_case=True))
@@ -81,7 +85,7 @@ def normalize_dates(
 
     ``form_into`` adds the number of the form that matched, which tells how precise the date is.
     """
-    df = df.withColumn(column, first_match(prose(_cell(column)), DATE_FORMS))
+    df = df.withColumn(column, first_match(_text(df, column, prose), DATE_FORMS))
     if form_into:
         df = df.withColumn(form_into, date_form(named(column)))
     return _replace(df, column, calendar_date(named(column)), into)
@@ -89,4 +93,4 @@ def normalize_dates(
 
 def normalize_duration(df: DataFrame, column: str, into: str | None = None) -> DataFrame:
     """Turn text such as "1h 42m" into minutes. A value that names no time gives 0, not null."""
-    return _replace(df, column, minutes(flat_text(_cell(column))), into)
+    return _replace(df, column, minutes(_text(df, column)), into)

@@ -46,7 +46,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_catalog_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that several clean catalog rows share, and that so multiply rows in a join."""
+    """The ids that several clean catalog rows share, which would multiply rows in a join."""
     return duplicate_keys(read_catalog(spark, data_dir))
 
 

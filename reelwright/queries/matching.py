@@ -83,7 +83,7 @@ def untitled_films(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_titles_and_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each joined pair's missing catalog title and release dates, to judge which source to trust."""
+    """Each joined pair's missing catalog title and release dates, to decide which source to trust."""
     gaps = [F.when(is_missing("title_kaggle", blank=True), "title_kaggle")]
     gaps += [F.when(is_missing(column), column) for column in _DATES]
     missing = F.explode(F.array_compact(F.array(gaps))).alias("missing_column")

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # On Java 17 the locale decides whether JSON text beyond ASCII is decoded correctly.
+    "spark.executorEnv.LC_ALL": "C.UTF-8",
     # Joins on film, user and person ids count on adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

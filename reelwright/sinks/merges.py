@@ -37,7 +37,7 @@ def upsert_newer(
 ) -> None:
     """Store each key's greatest ``version``, unless the stored row's is at least as great.
 
-    Late and repeated rows so change nothing. A null version is older than any other.
+    Late and repeated rows therefore change nothing. A null version is older than any other.
     """
     newest = dedup_first(rows, table.keys, [F.desc(column) for column in version])
     old, new = (F.struct(*(f"{side}.{column}" for column in version)) for side in ("old", "new"))

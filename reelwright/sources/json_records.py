@@ -9,7 +9,10 @@ from reelwright.sources.text_files import read_whole_files
 
 RECORD, NOT_OBJECT, BAD_FILE = "record", "not_object", "bad_file"
 
-_END_MARK = "reelwright: end of text"
+# Spark decodes variant text in the JVM's default charset, which on Java 17 follows the locale. The
+# mark ends in a character that shows whether a JVM would garble all text beyond ASCII.
+_END_MARK = "reelwright: end of text ∎"
+_WRONG_CHARSET = "Spark's JVMs must use UTF-8. Start them with LC_ALL=C.UTF-8 or -Dfile.encoding=UTF-8."
 
 
 def _parse_whole(df: DataFrame, column: str, into: str, shape: str) -> DataFrame:
@@ -17,8 +20,9 @@ def _parse_whole(df: DataFrame, column: str, into: str, shape: str) -> DataFrame
     # Spark stops after the first value and ignores what follows. Inside a list that ends with a
     # mark, the text is known to be used up when the mark comes second.
     wrapped = F.try_parse_json(F.concat(F.lit("["), named(column), F.lit(f',"{_END_MARK}"]')))
-    used_up = F.try_variant_get(into, "$[1]", "string") == _END_MARK
-    value = F.when(used_up, F.try_variant_get(into, "$[0]", shape))
+    second = F.try_variant_get(into, "$[1]", "string")
+    value = F.when(second == _END_MARK, F.try_variant_get(into, "$[0]", shape))
+    value = value.when(second.startswith(_END_MARK[:-1]), F.raise_error(_WRONG_CHARSET))
     # Filters are not pushed through a generator, so the parse is not copied into each of them.
     return df.withColumn(into, wrapped).withColumn(into, F.explode(F.array(value)))
 

@@ -2,6 +2,9 @@
 
 import csv
 import json
+import os
+import subprocess
+import sys
 from datetime import date
 
 import pytest
@@ -70,6 +73,16 @@ def test_a_cut_off_scrape_does_not_empty_the_film_table(load_command, warehouse,
     assert not warehouse.table("movies").exists()
 
 
+def test_text_is_never_garbled_by_an_ascii_locale(load_command, warehouse):
+    command = [sys.executable, "-m", "reelwright", "--master=local[2]", *load_command()]
+    environment = {**os.environ, "LC_ALL": "C", "PYTHONPATH": os.pathsep.join(sys.path)}
+    run = subprocess.run(command, env=environment, capture_output=True, timeout=300, check=False)
+    if run.returncode:
+        assert b"JVMs must use UTF-8" in run.stderr and not warehouse.table("movies").exists()
+    else:
+        assert rows(warehouse.table("movies").read().select("starring")) == [('["Zoë","Bo"]',)]
+
+
 def test_the_password_comes_from_the_environment(load_command, monkeypatch):
     # The address and the credentials are made up for the test, and no connection is opened.
     calls = []
