@@ -1,3 +1 @@
 """Clean, reconcile and load film data from scraped infoboxes, a catalog and a rating log."""
-
-__version__ = "0.1.0"

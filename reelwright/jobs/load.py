@@ -5,17 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.operators.columns import discover_columns
+from reelwright.operators.ordering import dedup_first
 from reelwright.operators.records import FIELDS, cells_to_text, records_to_table
 from reelwright.plans.catalog import clean_catalog, rejected_rows, rejected_values
-from reelwright.plans.infoboxes import (
-    clean_infoboxes,
-    column_density,
-    film_pages,
-    mark_first,
-    standardize_keys,
-)
+from reelwright.plans.infoboxes import clean_infoboxes, column_density, film_pages, standardize_keys
 from reelwright.plans.movies import build_movies
 from reelwright.plans.ratings import with_rating_times
+from reelwright.scratch import materialize
 from reelwright.sinks.folders import PartitionedTable
 from reelwright.sinks.warehouse import (
     FolderWarehouse,
@@ -111,11 +107,12 @@ def load_dense_infoboxes(records: DataFrame, warehouse: FolderWarehouse) -> None
 
     The table ``infobox_columns`` records how each field was judged.
     """
-    films = mark_first(standardize_keys(film_pages(records)))
+    films = materialize(standardize_keys(film_pages(records)))
+    firsts = materialize(dedup_first(films, ["imdb_id"], ["pos"]))
     density = warehouse.table(INFOBOX_COLUMNS)
-    density.replace(column_density(films))
+    density.replace(column_density(films, firsts))
     kept = discover_columns(density.read().where("kept").select("field"))
     derived = [column for column in ("imdb_id", "alt_titles") if column in kept]
-    firsts = films.where("is_first").select("pos", *derived, FIELDS)
-    table = records_to_table(firsts, [key for key in kept if key not in derived])
+    keys = [key for key in kept if key not in derived]
+    table = records_to_table(firsts.select("pos", *derived, FIELDS), keys)
     warehouse.table(DENSE_INFOBOXES).replace(cells_to_text(table))

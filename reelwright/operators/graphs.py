@@ -70,7 +70,8 @@ def repeated_neighbours(links: DataFrame) -> DataFrame:
 
     Such a pair and two of its groups form a cycle of four. Following Chiba and Nishizeki (1985), each
     cycle is found from its best-connected corner, and a link is only ever extended at its less
-    connected end. A large group or a busy node is therefore never paired with itself.
+    connected end. One large group or busy node therefore costs only linear work. The result itself
+    is large only if two groups have very many nodes in common.
     """
     degrees = links.groupBy("node").agg(F.count("*").alias("degree")).where("degree > 1")
     sizes = links.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")

@@ -28,6 +28,14 @@ def dedup_first(df: DataFrame, keys: Sequence[str], order_by: Ordering) -> DataF
     return top_per_group(df, keys, order_by, 1, "_place").drop("_place")
 
 
+def collapse_copies(df: DataFrame, keys: Sequence[str], order_by: str, tally: str) -> DataFrame:
+    """Keep the first row per key, with its column ``tally`` summed over all rows of the key."""
+    others = [quoted(name) for name in df.columns if name not in (*keys, tally)]
+    first = F.expr(f"min_by(struct({', '.join(others)}), {quoted(order_by)}) AS _first")
+    groups = df.groupBy(*map(quoted, keys)).agg(first, F.sum(quoted(tally)).alias(tally))
+    return groups.selectExpr(*map(quoted, keys), "_first.*", quoted(tally))
+
+
 def _one_wave(df: DataFrame) -> DataFrame:
     """One task per core, so that a top-n merge gets a short list per core, not per input split."""
     return df.coalesce(df.sparkSession.sparkContext.defaultParallelism)

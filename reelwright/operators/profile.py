@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.functions.names import literals, named, quoted
+from reelwright.functions.names import literal, literals, named, quoted
 from reelwright.functions.patterns import matches_any
 from reelwright.operators.columns import fill_counts, fill_nulls
 from reelwright.operators.filters import filter_not_null
@@ -17,10 +17,14 @@ def _per_name(summary: DataFrame, names: Sequence[str]) -> DataFrame:
     return summary.selectExpr("*", f"posexplode(array({literals(names)})) AS (index, column_name)")
 
 
-def row_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per named frame: ``stage`` and ``row_count``."""
+def row_counts(stages: Mapping[str, DataFrame], tallies: Mapping[str, str] | None = None) -> DataFrame:
+    """One row per named frame: ``stage`` and ``row_count``.
+
+    For a stage whose rows each stand for several, ``tallies`` names the column that tells how many.
+    """
+    sums = {stage: f"coalesce(sum({quoted(column)}), 0)" for stage, column in (tallies or {}).items()}
     counts = (
-        df.select(F.lit(stage).alias("stage"), F.expr("count(1) AS row_count"))
+        df.selectExpr(f"{literal(stage)} AS stage", f"{sums.get(stage, 'count(1)')} AS row_count")
         for stage, df in stages.items()
     )
     return reduce(DataFrame.union, counts)

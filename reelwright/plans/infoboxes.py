@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelwright.functions.cells import cell_string
+from reelwright.functions.names import literal, quoted
 from reelwright.operators.columns import fill_counts, is_dense, sparse_columns
-from reelwright.operators.ordering import dedup_first
+from reelwright.operators.ordering import collapse_copies, dedup_first
 from reelwright.operators.records import (
     FIELDS,
     cells_to_text,
@@ -135,7 +136,8 @@ def standard_cells(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 def filled_cells(records: DataFrame, keys: Sequence[str], keep: str) -> DataFrame:
     """One row per record and standard key that it fills: the column ``keep``, ``field``, ``cell``."""
     table = records_to_table(records.select(keep, FIELDS), keys, SYNONYMS)
-    return table.unpivot(keep, None, "field", "cell").where("cell IS NOT NULL")
+    pairs = ", ".join(f"{literal(key)}, {quoted(key)}" for key in keys)
+    return table.selectExpr(keep, f"stack({len(keys)}, {pairs}) AS (field, cell)").where("cell IS NOT NULL")
 
 
 def first_films(records: DataFrame) -> DataFrame:
@@ -170,7 +172,7 @@ def record_summaries(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     return parse_measures(standard_cells(described, MEASURE_FIELDS))
 
 
-def tabulate_films(firsts: DataFrame) -> DataFrame:
+def tabulate_films(firsts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Merge the keys of :func:`first_films` into typed columns, and blank the sparse ones.
 
     A field that nine films in ten lack is too patchy to trust. Its column stays, all null, so that
@@ -179,7 +181,7 @@ def tabulate_films(firsts: DataFrame) -> DataFrame:
     """
     fields = TEXT_FIELDS | MEASURE_FIELDS
     columns = list(fields.values())
-    cells = standard_cells(firsts.select("pos", "imdb_id", FIELDS), fields)
+    cells = standard_cells(firsts.select("pos", "imdb_id", *keep, FIELDS), fields)
     texts = cells_to_text(cells, but=MEASURE_FIELDS.values())
     seen = Observation()
     films = materialize(parse_measures(texts.observe(seen, fill_counts(columns).alias("counts"))))
@@ -192,26 +194,31 @@ def clean_infoboxes(records: DataFrame) -> DataFrame:
     return tabulate_films(first_films(records))
 
 
-def column_density(films: DataFrame) -> DataFrame:
-    """Per ``field`` of any film: ``row_count``, ``null_count`` and whether it is dense, as ``kept``.
+def tallied_films(records: DataFrame) -> DataFrame:
+    """The rows of :func:`clean_infoboxes`, each with the number of ``pages`` that describe the film."""
+    pages = film_pages(records).withColumn("pages", F.lit(1))
+    return tabulate_films(collapse_copies(pages, ["imdb_id"], "pos", "pages"), keep=["pages"])
 
-    ``films`` have standard keys and ``is_first``; only first records are counted. ``imdb_id`` and
-    ``alt_titles`` are judged like fields.
+
+def column_density(films: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Per ``field`` of any of ``films``: ``row_count`` and ``null_count`` among ``firsts``, and ``kept``.
+
+    Both have standard keys, and should be materialized. ``imdb_id`` and ``alt_titles`` are judged
+    like fields. Counting in long form works for any number of fields.
     """
-    entries = F.expr(
-        f"""
-        concat(
-            transform(
-                filter(map_entries({FIELDS}), entry -> entry.key NOT IN ('imdb_id', 'alt_titles')),
-                entry -> struct(entry.key AS field, NOT is_variant_null(entry.value) AS filled)),
-            array(struct('imdb_id' AS field, imdb_id IS NOT NULL AS filled)),
-            if(alt_titles IS NULL, array(), array(struct('alt_titles' AS field, true AS filled))))
-        """
-    )
-    row_count = F.lit(films.where("is_first").count()).cast("bigint")
-    null_count = row_count - F.expr("count_if(is_first AND filled)")
+
+    def names(records: DataFrame, keys: str, has_id: str, filled: bool) -> DataFrame:
+        own = f"array_except({keys}, array('imdb_id', 'alt_titles'))"
+        derived = f"array(if({has_id}, 'imdb_id', NULL), nvl2(alt_titles, 'alt_titles', NULL))"
+        return records.selectExpr(f"explode(concat({own}, {derived})) AS field", f"{filled} AS filled")
+
+    filled_keys = f"map_keys(map_filter({FIELDS}, (key, cell) -> NOT is_variant_null(cell)))"
+    row_count = F.lit(firsts.count()).cast("bigint")
+    null_count = row_count - F.count_if("filled")
     return (
-        films.select("is_first", F.inline(entries))
+        names(films, f"map_keys({FIELDS})", "true", filled=False)
+        .union(names(firsts, filled_keys, "imdb_id IS NOT NULL", filled=True))
+        .where("field IS NOT NULL")
         .groupBy("field")
         .agg(row_count, null_count, is_dense(null_count, row_count))
         .toDF("field", "row_count", "null_count", "kept")

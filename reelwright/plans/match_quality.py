@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from reelwright.operators.statistics import describe_numeric
 from reelwright.plans.catalog import clean_catalog
-from reelwright.plans.movies import MEASURES, measure_pairs, sound_matches
+from reelwright.plans.movies import MEASURES, match_films, measure_pairs, sound_matches
+from reelwright.scratch import materialize
 
 
 def in_whole_numbers(pairs: DataFrame) -> DataFrame:
@@ -15,15 +16,19 @@ def in_whole_numbers(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns({c: F.round(c) for c in ("wiki_value", "kaggle_value")})
 
 
-def id_coverage(film_pages: DataFrame, catalog: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per ``imdb_id`` of the film pages or the raw catalog: its rows at each stage, and ``outcome``."""
+def id_coverage(films: DataFrame, raw_catalog: DataFrame) -> DataFrame:
+    """Per ``imdb_id`` of tallied films or the raw catalog: its rows at each stage, and ``outcome``."""
+    catalog = clean_catalog(raw_catalog)
     stages = {
-        "infobox_records": film_pages,
-        "catalog_rows": catalog,
-        "clean_rows": clean_catalog(catalog),
-        "movie_rows": movies,
+        "infobox_records": (films, "pages"),
+        "catalog_rows": (raw_catalog, "1"),
+        "clean_rows": (catalog, "1"),
+        "movie_rows": (sound_matches(match_films(films, catalog)), "1"),
     }
-    sightings = (df.select("imdb_id", F.lit(name).alias("stage")) for name, df in stages.items())
+    sightings = (
+        df.selectExpr("imdb_id", f"'{name}' AS stage", f"{tally} AS tally")
+        for name, (df, tally) in stages.items()
+    )
     outcome = """
         CASE WHEN movie_rows > 0 THEN 'loaded'
              WHEN infobox_records = 0 THEN 'no_infobox'
@@ -35,7 +40,7 @@ def id_coverage(film_pages: DataFrame, catalog: DataFrame, movies: DataFrame) ->
         reduce(DataFrame.union, sightings)
         .where("imdb_id IS NOT NULL")
         .groupBy("imdb_id")
-        .agg(*(F.expr(f"count_if(stage = '{name}') AS {name}") for name in stages))
+        .agg(*(F.expr(f"sum(if(stage = '{name}', tally, 0)) AS {name}") for name in stages))
         .withColumn("outcome", F.expr(outcome))
     )
 
@@ -79,7 +84,7 @@ def value_origins(matches: DataFrame) -> DataFrame:
 def measure_agreement(matches: DataFrame) -> DataFrame:
     """Per ``measure``: how closely the sources agree on the films for which both know a value."""
     measures = in_whole_numbers(measure_pairs(sound_matches(matches)))
-    known = measures.where("wiki_value > 0 AND kaggle_value > 0")
+    known = materialize(measures.where("wiki_value > 0 AND kaggle_value > 0"))
     pairs = known.selectExpr("measure", "wiki_value AS x", "kaggle_value AS y", "abs(x - y) AS gap")
     correlation = "covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y))"
     counts = pairs.groupBy("measure").agg(

@@ -16,7 +16,6 @@ from reelwright.plans.infoboxes import (
     LINK_KEY,
     filled_cells,
     film_pages,
-    mark_first,
     standardize_keys,
     string_field,
 )
@@ -91,10 +90,13 @@ def duplicate_conflicts(records: DataFrame) -> DataFrame:
     ``conflicting_fields`` are filled in both and differ, ``lost_fields`` are filled only in the copy,
     and ``id_collision`` tells that two different long ids were cut to the same seven digits.
     """
-    films = mark_first(
-        standardize_keys(film_pages(records).where("imdb_id IS NOT NULL")).select(
+    pages = materialize(film_pages(records))
+    repeated = pages.groupBy("imdb_id").agg(F.min("pos").alias("first_pos"), F.count("*").alias("pages"))
+    films = materialize(
+        standardize_keys(lookup_join(pages, repeated.where("pages > 1"), "imdb_id")).select(
             "pos",
             "imdb_id",
+            F.expr("pos = first_pos AS is_first"),
             first_match(string_field(LINK_KEY), [FULL_TITLE_ID]).alias("full_id"),
             F.transform_values(FIELDS, lambda _, cell: cell_text(cell)).alias("texts"),
         )

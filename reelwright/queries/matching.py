@@ -7,7 +7,7 @@ from reelwright.operators import profile
 from reelwright.operators.filters import filter_bounds, filter_disagreement, filter_missing, is_missing
 from reelwright.plans import identity, match_quality
 from reelwright.plans.catalog import general_audience
-from reelwright.plans.infoboxes import film_pages
+from reelwright.plans.infoboxes import tallied_films
 from reelwright.plans.movies import (
     BAD_MATCH_BOUNDS,
     match_films,
@@ -15,13 +15,7 @@ from reelwright.plans.movies import (
     reconcile,
     sound_matches,
 )
-from reelwright.queries.inputs import (
-    read_catalog,
-    read_films,
-    read_matches,
-    read_movies,
-    read_records,
-)
+from reelwright.queries.inputs import read_catalog, read_matches, read_movies, read_records
 from reelwright.sources.tables import read_table
 
 _TITLES = ("catalog_pos", "imdb_id", "title_wiki", "title_kaggle")
@@ -54,19 +48,20 @@ def matched_films(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows are left after each step of cleaning and joining."""
     raw_catalog = read_table(spark, data_dir, "film_catalog")
-    films, catalog = read_films(spark, data_dir), read_catalog(spark, data_dir)
+    films, catalog = tallied_films(read_records(spark, data_dir)), read_catalog(spark, data_dir)
     matches = match_films(films, catalog)
     return profile.row_counts(
         {
             "infoboxes_raw": read_table(spark, data_dir, "infoboxes"),
-            "infoboxes_films": film_pages(read_records(spark, data_dir)),
+            "infoboxes_films": films,
             "infoboxes_deduplicated": films,
             "catalog_raw": raw_catalog,
             "catalog_not_adult": general_audience(raw_catalog),
             "catalog_clean": catalog,
             "matched": matches,
             "movies": sound_matches(matches),
-        }
+        },
+        tallies={"infoboxes_films": "pages"},
     )
 
 
@@ -132,9 +127,8 @@ def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every title id of either source: whether it reaches the film table, or where it is lost."""
-    pages = film_pages(read_records(spark, data_dir))
-    raw_catalog = read_table(spark, data_dir, "film_catalog")
-    return match_quality.id_coverage(pages, raw_catalog, read_movies(spark, data_dir))
+    films = tallied_films(read_records(spark, data_dir))
+    return match_quality.id_coverage(films, read_table(spark, data_dir, "film_catalog"))
 
 
 def fill_provenance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.jobs.updates import apply_catalog_updates
+from reelwright.operators.ordering import collapse_copies
 from reelwright.operators.records import FIELDS
 from reelwright.plans.infoboxes import film_pages, record_summaries
 from reelwright.scratch import cached
@@ -22,12 +23,7 @@ def first_infoboxes_table(warehouse: FolderWarehouse) -> KeyedTable:
 
 
 def _earliest(films: DataFrame) -> DataFrame:
-    record = F.struct(*films.drop("imdb_id", "records_seen").columns)
-    return (
-        films.groupBy("imdb_id")
-        .agg(F.min_by(record, "pos").alias("first"), F.sum("records_seen").alias("records_seen"))
-        .select("imdb_id", "first.*", "records_seen")
-    )
+    return collapse_copies(films, ["imdb_id"], "pos", "records_seen")
 
 
 def keep_first_infoboxes(stream: DataFrame, warehouse: FolderWarehouse, schedule: Schedule) -> None:
