@@ -1,4 +1,5 @@
--- The cells of each page under their standard field. Of several keys, the one listed first wins.
+-- The cells of each page under their standard field. Of several keys, the one listed first wins,
+-- and the field's own name comes last.
 -- uses: page_cells, alternate_titles
 WITH synonyms(field, key_names) AS (VALUES
     ('Composer(s)', ['Theme music composer', 'Music by']),
@@ -12,9 +13,10 @@ WITH synonyms(field, key_names) AS (VALUES
     ('Running time', ['Length']),
     ('Writer(s)', ['Written by', 'Story by', 'Screenplay by', 'Screen story by', 'Adaptation by'])
 ), renamed AS (
-    SELECT c.*, coalesce(s.field, c.key_name) AS field, list_position(s.key_names, c.key_name) AS place
+    SELECT c.*, coalesce(s.field, c.key_name) AS field,
+           coalesce(list_position(s.key_names, c.key_name), 99) AS place
     FROM page_cells c
     ANTI JOIN alternate_titles a ON a.pos = c.pos AND a.title_key = c.key_name
     LEFT JOIN synonyms s ON list_contains(s.key_names, c.key_name)
 )
-SELECT * FROM renamed QUALIFY row_number() OVER (PARTITION BY pos, field ORDER BY place NULLS LAST) = 1
+SELECT * FROM renamed QUALIFY row_number() OVER (PARTITION BY pos, field ORDER BY place) = 1

@@ -86,6 +86,13 @@ class _VersionedFolder:
     def _find(self, pattern: str) -> list[str]:
         return matching_paths(self.spark, f"{self.path}/{_VERSION}={pattern}")
 
+    def _require_same_columns(self, rows: DataFrame, live: Sequence[_Version]) -> None:
+        """Parquet would take any rows, and only a later reader would fail or lose columns."""
+        if live:
+            unlike = set(self._scan([live[0].path]).drop(_VERSION).dtypes) ^ set(rows.dtypes)
+            if unlike:
+                raise ValueError(f"The rows and {self.path} differ in the columns {sorted(unlike)}.")
+
     def _write(
         self,
         rows: DataFrame,
@@ -116,7 +123,10 @@ class FolderTable(_VersionedFolder):
         self, rows: DataFrame, label: str | None = None, batch_rows: int = BATCH_ROWS
     ) -> int:
         """Add ``rows``, in files of at most ``batch_rows`` rows, and return how many were added."""
-        return 0 if self.has_label(label) else self._write_counted(rows, _APPEND, label, batch_rows)
+        if self.has_label(label):
+            return 0
+        self._require_same_columns(rows, self._live())
+        return self._write_counted(rows, _APPEND, label, batch_rows)
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the table, whatever rows and columns it had, and return their number."""
@@ -204,6 +214,7 @@ class KeyedTable(_VersionedFolder):
             return
         changes = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
         live = self._live()
+        self._require_same_columns(changes.drop(DELETED), live)
         if not live:
             self._write(changes.where(f"NOT {DELETED}").drop(DELETED), _REPLACE, label)
         elif len(live) > self.max_upserts:

@@ -100,7 +100,7 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
 
 def physical_plan(df: DataFrame) -> str:
     """The plan as text; after an action on ``df`` itself, the one that was run."""
-    return df._jdf.queryExecution().executedPlan().toString()
+    return df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
 def write_data_folder(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from reelwright.operators.joins import join_with_suffixes, left_enrich, lookup_join
+from reelwright.operators.joins import join_with_suffixes, left_enrich, lookup_join, repeated_lookups
 from reelwright.operators.ordering import dedup_first
 from reelwright.queries import matching, ratings
 from reelwright.scratch import materialize, shared_folder
@@ -38,6 +38,18 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, hot_rows, h
     assert "skew=true" in physical_plan(result)
 
 
+def test_repeated_lookups_salt_a_hot_key_and_shuffle_only_the_lookup(spark):
+    links = spark.range(180_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    lookup = spark.range(180_000).selectExpr("id AS key", "1 AS one")
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, no_broadcast), repeated_lookups(links, "key") as look_up:
+        per_task = look_up(lookup).groupBy(F.spark_partition_id()).agg(F.sum("one"))
+        sizes = [size for _, size in per_task.collect()]
+    assert sum(sizes) == 180_000 and max(sizes) < 45_000
+    shuffle_of_cache = r"ENSURE_REQUIREMENTS.*\n(.*Filter.*\n)?.*(TableCache|InMemory)"
+    assert not re.search(shuffle_of_cache, physical_plan(per_task))
+
+
 def test_copies_are_dropped_before_the_shuffle(hot_rows):
     plan = physical_plan(dedup_first(hot_rows, ["key"], ["payload"]))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)

@@ -77,6 +77,14 @@ def test_appends_come_in_bounded_files(spark, warehouse):
     assert sorted(spark.read.parquet(file).count() for file in files) == [5, 10, 10]
 
 
+@pytest.mark.parametrize("columns", [["string(id) AS id"], ["id", "1 AS extra"]])
+def test_rows_with_other_columns_are_refused(spark, warehouse, columns):
+    for write in (warehouse.table("marks").append, warehouse.keyed_table("films", ["id"]).upsert):
+        write(spark.range(2))
+        with pytest.raises(ValueError, match="differ in the columns"):
+            write(spark.range(2).selectExpr(*columns))
+
+
 def test_replaced_folders_are_reported_but_never_removed(spark, warehouse):
     table = warehouse.table("marks")
     table.append(spark.range(2))
