@@ -36,8 +36,8 @@ def repeated_lookups(rows: DataFrame, on: str) -> Iterator[Callable[[DataFrame],
     """A function that inner-joins ``rows`` to one lookup after another, shuffling them only once.
 
     The rows are partitioned by key, sorted and cached. Adaptive execution cannot split what is not
-    shuffled, so hot keys are salted here: their rows go to all partitions, and so does their row of
-    each lookup. A key is hot if it would fill a partition alone, which bounds how many there are.
+    shuffled, so hot keys are salted here: their rows are spread out, and their row of each lookup is
+    copied. A key is hot if it would fill a partition alone, so there are fewer than partitions.
     """
     row_count = rows.count()
     most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -50,7 +50,11 @@ def repeated_lookups(rows: DataFrame, on: str) -> Iterator[Callable[[DataFrame],
     keys = [named(on), F.col("_salt")]
     spread = rows.withColumn("_salt", own_salt).repartition(partitions, *keys)
     with cached(spread.sortWithinPartitions(*keys)) as placed:
-        yield lambda lookup: placed.join(lookup.withColumn("_salt", every_salt), [on, "_salt"]).drop("_salt")
+
+        def look_up(lookup: DataFrame) -> DataFrame:
+            return placed.join(lookup.withColumn("_salt", every_salt), [on, "_salt"]).drop("_salt")
+
+        yield look_up
 
 
 def left_enrich(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> DataFrame:

@@ -43,15 +43,14 @@ def read_csv(spark: SparkSession, path: str, schema: str, multi_line: bool = Fal
     return rows.select(file_position().alias("pos"), *map(quoted, wanted.names))
 
 
+def _unquoted(field: Column) -> Column:
+    return F.when(field.startswith('"'), F.regexp_replace(field, _QUOTING, "$1")).otherwise(field)
+
+
 def _fields(record: Column) -> Column:
     """The fields of one record with their quoting undone."""
     written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.transform(
-        written,
-        lambda text: F.when(text.startswith('"'), F.regexp_replace(text, _QUOTING, "$1")).otherwise(
-            text
-        ),
-    )
+    return F.transform(written, _unquoted)
 
 
 def split_csv_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -63,17 +62,11 @@ def split_csv_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     header = _fields(F.regexp_extract("file_text", _RECORD, 0))
     places = f"transform(array({literals(columns)}), name -> int(array_position(header, name)) - 1)"
+    each_record = F.posexplode(F.regexp_extract_all("file_text", F.lit(_RECORD), 0))
     records = (
         files.withColumn("header", header)
         .withColumns({"width": F.size("header"), "places": F.expr(places)})
-        .select(
-            "file_id",
-            "width",
-            "places",
-            F.posexplode(F.regexp_extract_all("file_text", F.lit(_RECORD), 0)).alias(
-                "record_no", "source_text"
-            ),
-        )
+        .select("file_id", "width", "places", each_record.alias("record_no", "source_text"))
         .where("record_no > 0")
     )
     # Files differ widely in size, so spread their records before the costlier split into fields.

@@ -28,15 +28,15 @@ def _parse_whole(df: DataFrame, column: str, into: str, shape: str) -> DataFrame
 
 
 def parse_records(df: DataFrame, column: str) -> DataFrame:
-    """Make a record frame from a column of JSON text; all but one whole object is unreadable."""
+    """Make a record frame from a column of JSON text; anything but one whole object is unreadable."""
     return _parse_whole(df, column, FIELDS, FIELDS_TYPE)
 
 
 def split_json_arrays(files: DataFrame) -> DataFrame:
     """Split each ``file_text`` into a record frame: ``file_id``, ``element_no`` and ``status``.
 
-    Elements count from 1, and those that are no object have null ``fields``. A file that is not one
-    complete array gives a single row, numbered 0. What is no record keeps its ``source_text``.
+    Elements count from 1, and those that are not objects have null ``fields``. A file that is not one
+    complete array gives a single row, numbered 0. All but records keep their ``source_text``.
     """
     parsed = _parse_whole(files, "file_text", "elements", "array<variant>")
     elements = parsed.where("elements IS NULL OR size(elements) > 0").select(
