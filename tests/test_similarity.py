@@ -86,7 +86,13 @@ def exact_overlaps(links, k, min_shared):
 
 @pytest.mark.parametrize(
     ("min_shared", "task_bounds"),
-    [(3, {}), (3, {"part_size": 12, "block_work": 2_000}), (1, {"part_size": 40})],
+    [
+        (3, {}),
+        (3, {"part_size": 12, "block_work": 2_000}),
+        (1, {"part_size": 40}),
+        (3, {"block_work": 500}),
+        (2, {"part_size": 50, "block_work": 60}),
+    ],
 )
 def test_overlaps_equal_brute_force_with_hot_items_and_members(spark, min_shared, task_bounds):
     draw = random.Random(6)
