@@ -16,7 +16,7 @@ from reelwright.jobs import ingest, updates
 from reelwright.plans.movies import MOVIE_COLUMNS
 from reelwright.sources.schemas import CATALOG_COLUMNS
 from reelwright.streaming.ratings import daily_ratings_table
-from tests.support import catalog_row, defined_result, page, rows
+from tests.support import assert_same_table, catalog_row, defined_result, page, rows
 
 PAGES = [page(1, Budget="$2 million", Starring=["Zoë", "Bo"]), page(1, Budget="$9 million"), page(2)]
 CATALOG = [catalog_row(1, budget="0", overview='Two "quoted"\nlines'), catalog_row(2, budget="lots")]
@@ -98,10 +98,18 @@ def test_ingest(warehouse, tmp_path):
     assert warehouse.table(ingest.RATING_RECORDS).read().count() == 1
 
 
-def test_update(warehouse, data_folders):
-    cli.main(["update", "movies", f"--data={data_folders['awkward']}", f"--target={warehouse.root}"])
-    expected = defined_result(data_folders["awkward"], "refresh_movies")
-    assert warehouse.table(updates.MOVIE_CHANGES).read().count() == expected.num_rows
+@pytest.mark.parametrize(
+    ("kind", "table", "definition"),
+    [
+        ("movies", lambda warehouse: warehouse.table(updates.MOVIE_CHANGES), "refresh_movies"),
+        ("ratings", updates.current_ratings_table, "current_ratings"),
+        ("scrapes", updates.scraped_films_table, "merge_new_scrapes"),
+    ],
+)
+def test_update(warehouse, data_folders, kind, table, definition):
+    cli.main(["update", kind, f"--data={data_folders['awkward']}", f"--target={warehouse.root}"])
+    expected = defined_result(data_folders["awkward"], definition)
+    assert_same_table(table(warehouse).read().select(expected.column_names).toArrow(), expected)
 
 
 def test_stream(warehouse, tmp_path):

@@ -100,6 +100,13 @@ def test_runs_of_one_batch_each_make_progress(spark, warehouse, schedule):
         assert warehouse.table(ratings.DELIVERED_RATINGS).read().count() == stored
 
 
+def test_a_run_on_an_interval_shares_its_progress_with_single_runs(spark, warehouse, schedule):
+    stream = replay(spark.range(30, numPartitions=1))
+    for run, stored in ((replace(schedule, interval="1 second", max_batches=2), 20), (schedule, 30)):
+        ratings.incremental_append(stream, warehouse, run)
+        assert warehouse.table(ratings.DELIVERED_RATINGS).read().count() == stored
+
+
 def test_batches_of_a_new_stream_are_not_taken_for_repeats(spark, warehouse, tmp_path):
     for name in ("first", "second"):
         stream = replay(spark.range(1), batches=1)
