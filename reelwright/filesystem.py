@@ -1,4 +1,4 @@
-"""The two things that PySpark has no call for, done on whichever file system holds the path."""
+"""The few things that PySpark has no call for, done on whichever file system holds the path."""
 
 from pyspark.sql import SparkSession
 
@@ -19,3 +19,10 @@ def remove_on_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a folder that this run has just made removed when Spark shuts down."""
     file_system, path = _locate(spark, own_folder)
     file_system.deleteOnExit(path)
+
+
+def remove_now(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this run has made."""
+    file_system, path = _locate(spark, own_folder)
+    file_system.cancelDeleteOnExit(path)
+    file_system.delete(path, True)

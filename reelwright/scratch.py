@@ -6,14 +6,17 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.filesystem import remove_on_exit
+from reelwright.filesystem import remove_now, remove_on_exit
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_STEP_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a local session may leave it unset."""
@@ -36,12 +39,21 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and return it with its lineage cut.
 
     Parquet serves later steps better than an RDD checkpoint: they read only the columns they need,
-    and their joins are planned from real sizes. The copy lasts until Spark shuts down.
+    and their joins are planned from real sizes. The copy lasts until it is released or Spark shuts
+    down.
     """
     path = scratch_path(df.sparkSession, "step")
     df.write.parquet(path)
     remove_on_exit(df.sparkSession, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _STEP_FOLDERS[stored] = path
+    return stored
+
+
+def release(*steps: DataFrame) -> None:
+    """Free the space of frames that ``materialize`` returned and that nothing will read again."""
+    for step in steps:
+        remove_now(step.sparkSession, _STEP_FOLDERS.pop(step))
 
 
 def materialize_with(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -39,14 +39,20 @@ def database(spark):
     return open_warehouse(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
 
+class DataFolders(dict):
+    """Looks for the generated data only when a test asks for it."""
+
+    def __missing__(self, name):
+        return shared_data({"generated": "sf0.01"}[name])
+
+
 @pytest.fixture(scope="session")
 def data_folders(tmp_path_factory):
     """The generated data, a few rows that are as awkward as the schemas allow, and no rows."""
-    return {
-        "generated": shared_data("sf0.01"),
-        "awkward": write_data_folder(tmp_path_factory.mktemp("awkward"), **awkward_data.TABLES),
-        "empty": write_data_folder(tmp_path_factory.mktemp("empty")),
-    }
+    return DataFolders(
+        awkward=write_data_folder(tmp_path_factory.mktemp("awkward"), **awkward_data.TABLES),
+        empty=write_data_folder(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture(params=["generated", "awkward"])

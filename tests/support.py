@@ -3,13 +3,13 @@
 import json
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.plans.infoboxes import page_records
@@ -17,7 +17,9 @@ from reelwright.queries.definitions import sql_definition
 from reelwright.sources.schemas import CATALOG_COLUMNS, TABLES
 
 _ARROW_TYPES = {
+    "int": pa.int32(),
     "bigint": pa.int64(),
+    "boolean": pa.bool_(),
     "double": pa.float64(),
     "string": pa.string(),
     "date": pa.date32(),
@@ -26,7 +28,9 @@ _ARROW_TYPES = {
 
 
 def shared_data(scale: str) -> str:
-    """The folder of one of the generated data sets, such as ``sf0.01``."""
+    """The folder of one of the generated data sets, such as ``sf0.01``. Skips the test without one."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the generated data sets")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -85,19 +89,6 @@ def _arrow_table(ddl: str, values: Iterable[Mapping | tuple]) -> pa.Table:
     return pa.Table.from_pylist(named, schema)
 
 
-@contextmanager
-def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in changes}
-    try:
-        for key, value in changes.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def physical_plan(df: DataFrame) -> str:
     """The plan as text; after an action on ``df`` itself, the one that was run."""
     return df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]

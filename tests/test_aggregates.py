@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from reelwright.operators import ordering, pivots, profile
 from reelwright.operators.statistics import describe_numeric, histogram
 from reelwright.queries.ratings import pivot_observed_ratings
-from tests.support import frame, rows, run_sql, settings, tuples
+from reelwright.session import changed_settings
+from tests.support import frame, rows, run_sql, tuples
 
 MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -31,7 +32,7 @@ def test_previews_are_numbered_without_gaps(spark):
 
 def test_ranks_run_on_across_ranges(spark):
     df = spark.range(900).selectExpr("id", "CASE WHEN id < 700 THEN 'hot' WHEN id < 890 THEN 'b' END AS g")
-    with settings(spark, MANY_RANGES):
+    with changed_settings(spark, MANY_RANGES):
         ranked = rows(ordering.rank_rows(df, [F.desc("id")], "rank", by=["g"]).select("id", "rank"))
     assert [rank for _, rank in ranked] == [*range(700, 0, -1), *range(190, 0, -1), *range(10, 0, -1)]
 
@@ -54,7 +55,7 @@ def test_grouped_summaries_equal_numpy(spark):
         None: np.array([1.0, 8.0]),
     }
     df = frame(spark, "g string, x double", [(g, x) for g, values in groups.items() for x in values])
-    with settings(spark, MANY_RANGES):
+    with changed_settings(spark, MANY_RANGES):
         found = {row[0]: row[1:] for row in describe_numeric(df, "x", by=["g"]).collect()}
     for group, x in groups.items():
         expected = len(x), x.mean(), x.std(ddof=1), *np.percentile(x, [0, 25, 50, 75, 100])

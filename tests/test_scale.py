@@ -10,7 +10,8 @@ from reelwright.operators.joins import join_with_suffixes, left_enrich, lookup_j
 from reelwright.operators.ordering import dedup_first
 from reelwright.queries import matching, ratings
 from reelwright.scratch import materialize, shared_folder
-from tests.support import frame, physical_plan, rows, settings
+from reelwright.session import changed_settings
+from tests.support import frame, physical_plan, rows
 
 # No side may be broadcast, and a partition counts as skewed at a size that a test can reach.
 LARGE_DATA = {
@@ -31,7 +32,7 @@ def hot_rows(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi"])
 def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, hot_rows, how):
-    with settings(spark, LARGE_DATA):
+    with changed_settings(spark, LARGE_DATA):
         joined = lookup_join(hot_rows, hot_rows.groupBy("key").count().where("count > 0"), "key", how)
         result = joined.groupBy("key").agg(F.max(F.struct("*")), F.count("*").alias("n"))
         assert sum(result.toArrow()["n"].to_pylist()) == 60_000
@@ -42,7 +43,7 @@ def test_repeated_lookups_salt_a_hot_key_and_shuffle_only_the_lookup(spark):
     links = spark.range(180_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     lookup = spark.range(180_000).selectExpr("id AS key", "1 AS one")
     no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, no_broadcast), repeated_lookups(links, "key") as look_up:
+    with changed_settings(spark, no_broadcast), repeated_lookups(links, "key") as look_up:
         per_task = look_up(lookup).groupBy(F.spark_partition_id()).agg(F.sum("one"))
         sizes = [size for _, size in per_task.collect()]
     assert sum(sizes) == 180_000 and max(sizes) < 45_000
@@ -67,7 +68,7 @@ def test_null_keys_match_only_on_request(spark):
 
 
 def test_the_log_is_filtered_in_the_scan_and_counted_before_the_join(spark, data_folders):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = physical_plan(ratings.movies_with_ratings(spark, data_folders["awkward"]))
     assert "ReadSchema: struct<user_id:bigint,movie_id:bigint,rating:double>" in plan
     assert re.search(r"PushedFilters: \[[^\n]*In\(rating", plan)
@@ -75,7 +76,7 @@ def test_the_log_is_filtered_in_the_scan_and_counted_before_the_join(spark, data
 
 
 def test_a_narrow_report_reads_no_wide_catalog_column(spark, data_folders):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = physical_plan(matching.title_disagreements(spark, data_folders["awkward"]))
     assert "EqualTo(adult,False)" in plan
     assert "overview" not in plan

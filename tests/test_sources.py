@@ -13,10 +13,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reelwright.jobs import ingest
+from reelwright.session import changed_settings
 from reelwright.sources.csv_records import read_csv, split_csv_files
 from reelwright.sources.json_records import read_json_records
 from reelwright.sources.text_files import read_numbered_lines, read_whole_files
-from tests.support import raw_frame, rows, settings
+from tests.support import raw_frame, rows
 
 
 @pytest.fixture
@@ -94,7 +95,7 @@ def test_each_catalog_file_is_read_by_its_own_header(spark, folder, warehouse):
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, folder):
     lines = [f"line {number}" if number % 7 else "" for number in range(1, 400)]
     path = folder(a="\n".join(lines) + "\n", b="one\r\ntwo")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         found = rows(by_name(read_numbered_lines(spark, path)))
     expected = [("a", number, line) for number, line in enumerate(lines, start=1)]
     assert found == [*expected, ("b", 1, "one\r"), ("b", 2, "two")]
