@@ -4,7 +4,7 @@ Spark resolves names without regard to case, so ``df.drop("Budget")`` also drops
 tables do hold such pairs; the operators that choose and rename columns tell them apart.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from reelwright.functions.names import named, quoted
 
 MAX_NULL_RATIO = 0.9
-MAX_DISCOVERED_COLUMNS = 1_000
 
 
 def _require(df: DataFrame, names: Iterable[str]) -> None:
@@ -48,15 +47,12 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.toDF(*(mapping.get(name, name) for name in df.columns)) if mapping else df
 
 
-def discover_columns(values: DataFrame, limit: int = MAX_DISCOVERED_COLUMNS) -> list:
+def discover_columns(values: DataFrame) -> list:
     """The sorted distinct values of a one-column frame, each of which is to become a column.
 
-    Fails if there are more than ``limit``, since no wide table could hold them all.
+    This collects no more than the schema of the wide table, however many rows that will have.
     """
-    found = values.distinct().orderBy(named(values.columns[0])).limit(limit + 1).collect()
-    if len(found) > limit:
-        raise ValueError(f"The data calls for more than {limit} columns; name the ones you need.")
-    return [row[0] for row in found]
+    return sorted(row[0] for row in values.distinct().collect())
 
 
 def is_dense(
@@ -84,11 +80,13 @@ def sparse_columns(
     ]
 
 
-def drop_sparse_columns(df: DataFrame, max_null_ratio: float = MAX_NULL_RATIO) -> DataFrame:
+def drop_sparse_columns(
+    df: DataFrame, max_null_ratio: float = MAX_NULL_RATIO, but: Collection[str] = ()
+) -> DataFrame:
     """Remove columns that are null in at least ``max_null_ratio`` of the rows. Runs one job."""
-    slots = by_position(df)
-    counts = slots.select(fill_counts(slots.columns)).first()[0]
-    return drop_columns(df, sparse_columns(df.columns, counts, max_null_ratio))
+    slots = {f"_{index}": name for index, name in enumerate(df.columns) if name not in but}
+    counts = by_position(df).select(fill_counts(list(slots))).first()[0]
+    return drop_columns(df, sparse_columns(list(slots.values()), counts, max_null_ratio))
 
 
 def fill_zero_from(df: DataFrame, primary: str, fallback: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.names import named, quoted
 from reelwright.operators.columns import discover_columns
+from reelwright.scratch import materialize
 
 
 def group_count(df: DataFrame, keys: Sequence[str], counted: str) -> DataFrame:
@@ -21,20 +22,34 @@ def pivot_name(column: str, value: Any) -> str:
     return f"{column}_{value}".replace(".", "_")
 
 
+def _pivot_found_values(df: DataFrame, index: str, column: str, counted: str) -> DataFrame:
+    """Count in long form and spread the counts, so that a row costs the same for any number of values."""
+    counts = materialize(group_count(df, [index, column], counted).toDF("key", "value", "count"))
+    values = discover_columns(counts.select("value"))
+    found = F.expr("map_from_entries(collect_list(struct(value, count))) AS found")
+    cells = F.transform(F.lit(values), lambda value: F.zeroifnull(F.col("found")[value]))
+    return (
+        counts.groupBy("key")
+        .agg(found)
+        .select("key", cells.alias("cells"))
+        .selectExpr("key", *(f"cells[{place}]" for place in range(len(values))))
+        .toDF(index, *(pivot_name(column, value) for value in values))
+    )
+
+
 def pivot_counts(
     df: DataFrame, index: str, column: str, counted: str, values: Sequence[Any] | None = None
 ) -> DataFrame:
     """One row per ``index`` and one column per value, counting the rows with non-null ``counted``.
 
-    Without ``values``, one job finds all that occur and puts them in ascending order. Conditional
-    counts need one shuffle where ``DataFrame.pivot`` needs two, and they work on streams.
+    Without ``values``, all that occur get a column, in ascending order. Given values are counted
+    conditionally, which needs one shuffle where ``DataFrame.pivot`` needs two, and works on streams.
     """
-    rows = df.dropna(subset=[quoted(index), quoted(column)])
-    pivoted, present = named(column), named(counted)
     if values is None:
-        values = discover_columns(rows.select(pivoted))
+        return _pivot_found_values(df, index, column, counted)
+    rows = df.dropna(subset=[quoted(index), quoted(column)])
     if not values:
         return rows.select(named(index)).distinct()
-    counts = [F.count(F.when(pivoted == value, present)) for value in values]
+    counts = [F.count(F.when(named(column) == value, named(counted))) for value in values]
     wide = rows.groupBy(named(index)).agg(*counts)
     return wide.toDF(index, *(pivot_name(column, value) for value in values))

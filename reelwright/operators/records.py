@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.names import literal, literals, quoted
-from reelwright.operators.columns import MAX_DISCOVERED_COLUMNS, by_position
+from reelwright.operators.columns import by_position, discover_columns
 
 FIELDS = "fields"
 FIELDS_TYPE = "map<string, variant>"
-RARE_FIELDS = "rare_fields"
 
 
 def _first_present(keys: Iterable[str]) -> str:
@@ -96,30 +95,19 @@ def _distinct_names(keys: Iterable[str], reserved: Iterable[str]) -> list[str]:
     return names
 
 
-def _most_frequent_keys(records: DataFrame, n: int) -> list[str]:
-    counts = records.select(F.explode(F.map_keys(FIELDS)).alias("key")).groupBy("key").count()
-    return [row.key for row in counts.orderBy(F.desc("count"), "key").limit(n).collect()]
-
-
 def records_to_table(
     records: DataFrame,
     keys: Sequence[str] | None = None,
     synonyms: Mapping[str, Sequence[str]] | None = None,
-    max_columns: int = MAX_DISCOVERED_COLUMNS,
 ) -> DataFrame:
     """Replace ``fields`` by one variant column per key, null where it is absent or JSON null.
 
-    Without ``keys``, one job finds all that occur. Should they exceed ``max_columns``, the rarest
-    stay together as one object in the column ``rare_fields``. ``synonyms`` fill the given keys as
-    :func:`merge_synonym_keys` would, without rebuilding the records. A key whose name Spark could
-    not tell from another column's gets a numbered suffix.
+    Without ``keys``, one job finds all that occur, and each gets its column. ``synonyms`` fill the
+    given keys as :func:`merge_synonym_keys` would, without rebuilding the records. A key whose name
+    Spark could not tell from another column's gets a numbered suffix.
     """
     if keys is None:
-        found = _most_frequent_keys(records, max_columns + 1)
-        keys = sorted(found[:max_columns])
-        if len(found) > max_columns:
-            rare = F.expr(f"map_filter({FIELDS}, (key, cell) -> key NOT IN ({literals(keys)}))")
-            records = records.withColumn(RARE_FIELDS, F.when(F.size(rare) > 0, F.to_variant_object(rare)))
+        keys = discover_columns(records.select(F.explode(F.map_keys(FIELDS))))
     if not keys:
         return records.drop(FIELDS)
     others = [name for name in records.columns if name != FIELDS]

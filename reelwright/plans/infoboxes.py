@@ -1,13 +1,14 @@
 """From the records of scraped pages, ordered by ``pos``, to one typed row per film."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelwright.functions.cells import cell_string
 from reelwright.functions.names import literal, quoted
-from reelwright.operators.columns import fill_counts, is_dense, sparse_columns
+from reelwright.operators.columns import discover_columns, drop_sparse_columns, fill_counts, is_dense, sparse_columns
 from reelwright.operators.ordering import collapse_copies, dedup_first
 from reelwright.operators.records import (
     FIELDS,
@@ -99,6 +100,15 @@ MEASURE_FIELDS = {
     "Release date": "release_date",
     "Running time": "running_time",
 }
+FILM_FIELDS = TEXT_FIELDS | MEASURE_FIELDS
+FILM_COLUMNS = tuple(FILM_FIELDS.values())
+
+_PARSERS = {
+    "box_office": normalize_money,
+    "budget": partial(normalize_money, citations=True),
+    "release_date": normalize_dates,
+    "running_time": normalize_duration,
+}
 
 
 def string_field(key: str) -> Column:
@@ -157,13 +167,11 @@ def mark_first(films: DataFrame) -> DataFrame:
 
 
 def parse_measures(cells: DataFrame) -> DataFrame:
-    """Turn the free-text cells of ``MEASURE_FIELDS`` into numbers and a date."""
-    return (
-        cells.transform(normalize_money, "box_office")
-        .transform(normalize_money, "budget", citations=True)
-        .transform(normalize_dates, "release_date")
-        .transform(normalize_duration, "running_time")
-    )
+    """Turn the free-text cells of whichever ``MEASURE_FIELDS`` there are into numbers and a date."""
+    for column, parse in _PARSERS.items():
+        if column in cells.columns:
+            cells = parse(cells, column)
+    return cells
 
 
 def record_summaries(records: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -172,32 +180,56 @@ def record_summaries(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     return parse_measures(standard_cells(described, MEASURE_FIELDS))
 
 
-def tabulate_films(firsts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Merge the keys of :func:`first_films` into typed columns, and blank the sparse ones.
+def film_cells(films: DataFrame, columns: Collection[str] = FILM_COLUMNS) -> DataFrame:
+    """Replace ``fields`` by the cells of some of ``FILM_COLUMNS``, so that no other key is shuffled."""
+    return standard_cells(films, {key: name for key, name in FILM_FIELDS.items() if name in columns})
+
+
+def type_cells(cells: DataFrame) -> DataFrame:
+    """Turn the result of :func:`film_cells` into text, numbers and dates."""
+    return cells_to_text(parse_measures(cells))
+
 
-    A field that nine films in ten lack is too patchy to trust. Its column stays, all null, so that
-    the schema does not depend on the data. The cells are counted while the rows are materialized,
-    so the scrape is parsed only once.
+def judge_cells(cells: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The typed rows of one record per film, and the columns that nine films in ten lack.
+
+    The cells are counted while the rows are materialized, so the scrape is parsed only once.
     """
-    fields = TEXT_FIELDS | MEASURE_FIELDS
-    columns = list(fields.values())
-    cells = standard_cells(firsts.select("pos", "imdb_id", *keep, FIELDS), fields)
-    texts = cells_to_text(cells, but=MEASURE_FIELDS.values())
+    columns = [name for name in cells.columns if name in FILM_COLUMNS]
     seen = Observation()
+    texts = cells_to_text(cells, but=MEASURE_FIELDS.values())
     films = materialize(parse_measures(texts.observe(seen, fill_counts(columns).alias("counts"))))
-    sparse = sparse_columns(columns, seen.get["counts"])
+    return films, sparse_columns(columns, seen.get["counts"])
+
+
+def blank_columns(films: DataFrame, sparse: Collection[str]) -> DataFrame:
+    """Null the columns that are too patchy to trust. They stay, so that the schema is always the same."""
     return films.withColumns({c: F.lit(None).cast(films.schema[c].dataType) for c in sparse})
 
 
-def clean_infoboxes(records: DataFrame) -> DataFrame:
-    """One typed row per film, from its earliest page. Later copies never fill its gaps."""
-    return tabulate_films(first_films(records))
+def tabulate_films(cells: DataFrame) -> DataFrame:
+    """Type the cells of one record per film, and blank the sparse columns."""
+    return blank_columns(*judge_cells(cells))
 
 
-def tallied_films(records: DataFrame) -> DataFrame:
+def first_cells(records: DataFrame, columns: Collection[str] = FILM_COLUMNS) -> DataFrame:
+    """``pos``, ``imdb_id`` and the cells of each film's earliest page."""
+    pages = film_pages(records).select("pos", "imdb_id", FIELDS)
+    return dedup_first(film_cells(pages, columns), ["imdb_id"], ["pos"])
+
+
+def clean_infoboxes(records: DataFrame, columns: Collection[str] = FILM_COLUMNS) -> DataFrame:
+    """One typed row per film, from its earliest page. Later copies never fill its gaps.
+
+    Only the named ``columns`` are shuffled, parsed and stored.
+    """
+    return tabulate_films(first_cells(records, columns))
+
+
+def tallied_films(records: DataFrame, columns: Collection[str] = FILM_COLUMNS) -> DataFrame:
     """The rows of :func:`clean_infoboxes`, each with the number of ``pages`` that describe the film."""
-    pages = film_pages(records).withColumn("pages", F.lit(1))
-    return tabulate_films(collapse_copies(pages, ["imdb_id"], "pos", "pages"), keep=["pages"])
+    pages = film_pages(records).selectExpr("pos", "imdb_id", "1 AS pages", FIELDS)
+    return tabulate_films(collapse_copies(film_cells(pages, columns), ["imdb_id"], "pos", "pages"))
 
 
 def column_density(films: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -223,3 +255,18 @@ def column_density(films: DataFrame, firsts: DataFrame) -> DataFrame:
         .agg(row_count, null_count, is_dense(null_count, row_count))
         .toDF("field", "row_count", "null_count", "kept")
     )
+
+
+def dense_films(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each film's first record with every field that over a tenth of the films fill, as text.
+
+    Also returns the :func:`column_density` by which the fields were judged. Only those that are
+    kept are ever spread into columns.
+    """
+    films = materialize(standardize_keys(film_pages(records)))
+    firsts = materialize(dedup_first(films, ["imdb_id"], ["pos"]))
+    density = materialize(column_density(films, firsts))
+    keys = discover_columns(density.where("kept AND field NOT IN ('imdb_id', 'alt_titles')").select("field"))
+    described = firsts.select("pos", "imdb_id", F.to_json("alt_titles").alias("alt_titles"), FIELDS)
+    table = records_to_table(drop_sparse_columns(described, but=["pos", FIELDS]), keys)
+    return cells_to_text(table), density

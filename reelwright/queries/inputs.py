@@ -1,9 +1,11 @@
 """The frames that many queries start from, derived from the raw tables of a data folder."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.plans.catalog import clean_catalog
-from reelwright.plans.infoboxes import clean_infoboxes, first_films, page_records
+from reelwright.plans.infoboxes import FILM_COLUMNS, clean_infoboxes, first_films, page_records
 from reelwright.plans.movies import match_films, reconcile
 from reelwright.sources.tables import read_table
 
@@ -18,9 +20,9 @@ def read_first_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_films(read_records(spark, data_dir))
 
 
-def read_films(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_films(spark: SparkSession, data_dir: str, columns: Collection[str] = FILM_COLUMNS) -> DataFrame:
     """The clean infobox films."""
-    return clean_infoboxes(read_records(spark, data_dir))
+    return clean_infoboxes(read_records(spark, data_dir), columns)
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +30,9 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_catalog(read_table(spark, data_dir, "film_catalog"))
 
 
-def read_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both clean sources side by side, bad matches included."""
-    return match_films(read_films(spark, data_dir), read_catalog(spark, data_dir))
+def read_matches(spark: SparkSession, data_dir: str, columns: Collection[str] = FILM_COLUMNS) -> DataFrame:
+    """The clean catalog beside the infoboxes' release date and other ``columns``, bad matches included."""
+    return match_films(read_films(spark, data_dir, {"release_date", *columns}), read_catalog(spark, data_dir))
 
 
 def read_movies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,11 +20,12 @@ from reelwright.sources.tables import read_table
 
 _TITLES = ("catalog_pos", "imdb_id", "title_wiki", "title_kaggle")
 _DATES = ("release_date_wiki", "release_date_kaggle")
+_MEASURES = ("running_time", "budget", "box_office")
 
 
 def matched_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven attributes that both sources give, side by side for each joined pair."""
-    return read_matches(spark, data_dir).select(
+    return read_matches(spark, data_dir, ["title", *_MEASURES, "language", "production_companies"]).select(
         "catalog_pos",
         "imdb_id",
         "kaggle_id",
@@ -48,7 +49,8 @@ def matched_films(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows are left after each step of cleaning and joining."""
     raw_catalog = read_table(spark, data_dir, "film_catalog")
-    films, catalog = tallied_films(read_records(spark, data_dir)), read_catalog(spark, data_dir)
+    films = tallied_films(read_records(spark, data_dir), ["release_date"])
+    catalog = read_catalog(spark, data_dir)
     matches = match_films(films, catalog)
     return profile.row_counts(
         {
@@ -67,13 +69,14 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined pairs whose two titles are not exactly the same."""
-    titles = read_matches(spark, data_dir).select(*_TITLES)
+    titles = read_matches(spark, data_dir, ["title"]).select(*_TITLES)
     return filter_disagreement(titles, "title_wiki", "title_kaggle")
 
 
 def untitled_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """The films that are loaded without a title, each with the title that its page would offer."""
-    untitled = filter_missing(sound_matches(read_matches(spark, data_dir)), "title_kaggle", blank=True)
+    loaded = sound_matches(read_matches(spark, data_dir, ["title"]))
+    untitled = filter_missing(loaded, "title_kaggle", blank=True)
     return untitled.select("catalog_pos", "imdb_id", "original_title", "title_wiki")
 
 
@@ -82,19 +85,19 @@ def missing_titles_and_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     gaps = [F.when(is_missing("title_kaggle", blank=True), "title_kaggle")]
     gaps += [F.when(is_missing(column), column) for column in _DATES]
     missing = F.explode(F.array_compact(F.array(gaps))).alias("missing_column")
-    return read_matches(spark, data_dir).select("catalog_pos", missing, "imdb_id")
+    return read_matches(spark, data_dir, ["title"]).select("catalog_pos", missing, "imdb_id")
 
 
 def suspect_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined pairs that are dropped because their dates show them to be two different films."""
-    return filter_bounds(read_matches(spark, data_dir), **BAD_MATCH_BOUNDS).select(*_TITLES, *_DATES)
+    return filter_bounds(read_matches(spark, data_dir, ["title"]), **BAD_MATCH_BOUNDS).select(*_TITLES, *_DATES)
 
 
 def compare_source_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scatter plot data: how many pairs give each combination of running times, budgets, takings."""
     also_zoomed = "measure = 'revenue' AND wiki_value < 1e9"
     comparisons = f"if({also_zoomed}, array(measure, 'revenue_below_billion'), array(measure))"
-    pairs = measure_pairs(read_matches(spark, data_dir))
+    pairs = measure_pairs(read_matches(spark, data_dir, _MEASURES))
     points = match_quality.in_whole_numbers(pairs.withColumn("comparison", F.explode(F.expr(comparisons))))
     counts = profile.compare_pairs(points, "wiki_value", "kaggle_value", fill=0, by=["comparison"])
     return counts.withColumnRenamed("count", "films")
@@ -102,13 +105,13 @@ def compare_source_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_source_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scatter plot data: how many pairs give each combination of release dates."""
-    counts = profile.compare_pairs(read_matches(spark, data_dir), *_DATES)
+    counts = profile.compare_pairs(read_matches(spark, data_dir, ["release_date"]), *_DATES)
     return counts.withColumnRenamed("count", "films").withColumn("days_apart", F.datediff(*_DATES))
 
 
 def language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many films each source gives each language, a list of languages counting as one value."""
-    languages = sound_matches(read_matches(spark, data_dir)).selectExpr(
+    languages = sound_matches(read_matches(spark, data_dir, ["language"])).selectExpr(
         "stack(2, 'infobox', language, 'catalog', original_language) AS (source_name, language)"
     )
     counts = profile.value_counts(languages, "language", dropna=False, by=["source_name"])
@@ -127,18 +130,18 @@ def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every title id of either source: whether it reaches the film table, or where it is lost."""
-    films = tallied_films(read_records(spark, data_dir))
+    films = tallied_films(read_records(spark, data_dir), ["release_date"])
     return match_quality.id_coverage(films, read_table(spark, data_dir, "film_catalog"))
 
 
 def fill_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the film table's running times, budgets and revenues come from each source."""
-    return match_quality.value_origins(read_matches(spark, data_dir))
+    return match_quality.value_origins(read_matches(spark, data_dir, _MEASURES))
 
 
 def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely the sources agree on each measure, and how often they are tenfold apart."""
-    return match_quality.measure_agreement(read_matches(spark, data_dir))
+    return match_quality.measure_agreement(read_matches(spark, data_dir, _MEASURES))
 
 
 def rematch_by_title(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,22 +6,12 @@ from pyspark.sql import functions as F
 from reelwright.functions.cells import cell_items, cell_text, cell_type, flat_text
 from reelwright.functions.money import MONEY_FORMS
 from reelwright.operators import profile, text
-from reelwright.operators.columns import drop_sparse_columns
 from reelwright.operators.filters import filter_non_string, filter_not_null
 from reelwright.operators.ordering import head, slice_rows, tail
-from reelwright.operators.records import (
-    FIELDS,
-    RARE_FIELDS,
-    cells_to_text,
-    explode_fields,
-    field,
-    merge_synonym_keys,
-    records_to_table,
-)
+from reelwright.operators.records import FIELDS, cells_to_text, explode_fields, field, records_to_table
 from reelwright.plans import infoboxes, scrape_quality
 from reelwright.plans.infoboxes import SYNONYMS, standard_cells, string_field
 from reelwright.queries.inputs import read_films, read_first_films, read_records
-from reelwright.scratch import materialize
 from reelwright.sources.json_records import split_json_arrays
 from reelwright.sources.tables import read_table
 
@@ -79,9 +69,8 @@ def infobox_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_film_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per film with all the fields, known or not, that over a tenth of the films fill."""
-    firsts = merge_synonym_keys(read_first_films(spark, data_dir).drop("alt_titles"), SYNONYMS)
-    table = records_to_table(materialize(firsts)).drop(RARE_FIELDS)
-    return cells_to_text(drop_sparse_columns(table))
+    table, _ = infoboxes.dense_films(read_records(spark, data_dir))
+    return table
 
 
 def infobox_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:

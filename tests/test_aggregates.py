@@ -111,3 +111,10 @@ def test_observed_ratings_are_pivoted_in_ascending_order(spark, data_dir):
     wide = pivot_observed_ratings(spark, data_dir)
     assert wide.columns == ["movie_id", *(f"rating_{mark}".replace(".", "_") for mark in marks)]
     assert rows(wide) == [(film, *(counts[film, mark] for mark in marks)) for film in films]
+
+
+def test_a_pivot_takes_any_number_of_values(spark):
+    log = spark.range(3_003).selectExpr("id % 2 AS film", "id % 1001 AS mark", "id AS user")
+    wide = pivots.pivot_counts(log, "film", "mark", "user")
+    assert wide.columns == ["film", *(f"mark_{mark}" for mark in range(1_001))]
+    assert rows(wide) == [(film, *(2 - (mark + film) % 2 for mark in range(1_001))) for film in (0, 1)]

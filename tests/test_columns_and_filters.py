@@ -39,10 +39,8 @@ def test_a_column_exactly_at_the_null_ratio_is_dropped(spark):
     assert columns.drop_sparse_columns(df.limit(0)).columns == []
 
 
-def test_too_many_discovered_columns_are_an_error_not_a_cut(spark):
-    assert columns.discover_columns(spark.range(3).union(spark.range(3)), limit=3) == [0, 1, 2]
-    with pytest.raises(ValueError, match="more than 3 columns"):
-        columns.discover_columns(spark.range(4), limit=3)
+def test_every_discovered_value_becomes_a_column(spark):
+    assert columns.discover_columns(spark.range(3_000).union(spark.range(3))) == list(range(3_000))
 
 
 def test_only_zeros_are_filled_from_the_other_source(spark):

@@ -12,6 +12,7 @@ from reelwright.operators.records import (
     records_to_table,
 )
 from reelwright.plans.infoboxes import clean_infoboxes, page_records, standardize_keys
+from reelwright.queries.loads import infobox_column_pruning
 from reelwright.queries.scrapes import dense_film_table, infobox_wide_table
 from tests.support import (
     defined_result,
@@ -22,6 +23,7 @@ from tests.support import (
     rows,
     run_sql,
     tuples,
+    write_data_folder,
 )
 
 
@@ -102,10 +104,12 @@ def test_any_key_can_become_a_stored_column(spark, tmp_path):
     }
 
 
-def test_keys_beyond_the_widest_table_are_kept_together(spark):
-    table = records_to_table(records(spark, {"z": 1, "a": 2, "b": None}, {"z": 3}), max_columns=1)
-    assert table.columns == ["pos", "rare_fields", "z"]
-    assert rows(cells_to_text(table)) == [(0, '{"a":2,"b":null}', "1"), (1, None, "3")]
+def test_over_a_thousand_keys_each_get_their_column(spark, tmp_path):
+    record = page(1, French="Un", rare_fields="real", **{f"key {number:04d}": "x" for number in range(1_001)})
+    folder = write_data_folder(tmp_path, infoboxes=[(0, json.dumps(record))])
+    assert infobox_wide_table(spark, folder).first().asDict() == {"pos": 0, **record}
+    kept = {row.field for row in infobox_column_pruning(spark, folder).where("kept").collect()}
+    assert len(kept) == len(record) + 1 and set(dense_film_table(spark, folder).columns) == {"pos", *kept}
 
 
 @pytest.mark.parametrize("partitions", [1, 5])
@@ -145,9 +149,11 @@ def test_wide_table_holds_every_cell(spark, data_dir):
 
 def test_dense_table_holds_the_kept_fields_of_first_records(spark, data_dir):
     judged = tuples(defined_result(data_dir, "infobox_column_pruning"))
-    kept = sorted({field for field, *_, is_kept in judged if is_kept} - {"imdb_id", "alt_titles"})
+    dense = {field for field, *_, is_kept in judged if is_kept}
+    kept = sorted(dense - {"imdb_id", "alt_titles"})
     values = {row[:2]: row[2] for row in tuples(defined_result(data_dir, "merged_infobox_fields"))}
     firsts = sorted(row[:2] for row in tuples(defined_result(data_dir, "film_records")) if row[3])
     table = dense_film_table(spark, data_dir)
-    assert table.columns == ["pos", "imdb_id", *kept]
-    assert rows(table) == [(*film, *(values.get((film[0], key)) for key in kept)) for film in firsts]
+    assert table.columns == ["pos", "imdb_id", *(dense & {"alt_titles"}), *kept]
+    expected = [(*film, *(values.get((film[0], key)) for key in kept)) for film in firsts]
+    assert rows(table.drop("alt_titles")) == expected
