@@ -1,6 +1,8 @@
 """Sparse JSON records, from one object per row or from files that each hold one array."""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.names import named
@@ -9,27 +11,38 @@ from reelwright.sources.text_files import read_whole_files
 
 RECORD, NOT_OBJECT, BAD_FILE = "record", "not_object", "bad_file"
 
-# Spark decodes variant text in the JVM's default charset, which on Java 17 follows the locale. The
-# mark ends in a character that shows whether a JVM would garble all text beyond ASCII.
-_END_MARK = "reelwright: end of text ∎"
+# Spark stops after the first JSON value and ignores what follows. So a text is parsed as the start of
+# a list that ends with this mark, which no data can foresee: if the mark comes second, the text is used up.
+# Its last character shows whether a JVM decodes variant text in a charset other than UTF-8.
+_END_MARK = f"{uuid.uuid4().hex}∎"
 _WRONG_CHARSET = "Spark's JVMs must use UTF-8. Start them with LC_ALL=C.UTF-8 or -Dfile.encoding=UTF-8."
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _parse_whole(df: DataFrame, column: str, into: str, shape: str) -> DataFrame:
-    """Add ``into``: the text as ``shape``, or null unless all of it is one such JSON value."""
-    # Spark stops after the first value and ignores what follows. Inside a list that ends with a
-    # mark, the text is known to be used up when the mark comes second.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), named(column), F.lit(f',"{_END_MARK}"]')))
-    second = F.try_variant_get(into, "$[1]", "string")
-    value = F.when(second == _END_MARK, F.try_variant_get(into, "$[0]", shape))
-    value = value.when(second.startswith(_END_MARK[:-1]), F.raise_error(_WRONG_CHARSET))
+def _if_used_up(value: Column, second: Column) -> Column:
+    """``value`` if the mark came ``second``, and otherwise null."""
+    checked = F.when(second == _END_MARK, value)
+    checked = checked.when(second.startswith(_END_MARK[:-1]), F.raise_error(_WRONG_CHARSET))
     # Filters are not pushed through a generator, so the parse is not copied into each of them.
-    return df.withColumn(into, wrapped).withColumn(into, F.explode(F.array(value)))
+    return F.explode(F.array(checked))
 
 
 def parse_records(df: DataFrame, column: str) -> DataFrame:
     """Make a record frame from a column of JSON text; anything but one whole object is unreadable."""
-    return _parse_whole(df, column, FIELDS, FIELDS_TYPE)
+    listed = F.try_parse_json(F.concat(F.lit("["), named(column), F.lit(f',"{_END_MARK}"]')))
+    first, second = F.try_variant_get(FIELDS, "$[0]", FIELDS_TYPE), F.try_variant_get(FIELDS, "$[1]", "string")
+    return df.withColumn(FIELDS, listed).withColumn(FIELDS, _if_used_up(first, second))
+
+
+def _parse_arrays(files: DataFrame) -> DataFrame:
+    """Add ``elements``, null unless the text is one whole array.
+
+    Each element is a variant of its own, so Spark's limit on a variant's size is none on the file's.
+    """
+    text = F.concat(F.lit("["), "file_text", F.lit(f',["{_END_MARK}"]]'))
+    listed = files.withColumn("elements", F.from_json(text, "array<array<variant>>", _STANDARD_JSON))
+    first, second = F.get("elements", 0), F.get(F.get("elements", 1), 0).cast("string")
+    return listed.withColumn("elements", _if_used_up(first, second))
 
 
 def split_json_arrays(files: DataFrame) -> DataFrame:
@@ -38,8 +51,7 @@ def split_json_arrays(files: DataFrame) -> DataFrame:
     Elements count from 1, and those that are not objects have null ``fields``. A file that is not one
     complete array gives a single row, numbered 0. All but records keep their ``source_text``.
     """
-    parsed = _parse_whole(files, "file_text", "elements", "array<variant>")
-    elements = parsed.where("elements IS NULL OR size(elements) > 0").select(
+    elements = _parse_arrays(files).where("elements IS NULL OR size(elements) > 0").select(
         "file_id",
         F.when(F.isnull("elements"), F.col("file_text")).alias("bad_text"),
         F.posexplode_outer("elements").alias("index", "element"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelwright.jobs import ingest
 from reelwright.session import changed_settings
 from reelwright.sources.csv_records import read_csv, split_csv_files
-from reelwright.sources.json_records import read_json_records
+from reelwright.sources.json_records import parse_records, read_json_records, split_json_arrays
 from reelwright.sources.text_files import read_numbered_lines, read_whole_files
 from tests.support import raw_frame, rows
 
@@ -47,6 +47,20 @@ def test_json_elements_keep_their_order(spark, folder):
     ]
 
 
+def test_an_array_of_140_megabytes_gives_every_record(spark, folder):
+    path = folder(large=json.dumps([{"text": "x" * 10_000}] * 14_000))
+    found = read_json_records(spark, path).groupBy("status").agg(F.count("fields"), F.max("element_no"))
+    assert rows(found) == [("record", 14_000, 14_000)]
+
+
+def test_only_one_whole_standard_json_value_is_read(spark):
+    texts = ['[1],["end"]', '{"a":1},"end of text "', "[1]] x", "[1],[2]", "['a']", "[NaN]", "[1,]", "[01]", "null"]
+    texts += ['"[1]"', "[1] /**/", '[{"a":1}', '["\n"]']
+    files = raw_frame(spark, "infobox_files", enumerate(texts))
+    assert rows(split_json_arrays(files).drop("fields")) == [(n, 0, "bad_file", t) for n, t in enumerate(texts)]
+    assert parse_records(files, "file_text").where("fields IS NOT NULL").count() == 0
+
+
 def test_stored_records_come_back_exactly(spark, folder, warehouse):
     records = [{"a": "1", "A": 1, "b ": ["é"], "c": None, "d": [], "e": '["é"]'}, {}]
     files = read_whole_files(spark, folder(good=json.dumps(records), bad="{"))
