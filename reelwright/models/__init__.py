@@ -1 +1,4 @@
 """Models that fill gaps in the film data or score it. All train and predict on the cluster."""
+
+# As an estimator's ``maxIter``, this leaves it to the tolerance alone to end a fit.
+UNTIL_CONVERGED = 2**31 - 1

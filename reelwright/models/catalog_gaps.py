@@ -3,9 +3,6 @@
 import math
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -13,15 +10,12 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.conversions import is_blank
 from reelwright.models.linear import linear_score
+from reelwright.models.naive_bayes import classify_words
 from reelwright.plans.catalog import entry_names
 from reelwright.scratch import materialize, materialize_with
 
 HOLDOUT_FROM = date(2012, 1, 1)
 
-# The genre model has one weight per genre and word, and these two bound its size.
-MAX_GENRES = 128
-MAX_WORDS = 2**16
-
 
 def _row_use(is_known: Column, holdout_from: date) -> Column:
     """``unknown`` for a row without the value, ``holdout`` for a recent film, else ``train``."""
@@ -70,7 +64,7 @@ def predict_genres(catalog: DataFrame, holdout_from: date = HOLDOUT_FROM) -> Dat
     """For each clean row with an overview: ``pos``, ``row_use``, ``genre`` and ``predicted_genre``.
 
     A film's genre is the first it lists. Naive Bayes over the word counts of the whole overview
-    chooses among the ``MAX_GENRES`` most frequent training genres.
+    chooses among all training genres.
     """
     genre = F.get(entry_names("genres"), 0)
     words = F.split(F.lower("overview"), r"[^\p{L}\p{M}\p{N}]+")
@@ -82,15 +76,6 @@ def predict_genres(catalog: DataFrame, holdout_from: date = HOLDOUT_FROM) -> Dat
             words.alias("words"),
         )
     )
-    training = films.where("row_use = 'train'")
-    frequent = training.groupBy("genre").count().orderBy(F.desc("count"), "genre").limit(MAX_GENRES)
-    genres = [row.genre for row in frequent.collect()]
-    predicted = F.lit(None).cast("string")
-    if genres:
-        names = F.lit(genres)
-        word_counts = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_WORDS)
-        classifier = Pipeline(stages=[word_counts, NaiveBayes(smoothing=0.3)])
-        labelled = training.withColumn("label", F.array_position(names, F.col("genre")) - 1.0)
-        films = classifier.fit(labelled).transform(films)
-        predicted = F.get(names, F.col("prediction").cast("int"))
-    return films.select("pos", "row_use", "genre", predicted.alias("predicted_genre"))
+    examples = films.where("row_use = 'train'").selectExpr("genre AS label", "words")
+    predicted = classify_words(examples, films.select("pos", "words"), "pos")
+    return films.join(predicted, "pos").selectExpr("pos", "row_use", "genre", "label AS predicted_genre")

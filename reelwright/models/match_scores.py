@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelwright.models import UNTIL_CONVERGED
 from reelwright.models.linear import linear_score
 from reelwright.plans.identity import comparable_title
 from reelwright.plans.movies import MEASURES
@@ -35,19 +36,21 @@ def _sides(matches: DataFrame) -> DataFrame:
 
 
 def _mismatched(pairs: DataFrame, pair_count: int) -> DataFrame:
-    """Each page with the catalog side of its neighbour in a small, randomly drawn group.
+    """Each page with the catalog side of a neighbour in a small, randomly drawn group.
 
-    A wrong link often leads to a film of the same name, so half of the pairs keep their titles.
+    A wrong link leads to a namesake from any year, or to any film of the same year. So half of the
+    pairs keep their titles, and the others take their neighbour in the order of the years.
     """
     groups = max(pair_count // _SHUFFLE_GROUP_ROWS, 1)
     draw = F.xxhash64("catalog_pos")
-    shuffled = Window.partitionBy(F.pmod(draw, F.lit(groups))).orderBy(draw)
-    other = F.lag(F.struct("imdb_id", "kaggle")).over(shuffled)
-    title = F.when(draw < 0, F.col("kaggle.title")).otherwise(F.col("other.kaggle.title"))
+    group = Window.partitionBy(F.pmod(draw, F.lit(groups)))
+    before = F.lag(F.struct("imdb_id", "kaggle"))
+    namesake = before.over(group.orderBy(draw)).withField("kaggle.title", F.col("kaggle.title"))
+    contemporary = before.over(group.orderBy("kaggle.year", draw))
     return (
-        pairs.withColumn("other", other)
+        pairs.withColumn("other", F.when(draw < 0, namesake).otherwise(contemporary))
         .where("other.imdb_id <> imdb_id")
-        .withColumn("kaggle", F.col("other.kaggle").withField("title", title))
+        .withColumn("kaggle", F.col("other.kaggle"))
         .drop("other")
     )
 
@@ -84,7 +87,7 @@ def score_matches(matches: DataFrame) -> DataFrame:
     probability = F.lit(None).cast("double")
     if found["made"]:
         examples = examples.withColumn("signals", _signals())
-        classifier = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4)
+        classifier = LogisticRegression(regParam=1e-3, maxIter=UNTIL_CONVERGED, tol=1e-4)
         model = classifier.fit(examples.withColumn("features", array_to_vector(F.col("signals"))))
         odds = F.exp(linear_score("signals", model))
         doubt = examples.where("label = 1").agg(F.avg(1 / (1 + odds))).first()[0]

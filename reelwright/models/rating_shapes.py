@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.models import UNTIL_CONVERGED
 from reelwright.plans.ratings import HALF_STAR_COLUMNS, half_star_counts
 from reelwright.scratch import materialize_counted
 
@@ -25,7 +26,7 @@ def cluster_shapes(ratings: DataFrame, clusters: int = 6, min_ratings: int = 50)
     if film_count:
         shapes = films.withColumn("features", array_to_vector(F.col("shape")))
         # Only the row solver copes with fewer distinct shapes than clusters.
-        k_means = KMeans(k=clusters, solver="row", maxIter=100, tol=1e-3, seed=1)
+        k_means = KMeans(k=clusters, solver="row", maxIter=UNTIL_CONVERGED, tol=1e-3, seed=1)
         films = k_means.fit(shapes).transform(shapes)
         cluster_no = F.col("prediction") + 1
     return films.select("movie_id", "rating_count", cluster_no.alias("cluster_no"))

@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 
 from reelwright.models.catalog_gaps import estimate_revenue, predict_genres
+from reelwright.models.match_scores import score_matches
 from reelwright.models.recommender import recommend
 from reelwright.plans.catalog import clean_catalog
 from reelwright.queries import predictions
+from reelwright.queries.inputs import read_matches
 from tests.support import catalog_row, defined_result, frame, raw_frame, rows, write_data_folder
 
 HELD_OUT_FROM = int(predictions.RATINGS_HELD_OUT_FROM.timestamp())
@@ -121,6 +123,15 @@ def test_genres_are_learned_from_whole_training_overviews_alone(spark):
     assert rows(predict_genres(films.where("pos = 2"))) == [(2, "holdout", "Space", None)]
 
 
+def test_any_number_of_genres_and_words_is_learned(spark):
+    def overview(genre):
+        return " ".join(f"g{genre}w{word}" for word in range(400))
+
+    training = [{"overview": overview(genre), "genres": f"[{{'name': 'G{genre}'}}]"} for genre in range(200)]
+    films = catalog(spark, *training, *({"overview": f"g{genre}w399"} for genre in range(200)))
+    assert [row[3] for row in rows(predict_genres(films))] == [f"G{genre}" for genre in range(200)] * 2
+
+
 def test_shapes_form_tight_clusters(spark, generated):
     counts = defined_result(generated, "stream_rating_counts").to_pandas().set_index("movie_id")
     counts = counts[counts.sum(axis=1) >= 50].sort_index()
@@ -142,3 +153,20 @@ def test_match_scores_single_out_the_pairs_that_the_date_rule_drops(spark, gener
     wrong, others = (found.mismatch_probability[flag] for flag in (found.bad_match, ~found.bad_match))
     assert (wrong.to_numpy()[:, None] > others.to_numpy()).mean() >= 0.95
     assert others.median() < 0.01 and wrong.median() > 0.5
+
+
+def test_match_scores_find_another_film_of_the_same_year(spark, generated):
+    matches = read_matches(spark, generated)
+    pairs = sorted(matches.where("NOT bad_match").toArrow().to_pylist(), key=lambda pair: pair["catalog_pos"])
+    by_year, planted = defaultdict(list), set()
+    for pair in pairs:
+        by_year[pair["release_date_kaggle"] and pair["release_date_kaggle"].year].append(dict(pair))
+    for pair in pairs[::12]:
+        year = by_year[pair["release_date_kaggle"] and pair["release_date_kaggle"].year]
+        if other := next((film for film in reversed(year) if film["imdb_id"] != pair["imdb_id"]), None):
+            pair.update({name: other[name] for name in ("title_kaggle", "runtime", "budget_kaggle", "revenue")})
+            planted.add(pair["catalog_pos"])
+    found = score_matches(spark.createDataFrame(pairs, matches.schema)).toPandas()
+    is_planted = found.catalog_pos.isin(planted)
+    assert (found.mismatch_probability[is_planted] > 0.5).mean() > 0.7
+    assert (found.mismatch_probability[~is_planted] > 0.5).mean() < 0.03
