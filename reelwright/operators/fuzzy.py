@@ -7,7 +7,9 @@ that merely share a word do not meet.
 
 Many texts may still share a key, as the episodes of a series do. Such a crowded key is not joined.
 Its texts are cut down to the two parts that the key left out, which are again at most two edits
-apart in a match, and the same method is applied to those.
+apart in a match, and the same method is applied to those. In the end a crowd differs in two places
+only. There each character either equals one of the sought text or is edited away whatever it is, so
+the crowd falls into a few sets of equally good matches, of which the first can stand for all.
 """
 
 from collections.abc import Sequence
@@ -19,11 +21,14 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.names import named, quoted
 from reelwright.operators.joins import lookup_join
+from reelwright.operators.ordering import Ordering, dedup_first
 from reelwright.scratch import materialize, materialize_counted
+from reelwright.session import task_count
 
 MAX_EDITS = 2
 
 _PARTS = 6
+_WORKING_COLUMNS = ("_key", "_rest", "_open")
 _LENGTH_CHANGES = [
     changes
     for changes in product(range(-MAX_EDITS, MAX_EDITS + 1), repeat=2)
@@ -34,7 +39,8 @@ _LENGTH_CHANGES = [
 def _cut(df: DataFrame, length_changes: Sequence[tuple[int, int]]) -> DataFrame:
     """One row per choice of two parts of ``_rest``, and of how much longer edits have made each.
 
-    The other parts are hashed into ``_key``, and the two chosen become the new ``_rest``.
+    The other parts are hashed into ``_key``, and the two chosen become the new ``_rest``. Unedited,
+    that has ``_open`` characters, which stand in the same places in all texts of a key.
     """
     choices = ", ".join(
         f"({first}, {second}, {first_change}, {first_change + second_change})"
@@ -55,16 +61,17 @@ def _cut(df: DataFrame, length_changes: Sequence[tuple[int, int]]) -> DataFrame:
     )
     chosen = f"inline(array({choices})) AS (_first, _second, _early_shift, _late_shift)"
     # Few rows make many keys, so they are spread over all cores however small they are on disk.
-    spread = df.repartition(df.sparkSession.sparkContext.defaultParallelism, "_key", "_rest")
+    spread = df.repartition(task_count(df.sparkSession), "_key", "_rest")
     return spread.selectExpr("*", chosen).selectExpr(
-        *(quoted(name) for name in df.columns if name not in ("_key", "_rest")),
-        f"xxhash64(_key, {unedited_length}, {before}, {between}, {after}) AS _key",
+        *(quoted(name) for name in df.columns if name not in _WORKING_COLUMNS),
+        f"xxhash64(_key, {unedited_length}, {cuts[2]} - _early_shift, {before}, {between}, {after}) AS _key",
         f"concat({first}, {second}) AS _rest",
+        f"length(concat({first}, {second})) - _late_shift AS _open",
     )
 
 
 def _crowded_keys(probes: DataFrame, entries: DataFrame, max_rows: int) -> DataFrame | None:
-    """The keys with over ``max_rows`` on both sides, unless so little is left that all pairs match."""
+    """The keys with over ``max_rows`` on both sides, if there are any."""
 
     def frequent(side: DataFrame) -> DataFrame | None:
         counts = side.groupBy("_key").count()
@@ -72,9 +79,29 @@ def _crowded_keys(probes: DataFrame, entries: DataFrame, max_rows: int) -> DataF
         return keys if key_count else None
 
     busy = frequent(probes)
-    if busy is None:
-        return None
-    return frequent(lookup_join(entries.where(f"length(_rest) > {MAX_EDITS}"), busy, "_key", "semi"))
+    return None if busy is None else frequent(lookup_join(entries, busy, "_key", "semi"))
+
+
+def _spelled_out(df: DataFrame, firsts: str, seconds: str) -> DataFrame:
+    """Extend the key by each of the given characters, or by '' for any, in both open places."""
+    return (
+        df.withColumn("_first", F.expr(f"explode(array_union({firsts}, array('')))"))
+        .withColumn("_second", F.expr(f"explode(array_union({seconds}, array('')))"))
+        .withColumn("_key", F.xxhash64("_key", "_first", "_second"))
+        .drop("_first", "_second")
+    )
+
+
+def _meet(probes: DataFrame, entries: DataFrame, on: Sequence[str]) -> DataFrame:
+    # Spark sizes a side as if generators added no rows; the hint keeps it from broadcasting one.
+    return probes.join(entries.hint("merge"), ["_key", *on]).drop(*_WORKING_COLUMNS)
+
+
+def _settle_crowds(probes: DataFrame, entries: DataFrame, on: Sequence[str], best_by: Ordering) -> DataFrame:
+    """Join crowds that differ in at most two characters, on the characters that a match would keep."""
+    probes = _spelled_out(probes, "split(_rest, '')", "split(_rest, '')")
+    entries = _spelled_out(entries, "array(substr(_rest, 1, 1))", "array(substr(_rest, 2, 1))")
+    return _meet(probes, dedup_first(entries, ["_key", *on], best_by) if best_by else entries, on)
 
 
 def _uncut(df: DataFrame, text: str, on: Sequence[str]) -> DataFrame:
@@ -88,12 +115,15 @@ def near_matches(
     left_text: str,
     right_text: str,
     on: Sequence[str] = (),
-    crowd_size: int = 500,
+    best_by: Ordering = (),
+    crowd_size: int = 100,
 ) -> DataFrame:
     """The distinct pairs of rows that agree in ``on`` and whose texts nearly do, with ``distance``.
 
     An edit inserts, deletes or replaces one code point. A left row makes 195 keys and a right row
     15, so the smaller side belongs on the left. Remove copies of a text from both sides first.
+    With ``best_by``, columns of ``right``, a left row gets only the first of its closest matches, and
+    the work stays linear even where all texts match, as all of two characters do.
     ``crowd_size`` is the number of rows that makes a key crowded; it shapes the work, not the result.
     """
     probes, entries = _uncut(left, left_text, on), _uncut(right, right_text, on)
@@ -102,14 +132,14 @@ def near_matches(
         probes, entries = _cut(probes, _LENGTH_CHANGES), _cut(entries, [(0, 0)])
         crowded = _crowded_keys(probes, entries, crowd_size)
         quiet = probes if crowded is None else lookup_join(probes, crowded, "_key", "anti")
-        # Spark sizes a side as if generators added no rows; the hint keeps it from broadcasting one.
-        candidates.append(quiet.join(entries.hint("merge"), ["_key", *on]).drop("_key", "_rest"))
+        candidates.append(_meet(quiet, entries, on))
         if crowded is None:
             break
-        probes, entries = (
-            materialize(lookup_join(side, crowded, "_key", "semi").distinct()) for side in (probes, entries)
-        )
+        crowds = [materialize(lookup_join(side, crowded, "_key", "semi").distinct()) for side in (probes, entries)]
+        candidates.append(_settle_crowds(*(side.where(f"_open <= {MAX_EDITS}") for side in crowds), on, best_by))
+        probes, entries = (side.where(f"_open > {MAX_EDITS}") for side in crowds)
     # A pair is found under many keys. The generator keeps the comparison after removing the repeats.
     distance = F.explode(F.array(F.levenshtein(quoted(left_text), quoted(right_text), MAX_EDITS)))
     pairs = reduce(DataFrame.union, candidates).distinct()
-    return pairs.withColumn("distance", distance).where("distance >= 0")
+    matches = pairs.withColumn("distance", distance).where("distance >= 0")
+    return dedup_first(matches, left.columns, ["distance", *best_by]) if best_by else matches

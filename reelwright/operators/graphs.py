@@ -65,35 +65,59 @@ def hop_distances(links: DataFrame, start: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, levels)
 
 
-def repeated_neighbours(links: DataFrame) -> DataFrame:
-    """The nodes ``a`` < ``b`` that share several groups, with how many ``extra`` beyond the first.
+def _wedges(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Paths of two links, of which any two with the same ends form a cycle of four.
 
-    Such a pair and two of its groups form a cycle of four. Following Chiba and Nishizeki (1985), each
-    cycle is found from its best-connected corner, and a link is only ever extended at its less
-    connected end. One large group or busy node therefore costs only linear work. The result itself
-    is large only if two groups have very many nodes in common.
+    The first frame joins nodes ``a`` < ``b`` through a ``group``, the second a ``larger`` and a
+    ``smaller`` group through a ``node``. Following Chiba and Nishizeki (1985), each cycle is found from
+    its best-connected corner, and a link is only ever extended at its less connected end. One large
+    group or busy node therefore costs only linear work.
     """
     degrees = links.groupBy("node").agg(F.count("*").alias("degree")).where("degree > 1")
     sizes = links.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
     ranked = materialize(lookup_join(lookup_join(links, degrees, "node"), sizes, "group"))
     top, other = ranked.alias("top"), ranked.alias("other")
-
-    from_nodes = (
+    through_groups = (
         top.where("size < degree")
         .join(other, "group")
         .where("(other.degree, other.node) < (top.degree, top.node)")
-        .selectExpr("least(top.node, other.node) AS a", "greatest(top.node, other.node) AS b")
-        .groupBy("a", "b")
-        .agg(F.expr("count(1) - 1 AS extra"))
+        .selectExpr("least(top.node, other.node) AS a", "greatest(top.node, other.node) AS b", "group")
     )
-    in_both = (
+    through_nodes = (
         top.where("size >= degree")
         .join(other, "node")
         .where("(other.size, other.group) < (top.size, top.group)")
-        .selectExpr("top.group AS larger", "other.group AS smaller", "node AS a")
+        .selectExpr("top.group AS larger", "other.group AS smaller", "node")
+    )
+    return through_groups, through_nodes
+
+
+def links_on_cycles(links: DataFrame) -> DataFrame:
+    """The links by which a node shares a group with someone whom it also meets in another."""
+
+    def closed(wedges: DataFrame, *ends: str) -> DataFrame:
+        keyed = wedges.withColumn("ends", F.struct(*ends))
+        return lookup_join(keyed, keyed.groupBy("ends").count().where("count > 1"), "ends", "semi")
+
+    through_groups, through_nodes = _wedges(links)
+    return (
+        closed(through_groups, "a", "b")
+        .selectExpr("explode(array(a, b)) AS node", "group")
+        .union(closed(through_nodes, "larger", "smaller").selectExpr("node", "explode(array(larger, smaller))"))
+        .distinct()
     )
+
+
+def repeated_neighbours(links: DataFrame) -> DataFrame:
+    """The nodes ``a`` < ``b`` that share several groups, with how many ``extra`` beyond the first.
+
+    Nodes that are in the very same groups all form such pairs, so merge them beforehand.
+    """
+    through_groups, through_nodes = _wedges(links)
+    from_nodes = through_groups.groupBy("a", "b").agg(F.expr("count(1) - 1 AS extra"))
     from_groups = (
-        in_both.join(in_both.withColumnRenamed("a", "b"), ["larger", "smaller"])
+        through_nodes.withColumnRenamed("node", "a")
+        .join(through_nodes.withColumnRenamed("node", "b"), ["larger", "smaller"])
         .where("a < b")
         .groupBy("a", "b", "larger")
         .agg(F.count("*").alias("extra"))

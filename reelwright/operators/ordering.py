@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.names import named, quoted
 from reelwright.scratch import materialize
+from reelwright.session import task_count
 
 Ordering = Sequence[str | Column]
 
@@ -38,7 +39,7 @@ def collapse_copies(df: DataFrame, keys: Sequence[str], order_by: str, tally: st
 
 def _one_wave(df: DataFrame) -> DataFrame:
     """One task per core, so that a top-n merge gets a short list per core, not per input split."""
-    return df.coalesce(df.sparkSession.sparkContext.defaultParallelism)
+    return df.coalesce(task_count(df.sparkSession))
 
 
 def _numbered(few_rows: DataFrame, order_by: str, first_row_no: int) -> DataFrame:
@@ -66,6 +67,30 @@ def tail(df: DataFrame, order_by: str, n: int = 5) -> DataFrame:
     return _numbered(last, order_by, max(df.count() - n, 0))
 
 
+def _ordered_ranges(df: DataFrame, order_by: Ordering, by: Sequence[str]) -> DataFrame:
+    """The rows with their ``_group``, cut into a numbered ``_range`` of even size after another."""
+    group = F.struct(*map(quoted, by)) if by else F.lit(0)
+    return materialize(
+        df.withColumn("_group", group)
+        .repartitionByRange("_group", *order_by)
+        .withColumn("_range", F.spark_partition_id())
+    )
+
+
+def next_value(df: DataFrame, column: str, order_by: Ordering, into: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``into``: ``column`` in the group's next row, null in its last, however large the group is.
+
+    Each ordered range looks ahead on its own, and only its first value is passed to the range before.
+    """
+    ranges = _ordered_ranges(df, order_by, by)
+    value = F.struct(named(column).alias("value"))
+    across = F.lead(value).over(Window.partitionBy("_group").orderBy("_range"))
+    carried = dedup_first(ranges, ["_group", "_range"], order_by).select("_group", "_range", across.alias("_next"))
+    within = F.lead(value).over(Window.partitionBy("_group", "_range").orderBy(*order_by))
+    followed = ranges.join(carried, ["_group", "_range"]).withColumn(into, F.coalesce(within, "_next")["value"])
+    return followed.drop("_group", "_range", "_next")
+
+
 def running_totals(
     df: DataFrame, columns: Sequence[str], order_by: Ordering, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -75,12 +100,7 @@ def running_totals(
     even size; each range is summed on its own, and only one subtotal per range and group is carried
     across them.
     """
-    group = F.struct(*map(quoted, by)) if by else F.lit(0)
-    ranges = materialize(
-        df.withColumn("_group", group)
-        .repartitionByRange("_group", *order_by)
-        .withColumn("_range", F.spark_partition_id())
-    )
+    ranges = _ordered_ranges(df, order_by, by)
     whole_group = Window.partitionBy("_group")
     earlier_ranges = whole_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (

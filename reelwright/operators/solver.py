@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.operators.joins import repeated_lookups
-from reelwright.scratch import materialize, materialize_with
+from reelwright.scratch import materialize, materialize_with, release
 
 MAX_STEPS = 1_000
 
@@ -28,8 +28,11 @@ def _conjugate_gradient(equations: DataFrame, with_image: Callable[[DataFrame],
         "unsettled": F.expr("count_if(abs(residual) > tolerance)"),
     }
     last_energy, step = math.inf, 1.0
+    superseded: list[DataFrame] = []
     for _ in range(MAX_STEPS):
         state, found = materialize_with(with_image(state), **sums)
+        release(*superseded)
+        superseded = [state]
         if not found["unsettled"]:
             return state.select("node", "value")
         momentum = found["energy"] / last_energy

@@ -63,7 +63,7 @@ def match_by_title(records: DataFrame, catalog: DataFrame) -> DataFrame:
     candidates = dedup_first(
         _titles_and_years(catalog, "pos", "id", "imdb_id"), ["title", "year"], ["pos"]
     )
-    matches = near_matches(searches, candidates, "sought_title", "title", on=["year"]).selectExpr(
+    matches = near_matches(searches, candidates, "sought_title", "title", on=["year"], best_by=["pos"]).selectExpr(
         "sought",
         "pos AS catalog_pos",
         "id AS kaggle_id",

@@ -39,3 +39,8 @@ def changed_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterato
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks to fill the cluster, even while dynamic allocation has started only a few cores."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -3,14 +3,16 @@
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from reelwright.plans.infoboxes import page_records
 from reelwright.queries.definitions import sql_definition
@@ -94,6 +96,44 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
+@contextmanager
+def plans_written() -> Iterator[list[str]]:
+    """Collect the plan of every frame that any thread writes as Parquet within the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *args, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        yield plans
+
+
+def _stages_of(spark: SparkSession, build: Callable[[], DataFrame]) -> list:
+    """Spark's own figures for all stages that building a frame and computing it run."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        build().write.format("noop").mode("append").save()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def shuffled_rows(spark: SparkSession, build: Callable[[], DataFrame]) -> int:
+    """How many rows are shuffled to build a frame and compute it."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, build))
+
+
+def shuffled_bytes(spark: SparkSession, build: Callable[[], DataFrame]) -> int:
+    """How many bytes are shuffled to build a frame and compute it."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, build))
+
+
 def write_data_folder(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
     """Write a data folder with the given rows; the tables that are not named stay empty."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -11,7 +11,7 @@ from reelwright.operators.centrality import page_rank
 from reelwright.operators.graphs import connected_components, hop_distances, repeated_neighbours
 from reelwright.queries.predictions import debiased_film_scores
 from reelwright.queries.reports import people_influence
-from tests.support import defined_result, frame, rows, tuples
+from tests.support import defined_result, frame, rows, shuffled_rows, tuples
 
 LINKS = "node bigint, group bigint"
 
@@ -71,6 +71,14 @@ def test_page_rank_equals_a_direct_solution(spark):
     assert rows(page_rank(frame(spark, LINKS, links))) == exact_ranks(links)
 
 
+def test_a_cast_that_two_films_share_is_ranked_in_linear_work(spark):
+    def ranks(cast):
+        links = [(person, film) for person in range(cast) for film in (-1, -2, person)]
+        return page_rank(frame(spark, LINKS, [*links, *((cast + film, film) for film in range(cast))]))
+
+    assert shuffled_rows(spark, lambda: ranks(2_000)) < 2.2 * shuffled_rows(spark, lambda: ranks(1_000))
+
+
 def test_influence_equals_a_direct_solution(spark, data_dir):
     credits = tuples(defined_result(data_dir, "film_credits"))
     links = [(person, film) for film, role, person, _ in credits if role in ("Director", "Starring")]

@@ -1,15 +1,16 @@
 """What keeps the jobs fast on large, skewed data: split joins, early reduction and narrow scans."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelwright.operators.joins import join_with_suffixes, left_enrich, lookup_join, repeated_lookups
-from reelwright.operators.ordering import dedup_first
+from reelwright.operators.ordering import dedup_first, next_value
 from reelwright.queries import matching, ratings
-from reelwright.scratch import materialize, shared_folder
+from reelwright.scratch import materialize, release, shared_folder
 from reelwright.session import changed_settings
 from tests.support import frame, physical_plan, rows
 
@@ -88,6 +89,23 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_only_intermediate_results_can_be_released(spark):
+    step = materialize(spark.range(3))
+    folder = Path(step.inputFiles()[0].removeprefix("file:")).parent
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(str(folder)))
+    assert folder.exists()
+    release(step)
+    assert not folder.exists()
+
+
+def test_the_next_value_is_found_across_the_ranges_of_a_hot_group(spark):
+    entries = spark.range(90).selectExpr("id", "id >= 80 AS rare", "nullif(id % 4, 0) AS value")
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = rows(next_value(entries, "value", ["id"], "next", by=["rare"]).select("id", "next"))
+    assert found == [(n, None if n in (79, 89) else (n + 1) % 4 or None) for n in range(90)]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -10,7 +10,7 @@ import pytest
 from reelwright.operators.fuzzy import near_matches
 from reelwright.operators.overlap import top_overlaps
 from reelwright.queries.matching import rematch_by_title
-from tests.support import defined_result, frame, rows
+from tests.support import defined_result, frame, rows, shuffled_bytes, shuffled_rows
 
 
 def edit_distance(first, second):
@@ -46,6 +46,27 @@ def test_near_matches_equal_brute_force(spark, crowd_size):
     assert rows(found) == sorted(match for match in distances if match[2] <= 2)
 
 
+def test_the_best_match_in_a_crowd_equals_brute_force(spark):
+    draw, alphabet = random.Random(7), "abcdefgh字🎬"
+    shapes = ["{}", "{}{}", "{}x{}", "{}{}{}", "the {} of {}", "a long series, part {}{}"]
+    texts = sorted({shape.format(*draw.choices(alphabet, k=3)) for shape in shapes * 30})
+    right = list(zip(texts, draw.sample(range(1_000), len(texts)), strict=True))
+    left = {edited(text, draw, alphabet + "yz") for text in texts * 3}
+    sides = frame(spark, "a string", zip(left)), frame(spark, "b string, pos bigint", right)
+    found = near_matches(*sides, "a", "b", best_by=["pos"], crowd_size=3)
+    best = ((a, *min((edit_distance(a, b), pos) for b, pos in right)) for a in left)
+    assert rows(found.select("a", "distance", "pos")) == sorted(match for match in best if match[1] <= 2)
+
+
+def test_titles_of_two_characters_are_matched_in_linear_work(spark):
+    def matches(count):
+        titles = [chr(0x4E00 + 2 * n) + chr(0x4E01 + 2 * n) for n in range(2 * count)]
+        right = frame(spark, "pos bigint, b string", enumerate(titles[count:]))
+        return near_matches(frame(spark, "a string", zip(titles[:count])), right, "a", "b", best_by=["pos"])
+
+    assert shuffled_rows(spark, lambda: matches(1_200)) < 2.1 * shuffled_rows(spark, lambda: matches(600))
+
+
 def comparable(title):
     return re.sub(r" \((\d{4} )?film\)\Z", "", (title or "").lower().strip(" "))
 
@@ -84,20 +105,31 @@ def exact_overlaps(links, k, min_shared):
     return sorted(expected)
 
 
-@pytest.mark.parametrize(
-    ("min_shared", "task_bounds"),
-    [
-        (3, {}),
-        (3, {"part_size": 12, "block_work": 2_000}),
-        (1, {"part_size": 40}),
-        (3, {"block_work": 500}),
-        (2, {"part_size": 50, "block_work": 60}),
-    ],
-)
-def test_overlaps_equal_brute_force_with_hot_items_and_members(spark, min_shared, task_bounds):
+@pytest.mark.parametrize(("min_shared", "block_links"), [(3, 1_000_000), (3, 12), (1, 40), (3, 100), (2, 50)])
+def test_overlaps_equal_brute_force_with_hot_items_and_members(spark, min_shared, block_links):
     draw = random.Random(6)
     links = {(draw.randrange(80), draw.randrange(120)) for _ in range(700)}
     links |= {(item, member) for item in (0, 1) for member in range(0, 120, item + 1)}
     links |= {(item, member) for member in (-1, -2, -3, -4) for item in range(0, 110, -member)}
-    found = top_overlaps(frame(spark, "item bigint, member bigint", links), 4, min_shared, **task_bounds)
+    found = top_overlaps(frame(spark, "item bigint, member bigint", links), 4, min_shared, block_links)
     assert rows(found) == exact_overlaps(links, 4, min_shared)
+
+
+def heavy_raters(raters, films):
+    """Some raters who each know two films in five, and as many casual ones as there are films."""
+    draw = random.Random(8)
+    links = {(film, -rater) for rater in range(1, raters + 1) for film in draw.sample(range(films), films * 2 // 5)}
+    return links | {(draw.randrange(films), rater) for rater in range(films) for _ in range(5)}
+
+
+@pytest.mark.parametrize("raters", [50, 150])
+def test_overlaps_equal_brute_force_with_many_heavy_raters(spark, raters):
+    links = heavy_raters(raters, 400)
+    assert rows(top_overlaps(frame(spark, "item bigint, member bigint", links))) == exact_overlaps(links, 10, 3)
+
+
+def test_doubling_the_films_of_heavy_raters_doubles_the_shuffle(spark):
+    def overlaps(films):
+        return top_overlaps(frame(spark, "item bigint, member bigint", heavy_raters(50, films)))
+
+    assert shuffled_bytes(spark, lambda: overlaps(4_000)) < 2.2 * shuffled_bytes(spark, lambda: overlaps(2_000))
