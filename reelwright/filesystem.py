@@ -1,5 +1,7 @@
 """The few things that PySpark has no call for, done on whichever file system holds the path."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -26,3 +28,10 @@ def remove_now(spark: SparkSession, own_folder: str) -> None:
     file_system, path = _locate(spark, own_folder)
     file_system.cancelDeleteOnExit(path)
     file_system.delete(path, True)
+
+
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Write a small text file."""
+    file_system, path = _locate(spark, file)
+    with closing(file_system.create(path)) as stream:
+        stream.write(text.encode())

@@ -35,7 +35,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/reelwright/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once into the shared folder and return it with its lineage cut.
 
     Parquet serves later steps better than an RDD checkpoint: they read only the columns they need,
@@ -43,7 +43,7 @@ def materialize(df: DataFrame) -> DataFrame:
     down.
     """
     path = scratch_path(df.sparkSession, "step")
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     remove_on_exit(df.sparkSession, path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     _STEP_FOLDERS[stored] = path

@@ -1,9 +1,13 @@
 """Parquet tables on any file system that Spark reaches.
 
-Every write goes to a new folder, ``<table>/table_version=<number>-...``, and counts once Spark has
-marked it with ``_SUCCESS``. Readers therefore never see half a write, a failed replace leaves the
-old rows in place, and a table can be rebuilt from its own rows. Nothing is ever deleted;
-``obsolete_folders`` tells a retention job what may go. Each table takes one writer at a time.
+Every write goes to a new folder, ``table_version=<number>-...``, and counts once Spark has marked it
+with ``_SUCCESS``. Readers therefore never see half a write, a failed replace leaves the old rows in
+place, and a table can be rebuilt from its own rows. Nothing is ever deleted; ``obsolete_folders``
+tells a retention job what may go. Each table takes one writer at a time.
+
+A plain read of a table's folder never shows a stale row. While a table has only been appended to, its
+writes lie right in that folder. Once rows can be superseded they lie in ``_versions``, which Parquet
+readers skip, and the file ``_LIVE`` names the folders that other tools should read.
 
 A write may carry a ``label``, such as the name of a delivery. Writing a label again does nothing,
 which makes retries safe.
@@ -18,14 +22,16 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelwright.filesystem import matching_paths
+from reelwright.filesystem import matching_paths, write_text
 from reelwright.operators.ordering import dedup_first
 
 BATCH_ROWS = 1_000_000
 DELETED = "_deleted"
+LIVE_LIST = "_LIVE"
 
 _APPEND, _REPLACE = "append", "replace"
 _VERSION = "table_version"
+_HIDDEN = "_versions"
 
 
 def label_tag(label: str | None) -> str:
@@ -44,6 +50,10 @@ class _Version:
         number, action, *_ = path.rpartition("=")[2].split("-")
         return cls(path, int(number), action)
 
+    @property
+    def is_hidden(self) -> bool:
+        return self.path.rpartition("/")[0].endswith(f"/{_HIDDEN}")
+
 
 class _VersionedFolder:
     """The numbered writes of one table."""
@@ -64,6 +74,10 @@ class _VersionedFolder:
         """Whether a write with this label has completed."""
         return label is not None and bool(self._completed(f"*-{label_tag(label)}-*"))
 
+    def folder_of(self, label: str | None) -> str:
+        """The folder of the latest completed write with this label, or without one."""
+        return self._completed(f"*-{label_tag(label)}-*")[-1].path
+
     def obsolete_folders(self) -> list[str]:
         """Folders that no reader needs. Once one is removed, its label can be written again."""
         live = set(self._live())
@@ -84,7 +98,9 @@ class _VersionedFolder:
         return versions[max(replaces, default=0) :]
 
     def _find(self, pattern: str) -> list[str]:
-        return matching_paths(self.spark, f"{self.path}/{_VERSION}={pattern}")
+        """The matching paths in the order of writing, since hidden writes follow all plain ones."""
+        parents = (self.path, f"{self.path}/{_HIDDEN}")
+        return [path for parent in parents for path in matching_paths(self.spark, f"{parent}/{_VERSION}={pattern}")]
 
     def _require_same_columns(self, rows: DataFrame, live: Sequence[_Version]) -> None:
         """Parquet would take any rows, and only a later reader would fail or lose columns."""
@@ -100,19 +116,21 @@ class _VersionedFolder:
         label: str | None = None,
         batch_rows: int = BATCH_ROWS,
         partition_by: str | None = None,
+        hidden: bool = True,
     ) -> None:
         number = max((version.number for version in self._attempted()), default=0) + 1
+        parent = f"{self.path}/{_HIDDEN}" if hidden else self.path
         folder = f"{_VERSION}={number:010d}-{action}-{label_tag(label)}-{uuid.uuid4().hex[:8]}"
         (
             rows.write.option("maxRecordsPerFile", batch_rows)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .parquet(f"{self.path}/{folder}", partitionBy=partition_by)
+            .parquet(f"{parent}/{folder}", partitionBy=partition_by)
         )
 
     def _scan(self, paths: Sequence[str], schema: StructType | str | None = None) -> DataFrame:
         if not paths:
             raise FileNotFoundError(f"Nothing has been written to {self.path}.")
-        reader = self.spark.read.option("basePath", self.path)
+        reader = self.spark.read.option("basePath", paths[0].rpartition(f"/{_VERSION}=")[0])
         return (reader.schema(schema) if schema else reader).parquet(*paths)
 
 
@@ -125,12 +143,18 @@ class FolderTable(_VersionedFolder):
         """Add ``rows``, in files of at most ``batch_rows`` rows, and return how many were added."""
         if self.has_label(label):
             return 0
-        self._require_same_columns(rows, self._live())
-        return self._write_counted(rows, _APPEND, label, batch_rows)
+        live = self._live()
+        self._require_same_columns(rows, live)
+        return self._write_counted(rows, _APPEND, label, batch_rows, any(v.is_hidden for v in live))
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the table, whatever rows and columns it had, and return their number."""
-        return self._write_counted(rows, _REPLACE, None, BATCH_ROWS)
+        in_plain_sight = [version for version in self._live() if not version.is_hidden]
+        row_count = self._write_counted(rows, _REPLACE, None, BATCH_ROWS, hidden=True)
+        for version in in_plain_sight:
+            # A file that is not Parquet makes a plain read of these stale rows fail.
+            write_text(self.spark, f"{version.path}/REPLACED", f"See {self.path}/{LIVE_LIST}.\n")
+        return row_count
 
     def live_folders(self) -> list[str]:
         """The plain Parquet folders that make up the table now, for other tools to read."""
@@ -140,11 +164,11 @@ class FolderTable(_VersionedFolder):
         """The table as it is now. Later writes do not affect the result."""
         return self._scan(self.live_folders()).drop(_VERSION)
 
-    def _write_counted(
-        self, rows: DataFrame, action: str, label: str | None, batch_rows: int
-    ) -> int:
+    def _write_counted(self, rows: DataFrame, action: str, label: str | None, batch_rows: int, hidden: bool) -> int:
         written = Observation()
-        self._write(rows.observe(written, F.expr("count(1) AS rows")), action, label, batch_rows)
+        self._write(rows.observe(written, F.expr("count(1) AS rows")), action, label, batch_rows, hidden=hidden)
+        if hidden:
+            write_text(self.spark, f"{self.path}/{LIVE_LIST}", "".join(f"{path}\n" for path in self.live_folders()))
         return written.get["rows"]
 
 

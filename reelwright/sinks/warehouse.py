@@ -1,18 +1,22 @@
-"""A warehouse is a set of named tables, with an audit table that records every load."""
+"""A warehouse is a set of named tables, with an audit trail of every load and its batches."""
 
 import logging
 import re
 import time
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelwright.functions.names import literal
 from reelwright.scratch import scratch_path
+from reelwright.sinks.batches import Batch, batch_log, cut_into_waves, written_batches
 from reelwright.sinks.database import DatabaseTable
 from reelwright.sinks.folders import BATCH_ROWS, FolderTable, KeyedTable, PartitionedTable
 
 AUDIT_TABLE = "load_audit"
+PROGRESS_TABLE = "load_progress"
 
 log = logging.getLogger(__name__)
 
@@ -25,10 +29,28 @@ def _checked(name: str) -> str:
 
 @dataclass(frozen=True)
 class FolderWarehouse:
-    """Parquet tables in the subfolders of ``root``."""
+    """Parquet tables in the subfolders of ``root``.
+
+    With a ``database``, the tables that loads replace are also kept under their names in Spark's
+    catalog, where every tool that shares the metastore finds just their live rows.
+    """
 
     spark: SparkSession
     root: str
+    database: str | None = None
+
+    def publish(self, name: str) -> None:
+        """Point ``<database>.<name>`` at a table that has just been replaced. No file is touched."""
+        if self.database is None:
+            return
+        spark, known_as = self.spark, f"{_checked(self.database)}.{name}"
+        (folder,) = self.table(name).live_folders()
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {literal(f'{self.root}/_catalog')}")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {known_as} USING parquet LOCATION {literal(folder)}")
+        is_external = spark.catalog.getTable(known_as).tableType == "EXTERNAL"
+        if not is_external or spark.table(known_as).dtypes != self.table(name).read().dtypes:
+            raise ValueError(f"The catalog has another kind of table called {known_as}.")
+        spark.sql(f"ALTER TABLE {known_as} SET LOCATION {literal(folder)}")
 
     def table(self, name: str) -> FolderTable:
         """A table to append to or replace."""
@@ -63,16 +85,18 @@ def open_warehouse(
     spark: SparkSession, target: str, options: Mapping[str, str] | None = None
 ) -> Warehouse:
     """The warehouse at ``target``: a ``jdbc:`` address with its options, or else a folder."""
+    options = options or {}
     if target.startswith("jdbc:"):
-        return DatabaseWarehouse(spark, target, options or {})
-    if options:
-        raise ValueError("A folder target takes no options.")
-    return FolderWarehouse(spark, target.rstrip("/"))
+        return DatabaseWarehouse(spark, target, options)
+    if set(options) - {"database"}:
+        raise ValueError("The only option of a folder target is the catalog's database.")
+    return FolderWarehouse(spark, target.rstrip("/"), options.get("database"))
 
 
-def scratch_warehouse(spark: SparkSession) -> FolderWarehouse:
+def scratch_warehouse(spark: SparkSession, published: bool = False) -> FolderWarehouse:
     """A new, empty warehouse in the cluster's shared folder, for trying a job out."""
-    return FolderWarehouse(spark, scratch_path(spark, "warehouse"))
+    root = scratch_path(spark, "warehouse")
+    return FolderWarehouse(spark, root, root.rpartition("/")[2].replace("-", "_") if published else None)
 
 
 @dataclass(frozen=True)
@@ -103,11 +127,68 @@ def _record(warehouse: Warehouse, report: LoadReport) -> LoadReport:
     return report
 
 
+def load_progress(warehouse: Warehouse) -> DataFrame:
+    """One row per appended :class:`Batch`, with its load's ``table_name`` and ``label``."""
+    return warehouse.table(PROGRESS_TABLE).read()
+
+
+def _record_batches(warehouse: Warehouse, name: str, label: str | None, batches: Sequence[Batch]) -> None:
+    load = F.lit(name).alias("table_name"), F.lit(label).cast("string").alias("label")
+    entries = batch_log(warehouse.spark, batches).select(*load, "*")
+    first = min((batch.batch_no for batch in batches), default=0)
+    warehouse.table(PROGRESS_TABLE).append(entries, None if label is None else f"{name}/{label}/{first}")
+    for batch in batches:
+        log.info("%s: rows %d to %d stored after %.1f s", name, batch.from_row, batch.to_row, batch.seconds)
+
+
 def write_replace(rows: DataFrame, warehouse: Warehouse, name: str) -> LoadReport:
-    """Replace a table with ``rows`` and record the load in the audit table."""
-    started = time.monotonic()
+    """Replace a table with ``rows``, publish it, and record the load in the audit table."""
+    started = time.time()
     loaded = warehouse.table(name).replace(rows)
-    return _record(warehouse, LoadReport(name, "replace", None, loaded, time.monotonic() - started))
+    if isinstance(warehouse, FolderWarehouse):
+        warehouse.publish(name)
+    return _record(warehouse, LoadReport(name, "replace", None, loaded, time.time() - started))
+
+
+def is_loaded(warehouse: Warehouse, name: str, label: str | None) -> bool:
+    """Whether a load with this label has been completed and recorded."""
+    found = label is not None and warehouse.table(AUDIT_TABLE).has_label(f"{name}/{label}")
+    if found:
+        log.info("%s already holds %r, which is not appended again", name, label)
+    return found
+
+
+def append_in_waves(
+    rows: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    label: str | None = None,
+    batch_rows: int = BATCH_ROWS,
+    wave_batches: int = 32,
+    source: str | None = None,
+) -> LoadReport:
+    """Append ``rows`` batch by batch, and log and record each batch as soon as it is stored.
+
+    ``wave_batches`` are written side by side and committed together; give a large cluster more. The
+    column ``source``, if any, names each row's file: it is not stored, and no batch spans two files.
+    A load with a ``label`` that stopped can be run again with the same rows and sizes. It then adds
+    only the missing waves, and the report counts only those.
+    """
+    started, table = time.time(), warehouse.table(name)
+    if is_loaded(warehouse, name, label):
+        return LoadReport(name, "append", label, 0, time.time() - started)
+    added = total = 0
+    for number, (wave, batches) in enumerate(cut_into_waves(rows, source, batch_rows, wave_batches)):
+        wave_label = None if label is None else f"{label}/wave {number}"
+        planned = sum(batch.rows_loaded for batch in batches)
+        if not table.has_label(wave_label):
+            if table.append(wave, wave_label, batch_rows) != planned:
+                raise RuntimeError(f"Wave {number} of {name} did not store its {planned} rows.")
+            added += planned
+        total += planned
+        _record_batches(warehouse, name, label, [b._replace(seconds=time.time() - started) for b in batches])
+    report = _record(warehouse, LoadReport(name, "append", label, total, time.time() - started))
+    return replace(report, rows_loaded=added)
 
 
 def write_append(
@@ -117,14 +198,21 @@ def write_append(
     label: str | None = None,
     batch_rows: int = BATCH_ROWS,
 ) -> LoadReport:
-    """Append ``rows`` in bounded batches and record the load in the audit table.
+    """Append ``rows`` in bounded batches, and record the load and each of its batches.
 
-    A ``label`` is loaded and recorded only once, even if a run stopped between the two.
+    A database takes one transaction per batch. A folder takes all batches side by side, as the files
+    of one write without a shuffle; :func:`append_in_waves` reports sooner but sorts the rows first.
+    A ``label`` is loaded and recorded only once, even if a run stopped between the two, and the report
+    counts the rows that this call added.
     """
-    started, table = time.monotonic(), warehouse.table(name)
-    if table.has_label(label):
-        log.info("%s already holds %r, which is not appended again", name, label)
-        loaded = rows.count()
-    else:
-        loaded = table.append(rows, label, batch_rows)
-    return _record(warehouse, LoadReport(name, "append", label, loaded, time.monotonic() - started))
+    if isinstance(warehouse, DatabaseWarehouse):
+        return append_in_waves(rows, warehouse, name, label, batch_rows, wave_batches=1)
+    started, table = time.time(), warehouse.table(name)
+    if is_loaded(warehouse, name, label):
+        return LoadReport(name, "append", label, 0, time.time() - started)
+    added = table.append(rows, label, batch_rows)
+    batches = written_batches(warehouse.spark, table.folder_of(label), started)
+    _record_batches(warehouse, name, label, batches)
+    total = sum(batch.rows_loaded for batch in batches)
+    report = _record(warehouse, LoadReport(name, "append", label, total, time.time() - started))
+    return replace(report, rows_loaded=added)

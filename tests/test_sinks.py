@@ -1,5 +1,6 @@
 """Stored tables in folders and in a database."""
 
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -7,8 +8,16 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
-from reelwright.sinks.folders import KeyedTable
-from reelwright.sinks.warehouse import AUDIT_TABLE, open_warehouse, write_append, write_replace
+from reelwright.sinks.folders import LIVE_LIST, KeyedTable
+from reelwright.sinks.warehouse import (
+    AUDIT_TABLE,
+    append_in_waves,
+    load_progress,
+    open_warehouse,
+    scratch_warehouse,
+    write_append,
+    write_replace,
+)
 from tests.support import frame, rows
 
 
@@ -25,6 +34,27 @@ def audit(target):
     return rows(target.table(AUDIT_TABLE).read().select("table_name", "action", "label", "rows_loaded"))
 
 
+@contextmanager
+def stopping_before(target, name, appends=0):
+    """Expect a job to stop once it has made so many appends to a table and attempts another."""
+    kind, made = type(target.table(name)), []
+    append = kind.append
+
+    def append_or_stop(table, *args):
+        made.append(getattr(table, "name", None) or table.path.rpartition("/")[2])
+        if made.count(name) > appends:
+            raise InterruptedError
+        return append(table, *args)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(kind, "append", append_or_stop)
+        yield
+
+
+def progress(target):
+    return rows(load_progress(target).select("batch_no", "source", "rows_loaded", "from_row", "to_row"))
+
+
 def test_replacing_leaves_no_earlier_row_or_column(spark, target):
     write_replace(spark.range(3), target, "films")
     write_replace(frame(spark, "title string, gross double", [("Zoë", None), (None, 1.5)]), target, "films")
@@ -34,14 +64,15 @@ def test_replacing_leaves_no_earlier_row_or_column(spark, target):
 
 
 def test_a_label_is_appended_and_audited_once(spark, target):
-    for label in ("it's May", "it's May", None, None):
-        write_append(spark.range(2), target, "marks", label)
+    reports = [write_append(spark.range(2), target, "marks", label) for label in ("it's May", "it's May", None, None)]
+    assert [report.rows_loaded for report in reports] == [2, 0, 2, 2]
     assert rows(target.table("marks").read()) == [(0,)] * 3 + [(1,)] * 3
     assert [entry[2:] for entry in audit(target)] == [(None, 2), (None, 2), ("it's May", 2)]
 
 
 def test_a_stop_between_data_and_audit_is_made_good(spark, target):
-    target.table("marks").append(spark.range(2), "May")
+    with stopping_before(target, AUDIT_TABLE):
+        write_append(spark.range(2), target, "marks", "May")
     write_append(spark.range(2), target, "marks", "May")
     assert target.table("marks").read().count() == 2
     assert audit(target) == [("marks", "append", "May", 2)]
@@ -77,6 +108,46 @@ def test_appends_come_in_bounded_files(spark, warehouse):
     assert sorted(spark.read.parquet(file).count() for file in files) == [5, 10, 10]
 
 
+def test_a_large_append_reports_batches_that_add_up(spark, warehouse):
+    write_append(spark.range(2_500_000, numPartitions=1), warehouse, "marks")
+    assert [batch[2:] for batch in progress(warehouse)] == [
+        (1_000_000, 0, 1_000_000),
+        (1_000_000, 1_000_000, 2_000_000),
+        (500_000, 2_000_000, 2_500_000),
+    ]
+
+
+def test_waves_are_reported_as_they_are_stored_and_a_stopped_load_resumes(spark, target):
+    log = spark.range(35).selectExpr("id % 20 AS mark", "if(id < 25, 'April', 'May') AS file")
+    sizes = {"batch_rows": 10, "wave_batches": 2, "source": "file"}
+    with stopping_before(target, "marks", appends=1):
+        append_in_waves(log, target, "marks", "spring", **sizes)
+    assert progress(target) == [(1, "April", 10, 0, 10), (2, "April", 10, 10, 20)]
+    assert append_in_waves(log.repartition(3), target, "marks", "spring", **sizes).rows_loaded == 15
+    assert progress(target)[2:] == [(3, "April", 5, 20, 25), (4, "May", 10, 25, 35)]
+    assert rows(target.table("marks").read()) == rows(log.drop("file"))
+    assert audit(target) == [("marks", "append", "spring", 35)]
+
+
+def test_a_plain_read_never_shows_replaced_rows(spark, warehouse):
+    films, marks = warehouse.table("films"), warehouse.table("marks")
+    for write in (films.replace, films.replace, marks.append, marks.append):
+        write(spark.range(2))
+    assert spark.read.parquet(marks.path).count() == 4
+    marks.replace(spark.range(2))
+    for table in (films, marks):
+        with pytest.raises((PySparkException, Py4JJavaError)):
+            spark.read.parquet(table.path).collect()
+        assert rows(spark.read.parquet(*Path(table.path, LIVE_LIST).read_text().split())) == [(0,), (1,)]
+
+
+def test_a_published_table_shows_its_live_rows_by_name(spark):
+    published = scratch_warehouse(spark, published=True)
+    for count in (3, 2):
+        write_replace(spark.range(count), published, "films")
+        assert spark.sql(f"SELECT * FROM {published.database}.films").count() == count
+
+
 @pytest.mark.parametrize("columns", [["string(id) AS id"], ["id", "1 AS extra"]])
 def test_rows_with_other_columns_are_refused(spark, warehouse, columns):
     for write in (warehouse.table("marks").append, warehouse.keyed_table("films", ["id"]).upsert):
