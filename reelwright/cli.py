@@ -10,11 +10,11 @@ from pyspark.sql import SparkSession
 
 from reelwright.jobs import ingest, load, updates
 from reelwright.queries import all_queries
-from reelwright.queries.inputs import read_films
+from reelwright.queries.inputs import read_records
 from reelwright.session import build_session
 from reelwright.sinks.warehouse import FolderWarehouse, Warehouse, open_warehouse
 from reelwright.sources import schemas
-from reelwright.sources.locations import INFOBOX_FORMATS, TABLE_FORMATS, SourceLocations
+from reelwright.sources.locations import INFOBOX_FORMATS, TABLE_FORMATS, RawFiles, SourceLocations
 from reelwright.sources.tables import read_table
 from reelwright.sources.text_files import read_numbered_lines, read_whole_files
 from reelwright.streaming import films, ratings
@@ -26,9 +26,17 @@ PASSWORD_VARIABLE = "REELWRIGHT_DB_PASSWORD"
 _INGESTS = {
     "infoboxes": (read_whole_files, ingest.ingest_infobox_files),
     "catalog": (read_whole_files, ingest.ingest_catalog_files),
+    "typed-catalog": (read_whole_files, ingest.ingest_catalog_strictly),
     "ratings": (read_numbered_lines, ingest.ingest_rating_lines),
 }
 
+# Each feed that keeps the loaded tables current, with its raw table and its job.
+_FEEDS = {
+    "scrapes": ("infobox_files", updates.apply_scrape_feed),
+    "movies": ("catalog_updates", updates.apply_catalog_feed),
+    "rating-files": ("rating_lines", updates.apply_rating_feed),
+}
+
 # Each streaming job with the raw table whose schema its files have.
 _STREAMS = {
     "append": ("ratings", ratings.incremental_append),
@@ -61,11 +69,16 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     sources = SourceLocations(args.infoboxes, args.catalog, args.ratings, *formats)
     options = _target_options(args)
     try:
-        load.load_warehouse(spark, sources, args.target, options, args.strict, args.label)
+        load.load_warehouse(spark, sources, args.target, options, args.strict, args.label, args.progress)
     except load.InvalidCatalogError as error:
         raise SystemExit(str(error)) from error
 
 
+def _load_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    files = RawFiles.in_folders(spark, args.infoboxes, args.catalog, args.ratings)
+    load.load_raw_files(files, _warehouse(spark, args, needs_folder=True), args.label)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     read, job = _INGESTS[args.kind]
     job(read(spark, args.files), _warehouse(spark, args, args.kind == "infoboxes"), args.label)
@@ -77,15 +90,15 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> None:
         delivered = read_table(spark, args.data, "ratings")
         updates.merge_rating_delivery(delivered, warehouse)
         updates.summarize_deliveries(delivered, warehouse)
-    elif args.kind == "scrapes":
-        updates.start_scraped_films(read_table(spark, args.data, "infoboxes"), warehouse)
-        updates.merge_scrape_files(read_table(spark, args.data, "infobox_files"), warehouse)
+    elif args.kind == "history":
+        export, feed = (read_table(spark, args.data, name) for name in ("film_catalog", "catalog_updates"))
+        updates.record_catalog_history(export, feed, warehouse)
     else:
-        clean_films = read_films(spark, args.data)
-        updates.start_catalog(read_table(spark, args.data, "film_catalog"), warehouse)
-        updates.start_movies(clean_films, warehouse)
-        later_exports = read_table(spark, args.data, "catalog_updates")
-        updates.refresh_movies(clean_films, later_exports, warehouse)
+        if args.kind != "rating-files" and not updates.follows_feeds(warehouse):
+            export = read_table(spark, args.data, "film_catalog")
+            updates.start_following(read_records(spark, args.data), export, warehouse)
+        table, job = _FEEDS[args.kind]
+        job(read_table(spark, args.data, table), warehouse)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -124,27 +137,32 @@ def _parser() -> argparse.ArgumentParser:
         default=[],
         type=_key_and_value,
         metavar="KEY=VALUE",
-        help=f"a JDBC option; the password is taken from ${PASSWORD_VARIABLE}",
+        help=f"a JDBC option (the password is taken from ${PASSWORD_VARIABLE}), or a folder's catalog database",
     )
     data = argparse.ArgumentParser(add_help=False)
     data.add_argument("--data", required=True, help="a folder of raw Parquet tables")
+    sources = argparse.ArgumentParser(add_help=False)
+    for source in ("--infoboxes", "--catalog", "--ratings"):
+        sources.add_argument(source, required=True, help="a file or a folder of files")
 
     parser = argparse.ArgumentParser(prog="reelwright", description=__doc__)
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="describe the named queries")
 
-    command = commands.add_parser("load", parents=[target], help="replace movies, append ratings")
-    command.add_argument("--infoboxes", required=True)
-    command.add_argument("--catalog", required=True)
-    command.add_argument("--ratings", required=True)
+    command = commands.add_parser("load", parents=[sources, target], help="replace movies, append ratings")
     command.add_argument("--infobox-format", choices=INFOBOX_FORMATS, default="json")
     command.add_argument("--catalog-format", choices=TABLE_FORMATS, default="csv")
     command.add_argument("--ratings-format", choices=TABLE_FORMATS, default="csv")
     command.add_argument("--strict", action="store_true", help="stop at an invalid catalog value")
     command.add_argument("--label", help="append the ratings only once under this name")
+    command.add_argument("--progress", action="store_true", help="report each batch as it is stored")
     command.set_defaults(run=_load)
 
+    command = commands.add_parser("load-files", parents=[sources, target], help="ingest messy files, then load")
+    command.add_argument("--label", help="take the files only once under this name")
+    command.set_defaults(run=_load_files)
+
     command = commands.add_parser("ingest", parents=[target], help="store or quarantine raw files")
     command.add_argument("kind", choices=_INGESTS)
     command.add_argument("--files", required=True, help="a file or a folder of files")
@@ -152,7 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     command.set_defaults(run=_ingest)
 
     command = commands.add_parser("update", parents=[data, target], help="merge later deliveries")
-    command.add_argument("kind", choices=("ratings", "scrapes", "movies"))
+    command.add_argument("kind", choices=("ratings", "history", *_FEEDS))
     command.set_defaults(run=_update)
 
     command = commands.add_parser("stream", parents=[target], help="follow a folder of new files")

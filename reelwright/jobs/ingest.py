@@ -6,7 +6,9 @@ running it again adds nothing.
 
 from pyspark.sql import DataFrame
 
+from reelwright.operators.joins import lookup_join
 from reelwright.operators.records import FIELDS
+from reelwright.plans.catalog import clean_catalog, refused_files
 from reelwright.scratch import cached, materialize
 from reelwright.sinks.warehouse import FolderWarehouse, Warehouse
 from reelwright.sources.csv_records import OK, parse_number_lines, split_csv_files
@@ -16,6 +18,7 @@ from reelwright.sources.schemas import CATALOG_COLUMNS, RATING_COLUMNS, RATING_F
 INFOBOX_RECORDS, INFOBOX_FILE_QUARANTINE = "infobox_records", "infobox_file_quarantine"
 CATALOG_RECORDS, CATALOG_FILE_QUARANTINE = "catalog_records", "catalog_file_quarantine"
 RATING_RECORDS, RATING_LINE_QUARANTINE = "rating_records", "rating_line_quarantine"
+TYPED_CATALOG, REFUSED_CATALOG_FILES = "typed_catalog", "refused_catalog_files"
 
 
 def ingest_infobox_files(
@@ -30,20 +33,39 @@ def ingest_infobox_files(
         warehouse.table(INFOBOX_FILE_QUARANTINE).append(rejects, label)
 
 
-def ingest_catalog_files(files: DataFrame, warehouse: Warehouse, label: str | None = None) -> None:
-    """Store the records of catalog CSV files as text; those of the wrong width are quarantined."""
+def _well_formed_records(files: DataFrame, warehouse: Warehouse, label: str | None) -> DataFrame:
+    """The records of catalog CSV files, after quarantining those of the wrong width."""
     records = materialize(split_csv_files(files, CATALOG_COLUMNS))
-    well_formed = records.where("well_formed").drop("well_formed", "source_text")
-    warehouse.table(CATALOG_RECORDS).append(well_formed, label)
     malformed = records.where("NOT well_formed").drop("well_formed")
     warehouse.table(CATALOG_FILE_QUARANTINE).append(malformed, label)
+    return records.where("well_formed").drop("well_formed", "source_text")
 
 
-def ingest_rating_lines(lines: DataFrame, warehouse: Warehouse, label: str | None = None) -> None:
-    """Store the valid lines of rating CSV files as typed rows. A line sent twice counts once."""
+def ingest_catalog_files(files: DataFrame, warehouse: Warehouse, label: str | None = None) -> None:
+    """Store the records of catalog CSV files as text; those of the wrong width are quarantined."""
+    warehouse.table(CATALOG_RECORDS).append(_well_formed_records(files, warehouse, label), label)
+
+
+def ingest_catalog_strictly(files: DataFrame, warehouse: Warehouse, label: str | None = None) -> None:
+    """Store each catalog CSV file typed and whole, or refuse it and note the value that stopped it.
+
+    Malformed, torn and adult records are left out beforehand and refuse nothing.
+    """
+    records = _well_formed_records(files, warehouse, label)
+    refused = materialize(refused_files(records))
+    warehouse.table(REFUSED_CATALOG_FILES).append(refused, label)
+    accepted = lookup_join(records, refused, "file_id", "anti")
+    warehouse.table(TYPED_CATALOG).append(clean_catalog(accepted, strict=True), label)
+
+
+def admit_rating_lines(lines: DataFrame, warehouse: Warehouse, label: str | None = None) -> DataFrame:
+    """The valid lines of rating CSV files, typed, after quarantining the rest. Resent lines count once."""
     parsed = materialize(parse_number_lines(lines.distinct(), RATING_FIELDS))
     is_ok = parsed["status"] == OK
-    records = parsed.where(is_ok).select("file_id", "line_no", *RATING_COLUMNS)
-    warehouse.table(RATING_RECORDS).append(records, label)
-    rejects = parsed.where(~is_ok).drop(*RATING_COLUMNS)
-    warehouse.table(RATING_LINE_QUARANTINE).append(rejects, label)
+    warehouse.table(RATING_LINE_QUARANTINE).append(parsed.where(~is_ok).drop(*RATING_COLUMNS), label)
+    return parsed.where(is_ok).select("file_id", "line_no", *RATING_COLUMNS)
+
+
+def ingest_rating_lines(lines: DataFrame, warehouse: Warehouse, label: str | None = None) -> None:
+    """Store the valid lines of rating CSV files as typed rows. A line sent twice counts once."""
+    warehouse.table(RATING_RECORDS).append(admit_rating_lines(lines, warehouse, label), label)

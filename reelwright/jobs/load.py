@@ -4,25 +4,24 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwright.operators.columns import discover_columns
-from reelwright.operators.ordering import dedup_first
-from reelwright.operators.records import FIELDS, cells_to_text, records_to_table
+from reelwright.jobs import ingest
+from reelwright.operators.records import FIELDS
 from reelwright.plans.catalog import clean_catalog, rejected_rows, rejected_values
-from reelwright.plans.infoboxes import clean_infoboxes, column_density, film_pages, standardize_keys
+from reelwright.plans.infoboxes import clean_infoboxes, dense_films
 from reelwright.plans.movies import build_movies
 from reelwright.plans.ratings import with_rating_times
-from reelwright.scratch import materialize
 from reelwright.sinks.folders import PartitionedTable
 from reelwright.sinks.warehouse import (
     FolderWarehouse,
     LoadReport,
     Warehouse,
+    append_in_waves,
     open_warehouse,
     write_append,
     write_replace,
 )
-from reelwright.sources.locations import SourceLocations
-from reelwright.sources.schemas import RATING_COLUMNS
+from reelwright.sources.locations import RawFiles, SourceLocations
+from reelwright.sources.schemas import CATALOG_COLUMNS, RATING_COLUMNS
 
 MOVIES = "movies"
 RATINGS = "ratings"
@@ -69,6 +68,12 @@ def load_ratings(ratings: DataFrame, warehouse: Warehouse, label: str | None = N
     return write_append(ratings.select(*RATING_COLUMNS), warehouse, RATINGS, label)
 
 
+def load_deliveries(ratings: DataFrame, warehouse: Warehouse, label: str | None = None) -> LoadReport:
+    """Append a long log to ``ratings`` in order of delivery, reporting each batch while the load runs."""
+    delivered = ratings.select(*RATING_COLUMNS, "delivered_on")
+    return append_in_waves(delivered, warehouse, RATINGS, label, source="delivered_on")
+
+
 def load_warehouse(
     spark: SparkSession,
     sources: SourceLocations,
@@ -76,19 +81,44 @@ def load_warehouse(
     options: Mapping[str, str] | None = None,
     strict: bool = False,
     ratings_label: str | None = None,
+    progress: bool = False,
 ) -> list[LoadReport]:
     """Replace ``movies`` and append ``ratings`` at ``target``, a folder or a JDBC address.
 
     Running again leaves ``movies`` as it is but appends the ratings again, unless both runs give
-    them the same ``ratings_label``.
+    them the same ``ratings_label``. With ``progress`` they are stored and reported wave by wave.
     """
     warehouse = open_warehouse(spark, target, options)
     records, catalog = sources.read_infoboxes(spark), sources.read_catalog(spark)
     ratings = sources.read_ratings(spark)
-    return [
-        load_movies(records, catalog, warehouse, strict),
-        load_ratings(ratings, warehouse, ratings_label),
-    ]
+    movies = load_movies(records, catalog, warehouse, strict)
+    if progress:
+        return [movies, append_in_waves(ratings, warehouse, RATINGS, ratings_label)]
+    return [movies, load_ratings(ratings, warehouse, ratings_label)]
+
+
+def load_raw_files(files: RawFiles, warehouse: FolderWarehouse, label: str | None = None) -> list[LoadReport]:
+    """Ingest a delivery of raw files, rebuild ``movies`` from all that was ever ingested, and add its ratings.
+
+    Whatever cannot be read is quarantined and never stops the job. With a ``label``, running it again
+    changes nothing.
+    """
+    ingest.ingest_infobox_files(files.infoboxes, warehouse, label)
+    ingest.ingest_catalog_files(files.catalog, warehouse, label)
+    ingest.ingest_rating_lines(files.rating_lines, warehouse, label)
+    pages = warehouse.table(ingest.INFOBOX_RECORDS).read().selectExpr("struct(file_id, element_no) AS pos", FIELDS)
+    records = warehouse.table(ingest.CATALOG_RECORDS).read()
+    catalog = records.selectExpr("struct(file_id, record_no) AS pos", *CATALOG_COLUMNS)
+    ratings = warehouse.spark.read.parquet(warehouse.table(ingest.RATING_RECORDS).folder_of(label))
+    return [load_movies(pages, catalog, warehouse), load_ratings(ratings, warehouse, label)]
+
+
+def files_to_warehouse(
+    spark: SparkSession, infoboxes: str, catalog: str, ratings: str, target: str, label: str | None = None
+) -> list[LoadReport]:
+    """Run :func:`load_raw_files` on three folders of raw files and a target folder."""
+    files = RawFiles.in_folders(spark, infoboxes, catalog, ratings)
+    return load_raw_files(files, FolderWarehouse(spark, target.rstrip("/")), label)
 
 
 def monthly_ratings_table(warehouse: FolderWarehouse) -> PartitionedTable:
@@ -107,12 +137,6 @@ def load_dense_infoboxes(records: DataFrame, warehouse: FolderWarehouse) -> None
 
     The table ``infobox_columns`` records how each field was judged.
     """
-    films = materialize(standardize_keys(film_pages(records)))
-    firsts = materialize(dedup_first(films, ["imdb_id"], ["pos"]))
-    density = warehouse.table(INFOBOX_COLUMNS)
-    density.replace(column_density(films, firsts))
-    kept = discover_columns(density.read().where("kept").select("field"))
-    derived = [column for column in ("imdb_id", "alt_titles") if column in kept]
-    keys = [key for key in kept if key not in derived]
-    table = records_to_table(firsts.select("pos", *derived, FIELDS), keys)
-    warehouse.table(DENSE_INFOBOXES).replace(cells_to_text(table))
+    table, density = dense_films(records)
+    warehouse.table(INFOBOX_COLUMNS).replace(density)
+    warehouse.table(DENSE_INFOBOXES).replace(table)

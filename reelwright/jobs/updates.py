@@ -3,25 +3,36 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.jobs.ingest import admit_rating_lines
+from reelwright.jobs.load import MOVIES, RATINGS, load_ratings
+from reelwright.operators.joins import lookup_join
 from reelwright.operators.ordering import dedup_first
 from reelwright.operators.records import FIELDS
-from reelwright.plans.catalog import (
-    VERSION_COLUMNS,
-    initial_versions,
-    present_films,
-    split_updates,
+from reelwright.plans.catalog import VERSION_COLUMNS, initial_versions, present_films, split_updates, version_periods
+from reelwright.plans.infoboxes import (
+    FILM_COLUMNS,
+    blank_columns,
+    film_cells,
+    film_pages,
+    judge_cells,
+    string_field,
+    type_cells,
 )
-from reelwright.plans.infoboxes import film_pages, page_records, record_summaries
 from reelwright.plans.movies import MOVIE_COLUMNS, build_movies, movie_changes
 from reelwright.plans.ratings import RATING_KEY, RATING_VERSION, timed_ratings
 from reelwright.plans.sketches import delivery_sketches
-from reelwright.scratch import cached, materialize
-from reelwright.sinks.folders import DELETED, KeyedTable
+from reelwright.scratch import cached, materialize, materialize_counted
+from reelwright.sinks.folders import KeyedTable
 from reelwright.sinks.merges import insert_missing, upsert_newer
-from reelwright.sinks.warehouse import FolderWarehouse
+from reelwright.sinks.warehouse import FolderWarehouse, is_loaded, write_replace
 from reelwright.sources.json_records import RECORD, split_json_arrays
 
+CATALOG_HISTORY = "catalog_history"
 MOVIE_CHANGES = "movie_changes"
+SPARSE_FILM_COLUMNS = "sparse_film_columns"
+
+# Where a scraped record comes from, in the order that makes one earlier than another.
+ORIGIN = ("pos", "file_id", "element_no")
 
 
 def current_ratings_table(warehouse: FolderWarehouse) -> KeyedTable:
@@ -44,13 +55,18 @@ def ignored_updates_table(warehouse: FolderWarehouse) -> KeyedTable:
     return warehouse.keyed_table("catalog_update_quarantine", ["update_id"])
 
 
-def current_movies_table(warehouse: FolderWarehouse) -> KeyedTable:
-    """The film table that follows the stored catalog, with one row per catalog id."""
-    return warehouse.keyed_table("current_movies", ["kaggle_id"])
+def catalog_events_table(warehouse: FolderWarehouse) -> KeyedTable:
+    """The deciding write or removal of each film at each time that it was exported."""
+    return warehouse.keyed_table("catalog_events", ["id", "exported_at"])
+
+
+def rating_files_table(warehouse: FolderWarehouse) -> KeyedTable:
+    """The later rating files that have been seen, each with the ``intake`` that appends it."""
+    return warehouse.keyed_table("rating_files", ["file_id"])
 
 
 def scraped_films_table(warehouse: FolderWarehouse) -> KeyedTable:
-    """The first record ever scraped of each film."""
+    """The first record ever scraped of each film, typed, with its url and title as plain ``strings``."""
     return warehouse.keyed_table("scraped_films", ["imdb_id"])
 
 
@@ -70,10 +86,8 @@ def summarize_deliveries(ratings: DataFrame, warehouse: FolderWarehouse) -> None
 
 
 def start_catalog(catalog: DataFrame, warehouse: FolderWarehouse) -> None:
-    """Store a raw full export as the catalog that updates apply to, unless there is one already."""
-    table = catalog_table(warehouse)
-    if not table.exists():
-        table.replace(initial_versions(catalog))
+    """Merge a raw full export into the stored catalog. It is older than any update, whenever it comes."""
+    upsert_newer(catalog_table(warehouse), initial_versions(catalog), VERSION_COLUMNS)
 
 
 def apply_catalog_updates(
@@ -90,56 +104,123 @@ def current_catalog(warehouse: FolderWarehouse) -> DataFrame:
     return present_films(catalog_table(warehouse).read())
 
 
-def start_movies(films: DataFrame, warehouse: FolderWarehouse) -> None:
-    """Build the current film table from clean infobox films and the stored catalog, if need be."""
-    table = current_movies_table(warehouse)
-    if not table.exists():
-        table.replace(build_movies(films, current_catalog(warehouse)))
-
-
-def refresh_movies(films: DataFrame, updates: DataFrame, warehouse: FolderWarehouse) -> None:
-    """Apply catalog updates, rebuild only the films they name, and log what changed.
-
-    The log is written first, labelled with the version of the film table that it ``applies_to``. A
-    run that stops anywhere and is repeated with the same updates neither loses nor doubles entries.
-    """
-    apply_catalog_updates(updates, warehouse)
-    named_ids = split_updates(updates)[0].select("id").distinct()
-    movies = current_movies_table(warehouse)
-    old = movies.read().join(named_ids.toDF("kaggle_id"), "kaggle_id", "semi")
-    new = build_movies(films, current_catalog(warehouse).join(named_ids, "id", "semi"))
-    changes = materialize(movie_changes(old.select(*MOVIE_COLUMNS), new))
-    version = movies.version()
-    entries = changes.where("changed_columns IS DISTINCT FROM ''")
-    change_log = warehouse.table(MOVIE_CHANGES)
-    change_log.append(entries.withColumn("applies_to", F.lit(version)), label=str(version))
-    movies.upsert(changes.selectExpr(*MOVIE_COLUMNS, f"change_type = 'delete' AS {DELETED}"))
+def record_catalog_history(catalog: DataFrame, updates: DataFrame, warehouse: FolderWarehouse) -> None:
+    """Add a raw export and raw updates to the events known so far, and rebuild the history from all."""
+    versions, ignored = split_updates(updates)
+    ignored_updates_table(warehouse).upsert(ignored.distinct())
+    events = catalog_events_table(warehouse)
+    upsert_newer(events, initial_versions(catalog).unionByName(versions), ["update_id"])
+    write_replace(version_periods(events.read()), warehouse, CATALOG_HISTORY)
 
 
-def _earliest_films(records: DataFrame) -> DataFrame:
-    origin = ["pos", "file_id", "element_no"]
-    identified = film_pages(records).where("imdb_id IS NOT NULL")
-    summaries = record_summaries(identified, ["imdb_id", *origin])
-    return dedup_first(summaries.drop("release_date", "running_time"), ["imdb_id"], origin)
+def _earliest_cells(records: DataFrame) -> DataFrame:
+    strings = F.struct(string_field("url"), string_field("title")).alias("strings")
+    pages = film_pages(records).select("imdb_id", *ORIGIN, strings, FIELDS)
+    return dedup_first(film_cells(pages), ["imdb_id"], ORIGIN)
 
 
-def start_scraped_films(
-    infoboxes: DataFrame, warehouse: FolderWarehouse, file_id_type: str = "bigint"
-) -> None:
-    """Store the films of the first scrape, unless there are stored films already.
+def start_scraped_films(records: DataFrame, warehouse: FolderWarehouse, file_id_type: str = "bigint") -> None:
+    """Store the films of the first scrape and which of its columns are too sparse, unless that is done.
 
     ``file_id_type`` is ``string`` if later files will be identified by their paths.
     """
-    table = scraped_films_table(warehouse)
-    if not table.exists():
+    judged = warehouse.table(SPARSE_FILM_COLUMNS)
+    if not judged.exists():
         no_file = {"file_id": F.lit(None).cast(file_id_type), "element_no": F.lit(None).cast("int")}
-        table.replace(_earliest_films(page_records(infoboxes).withColumns(no_file)))
+        films, sparse = judge_cells(_earliest_cells(records.withColumns(no_file)))
+        scraped_films_table(warehouse).upsert(films.where("imdb_id IS NOT NULL"))
+        judged.replace(warehouse.spark.range(1).select(F.lit(sparse).cast("array<string>").alias("names")))
+
 
+def merge_scrape_files(files: DataFrame, warehouse: FolderWarehouse) -> DataFrame:
+    """Add the films of later JSON array files that are not stored yet; stored rows never change.
 
-def merge_scrape_files(files: DataFrame, warehouse: FolderWarehouse) -> None:
-    """Add the films of later JSON array files that are not stored yet; stored rows never change."""
+    Returns the ``imdb_id`` of every film in the files.
+    """
     with cached(split_json_arrays(files)) as elements:
         broken = elements.where(elements["status"] != RECORD).drop(FIELDS)
         broken_scrapes_table(warehouse).upsert(broken)
-        records = elements.withColumn("pos", F.lit(None).cast("bigint"))
-        insert_missing(scraped_films_table(warehouse), _earliest_films(records))
+        table = scraped_films_table(warehouse)
+        no_pos = F.lit(None).cast(table.read().schema["pos"].dataType if table.exists() else "bigint")
+        cells = _earliest_cells(elements.withColumn("pos", no_pos)).where("imdb_id IS NOT NULL")
+        films = materialize(type_cells(cells))
+    insert_missing(table, films)
+    return films.select("imdb_id")
+
+
+def current_films(warehouse: FolderWarehouse) -> DataFrame:
+    """The clean films of all scrapes. Which columns are blank was decided by the first."""
+    films = scraped_films_table(warehouse).read().select("imdb_id", *FILM_COLUMNS)
+    return blank_columns(films, warehouse.table(SPARSE_FILM_COLUMNS).read().first().names)
+
+
+def follows_feeds(warehouse: FolderWarehouse) -> bool:
+    """Whether :func:`start_following` has been completed."""
+    return warehouse.table(MOVIE_CHANGES).exists()
+
+
+def _log_changes(changes: DataFrame, warehouse: FolderWarehouse, version: int) -> None:
+    entries = changes.where("changed_columns IS DISTINCT FROM ''").withColumn("applies_to", F.lit(version))
+    warehouse.table(MOVIE_CHANGES).append(entries, label=str(version))
+
+
+def start_following(
+    records: DataFrame, catalog: DataFrame, warehouse: FolderWarehouse, file_id_type: str = "bigint"
+) -> None:
+    """Store the first scrape and export as the state that feeds apply to, unless that is done.
+
+    From here on ``movies`` has one row per catalog id, and its change log begins.
+    """
+    if not follows_feeds(warehouse):
+        start_scraped_films(records, warehouse, file_id_type)
+        start_catalog(catalog, warehouse)
+        movies = build_movies(current_films(warehouse), current_catalog(warehouse))
+        write_replace(movies, warehouse, MOVIES)
+        _log_changes(movie_changes(movies, movies).limit(0), warehouse, version=0)
+
+
+def refresh_movies(ids: DataFrame, warehouse: FolderWarehouse) -> None:
+    """Rebuild the films with these catalog ids from the stored sources, and log what changed.
+
+    The changes are merged into a new full copy of ``movies``, so that any tool can read it. The log is
+    written first, labelled with the version of the table that it ``applies_to``. A run that stops
+    anywhere and is repeated with the same ids neither loses nor doubles entries.
+    """
+    movies, named_ids = warehouse.table(MOVIES), ids.toDF("id").distinct()
+    old = movies.read().join(named_ids.toDF("kaggle_id"), "kaggle_id", "semi")
+    new = build_movies(current_films(warehouse), current_catalog(warehouse).join(named_ids, "id", "semi"))
+    changes, change_count = materialize_counted(movie_changes(old.select(*MOVIE_COLUMNS), new))
+    if change_count:
+        _log_changes(changes, warehouse, movies.version())
+        untouched = movies.read().join(changes, "kaggle_id", "anti").select(*MOVIE_COLUMNS)
+        written = changes.where("change_type <> 'delete'").select(*MOVIE_COLUMNS)
+        write_replace(untouched.union(written), warehouse, MOVIES)
+
+
+def apply_catalog_feed(updates: DataFrame, warehouse: FolderWarehouse, label: str | None = None) -> None:
+    """Apply raw catalog updates, and bring the films that they name up to date in ``movies``."""
+    apply_catalog_updates(updates, warehouse, label)
+    if follows_feeds(warehouse):
+        refresh_movies(split_updates(updates)[0].select("id"), warehouse)
+
+
+def apply_scrape_feed(files: DataFrame, warehouse: FolderWarehouse) -> None:
+    """Merge later scrape files, and add their films to ``movies`` where the catalog knows them."""
+    scraped = merge_scrape_files(files, warehouse)
+    if follows_feeds(warehouse):
+        refresh_movies(lookup_join(current_catalog(warehouse), scraped, "imdb_id", "semi").select("id"), warehouse)
+
+
+def apply_rating_feed(lines: DataFrame, warehouse: FolderWarehouse) -> None:
+    """Append the valid lines of the rating files that are new to ``ratings``, which is never read.
+
+    New files are first entered under a label, and then loaded under it. So a run that stopped between
+    the two is made good by the next that has the same files, even if more have arrived since.
+    """
+    seen, files = rating_files_table(warehouse), materialize(lines.select("file_id").distinct())
+    insert_missing(seen, files.withColumn("intake", F.lit(f"rating files {seen.version() + 1}")))
+    entered = seen.read().join(files, "file_id", "semi")
+    for (intake,) in sorted(entered.select("intake").distinct().collect()):
+        if not is_loaded(warehouse, RATINGS, intake):
+            own_lines = lookup_join(lines, entered.where(F.col("intake") == intake), "file_id", "semi")
+            load_ratings(admit_rating_lines(own_lines, warehouse, intake), warehouse, intake)

@@ -1,13 +1,13 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.functions.names import named
+from reelwright.functions.names import named, quoted
 from reelwright.operators.columns import rename_columns
 from reelwright.scratch import cached
 
@@ -57,6 +57,21 @@ def repeated_lookups(rows: DataFrame, on: str) -> Iterator[Callable[[DataFrame],
         yield look_up
 
 
+def possible_matches(rows: DataFrame, sought: DataFrame, keys: Sequence[str], words: int = 2**21) -> DataFrame:
+    """All ``rows`` whose ``keys`` are among ``sought``, nulls being equal, and a few others.
+
+    This narrows a large table before an exact join without shuffling it. It is a Bloom filter kept as
+    a table of at most ``words`` 64-bit words, which bounds its broadcast. It lets through under one
+    row in a hundred while there are fewer than four sought rows per word.
+    """
+    digest = f"xxhash64({', '.join(map(quoted, keys))})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (40, 46, 52, 58))
+    word = F.expr(f"pmod({digest}, {words})").alias("_word")
+    marks = sought.groupBy(word).agg(F.expr(f"bit_or({bits}) AS _marks"))
+    marked = rows.select("*", word).join(F.broadcast(marks), "_word")
+    return marked.where(f"({bits}) & ~_marks = 0").drop("_word", "_marks")
+
+
 def left_enrich(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> DataFrame:
     """Add the columns of ``right`` but for its key to each row of ``left``; null if none matches."""
     return lookup_join(left, right.withColumnRenamed(right_on, left_on), left_on, "left")

@@ -6,18 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.conversions import convert
-from reelwright.operators.casting import (
-    all_convert,
-    cast_failures,
-    cast_lenient,
-    cast_strict,
-    to_flag,
-)
+from reelwright.operators.casting import all_convert, cast_date, cast_failures, cast_lenient, cast_strict, to_flag
 from reelwright.operators.filters import keep_equal_and_drop
-from reelwright.operators.ordering import dedup_first
+from reelwright.operators.ordering import dedup_first, next_value, rank_rows
+from reelwright.scratch import materialize
+from reelwright.sources.schemas import CATALOG_COLUMNS
 
 # A row is loaded only if its strict columns convert. Lenient ones become null if they do not.
-STRICT_TYPES = {"budget": "bigint", "id": "bigint", "popularity": "double", "release_date": "date"}
+STRICT_NUMBERS = {"budget": "bigint", "id": "bigint", "popularity": "double"}
+STRICT_TYPES = STRICT_NUMBERS | {"release_date": "date"}
 REQUIRED = ("budget",)
 LENIENT_TYPES = {
     "revenue": "double",
@@ -53,7 +50,7 @@ def clean_catalog(catalog: DataFrame, strict: bool = False) -> DataFrame:
     """
     rows = to_flag(general_audience(catalog), "video")
     if strict:
-        return cast_lenient(cast_strict(rows, STRICT_TYPES, REQUIRED), LENIENT_TYPES)
+        return cast_lenient(cast_date(cast_strict(rows, STRICT_NUMBERS, REQUIRED), "release_date"), LENIENT_TYPES)
     return cast_lenient(rows.where(all_convert(STRICT_TYPES, REQUIRED)), STRICT_TYPES | LENIENT_TYPES)
 
 
@@ -67,6 +64,34 @@ def rejected_values(catalog: DataFrame) -> DataFrame:
     return cast_failures(general_audience(catalog), STRICT_TYPES, REQUIRED, ids=["pos"])
 
 
+def refused_files(records: DataFrame) -> DataFrame:
+    """Each ``file_id`` with a rejected value, and the first such: by column, then by ``record_no``."""
+    failures = cast_failures(general_audience(records), STRICT_TYPES, REQUIRED, ids=["file_id", "record_no"])
+    column_order = F.array_position(F.lit(list(STRICT_TYPES)), F.col("column_name"))
+    return dedup_first(failures, ["file_id"], [column_order, "record_no"])
+
+
+def mend_torn_rows(catalog: DataFrame) -> DataFrame:
+    """Rejoin the raw records that a line break in their overview tore in two: ``pos``, ``tail_pos``, text.
+
+    The head ends at the overview. Its tail is the very next row, which starts with the rest of the
+    overview and has the later values shifted left. Halves without their partner give no row. Only the
+    positions of whole records are read and ordered.
+    """
+    cut = CATALOG_COLUMNS.index("overview")
+    before, after = CATALOG_COLUMNS[:cut], CATALOG_COLUMNS[cut + 1 :]
+    shifted, unused = CATALOG_COLUMNS[1 : 1 + len(after)], CATALOG_COLUMNS[1 + len(after) :]
+    heads = catalog.where(f"adult IN ('True', 'False') AND coalesce({', '.join(after)}) IS NULL")
+    tails = catalog.where(f"adult NOT IN ('True', 'False') AND coalesce({', '.join(unused)}) IS NULL")
+    overview = "concat(coalesce(overview, ''), '\\n', rest) AS overview"
+    return (
+        heads.select("pos", *before, "overview")
+        .join(next_value(catalog.select("pos"), "pos", ["pos"], "tail_pos"), "pos")
+        .join(tails.select("pos", "adult", *shifted).toDF("tail_pos", "rest", *after), "tail_pos")
+        .selectExpr("pos", "tail_pos", *before, overview, *after)
+    )
+
+
 def entry_names(cell: str) -> Column:
     """The names in a cell of one of ``LIST_COLUMNS``, in order."""
     return F.regexp_extract_all(cell, F.lit(_ENTRY_NAME), 2)
@@ -114,3 +139,27 @@ def split_updates(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
 def present_films(versions: DataFrame) -> DataFrame:
     """The films whose version is not a removal."""
     return versions.where("NOT removed").drop("removed")
+
+
+def version_periods(versions: DataFrame) -> DataFrame:
+    """Each state that a film has had, numbered by ``version_no`` and valid from one time up to another.
+
+    ``versions`` holds at most one write or removal per ``id`` and ``exported_at``. One that repeats the
+    state before it is no new state. Only digests of the states are put in order, and a film with very
+    many versions is spread over tasks like any other.
+    """
+    values = [name for name in versions.columns if name not in ("id", "removed", *VERSION_COLUMNS)]
+    # Adding zero turns -0.0, which JSON would spell differently, into 0.0.
+    comparable = (f"{name} + 0" if kind == "double" else name for name, kind in versions.select(values).dtypes)
+    state = f"if(removed, NULL, sha2(to_json(struct({', '.join(comparable)})), 256)) AS state"
+    events = materialize(versions.selectExpr("id", *VERSION_COLUMNS, state))
+    changes = next_value(events, "state", [F.desc("exported_at")], "earlier", by=["id"]).where("NOT state <=> earlier")
+    periods = next_value(changes, "exported_at", ["exported_at"], "valid_to", by=["id"]).where("state IS NOT NULL")
+    numbered = rank_rows(periods.select("id", "exported_at", "valid_to"), ["exported_at"], "version_no", by=["id"])
+    event = F.struct("id", "exported_at").alias("event")
+    return (
+        numbered.select(event, "version_no", "valid_to")
+        .join(versions.select(event, "*"), "event")
+        .selectExpr("id", "version_no", "update_id", "exported_at AS valid_from", "valid_to", *values)
+        .withColumn("version_no", F.col("version_no").cast("int"))
+    )

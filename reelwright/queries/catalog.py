@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelwright.operators import profile
 from reelwright.operators.filters import filter_outside_domain
 from reelwright.operators.ordering import rank_rows
-from reelwright.plans.catalog import list_entries, rejected_values
+from reelwright.plans.catalog import list_entries, mend_torn_rows, rejected_values
 from reelwright.plans.match_quality import duplicate_keys
 from reelwright.queries.inputs import read_catalog
 from reelwright.sources.tables import read_table
@@ -23,6 +23,11 @@ def corrupt_catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_outside_domain(catalog, "adult", ["True", "False"])
 
 
+def mend_torn_catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog records that a line break in the overview tore in two, put together again."""
+    return mend_torn_rows(read_table(spark, data_dir, "film_catalog"))
+
+
 def catalog_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked frequencies of the raw adult flag, and of the video flag among non-adult rows."""
     flags = read_table(spark, data_dir, "film_catalog").selectExpr(

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from reelwright.functions.cells import cell_type
 from reelwright.jobs import ingest, load
 from reelwright.operators.records import FIELDS
+from reelwright.plans.catalog import STRICT_TYPES
 from reelwright.plans.infoboxes import string_field
+from reelwright.plans.movies import movies_with_ratings
 from reelwright.queries.inputs import read_ratings, read_records
 from reelwright.sinks.warehouse import load_metrics as read_audit
-from reelwright.sinks.warehouse import scratch_warehouse
+from reelwright.sinks.warehouse import load_progress, scratch_warehouse
 from reelwright.sources.csv_records import OK
 from reelwright.sources.json_records import RECORD
-from reelwright.sources.locations import SourceLocations
+from reelwright.sources.locations import RawFiles, SourceLocations
 from reelwright.sources.schemas import CATALOG_COLUMNS, RATING_COLUMNS
 from reelwright.sources.tables import read_table
 
@@ -40,6 +42,14 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, sizes)
 
 
+def files_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rated films of a warehouse that is loaded from nothing but raw scrape, catalog and rating files."""
+    warehouse = scratch_warehouse(spark)
+    tables = (read_table(spark, data_dir, name) for name in ("infobox_files", "catalog_files", "rating_lines"))
+    load.load_raw_files(RawFiles(*tables), warehouse)
+    return movies_with_ratings(warehouse.table(load.MOVIES).read(), warehouse.table(load.RATINGS).read())
+
+
 def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the audit table says about one run of the whole load, apart from its timings."""
     warehouse = scratch_warehouse(spark)
@@ -68,6 +78,15 @@ def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(load.RATINGS).read()
 
 
+def ratings_load_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batches in which the rating log is loaded, delivery by delivery, each with its range of rows."""
+    warehouse = scratch_warehouse(spark)
+    load.load_deliveries(read_ratings(spark, data_dir), warehouse)
+    return load_progress(warehouse).selectExpr(
+        "batch_no", "date(source) AS delivered_on", "rows_loaded", "from_row", "to_row"
+    )
+
+
 def ratings_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating log with UTC timestamps, as stored in one partition per month."""
     warehouse = scratch_warehouse(spark)
@@ -116,6 +135,18 @@ def read_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.union(rejects)
 
 
+def strict_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed records of the catalog files that load without a fault, and why each other file is refused."""
+    warehouse = scratch_warehouse(spark)
+    ingest.ingest_catalog_strictly(read_table(spark, data_dir, "catalog_files"), warehouse)
+    stored, refusals = (warehouse.table(name).read() for name in (ingest.TYPED_CATALOG, ingest.REFUSED_CATALOG_FILES))
+    loaded = stored.selectExpr("file_id", "record_no", "'loaded' AS status", *STRICT_TYPES)
+    refused = refusals.selectExpr(
+        "file_id", "record_no", "'refused' AS status", "column_name AS failed_column", "raw_value"
+    )
+    return loaded.unionByName(refused, allowMissingColumns=True)
+
+
 def read_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the rating CSV files: typed if it was stored, else with the reason why not."""
     warehouse = scratch_warehouse(spark)

@@ -1,4 +1,4 @@
 -- uses: typed_exports
-SELECT pos, id, * EXCLUDE (pos, id, adult, update_id, exported_at, raw, failures)
+SELECT pos, id, * EXCLUDE (pos, id, adult, update_id, exported_at, origin, raw, failures)
 FROM typed_exports
 WHERE pos IS NOT NULL AND adult = 'False' AND len(failures) = 0

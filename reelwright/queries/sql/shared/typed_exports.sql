@@ -1,9 +1,15 @@
--- Catalog rows (with a pos) and later exports (with an update_id), converted and checked.
-WITH exports AS (
+-- Catalog rows (with a pos), later exports (with an update_id) and the well-formed records of catalog
+-- files (with an origin), converted and checked.
+-- uses: read_catalog_files
+WITH file_records AS (
+    SELECT struct_pack(file_id, record_no) AS origin, * EXCLUDE (file_id, record_no, well_formed)
+    FROM read_catalog_files
+    WHERE well_formed
+), exports AS (
     SELECT *,
            '[+-]?[0-9]+' AS whole,
            '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?' AS fraction
-    FROM (FROM film_catalog UNION ALL BY NAME FROM catalog_updates)
+    FROM (FROM film_catalog UNION ALL BY NAME FROM catalog_updates UNION ALL BY NAME FROM file_records)
 ), trimmed AS (
     SELECT * REPLACE (
                trim(budget, ' ') AS budget, trim(id, ' ') AS id, trim(popularity, ' ') AS popularity,

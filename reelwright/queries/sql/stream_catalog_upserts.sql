@@ -1,6 +1,6 @@
 -- uses: typed_exports, starting_catalog
 WITH deciding AS (
-    SELECT id, update_id, exported_at, * EXCLUDE (pos, id, update_id, exported_at, raw, failures)
+    SELECT id, update_id, exported_at, * EXCLUDE (pos, id, update_id, exported_at, origin, raw, failures)
     FROM typed_exports
     WHERE update_id IS NOT NULL AND id IS NOT NULL
       AND (adult = 'True' OR adult = 'False' AND len(failures) = 0)

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.jobs import updates
-from reelwright.queries.inputs import read_films, read_ratings
+from reelwright.jobs import load, updates
+from reelwright.plans.movies import movies_with_ratings
+from reelwright.queries.inputs import read_ratings, read_records
 from reelwright.sinks.warehouse import scratch_warehouse
+from reelwright.sources.locations import SourceLocations
 from reelwright.sources.tables import read_table
 
 
@@ -30,11 +32,8 @@ def upsert_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The films that the later catalog exports add to, change in or remove from the film table."""
     warehouse = scratch_warehouse(spark)
-    films = read_films(spark, data_dir)
-    updates.start_catalog(read_table(spark, data_dir, "film_catalog"), warehouse)
-    updates.start_movies(films, warehouse)
-    later_exports = read_table(spark, data_dir, "catalog_updates")
-    updates.refresh_movies(films, later_exports, warehouse)
+    updates.start_following(read_records(spark, data_dir), read_table(spark, data_dir, "film_catalog"), warehouse)
+    updates.apply_catalog_feed(read_table(spark, data_dir, "catalog_updates"), warehouse)
     changes = warehouse.table(updates.MOVIE_CHANGES).read()
     return changes.select(
         "kaggle_id", "change_type", "changed_columns", "title", "runtime", "budget", "revenue"
@@ -44,6 +43,28 @@ def refresh_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_new_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The films of the first scrape, and those that only the later files bring."""
     warehouse = scratch_warehouse(spark)
-    updates.start_scraped_films(read_table(spark, data_dir, "infoboxes"), warehouse)
+    updates.start_scraped_films(read_records(spark, data_dir), warehouse)
     updates.merge_scrape_files(read_table(spark, data_dir, "infobox_files"), warehouse)
-    return updates.scraped_films_table(warehouse).read()
+    films = updates.scraped_films_table(warehouse).read()
+    return films.select("imdb_id", *updates.ORIGIN, "strings.*", "box_office", "budget")
+
+
+def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that each catalog film has had, with the period in which it held."""
+    warehouse = scratch_warehouse(spark)
+    export, feed = (read_table(spark, data_dir, name) for name in ("film_catalog", "catalog_updates"))
+    updates.record_catalog_history(export, feed, warehouse)
+    return warehouse.table(updates.CATALOG_HISTORY).read()
+
+
+def update_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rated films of a loaded warehouse after later scrapes, catalog updates and rating files."""
+    warehouse = scratch_warehouse(spark, published=True)
+    sources = SourceLocations.in_data_folder(data_dir)
+    load.load_warehouse(spark, sources, warehouse.root, {"database": warehouse.database})
+    updates.start_following(sources.read_infoboxes(spark), sources.read_catalog(spark), warehouse)
+    updates.apply_scrape_feed(read_table(spark, data_dir, "infobox_files"), warehouse)
+    updates.apply_catalog_feed(read_table(spark, data_dir, "catalog_updates"), warehouse)
+    updates.apply_rating_feed(read_table(spark, data_dir, "rating_lines"), warehouse)
+    movies = spark.table(f"{warehouse.database}.{load.MOVIES}")
+    return movies_with_ratings(movies, warehouse.table(load.RATINGS).read())

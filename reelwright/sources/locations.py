@@ -9,7 +9,7 @@ from reelwright.operators.records import FIELDS
 from reelwright.sources import schemas
 from reelwright.sources.csv_records import read_csv
 from reelwright.sources.json_records import BAD_FILE, parse_records, read_json_records
-from reelwright.sources.text_files import file_position
+from reelwright.sources.text_files import file_position, read_numbered_lines, read_whole_files
 
 INFOBOX_FORMATS = ("json", "jsonl", "parquet")
 TABLE_FORMATS = ("csv", "parquet")
@@ -64,3 +64,18 @@ class SourceLocations:
             return spark.read.schema(schemas.RATING_LOG).parquet(self.ratings)
         export = read_csv(spark, self.ratings, schemas.RATING_EXPORT)
         return export.drop("pos").toDF(*schemas.RATING_COLUMNS)
+
+
+@dataclass(frozen=True)
+class RawFiles:
+    """A delivery as unparsed text: whole scrape and catalog files, and the numbered lines of rating files."""
+
+    infoboxes: DataFrame
+    catalog: DataFrame
+    rating_lines: DataFrame
+
+    @classmethod
+    def in_folders(cls, spark: SparkSession, infoboxes: str, catalog: str, ratings: str) -> "RawFiles":
+        """The files of three folders, each identified by its path."""
+        whole_files = (read_whole_files(spark, folder) for folder in (infoboxes, catalog))
+        return cls(*whole_files, read_numbered_lines(spark, ratings))

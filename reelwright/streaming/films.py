@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.jobs.updates import apply_catalog_updates
+from reelwright.jobs.updates import apply_catalog_feed
 from reelwright.operators.ordering import collapse_copies
 from reelwright.operators.records import FIELDS
 from reelwright.plans.infoboxes import film_pages, record_summaries
@@ -41,5 +41,5 @@ def keep_first_infoboxes(stream: DataFrame, warehouse: FolderWarehouse, schedule
 
 
 def follow_catalog_updates(stream: DataFrame, warehouse: FolderWarehouse, schedule: Schedule) -> None:
-    """Merge each batch of raw updates into the stored catalog, by the rules of the batch job."""
-    run_batches(stream, lambda batch, label: apply_catalog_updates(batch, warehouse, label), schedule)
+    """Merge each batch of raw updates into the stored catalog and film table, by the rules of the batch job."""
+    run_batches(stream, lambda batch, label: apply_catalog_feed(batch, warehouse, label), schedule)

@@ -1,11 +1,15 @@
 """Keep tables current from a stream of ratings."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+from datetime import date
+from functools import lru_cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.times import utc_day, utc_time
 from reelwright.jobs.load import MOVIES
-from reelwright.operators.joins import lookup_join
+from reelwright.operators.joins import lookup_join, possible_matches
 from reelwright.operators.sessions import event_spans, revise_sessions
 from reelwright.plans.ratings import half_star_counts, is_late, is_on_scale, is_timed, rated_month
 from reelwright.scratch import materialize
@@ -18,6 +22,8 @@ from reelwright.streaming.runner import Schedule, run_aggregate, run_batches
 DELIVERED_RATINGS = "delivered_ratings"
 SESSION_GAP_SECONDS = 1_800
 
+_LATE_MONTH_RATIO = 4
+
 
 def rating_counts_table(warehouse: FolderWarehouse) -> KeyedTable:
     """Each film's number of ratings per half star."""
@@ -80,17 +86,19 @@ def total_by_language(
 ) -> None:
     """Add each batch to the totals per delivery and language of the rated film.
 
-    Films are looked up in ``movies``, by default the warehouse's film table as it is at the start.
+    Films are looked up in ``movies``, by default the warehouse's film table as each batch finds it.
     A batch is reduced to one row per film and delivery before the lookup.
     """
-    table = language_ratings_table(warehouse)
-    if movies is None:
-        movies = warehouse.table(MOVIES).read()
-    languages = materialize(
-        movies.groupBy(F.col("kaggle_id").alias("movie_id")).agg(
-            F.min("original_language").alias("original_language"), F.lit(True).alias("known_film")
+    table, film_table = language_ratings_table(warehouse), warehouse.table(MOVIES)
+
+    @lru_cache(maxsize=1)
+    def languages_at(version: int) -> DataFrame:
+        films = film_table.read() if movies is None else movies
+        return materialize(
+            films.groupBy(F.col("kaggle_id").alias("movie_id")).agg(
+                F.min("original_language").alias("original_language"), F.lit(True).alias("known_film")
+            )
         )
-    )
 
     def add_up(totals: DataFrame) -> DataFrame:
         return totals.groupBy(*table.keys).agg(
@@ -105,30 +113,49 @@ def total_by_language(
             .groupBy("delivered_on", "movie_id")
             .agg(F.count("*").alias("rating_count"), F.sum("rating").alias("rating_sum"))
         )
+        languages = languages_at(film_table.version())
         enriched = lookup_join(per_film, languages, "movie_id", "left").fillna(False, ["known_film"])
         accumulate(table, enriched, add_up, label)
 
     run_batches(stream, write, schedule)
 
 
+def _rows_per_month(ratings: DataFrame) -> dict[date | None, int]:
+    return dict(ratings.groupBy("rated_month").count().collect())
+
+
+def _in_months(months: Collection[date | None]) -> Column:
+    month = F.col("rated_month")
+    return month.isin([day for day in months if day]) | (month.isNull() & (None in months))
+
+
+def unseen_ratings(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct rows of ``batch`` that are not ``stored``. Both have their ``rated_month``.
+
+    Copies share their time, so only the stored rows of the batch's own months are read. A month that
+    is far larger than the batch's late rows for it is narrowed to their likely copies before the
+    shuffle, which therefore follows the size of the batch and not that of the log.
+    """
+    arriving = _rows_per_month(batch)
+    held = _rows_per_month(stored.where(_in_months(arriving)))
+    late = {month for month, rows in held.items() if rows > _LATE_MONTH_RATIO * arriving[month]}
+    narrowed = possible_matches(stored.where(_in_months(late)), batch.where(_in_months(late)), RATING_COLUMNS)
+    rivals = stored.where(_in_months(held.keys() - late)).unionByName(narrowed)
+    is_copy = [F.expr(f"new.{column} <=> old.{column}") for column in RATING_COLUMNS]
+    return batch.distinct().alias("new").join(rivals.alias("old"), is_copy, "anti")
+
+
 def append_distinct(stream: DataFrame, warehouse: FolderWarehouse, schedule: Schedule) -> None:
     """Append only the ratings that were never seen before, in whichever delivery.
 
-    Copies share their time, so a batch is compared only with the stored rows of its own months.
-    Files are sorted by month, which lets Parquet skip the others.
+    Files are sorted by month, which lets Parquet skip the months that a later batch does not have.
     """
     table = distinct_ratings_table(warehouse)
-    month = F.col("rated_month")
-    is_copy = [F.expr(f"new.{column} <=> old.{column}") for column in RATING_COLUMNS]
 
     def write(batch: DataFrame, label: str) -> None:
         rows = batch.select(*RATING_COLUMNS, rated_month().alias("rated_month"))
-        fresh = rows.distinct()
-        if table.exists():
-            months = rows.agg(F.collect_set(month)).first()[0]
-            stored = table.read().where(month.isin(months) | month.isNull())
-            fresh = fresh.alias("new").join(stored.alias("old"), is_copy, "anti")
-        table.append(fresh.sortWithinPartitions(month), label)
+        fresh = unseen_ratings(rows, table.read()) if table.exists() else rows.distinct()
+        table.append(fresh.sortWithinPartitions("rated_month"), label)
 
     run_batches(stream, write, schedule)
 

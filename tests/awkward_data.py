@@ -118,6 +118,10 @@ _CATALOG = [
     catalog_row(27, adult=" False"),
     catalog_row(27, adult=None),
     catalog_row(27, adult="the rest of a torn line", id="2012-09-29"),
+    {"adult": "True", "id": "70", "overview": "A head without its tail"},
+    {"adult": "True", "id": "71"},
+    {"adult": "", "belongs_to_collection": "1.5", "popularity": "Mended", "release_date": "12"},
+    {"adult": "A tail without its head"},
 ]
 
 
@@ -145,6 +149,7 @@ _UPDATES = [
     _update(14, 9, 10, adult="maybe"),
     _update(15, 9, 10, id=None),
     _update(16, 9, 99, adult="True"),
+    _update(17, 3, 6, title="Back again"),
 ]
 
 _FEBRUARY, _MARCH, _MUCH_LATER = date(2021, 2, 1), date(2021, 3, 15), date(2024, 1, 1)
@@ -185,6 +190,8 @@ _SCRAPE_FILES = [
 _CATALOG_FILES = [
     'id,title,extra,adult\n1,"A, ""B""\r\nC\\",x,False\n\n2,NA, ,""\n3\n4,a,b,c,d\n,,,\n""\n',
     '\r\n"adult",overview,id\r\nFalse,"' + "long, " * 20_000 + '",5\r\n\r\nTrue,"""",6',
+    "imdb_id,budget,adult,id\ntt0000061,0,False,2\ntt0000061,0,False,2\ntt0000062,junk,True,\n",
+    "adult,budget,id,release_date\nFalse,1,1,2001-02-29\nFalse,2,x,\nFalse,3,y,\nFalse,4,4,\n",
     "Title,id \nx,y\n",
     "id,title\n",
     "",

@@ -98,18 +98,39 @@ def test_ingest(warehouse, tmp_path):
     assert warehouse.table(ingest.RATING_RECORDS).read().count() == 1
 
 
+def test_load_files_takes_varying_headers_and_broken_files(warehouse, tmp_path):
+    files = {
+        "infoboxes": [json.dumps(PAGES), "[{"],
+        "catalog": ["id,adult,imdb_id,budget\n1,False,tt0000001,0\n", "budget,imdb_id,adult,id\n5,tt0000002,False,2\n"],
+        "ratings": ["userId,movieId,rating,timestamp\n7,1,4.5,100\nnone\n"],
+    }
+    for source, texts in files.items():
+        (tmp_path / source).mkdir()
+        for number, text in enumerate(texts):
+            (tmp_path / source / f"file{number}").write_text(text)
+    for _ in range(2):
+        cli.main(["load-files", *(f"--{s}={tmp_path / s}" for s in files), f"--target={warehouse.root}", "--label=May"])
+    assert rows(warehouse.table("movies").read().select("kaggle_id", "budget")) == [(1, 2e6), (2, 5)]
+    assert rows(warehouse.table("ratings").read()) == [(7, 1, 4.5, 100)]
+
+
+def scraped_summaries(warehouse):
+    return updates.scraped_films_table(warehouse).read().drop("url", "title").select("*", "strings.*")
+
+
 @pytest.mark.parametrize(
     ("kind", "table", "definition"),
     [
-        ("movies", lambda warehouse: warehouse.table(updates.MOVIE_CHANGES), "refresh_movies"),
-        ("ratings", updates.current_ratings_table, "current_ratings"),
-        ("scrapes", updates.scraped_films_table, "merge_new_scrapes"),
+        ("movies", lambda warehouse: warehouse.table(updates.MOVIE_CHANGES).read(), "refresh_movies"),
+        ("history", lambda warehouse: warehouse.table(updates.CATALOG_HISTORY).read(), "catalog_history"),
+        ("ratings", lambda warehouse: updates.current_ratings_table(warehouse).read(), "current_ratings"),
+        ("scrapes", scraped_summaries, "merge_new_scrapes"),
     ],
 )
 def test_update(warehouse, data_folders, kind, table, definition):
     cli.main(["update", kind, f"--data={data_folders['awkward']}", f"--target={warehouse.root}"])
     expected = defined_result(data_folders["awkward"], definition)
-    assert_same_table(table(warehouse).read().select(expected.column_names).toArrow(), expected)
+    assert_same_table(table(warehouse).select(expected.column_names).toArrow(), expected)
 
 
 def test_stream(warehouse, tmp_path):

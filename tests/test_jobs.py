@@ -1,18 +1,31 @@
 """The batch jobs: what they store, and that stopping or repeating them does no harm."""
 
+import json
 from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
 
-from reelwright.jobs import load, updates
+from reelwright.jobs import ingest, load, updates
 from reelwright.plans.catalog import clean_catalog
-from reelwright.plans.movies import build_movies
-from reelwright.queries.inputs import read_films
-from reelwright.sinks.folders import KeyedTable
+from reelwright.plans.movies import build_movies, movies_with_ratings
+from reelwright.queries.inputs import read_films, read_records
+from reelwright.queries.loads import files_to_warehouse
+from reelwright.queries.updates import update_warehouse
+from reelwright.sinks.folders import FolderTable
 from reelwright.sources.locations import SourceLocations
 from reelwright.sources.tables import read_table
-from tests.support import assert_same_table, defined_result, page, records, rows, run_sql, tuples
+from tests.support import (
+    assert_same_table,
+    defined_result,
+    page,
+    raw_frame,
+    records,
+    rows,
+    run_sql,
+    tuples,
+    write_data_folder,
+)
 
 
 @pytest.fixture
@@ -94,20 +107,17 @@ def test_stale_updates_neither_overwrite_nor_revive(spark, awkward, warehouse):
 
 def test_a_refresh_that_is_stopped_and_repeated_equals_a_rebuild(spark, awkward, warehouse, monkeypatch):
     films, feed = read_films(spark, awkward), read_table(spark, awkward, "catalog_updates")
-    updates.start_catalog(read_table(spark, awkward, "film_catalog"), warehouse)
-    updates.start_movies(films, warehouse)
-    movies, upsert = updates.current_movies_table(warehouse), KeyedTable.upsert
+    updates.start_following(read_records(spark, awkward), read_table(spark, awkward, "film_catalog"), warehouse)
+    movies = warehouse.table(load.MOVIES)
 
-    def stop_before_the_films(table, *args):
-        if table.path == movies.path:
-            raise InterruptedError
-        upsert(table, *args)
+    def stop(*args):
+        raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "upsert", stop_before_the_films)
-        updates.refresh_movies(films, feed, warehouse)
+        patch.setattr(FolderTable, "replace", stop)
+        updates.apply_catalog_feed(feed, warehouse)
     for _ in range(2):
-        updates.refresh_movies(films, feed, warehouse)
+        updates.apply_catalog_feed(feed, warehouse)
 
     rebuilt = build_movies(films, updates.current_catalog(warehouse))
     assert rows(movies.read()) == rows(rebuilt)
@@ -118,10 +128,91 @@ def test_a_refresh_that_is_stopped_and_repeated_equals_a_rebuild(spark, awkward,
 
 def test_merging_scrape_files_again_changes_nothing(spark, awkward, warehouse):
     for _ in range(2):
-        updates.start_scraped_films(read_table(spark, awkward, "infoboxes"), warehouse)
+        updates.start_scraped_films(read_records(spark, awkward), warehouse)
         updates.merge_scrape_files(read_table(spark, awkward, "infobox_files"), warehouse)
     stored = updates.scraped_films_table(warehouse).read()
-    assert_same_table(stored.toArrow(), defined_result(awkward, "merge_new_scrapes"))
+    summaries = stored.select("imdb_id", *updates.ORIGIN, "strings.*", "box_office", "budget")
+    assert_same_table(summaries.toArrow(), defined_result(awkward, "merge_new_scrapes"))
     elements = tuples(defined_result(awkward, "read_infobox_files"))
     broken = updates.broken_scrapes_table(warehouse).read().drop("source_text")
     assert rows(broken) == sorted(row[:3] for row in elements if row[2] != "record")
+
+
+def test_updates_may_arrive_before_the_first_export(spark, awkward, warehouse):
+    updates.apply_catalog_feed(read_table(spark, awkward, "catalog_updates"), warehouse)
+    updates.start_catalog(read_table(spark, awkward, "film_catalog"), warehouse)
+    expected = defined_result(awkward, "stream_catalog_upserts")
+    assert_same_table(updates.current_catalog(warehouse).toArrow(), expected)
+
+
+def test_the_history_does_not_depend_on_how_updates_arrive(spark, awkward, warehouse):
+    export, feed = (read_table(spark, awkward, name) for name in ("film_catalog", "catalog_updates"))
+    for part in ("update_id % 2 = 0", "update_id % 2 = 1", "update_id < 9"):
+        updates.record_catalog_history(export, feed.where(part), warehouse)
+    stored = warehouse.table(updates.CATALOG_HISTORY).read()
+    assert_same_table(stored.toArrow(), defined_result(awkward, "catalog_history"))
+
+
+def test_strictly_loaded_files_are_typed_like_the_clean_catalog(spark, data_dir, warehouse):
+    files = read_table(spark, data_dir, "catalog_files")
+    ingest.ingest_catalog_strictly(files, warehouse)
+    ingest.ingest_catalog_files(files, warehouse)
+    refused = warehouse.table(ingest.REFUSED_CATALOG_FILES).read()
+    accepted = warehouse.table(ingest.CATALOG_RECORDS).read().join(refused, "file_id", "anti")
+    assert rows(refused) and rows(warehouse.table(ingest.TYPED_CATALOG).read()) == rows(clean_catalog(accepted))
+
+
+def contents_of_files(data_dir):
+    """The readable pages, catalog records and ratings of a data folder's raw files, in order."""
+    elements = sorted(tuples(defined_result(data_dir, "file_elements")), key=lambda row: row[:2])
+    records = defined_result(data_dir, "read_catalog_files").to_pylist()
+    lines = defined_result(data_dir, "read_rating_lines").to_pylist()
+    return (
+        [body for _, _, body, status in elements if status == "record"],
+        [{"pos": pos, **record} for pos, record in enumerate(records) if record["well_formed"]],
+        [line for line in lines if line["status"] == "ok"],
+    )
+
+
+def test_raw_files_load_like_the_tables_that_they_hold(spark, data_dir, tmp_path):
+    pages, catalog, ratings = contents_of_files(data_dir)
+    unpacked = write_data_folder(tmp_path, infoboxes=enumerate(pages), film_catalog=catalog, ratings=ratings)
+    expected = defined_result(unpacked, "movies_with_ratings")
+    assert expected.num_rows
+    assert_same_table(files_to_warehouse(spark, data_dir).toArrow(), expected)
+
+
+def test_an_updated_warehouse_equals_one_load_of_everything(spark, data_folders, tmp_path):
+    data_dir = data_folders["generated"]
+    later_pages, _, later_ratings = contents_of_files(data_dir)
+    as_text = [
+        {"adult": "False", **{name: None if value is None else str(value) for name, value in film.items()}}
+        for film in defined_result(data_dir, "upsert_catalog").to_pylist()
+    ]
+    everything = write_data_folder(
+        tmp_path,
+        infoboxes=enumerate(run_sql(data_dir, "FROM infoboxes ORDER BY pos")["infobox"].to_pylist() + later_pages),
+        film_catalog=[{"pos": pos, **film} for pos, film in enumerate(as_text)],
+        ratings=run_sql(data_dir, "FROM ratings").to_pylist() + later_ratings,
+    )
+    assert_same_table(update_warehouse(spark, data_dir).toArrow(), defined_result(everything, "movies_with_ratings"))
+
+
+def test_feeds_apply_in_any_order_and_any_number_of_times(spark, awkward, warehouse):
+    sources = SourceLocations.in_data_folder(awkward)
+    load.load_warehouse(spark, sources, warehouse.root)
+    updates.start_following(sources.read_infoboxes(spark), sources.read_catalog(spark), warehouse)
+    for _ in range(2):
+        updates.apply_rating_feed(read_table(spark, awkward, "rating_lines"), warehouse)
+        updates.apply_catalog_feed(read_table(spark, awkward, "catalog_updates"), warehouse)
+        updates.apply_scrape_feed(read_table(spark, awkward, "infobox_files"), warehouse)
+    rated = movies_with_ratings(warehouse.table(load.MOVIES).read(), warehouse.table(load.RATINGS).read())
+    assert rows(rated) == rows(update_warehouse(spark, awkward))
+
+
+def test_only_new_rating_files_are_appended(spark, warehouse):
+    lines = raw_frame(spark, "rating_lines", [(1, 1, "1,1,1,1"), (2, 1, "2,2,2,2"), (2, 2, "junk")])
+    for feed in (lines.where("file_id = 1"), lines, lines):
+        updates.apply_rating_feed(feed, warehouse)
+    assert rows(warehouse.table(load.RATINGS).read()) == [(1, 1, 1.0, 1), (2, 2, 2.0, 2)]
+    assert warehouse.table(ingest.RATING_LINE_QUARANTINE).read().count() == 1

@@ -1,6 +1,7 @@
 """Streams give the batch result however they are cut, stopped and restarted."""
 
 from dataclasses import replace
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,12 +9,22 @@ from pyspark.sql import functions as F
 
 from reelwright.jobs import updates
 from reelwright.jobs.load import MOVIES
-from reelwright.queries.inputs import read_movies
+from reelwright.queries.inputs import read_movies, read_records
 from reelwright.sinks.warehouse import AUDIT_TABLE
 from reelwright.sources.tables import read_table
 from reelwright.streaming import films, ratings, runner
 from reelwright.streaming.runner import Schedule, read_inbox, replay, run_batches
-from tests.support import assert_same_table, defined_result, frame, rows, run_sql, tuples
+from tests.support import (
+    assert_same_table,
+    catalog_row,
+    defined_result,
+    frame,
+    raw_frame,
+    rows,
+    run_sql,
+    shuffled_rows,
+    tuples,
+)
 
 # Each definition with its raw table, its job, and how to read what the job has stored.
 STREAMS = {
@@ -135,3 +146,25 @@ def test_a_file_with_other_columns_stops_the_stream(spark, warehouse, schedule,
     with pytest.raises(StreamingQueryException):
         ratings.incremental_append(stream, warehouse, schedule)
     assert not warehouse.table(ratings.DELIVERED_RATINGS).exists()
+
+
+def test_a_late_rating_does_not_shuffle_its_stored_month(spark):
+    def log(*ids):
+        columns = "id AS user_id", "1L AS movie_id", "double(NULL) AS rating", "id AS rated_epoch"
+        return spark.range(*ids).selectExpr(*columns, "DATE'1970-01-01' AS rated_month")
+
+    def unseen():
+        return ratings.unseen_ratings(log(99_999, 100_001), log(100_000))
+
+    assert rows(unseen().select("user_id")) == [(100_000,)]
+    assert shuffled_rows(spark, unseen) < 100
+
+
+def test_ratings_by_language_follow_a_film_that_a_stream_has_changed(spark, awkward, warehouse, tmp_path):
+    updates.start_following(read_records(spark, awkward), read_table(spark, awkward, "film_catalog"), warehouse)
+    change = {"update_id": 1, "exported_at": datetime(2024, 1, 1), **catalog_row(1, original_language="fi")}
+    feed = replay(raw_frame(spark, "catalog_updates", [change]), batches=1)
+    films.follow_catalog_updates(feed, warehouse, Schedule(str(tmp_path / "catalog")))
+    log = replay(raw_frame(spark, "ratings", [(1, 1, 3.0, 0, date(2024, 2, 1))]), batches=1)
+    ratings.total_by_language(log, warehouse, Schedule(str(tmp_path / "languages")))
+    assert rows(ratings.language_ratings_table(warehouse).read().select("original_language")) == [("fi",)]
