@@ -7,14 +7,21 @@ import pytest
 
 from reelwright.queries import all_queries
 from reelwright.queries.definitions import defined_queries
-from tests.support import assert_same_table, defined_result, physical_plan
+from tests.support import assert_same_table, defined_result, physical_plan, plans_written
 
 QUERIES = all_queries()
 CASES = [(name, data) for data in ("generated", "awkward", "empty") for name in QUERIES]
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, data_folders):
+def intermediate_plans():
+    with plans_written() as plans:
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_folders, intermediate_plans):
     """The result and plan of each selected case. Small queries mostly wait, so several run at once."""
 
     def run(name, data):
@@ -32,13 +39,17 @@ def outcomes(request, spark, data_folders):
 def test_query(case, outcomes, data_folders):
     name, data = case
     result, plan = outcomes[case].result()
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    assert not UNSCALABLE.search(plan)
     if name in defined_queries():
         assert_same_table(result, defined_result(data_folders[data], name))
     elif data == "empty":
         assert result.num_rows == 0
 
 
+def test_the_steps_that_those_queries_wrote_scale_as_well(intermediate_plans):
+    assert not list(filter(UNSCALABLE.search, intermediate_plans))
+
+
 def test_every_definition_belongs_to_a_query():
     assert set(defined_queries()) <= set(QUERIES)
 
