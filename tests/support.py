@@ -121,7 +121,7 @@ def _stages_of(spark: SparkSession, build: Callable[[], DataFrame]) -> list:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in stages]
+    return [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in filter(tracker.getStageInfo, stages)]
 
 
 def shuffled_rows(spark: SparkSession, build: Callable[[], DataFrame]) -> int:
