@@ -25,24 +25,31 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", whole_text().alias("text"))
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, size: int, seed: int) -> DataFrame:
+def _drawn_texts(docs: DataFrame, ids: DataFrame, rarity: Column | int, size: int, seed: int) -> DataFrame:
+    """The texts of at most ``size`` of ``ids``, each drawn with a chance inverse to its ``rarity``.
+
+    The draw depends on the ids and the seed alone. Only the drawn ids are broadcast, so the texts of
+    the others are never shuffled. A null id is never drawn, and a repeated one once.
+    """
+    uniform = F.xxhash64(F.lit(seed), "doc_id") / 2.0**64 + 0.5
+    drawn = ids.dropna().orderBy(uniform * rarity, "doc_id").limit(size)
+    return dedup_first(id_and_text(docs).join(F.broadcast(drawn), "doc_id"), ["doc_id"], ["text"])
+
+
+def uniform_sample(docs: DataFrame, size: int, seed: int) -> DataFrame:
+    """``doc_id`` and ``text`` of at most ``size`` documents."""
+    return _drawn_texts(docs, docs.select("doc_id").distinct(), 1, size, seed)
+
+
+def balanced_sample(docs: DataFrame, labels: DataFrame, size: int, seed: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of at most ``size`` documents, about equally many per label.
 
-    ``labels`` has ``doc_id`` and ``label``; rows with a null in either are left out, and a repeated
-    id is drawn once. The draw depends on the ids and the seed alone. Only the drawn ids, of which
-    there are at most ``size``, are broadcast, so the texts of the others are never shuffled.
+    ``labels`` has ``doc_id`` and ``label``. Null labels are ignored, and of several the greatest counts.
     """
-    labelled = labels.select("doc_id", "label").dropna().distinct()
+    labelled = labels.groupBy("doc_id").agg(F.max("label").alias("label"))
     present = labelled.join(docs.select("doc_id").distinct(), "doc_id")
-    uniform = F.xxhash64(F.lit(seed), "doc_id") / 2.0**64 + 0.5
-    drawn = (
-        lookup_join(present, present.groupBy("label").count(), "label")
-        .orderBy(uniform * F.col("count"), "doc_id", "label")
-        .limit(size)
-        .select("doc_id", "label")
-    )
-    examples = id_and_text(docs).join(F.broadcast(drawn), "doc_id")
-    return dedup_first(examples, ["doc_id"], ["label", "text"])
+    counted = lookup_join(present, present.groupBy("label").count(), "label")
+    return _drawn_texts(docs, counted, F.col("count"), size, seed).select("doc_id", "text", "label")
 
 
 def text_slices(batch: pa.RecordBatch, max_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.llm.corpus import id_and_text, list_column, training_sample, vectors_of
+from reelwright.llm.corpus import balanced_sample, id_and_text, list_column, vectors_of
 from reelwright.llm.subword_model import Example, SubwordModel, calibrate, subword_buckets, train
 
 UNDETERMINED = "und"
@@ -20,6 +20,10 @@ UNDETERMINED = "und"
 # One in so many texts of each language is kept from training, to calibrate the probabilities.
 _CALIBRATION_STRIDE = 5
 
+# Runs of 1 to 32 words from the middle of a text, to calibrate the probabilities of short texts.
+_EXCERPTS = r"""transform(array(1, 2, 4, 8, 16, 32), words -> regexp_extract(
+    substr(text, length(text) DIV 2 + 8 * words, 500), concat('\\s((?:\\S+\\s*){1,', words, '})')))"""
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -54,21 +58,25 @@ def fit_languages(docs: DataFrame, max_examples: int = 4_000, seed: int = 0) ->
 
     Rows without an id, a language or a letter teach nothing. Allow some hundred texts per language.
     """
-    sample = training_sample(docs, docs.selectExpr("doc_id", "lang AS label"), max_examples, seed)
+    sample = balanced_sample(docs, docs.selectExpr("doc_id", "lang AS label"), max_examples, seed)
     counted = (
-        sample.selectExpr("bigint(doc_id) AS doc_id", "label", "text")
-        .mapInArrow(_count_subwords, "doc_id bigint, label string, buckets array<int>, counts array<int>")
+        sample.selectExpr("bigint(doc_id) AS doc_id", "label", f"{_EXCERPTS} AS excerpts", "text")
+        .mapInArrow(
+            _count_subwords,
+            "doc_id bigint, label string, excerpts array<string>, buckets array<int>, counts array<int>",
+        )
         .where("size(buckets) > 0")
         .toArrow()
         .sort_by([("label", "ascending"), ("doc_id", "ascending")])
     )
     languages, firsts, labels = np.unique(counted["label"].to_numpy(), return_index=True, return_inverse=True)
     running_counts = map(np.cumsum, vectors_of(counted["counts"]))
+    examples = map(Example, labels, vectors_of(counted["buckets"]), running_counts, counted["excerpts"].to_pylist())
     seen, unseen = [], []
-    for row, example in enumerate(map(Example, labels, vectors_of(counted["buckets"]), running_counts)):
+    for row, example in enumerate(examples):
         (seen if (row - firsts[example.label] + 1) % _CALIBRATION_STRIDE else unseen).append(example)
-    random = np.random.default_rng(seed)
-    return LanguageModel(languages.tolist(), calibrate(train(seen, len(languages), random), unseen, random))
+    classifier = train(seen, len(languages), np.random.default_rng(seed))
+    return LanguageModel(languages.tolist(), calibrate(classifier, unseen))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_confidence: float = 0.9) -> DataFrame:

@@ -41,11 +41,12 @@ def subword_buckets(text: str) -> Iterator[np.ndarray]:
 
 
 class Example(NamedTuple):
-    """A labelled text, as its distinct buckets and the running total of their counts."""
+    """A labelled text: its distinct buckets, the running total of their counts, and a few short excerpts."""
 
     label: int
     buckets: np.ndarray
     running_counts: np.ndarray
+    excerpts: list[str]
 
     def snippet(self, size: int, random: np.random.Generator) -> np.ndarray:
         """The buckets of ``size`` subwords drawn from the whole text."""
@@ -75,12 +76,17 @@ class SubwordModel:
         """The calibrated probabilities of texts, from the sums of their logits and their sizes."""
         return softmax(logit_sums * self.sharpness / (np.asarray(sizes)[..., None] + self.half_length))
 
-    def classify(self, text: str) -> np.ndarray | None:
-        """The probability of each label, or None for a text without a letter."""
+    def sum_logits(self, text: str) -> tuple[np.ndarray, int]:
+        """The sum of the logits of a text's subwords, and their number."""
         sums, size = np.zeros(self.bucket_logits.shape[1]), 0
         for buckets in subword_buckets(text):
             sums += np.ones(len(buckets), np.float32) @ self.bucket_logits.take(buckets, axis=0)
             size += len(buckets)
+        return sums, size
+
+    def classify(self, text: str) -> np.ndarray | None:
+        """The probability of each label, or None for a text without a letter."""
+        sums, size = self.sum_logits(text)
         return self.probabilities(sums, size) if size and len(sums) else None
 
 
@@ -102,16 +108,18 @@ def train(examples: Sequence[Example], label_count: int, random: np.random.Gener
     return SubwordModel((embeddings @ output).astype(np.float32))
 
 
-def calibrate(model: SubwordModel, unseen: Sequence[Example], random: np.random.Generator) -> SubwordModel:
-    """Choose the scaling under which unseen texts, whole and in snippets, are likeliest."""
+def calibrate(model: SubwordModel, unseen: Sequence[Example]) -> SubwordModel:
+    """Choose the scaling under which unseen texts, whole and in excerpts, are likeliest.
+
+    Snippets would not do here: the subwords of a real word overlap, and so tell less than drawn ones.
+    """
     if not unseen:
         return model
     cases = []
     for example in unseen:
         whole = np.diff(example.running_counts, prepend=0) @ model.bucket_logits[example.buckets]
         cases.append((example.label, whole, example.running_counts[-1]))
-        for size in _SNIPPET_SIZES:
-            cases.append((example.label, model.bucket_logits[example.snippet(size, random)].sum(0), size))
+        cases += [(example.label, sums, size) for sums, size in map(model.sum_logits, example.excerpts) if size]
     labels, sums, sizes = map(np.array, zip(*cases, strict=True))
 
     def likelihood(candidate: SubwordModel) -> float:

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.llm.corpus import id_and_text, list_column, training_sample, vectors_of, whole_text
+from reelwright.llm.corpus import balanced_sample, id_and_text, list_column, uniform_sample, vectors_of, whole_text
 from reelwright.llm.label_model import LabelModel, fit_label_model
 from reelwright.llm.lexicon_mining import mine_lexicons
 from reelwright.llm.voters import LEXICONS, PATTERNS, Panel, Reading
@@ -125,10 +125,10 @@ def fit_toxicity(
     texts from which lexicons are mined, and the texts from which the classifier learns.
     """
     labels = labels.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label")).dropna()
-    mined = mine_lexicons(training_sample(docs, labels, max_examples, seed))
+    mined = mine_lexicons(balanced_sample(docs, labels, max_examples, seed))
     panel = Panel({**lexicons, **mined}, patterns)
     label_model = _model_votes(docs, labels, panel)
-    sample = training_sample(docs, docs.selectExpr("doc_id", "0 AS label"), max_examples, seed + 1)
+    sample = uniform_sample(docs, max_examples, seed + 1)
     return ToxicityModel(panel, label_model, _teach_classifier(sample, panel, label_model, seed))
 
 
