@@ -46,6 +46,9 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _NOT_DISPLAYED = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden")
 _DIGITS = re.compile(r"\d+")
 
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*+")
+
 
 class Element(NamedTuple):
     """A block element. ``names`` are its classes, id and role; ``parent`` is an index, -1 for the root."""
@@ -98,7 +101,7 @@ class _Reader:
 
     def text(self, raw: str) -> None:
         if raw and not self.stack[-1].hidden:
-            self.pieces.append(html.unescape(raw))
+            self.pieces.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", raw)))
             self.linked += len(self.pieces[-1]) if self.open_tags["a"] else 0
 
     def end_block(self) -> None:

@@ -48,10 +48,10 @@ def _name_words(element: Element) -> set[str]:
     return {word for name in element.names if not _STATE_NAME.match(name) for word in _NAME_WORD.findall(name)}
 
 
-def _without_furniture(page: Page, blocks: list[Block]) -> list[Block]:
-    """Whatever it is called, a wrapper around the headline and most of the prose is no furniture."""
-    prose = _subtree_sums(page, ((b, b.prose) for b in blocks if page.elements[b.element].tag != "h1"))
-    headlines = _headlines(page, blocks)
+def _furniture(page: Page) -> list[bool]:
+    """Which elements are furniture. Whatever it is called, a wrapper of the headline and most prose is not."""
+    prose = _subtree_sums(page, ((b, b.prose) for b in page.blocks if page.elements[b.element].tag != "h1"))
+    headlines = _headlines(page, page.blocks)
     furniture, in_article = [False], [False]
     for index, element in enumerate(page.elements[1:], 1):
         words = _name_words(element)
@@ -60,7 +60,20 @@ def _without_furniture(page: Page, blocks: list[Block]) -> list[Block]:
         wrapper = headlines[index] and 2 * prose[index] > prose[0]
         furniture.append(furniture[element.parent] or (marked and not wrapper))
         in_article.append(in_article[element.parent] or element.tag in ("article", "main"))
-    return [block for block in blocks if not furniture[block.element]]
+    return furniture
+
+
+def _less_furniture(template: Mapping[int, float], page: Page, furniture: list[bool]) -> dict[int, float]:
+    """The template with the prose of the furniture taken off the elements around it."""
+    remaining = dict(template)
+    outermost = {e.token: e for n, e in enumerate(page.elements) if furniture[n] and not furniture[e.parent]}
+    for token in outermost.keys() & template.keys():
+        element = outermost[token]
+        while element.parent >= 0:
+            element = page.elements[element.parent]
+            if element.token in remaining:
+                remaining[element.token] = max(remaining[element.token] - template[token], 0)
+    return remaining
 
 
 def _article_element(page: Page, blocks: list[Block], template: Mapping[int, float]) -> int:
@@ -90,7 +103,9 @@ def article_text(page: Page, template: Mapping[int, float]) -> str:
     ``template`` maps each fixed token to the mean varying prose in the element that it starts. Without
     one, the page is its own template: all its markup is fixed and all its text varies.
     """
-    shown = _without_furniture(page, page.blocks)
+    furniture = _furniture(page)
+    shown = [block for block in page.blocks if not furniture[block.element]]
+    template = _less_furniture(template, page, furniture)
     if sum(block.prose for block in shown if block.token in template) > COPIES_RATIO * template.get(START, 0):
         template = {}
     blocks = [block for block in shown if block.token not in template]
