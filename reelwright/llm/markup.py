@@ -95,7 +95,7 @@ class _Reader:
         self.page = Page([START], [Element(START, "body", [], -1)])
         self.stack = [_OpenTag("body", 0, True, False)]
         self.open_tags: Counter[str] = Counter()
-        self.nameless: Counter[tuple[int, str]] = Counter()
+        self.siblings: Counter[tuple[int, str]] = Counter()
         self.pieces: list[str] = []
         self.linked = 0
 
@@ -133,11 +133,11 @@ class _Reader:
         self.open_tags[tag] += 1
 
     def _add_element(self, tag: str, names: list[str], parent: int) -> None:
-        """An element's role is its first name without digits, or for a layout cell its place."""
+        """An element's role is its tag and first name without digits; a layout cell's also its place."""
         self.end_block()
-        self.nameless[parent, tag] += not names and tag in ("div", "td")
-        role = _DIGITS.sub("", names[0]) if names else self.nameless[parent, tag]
-        token = _token(self.page.elements[parent].token, f"{tag} {role}", START)
+        role = " ".join([tag, *(_DIGITS.sub("", name) for name in names[:1])])
+        self.siblings[parent, role] += tag in ("div", "section", "td")
+        token = _token(self.page.elements[parent].token, f"{role} {self.siblings[parent, role]}", START)
         self.page.tokens.append(token)
         self.page.elements.append(Element(token, tag, names, parent))
 

@@ -21,6 +21,7 @@ LAYOUTS = {
     "nameless": """<div><a href=/a>{other}</a></div><div>{other}</div><div><div><h1>{title}</h1>
         <div>Filed by our staff</div>{body}<p>Tell your friends!</p></div><div><div>{other}</div></div></div>
         <div>All rights reserved</div>""",
+    "numbered": """<div class=c1>{other}</div><div class=c2><h2>{title}</h2>{body}</div><div class=c3>{other}</div>""",
     "table": """<table><tr><td><a href=/>Home</a><td><h2>{title}</h2>{body}<td>{legal}<tr><td>{other}</table>""",
 }
 
