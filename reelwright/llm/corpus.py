@@ -1,11 +1,12 @@
 """What the corpus operators share: the meaning of a word, training samples and bounded batches."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwright.operators.joins import lookup_join
@@ -25,31 +26,48 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", whole_text().alias("text"))
 
 
-def _drawn_texts(docs: DataFrame, ids: DataFrame, rarity: Column | int, size: int, seed: int) -> DataFrame:
-    """The texts of at most ``size`` of ``ids``, each drawn with a chance inverse to its ``rarity``.
+@dataclass(frozen=True)
+class Sample:
+    """The bounds of a training sample: ``max_texts`` whole texts, or fewer once they reach ``max_bytes``.
 
-    The draw depends on the ids and the seed alone. Only the drawn ids are broadcast, so the texts of
-    the others are never shuffled. A null id is never drawn, and a repeated one once.
+    The draw does not depend on the partitioning. Only the drawn ids are broadcast, so the other texts
+    are never shuffled. A null id is never drawn, and a repeated one once.
     """
-    uniform = F.xxhash64(F.lit(seed), "doc_id") / 2.0**64 + 0.5
-    drawn = ids.dropna().orderBy(uniform * rarity, "doc_id").limit(size)
-    return dedup_first(id_and_text(docs).join(F.broadcast(drawn), "doc_id"), ["doc_id"], ["text"])
 
-
-def uniform_sample(docs: DataFrame, size: int, seed: int) -> DataFrame:
-    """``doc_id`` and ``text`` of at most ``size`` documents."""
-    return _drawn_texts(docs, docs.select("doc_id").distinct(), 1, size, seed)
-
-
-def balanced_sample(docs: DataFrame, labels: DataFrame, size: int, seed: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of at most ``size`` documents, about equally many per label.
-
-    ``labels`` has ``doc_id`` and ``label``. Null labels are ignored, and of several the greatest counts.
-    """
-    labelled = labels.groupBy("doc_id").agg(F.max("label").alias("label"))
-    present = labelled.join(docs.select("doc_id").distinct(), "doc_id")
-    counted = lookup_join(present, present.groupBy("label").count(), "label")
-    return _drawn_texts(docs, counted, F.col("count"), size, seed).select("doc_id", "text", "label")
+    max_texts: int
+    max_bytes: int = 64 * 2**20
+    seed: int = 0
+
+    def uniform(self, docs: DataFrame) -> DataFrame:
+        """``doc_id`` and ``text`` of documents that are drawn with equal chances."""
+        return self._draw(docs, self._sizes(docs), F.lit(1))
+
+    def balanced(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
+        """``doc_id``, ``text`` and ``label`` of about equally many documents per label.
+
+        ``labels`` has ``doc_id`` and ``label``. Null labels are ignored, and of several the greatest counts.
+        """
+        labelled = labels.groupBy("doc_id").agg(F.max("label").alias("label")).join(self._sizes(docs), "doc_id")
+        counted = lookup_join(labelled, labels.groupBy("label").count(), "label")
+        return self._draw(docs, counted, F.col("count")).drop("count")
+
+    @staticmethod
+    def _sizes(docs: DataFrame) -> DataFrame:
+        return id_and_text(docs).groupBy("doc_id").agg(F.max(F.octet_length("text")).alias("bytes"))
+
+    def _draw(self, docs: DataFrame, candidates: DataFrame, rivals: Column) -> DataFrame:
+        """A candidate's chance is inverse to its ``rivals``. The window sees only the rows within the limit."""
+        turn = (F.xxhash64(F.lit(self.seed), "doc_id") / 2.0**64 + 0.5) * rivals
+        bytes_before = F.sum("bytes").over(Window.orderBy(turn, "doc_id")) - F.col("bytes")
+        drawn = (
+            candidates.dropna()
+            .orderBy(turn, "doc_id")
+            .limit(self.max_texts)
+            .withColumn("fits", bytes_before < self.max_bytes)
+            .where("fits")
+            .drop("bytes", "fits")
+        )
+        return dedup_first(id_and_text(docs).join(F.broadcast(drawn), "doc_id"), ["doc_id"], ["text"])
 
 
 def text_slices(batch: pa.RecordBatch, max_bytes: int) -> Iterator[pa.RecordBatch]:

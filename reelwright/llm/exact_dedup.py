@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reelwright.llm.corpus import SPACE, whole_text
 from reelwright.operators.ordering import dedup_first
-from reelwright.scratch import materialize, materialize_counted
+from reelwright.scratch import materialize, materialize_counted, release
 
 COUNTERS = 2_000
 
@@ -94,9 +94,11 @@ def mark_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
 def drop_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """Keep exactly one row of each group of equal texts, even if the winning row is repeated."""
     claims, row_count = materialize_counted(docs.select(_digest(), _claim()))
+    winners = heavy_winners(claims, row_count, counters)
+    release(claims)
     unbeaten = (
         docs.select(F.struct("*").alias("row"), _digest(), _claim())
-        .join(F.broadcast(heavy_winners(claims, row_count, counters)), "digest", "left")
+        .join(F.broadcast(winners), "digest", "left")
         .where("winner IS NULL OR claim <=> winner")
     )
     return dedup_first(unbeaten, ["digest"], ["claim"]).select("row.*")

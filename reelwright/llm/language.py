@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.llm.corpus import balanced_sample, id_and_text, list_column, vectors_of
+from reelwright.llm.corpus import Sample, id_and_text, list_column, vectors_of
 from reelwright.llm.subword_model import Example, SubwordModel, calibrate, subword_buckets, train
 
 UNDETERMINED = "und"
@@ -53,14 +53,14 @@ def _count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield batch.drop_columns("text").append_column("buckets", columns[0]).append_column("counts", columns[1])
 
 
-def fit_languages(docs: DataFrame, max_examples: int = 4_000, seed: int = 0) -> LanguageModel:
-    """Learn the values of ``lang`` from at most ``max_examples`` whole texts, about equally many each.
+def fit_languages(docs: DataFrame, sample: Sample = Sample(max_texts=4_000)) -> LanguageModel:
+    """Learn the values of ``lang`` from a bounded ``sample`` of whole texts, about equally many each.
 
     Rows without an id, a language or a letter teach nothing. Allow some hundred texts per language.
     """
-    sample = balanced_sample(docs, docs.selectExpr("doc_id", "lang AS label"), max_examples, seed)
     counted = (
-        sample.selectExpr("bigint(doc_id) AS doc_id", "label", f"{_EXCERPTS} AS excerpts", "text")
+        sample.balanced(docs, docs.selectExpr("doc_id", "lang AS label"))
+        .selectExpr("bigint(doc_id) AS doc_id", "label", f"{_EXCERPTS} AS excerpts", "text")
         .mapInArrow(
             _count_subwords,
             "doc_id bigint, label string, excerpts array<string>, buckets array<int>, counts array<int>",
@@ -75,7 +75,7 @@ def fit_languages(docs: DataFrame, max_examples: int = 4_000, seed: int = 0) ->
     seen, unseen = [], []
     for row, example in enumerate(examples):
         (seen if (row - firsts[example.label] + 1) % _CALIBRATION_STRIDE else unseen).append(example)
-    classifier = train(seen, len(languages), np.random.default_rng(seed))
+    classifier = train(seen, len(languages), np.random.default_rng(sample.seed))
     return LanguageModel(languages.tolist(), calibrate(classifier, unseen))
 
 

@@ -63,7 +63,8 @@ def mine_lexicons(examples: DataFrame) -> dict[str, list[str]]:
     """Sure and likely words and stems, from a bounded sample of ``doc_id``, ``text`` and ``label``.
 
     A term must be far more common in the texts with label 1, and a likelihood-ratio test must rule
-    out chance, with Bonferroni's correction for the number of terms tried.
+    out chance, with Bonferroni's correction for the number of terms tried. The sample's size bounds
+    both the ids that are broadcast and the terms that are collected.
     """
     described = materialize(
         examples.selectExpr("bigint(doc_id) AS doc_id", "label = 1 AS toxic", "text").mapInArrow(

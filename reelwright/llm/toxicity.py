@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.llm.corpus import balanced_sample, id_and_text, list_column, uniform_sample, vectors_of, whole_text
+from reelwright.llm.corpus import Sample, id_and_text, list_column, vectors_of, whole_text
 from reelwright.llm.label_model import LabelModel, fit_label_model
 from reelwright.llm.lexicon_mining import mine_lexicons
 from reelwright.llm.voters import LEXICONS, PATTERNS, Panel, Reading
@@ -116,20 +116,19 @@ def fit_toxicity(
     labels: DataFrame,
     lexicons: Mapping[str, Sequence[str]] = LEXICONS,
     patterns: Mapping[str, str] = PATTERNS,
-    max_examples: int = 10_000,
-    seed: int = 0,
+    sample: Sample = Sample(max_texts=10_000),
 ) -> ToxicityModel:
     """Fit a model to a corpus. ``labels``, which may be empty, has ``doc_id`` and ``toxic`` (0 or 1).
 
-    The label model sees all documents. ``max_examples`` bounds the two training samples: the labelled
+    The label model sees all documents. ``sample`` bounds the two training samples: the labelled
     texts from which lexicons are mined, and the texts from which the classifier learns.
     """
     labels = labels.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label")).dropna()
-    mined = mine_lexicons(balanced_sample(docs, labels, max_examples, seed))
+    mined = mine_lexicons(sample.balanced(docs, labels))
     panel = Panel({**lexicons, **mined}, patterns)
     label_model = _model_votes(docs, labels, panel)
-    sample = uniform_sample(docs, max_examples, seed + 1)
-    return ToxicityModel(panel, label_model, _teach_classifier(sample, panel, label_model, seed))
+    classifier = _teach_classifier(sample.uniform(docs), panel, label_model, sample.seed)
+    return ToxicityModel(panel, label_model, classifier)
 
 
 def _score(model: ToxicityModel) -> Column:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from reelwright.llm import queries, subword_model
+from reelwright.llm.corpus import Sample
 from reelwright.llm.language import fit_languages, identify_languages
 from tests.llm.support import DOCUMENTS, documents, odd_documents, prose, stored
 from tests.support import frame, rows
@@ -22,7 +23,7 @@ def training(spark):
 
 @pytest.fixture(scope="module")
 def model(training):
-    return fit_languages(training, max_examples=300)
+    return fit_languages(training, Sample(300))
 
 
 def test_the_query_gets_held_out_documents_right(spark, corpus):
@@ -55,10 +56,17 @@ def test_an_unknown_script_is_rejected_and_the_whole_text_decides(spark, model):
 
 
 def test_the_model_does_not_depend_on_the_partitioning(training, model):
-    again = fit_languages(training.repartition(3, "text"), max_examples=300)
+    again = fit_languages(training.repartition(3, "text"), Sample(300))
     assert np.array_equal(again.classifier.bucket_logits, model.classifier.bucket_logits)
 
 
+def test_a_sample_is_balanced_and_bounded_in_texts_and_bytes(spark):
+    docs = spark.range(3_000).selectExpr("id AS doc_id", "repeat('x', 100) AS text", "id % 10 = 0 AS label")
+    (_, common), (_, rare) = rows(Sample(200).balanced(docs, docs).groupBy("label").count())
+    assert common + rare == 200 and rare > 75
+    assert Sample(200, max_bytes=5_000).uniform(docs).count() == 50
+
+
 def test_subwords_stay_within_words_and_across_blocks(monkeypatch):
     def buckets(text):
         return sorted(np.concatenate(list(subword_model.subword_buckets(text))))

@@ -77,7 +77,8 @@ def test_each_stratum_gets_its_own_cutoff_and_keeps_the_risk_on_unseen_rows(spar
 
 def test_more_strata_call_for_more_evidence(spark):
     def tolerated(other_strata):
-        docs = [(n, prose(n, 12) + "#" * 9 * (n < 20), f"s{max(n - 1_019, 0)}", None) for n in range(1_020 + other_strata)]
+        strata = ["main"] * 1_020 + [f"other {n}" for n in range(other_strata)]
+        docs = [(n, prose(n, 12) + "#" * 9 * (n < 20), stratum, None) for n, stratum in enumerate(strata)]
         labels = frame(spark, LABELS, [(n, int(n >= 20), None) for n, *_ in docs])
         return calibrate_cutoffs(measure_quality(frame(spark, DOCUMENTS, docs), "lang"), labels).first().tolerated
 

@@ -84,7 +84,8 @@ def test_a_host_is_blamed_for_where_it_links_unless_it_is_more_trusted(spark):
 def test_edges_come_from_outward_links_and_shared_domains(spark):
     html = '<a href="/x"><a href="http://a.site.test/"><a data-href="//no.test"><a href=https://b.test>' * 2
     found = rows(host_edges(frame(spark, PAGES, [(1, "http://a.site.test", html), (2, None, html)])))
-    assert found == [("a.site.test", "b.test", 1), ("a.site.test", "site.test", 0.25), ("site.test", "a.site.test", 0.25)]
+    host, domain = "a.site.test", "site.test"
+    assert found == [(host, "b.test", 1), (host, domain, 0.25), (domain, host, 0.25)]
 
 
 def test_odd_rows(spark):
