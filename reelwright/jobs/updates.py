@@ -193,7 +193,7 @@ def refresh_movies(ids: DataFrame, warehouse: FolderWarehouse) -> None:
     if change_count:
         _log_changes(changes, warehouse, movies.version())
         untouched = movies.read().join(changes, "kaggle_id", "anti").select(*MOVIE_COLUMNS)
-        written = changes.where("change_type <> 'delete'").select(*MOVIE_COLUMNS)
+        written = changes.where("change_type <> 'delete'").select(*MOVIE_COLUMNS).distinct()
         write_replace(untouched.union(written), warehouse, MOVIES)
 
 

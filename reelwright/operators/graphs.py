@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from reelwright.operators.joins import lookup_join, repeated_lookups
 from reelwright.scratch import materialize, materialize_counted
 
+_SHRINK_FACTOR = 4
+
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
@@ -51,18 +53,25 @@ def hop_distances(links: DataFrame, start: DataFrame) -> DataFrame:
     """Each reachable ``node`` with its ``distance`` from the nodes of ``start``.
 
     A breadth-first search. The neighbours of one level lie in the level before, in itself or in the
-    next, so each step reads only two levels, not all the nodes seen so far.
+    next, so each step reads only two levels, not all the nodes seen so far. Whenever the search has
+    passed most of the nodes that were left, their links are dropped, so its long tail reads little.
     """
     frontier, size = materialize_counted(start.selectExpr("node", "0 AS distance"))
     levels = [frontier]
-    with repeated_lookups(links, "node") as by_node, repeated_lookups(links, "group") as by_group:
-        while size:
-            groups = by_node(frontier).select("group").distinct()
-            neighbours = by_group(groups).select("node").distinct()
-            unseen = neighbours.join(reduce(DataFrame.union, levels[-2:]), "node", "anti")
-            frontier, size = materialize_counted(unseen.withColumn("distance", F.lit(len(levels))))
-            levels.append(frontier)
-    return reduce(DataFrame.union, levels)
+    nodes_left = links.select("node").distinct().count()
+    while True:
+        first_level, worth_dropping = len(levels) - 1, nodes_left // _SHRINK_FACTOR
+        with repeated_lookups(links, "node") as by_node, repeated_lookups(links, "group") as by_group:
+            while size and nodes_left >= worth_dropping:
+                nodes_left = max(nodes_left - size, 0)
+                groups = by_node(frontier).select("group").distinct()
+                neighbours = by_group(groups).select("node").distinct()
+                unseen = neighbours.join(reduce(DataFrame.union, levels[-2:]), "node", "anti")
+                frontier, size = materialize_counted(unseen.withColumn("distance", F.lit(len(levels))))
+                levels.append(frontier)
+        if not size:
+            return reduce(DataFrame.union, levels)
+        links = materialize(lookup_join(links, reduce(DataFrame.union, levels[first_level:-1]), "node", "anti"))
 
 
 def _wedges(links: DataFrame) -> tuple[DataFrame, DataFrame]:

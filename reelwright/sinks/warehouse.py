@@ -46,11 +46,14 @@ class FolderWarehouse:
         spark, known_as = self.spark, f"{_checked(self.database)}.{name}"
         (folder,) = self.table(name).live_folders()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {literal(f'{self.root}/_catalog')}")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {known_as} USING parquet LOCATION {literal(folder)}")
-        is_external = spark.catalog.getTable(known_as).tableType == "EXTERNAL"
-        if not is_external or spark.table(known_as).dtypes != self.table(name).read().dtypes:
-            raise ValueError(f"The catalog has another kind of table called {known_as}.")
-        spark.sql(f"ALTER TABLE {known_as} SET LOCATION {literal(folder)}")
+        if spark.catalog.tableExists(known_as):
+            if spark.catalog.getTable(known_as).tableType != "EXTERNAL":
+                raise ValueError(f"The catalog has a table of its own called {known_as}.")
+            if spark.table(known_as).dtypes == self.table(name).read().dtypes:
+                spark.sql(f"ALTER TABLE {known_as} SET LOCATION {literal(folder)}")
+                return
+            spark.sql(f"DROP TABLE {known_as}")
+        spark.sql(f"CREATE TABLE {known_as} USING parquet LOCATION {literal(folder)}")
 
     def table(self, name: str) -> FolderTable:
         """A table to append to or replace."""

@@ -1,6 +1,5 @@
 """The batch jobs: what they store, and that stopping or repeating them does no harm."""
 
-import json
 from datetime import date
 
 import pytest

@@ -143,9 +143,10 @@ def test_a_plain_read_never_shows_replaced_rows(spark, warehouse):
 
 def test_a_published_table_shows_its_live_rows_by_name(spark):
     published = scratch_warehouse(spark, published=True)
-    for count in (3, 2):
-        write_replace(spark.range(count), published, "films")
-        assert spark.sql(f"SELECT * FROM {published.database}.films").count() == count
+    for films in (spark.range(3), spark.range(2), spark.sql("SELECT 'Other columns' AS title")):
+        write_replace(films, published, "films")
+        assert rows(spark.sql(f"SELECT * FROM {published.database}.films")) == rows(films)
+    assert len(published.table("films").obsolete_folders()) == 2
 
 
 @pytest.mark.parametrize("columns", [["string(id) AS id"], ["id", "1 AS extra"]])
