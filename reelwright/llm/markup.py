@@ -25,6 +25,9 @@ PARAGRAPHS = frozenset("address caption dd dt figcaption h1 h2 h3 h4 h5 h6 legen
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSHOWN = frozenset("audio button canvas datalist noscript object select svg template video".split())
 
+# The containers that lay a page out, as opposed to those that structure a text.
+CELLS = frozenset(("article", "div", "section"))
+
 # For a start tag, the open elements that it ends. Any block also ends a p.
 _ENDS_IMPLIED = {
     "li": ("li",),
@@ -43,7 +46,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_NOT_DISPLAYED = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden")
+_NOT_DISPLAYED = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.IGNORECASE)
 _DIGITS = re.compile(r"\d+")
 
 # Eight digits are already beyond Unicode, and Python refuses to convert thousands.
@@ -51,10 +54,14 @@ _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*+")
 
 
 class Element(NamedTuple):
-    """A block element. ``names`` are its classes, id and role; ``parent`` is an index, -1 for the root."""
+    """A block element. ``names`` are its classes, id and role; ``parent`` is an index, -1 for the root.
+
+    Its ``label`` is its tag and first name without digits, which number posts and comments.
+    """
 
     token: int
     tag: str
+    label: str
     names: list[str]
     parent: int
 
@@ -92,7 +99,7 @@ class _Reader:
     """Follows the tags of one page, supplying the end tags that it leaves out."""
 
     def __init__(self) -> None:
-        self.page = Page([START], [Element(START, "body", [], -1)])
+        self.page = Page([START], [Element(START, "body", "body", [], -1)])
         self.stack = [_OpenTag("body", 0, True, False)]
         self.open_tags: Counter[str] = Counter()
         self.siblings: Counter[tuple[int, str]] = Counter()
@@ -121,7 +128,7 @@ class _Reader:
         ended = ("p", *_ENDS_IMPLIED.get(tag, ())) if is_block else ()
         while (innermost := self.page.elements[self.stack[-1].element].tag) in ended:
             self.end(innermost)
-        values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
+        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         outer = self.stack[-1]
         hidden = outer.hidden or tag in UNSHOWN or "hidden" in values
         hidden = hidden or "style" in values and bool(_NOT_DISPLAYED.search(values["style"]))
@@ -133,13 +140,13 @@ class _Reader:
         self.open_tags[tag] += 1
 
     def _add_element(self, tag: str, names: list[str], parent: int) -> None:
-        """An element's role is its tag and first name without digits; a layout cell's also its place."""
+        """Cells with the same label are told apart by their place, but paragraphs and list items are not."""
         self.end_block()
-        role = " ".join([tag, *(_DIGITS.sub("", name) for name in names[:1])])
-        self.siblings[parent, role] += tag in ("div", "section", "td")
-        token = _token(self.page.elements[parent].token, f"{role} {self.siblings[parent, role]}", START)
+        label = " ".join([tag, *(_DIGITS.sub("", name) for name in names[:1])])
+        self.siblings[parent, label] += tag in CELLS or tag == "td"
+        token = _token(self.page.elements[parent].token, f"{label} {self.siblings[parent, label]}", START)
         self.page.tokens.append(token)
-        self.page.elements.append(Element(token, tag, names, parent))
+        self.page.elements.append(Element(token, tag, label, names, parent))
 
     def end(self, tag: str) -> None:
         while self.open_tags[tag] and self.pop() != tag:

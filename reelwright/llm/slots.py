@@ -6,9 +6,10 @@ host, and by what the markup calls them.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Mapping
 
-from reelwright.llm.markup import CONTAINERS, START, Block, Element, Page
+from reelwright.llm.markup import CELLS, CONTAINERS, START, Block, Element, Page
 
 # Elements, and words in the names of elements, that mark the furniture around an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
@@ -27,7 +28,7 @@ UNMARKED_SHARE = 2 / 3
 COPIES_RATIO = 4
 
 _STATE_NAME = re.compile(r"(?:has|no|with|tag|category)[-_]")
-_NAME_WORD = re.compile(r"[a-z]+")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 def _subtree_sums(page: Page, amounts: Iterable[tuple[Block, int]]) -> list[int]:
@@ -45,7 +46,8 @@ def _headlines(page: Page, blocks: list[Block]) -> list[int]:
 
 
 def _name_words(element: Element) -> set[str]:
-    return {word for name in element.names if not _STATE_NAME.match(name) for word in _NAME_WORD.findall(name)}
+    names = (name for name in element.names if not _STATE_NAME.match(name))
+    return {word.lower() for name in names for word in _NAME_WORD.findall(name)}
 
 
 def _furniture(page: Page) -> list[bool]:
@@ -97,6 +99,54 @@ def _article_element(page: Page, blocks: list[Block], template: Mapping[int, flo
     return max([n for n in headed if headlines[n] == headlines[0]] or full, default=0)
 
 
+def _within(page: Page, blocks: list[Block], article: int) -> list[Block]:
+    """The blocks in an element. Unless the markup calls it an article, lists of links in it are menus."""
+    chars = _subtree_sums(page, ((block, len(block.text)) for block in blocks))
+    prose = _subtree_sums(page, ((block, block.prose) for block in blocks))
+    declared = page.elements[article].tag == "article"
+    inside = {article}
+    for index, element in enumerate(page.elements):
+        menu = not declared and element.tag in CONTAINERS and 3 * prose[index] < chars[index]
+        if element.parent in inside and not menu:
+            inside.add(index)
+    return [block for block in blocks if block.element in inside]
+
+
+def _without_side_slots(page: Page, blocks: list[Block], template: Mapping[int, float]) -> list[Block]:
+    """Drop the values of the other slots that the template has within and after the running text.
+
+    The running text is in the fullest cell and its like. A cell of the template that holds none of it
+    is another field if it comes after the text, as comments do, or is small and bare, as adverts are.
+    """
+    cells = [0]
+    for index, element in enumerate(page.elements[1:], 1):
+        cells.append(index if element.tag in CELLS else cells[element.parent])
+    body = [block for block in blocks if page.elements[block.element].tag != "h1"]
+    prose: Counter[int] = Counter()
+    for block in body:
+        prose[cells[block.element]] += block.prose
+    if len(prose) < 2:
+        return blocks
+
+    def slot(block: Block) -> tuple[int, str, bool]:
+        cell = page.elements[cells[block.element]]
+        return cell.parent, cell.label, cells[block.element] == block.element
+
+    def is_small_and_bare(block: Block) -> bool:
+        element = page.elements[block.element]
+        return element.tag in CELLS and template.get(element.token, 0) < MARKED_SHARE * template.get(START, 0)
+
+    ((fullest, _),) = prose.most_common(1)
+    running = {slot(block) for block in body if cells[block.element] == fullest}
+    holds_text = _subtree_sums(page, ((block, slot(block) in running) for block in body))
+    last = max(at for at, block in enumerate(blocks) if slot(block) in running)
+    aside = [False]
+    for index, element in enumerate(page.elements[1:], 1):
+        is_slot = element.tag in CELLS and element.token in template
+        aside.append(aside[element.parent] or (is_slot and not holds_text[index]))
+    return [b for at, b in enumerate(blocks) if not (aside[b.element] and (at > last or is_small_and_bare(b)))]
+
+
 def article_text(page: Page, template: Mapping[int, float]) -> str:
     """The blocks of the article in page order, one per line.
 
@@ -109,14 +159,5 @@ def article_text(page: Page, template: Mapping[int, float]) -> str:
     if sum(block.prose for block in shown if block.token in template) > COPIES_RATIO * template.get(START, 0):
         template = {}
     blocks = [block for block in shown if block.token not in template]
-    article = _article_element(page, blocks, template)
-
-    chars = _subtree_sums(page, ((block, len(block.text)) for block in blocks))
-    prose = _subtree_sums(page, ((block, block.prose) for block in blocks))
-    declared = page.elements[article].tag == "article"
-    inside = {article}
-    for index, element in enumerate(page.elements):
-        menu = not declared and element.tag in CONTAINERS and 3 * prose[index] < chars[index]
-        if element.parent in inside and not menu:
-            inside.add(index)
-    return "\n".join(block.text for block in blocks if block.element in inside)
+    article = _within(page, blocks, _article_element(page, blocks, template))
+    return "\n".join(block.text for block in _without_side_slots(page, article, template))

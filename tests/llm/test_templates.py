@@ -22,6 +22,8 @@ LAYOUTS = {
         <div>Filed by our staff</div>{body}<p>Tell your friends!</p></div><div><div>{other}</div></div></div>
         <div>All rights reserved</div>""",
     "numbered": """<div class=c1>{other}</div><div class=c2><h2>{title}</h2>{body}</div><div class=c3>{other}</div>""",
+    "opaque": """<div class=qa><h1>{title}</h1><div class=zk>{other}</div><div class=wm>{body}</div>
+        <div class=yx><h3>{other}</h3><div><p>{other}</p></div></div><p class=cookieHint>{other}</div>""",
     "table": """<table><tr><td><a href=/>Home</a><td><h2>{title}</h2>{body}<td>{legal}<tr><td>{other}</table>""",
 }
 
