@@ -9,7 +9,7 @@ every link is verified on the full vectors. Pairs never become rows:
 * Each text is first compared with the most typical text of its buckets. That settles even a huge
   group of close copies in linear work.
 * In a bucket that still holds several classes, the texts outside the largest are compared with all
-  others, in tiles of bounded size. So no candidate is ever skipped.
+  others, in tiles of bounded size. A candidate is skipped only if its weights alone rule out a match.
 
 A null text is the empty text, and a text of fewer words than a shingle is one shingle. An empty table
 gives an empty result.
@@ -69,7 +69,7 @@ def _buckets(vectors: DataFrame, similarity: Similarity) -> DataFrame:
         sets = zip(vectors_of(shingles), vectors_of(weights), strict=True)
         return list_column([weighted_samples(*entries, seeds) for entries in sets], np.int64)
 
-    sampled = vectors.select("text_no", "shared", "size", samples_of("shingles", "weights").alias("samples"))
+    sampled = vectors.withColumn("samples", samples_of("shingles", "weights")).drop("shingles", "weights")
     width = similarity.band_size
     return (
         materialize(sampled)
@@ -84,12 +84,12 @@ def _block_count(size: str, similarity: Similarity) -> Column:
 
 
 def _pivot_tiles(buckets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Seat each text with one pivot: of all texts in its buckets, the one that shares the most."""
-    typical = F.expr("max(struct(round(shared, 9), text_no)) AS pivot")
+    """Seat each text with one pivot: of all texts in its buckets, the one with the commonest shingles."""
+    typical = F.expr("min(struct(rarity, text_no)) AS pivot")
     followers = (
         lookup_join(buckets, buckets.groupBy("bucket").agg(typical), "bucket")
         .groupBy("text_no", "size")
-        .agg(F.max("pivot")["text_no"].alias("pivot"))
+        .agg(F.min("pivot")["text_no"].alias("pivot"))
         .where("pivot <> text_no")
     )
     pivots = followers.groupBy("pivot").agg(_block_count("sum(size)", similarity).alias("blocks"))
@@ -101,6 +101,18 @@ def _pivot_tiles(buckets: DataFrame, similarity: Similarity) -> DataFrame:
     return seats.withColumn("group", F.col("text_no"))
 
 
+def _within_reach(buckets: DataFrame, threshold: float) -> DataFrame:
+    """Take the texts out of each bucket that could match none in it, whatever shingles they share.
+
+    A match needs an overlap of t / (1 + t) of both weights together, and no overlap exceeds a text's
+    shared weight. That limits the weight of its partners.
+    """
+    limited = buckets.withColumn("reach", F.col("shared") * (1 + 1 / threshold) - F.col("weight"))
+    extremes = limited.groupBy("bucket").agg(F.min("weight").alias("lightest"), F.count("*").alias("texts"))
+    members = lookup_join(limited, extremes.where("texts > 1"), "bucket").where("reach >= lightest")
+    return members.selectExpr("bucket", "text_no", "size", "text_no AS group")
+
+
 def _remaining_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Seat every text outside its bucket's largest ``group`` with all other texts of the bucket.
 
@@ -172,7 +184,7 @@ def _text_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
         buckets = _buckets(vectors, similarity)
         by_pivots = _verified_components(_pivot_tiles(buckets, similarity), vectors, threshold)
-        members = _regrouped(buckets.withColumn("group", F.col("text_no")), by_pivots)
+        members = materialize(_regrouped(_within_reach(buckets, threshold), by_pivots))
         by_tiles = _verified_components(_remaining_tiles(members, similarity), vectors, threshold)
         release(vectors)
 

@@ -93,7 +93,8 @@ def shingle_vectors(texts: DataFrame, width: int, idf_floor: float, min_shared:
     and their ``bytes``. Words lie between ASCII white space and are compared in lower case. A weight is
     the shingle's uses in the text times its inverse document frequency, log(N / df), rescaled to run
     from ``idf_floor`` for a shingle in all N texts to 1 for a shingle in one. The result is stored,
-    and also has the ``shared`` part of the weight and the vector's ``size``.
+    and also has the vector's ``size``, its whole ``weight``, the ``shared`` part of that, and its
+    ``rarity``, the mean inverse document frequency.
     """
     text_count, total_bytes = texts.selectExpr("count(1)", "coalesce(sum(bytes), 0)").first()
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -120,15 +121,21 @@ def shingle_vectors(texts: DataFrame, width: int, idf_floor: float, min_shared:
         .agg(
             F.expr("collect_list(struct(shingle, weight)) AS entries"),
             F.sum("uses").alias("uses"),
-            F.sum("weight").alias("weight"),
+            F.sum("weight").alias("shared"),
         )
         .join(totals.join(texts.select("text_no", "digest"), "text_no").hint("shuffle_hash"), "text_no")
-        .withColumn("shared", F.expr("weight / (weight + total - uses)"))
-        .where(F.col("shared") >= min_shared)
+        .withColumn("weight", F.expr("shared + total - uses"))
+        .where(F.col("shared") >= min_shared * F.col("weight"))
         .withColumn("own", F.expr("struct(xxhash64(digest) AS shingle, double(total - uses) AS weight)"))
         .withColumn("entries", F.expr("sort_array(if(total > uses, array_append(entries, own), entries))"))
         .selectExpr(
-            "text_no", "shared", "size(entries) AS size", "entries.shingle AS shingles", "entries.weight AS weights"
+            "text_no",
+            "size(entries) AS size",
+            "weight",
+            "shared",
+            "weight / total AS rarity",
+            "entries.shingle AS shingles",
+            "entries.weight AS weights",
         )
     )
     release(*shares)

@@ -84,9 +84,11 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(change):
 
 def test_a_large_group_of_near_copies_shuffles_rows_in_proportion(spark):
     def classes(copies):
-        docs = documents(spark, [f"{prose('hot', 40)} {n}" for n in range(copies)])
-        found = near_duplicate_classes(docs)
-        assert rows(found.where("kept")) == [(0, 0, copies, True)]
+        draw = random.Random(13)
+        texts = [prose("hot", 60), *(edited(prose("hot", 60), 1, draw) for _ in range(copies))]
+        texts += [f"{prose('hot', 60)} {n}" for n in range(copies)]
+        found = near_duplicate_classes(documents(spark, texts), Similarity(tile_shingles=5_000))
+        assert copies < found.where("doc_id = 0").first().class_size < 1.5 * copies
         return found
 
     assert shuffled_rows(spark, lambda: classes(2_000)) < 2.2 * shuffled_rows(spark, lambda: classes(1_000))
