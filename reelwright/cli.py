@@ -14,7 +14,7 @@ from reelwright.queries.inputs import read_records
 from reelwright.session import build_session
 from reelwright.sinks.warehouse import FolderWarehouse, Warehouse, open_warehouse
 from reelwright.sources import schemas
-from reelwright.sources.locations import INFOBOX_FORMATS, TABLE_FORMATS, RawFiles, SourceLocations
+from reelwright.sources.locations import INFOBOX_FORMATS, TABLE_FORMATS, SourceLocations
 from reelwright.sources.tables import read_table
 from reelwright.sources.text_files import read_numbered_lines, read_whole_files
 from reelwright.streaming import films, ratings
@@ -75,8 +75,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load_files(spark: SparkSession, args: argparse.Namespace) -> None:
-    files = RawFiles.in_folders(spark, args.infoboxes, args.catalog, args.ratings)
-    load.load_raw_files(files, _warehouse(spark, args, needs_folder=True), args.label)
+    target = _warehouse(spark, args, needs_folder=True)
+    load.files_to_warehouse(args.infoboxes, args.catalog, args.ratings, target, args.label)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -114,11 +114,10 @@ def load_raw_files(files: RawFiles, warehouse: FolderWarehouse, label: str | Non
 
 
 def files_to_warehouse(
-    spark: SparkSession, infoboxes: str, catalog: str, ratings: str, target: str, label: str | None = None
+    infoboxes: str, catalog: str, ratings: str, target: FolderWarehouse, label: str | None = None
 ) -> list[LoadReport]:
-    """Run :func:`load_raw_files` on three folders of raw files and a target folder."""
-    files = RawFiles.in_folders(spark, infoboxes, catalog, ratings)
-    return load_raw_files(files, FolderWarehouse(spark, target.rstrip("/")), label)
+    """Run :func:`load_raw_files` on three folders of raw files."""
+    return load_raw_files(RawFiles.in_folders(target.spark, infoboxes, catalog, ratings), target, label)
 
 
 def monthly_ratings_table(warehouse: FolderWarehouse) -> PartitionedTable:

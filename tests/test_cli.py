@@ -61,6 +61,13 @@ def test_load_from_raw_files(load_command, warehouse, infobox_format):
     assert rows(warehouse.table("catalog_quarantine").read().select("budget")) == [("lots",)]
 
 
+def test_a_load_reports_its_progress_and_takes_later_rating_files(load_command, warehouse, data_folders, caplog):
+    cli.main([*load_command(), "--progress"])
+    assert "ratings: rows 0 to 2 stored after" in caplog.text
+    cli.main(["update", "rating-files", f"--data={data_folders['awkward']}", f"--target={warehouse.root}"])
+    assert warehouse.table("ratings").read().count() == 2 + 3
+
+
 def test_a_strict_load_exits_with_the_reason(load_command):
     with pytest.raises(SystemExit, match=r"export\.csv.*budget is malformed \('lots'\)"):
         cli.main([*load_command(), "--strict"])

@@ -109,7 +109,9 @@ def test_over_a_thousand_keys_each_get_their_column(spark, tmp_path):
     folder = write_data_folder(tmp_path, infoboxes=[(0, json.dumps(record))])
     assert infobox_wide_table(spark, folder).first().asDict() == {"pos": 0, **record}
     kept = {row.field for row in infobox_column_pruning(spark, folder).where("kept").collect()}
-    assert len(kept) == len(record) + 1 and set(dense_film_table(spark, folder).columns) == {"pos", *kept}
+    dense = dense_film_table(spark, folder).first().asDict()
+    assert len(kept) == len(record) + 1 and dense.keys() == {"pos", *kept}
+    assert (dense["alt_titles"], dense["rare_fields"], dense["title"]) == ('{"French":"Un"}', "real", "Film 1")
 
 
 @pytest.mark.parametrize("partitions", [1, 5])
