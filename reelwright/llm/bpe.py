@@ -7,7 +7,7 @@ encoded where it is read.
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from reelwright.llm.bpe_joins import Piece, concatenate_tree, halves
@@ -23,8 +24,10 @@ from reelwright.llm.corpus import id_and_text, list_column, text_slices, vectors
 
 LEAF_CHARS = 16_384
 
-_SLICE_BYTES = 16 * 2**20
-_CALL_BYTES = 2**17
+# Bytes of text whose words are encoded together, and that are turned into results at a time.
+_VOCABULARY_BYTES = 16 * 2**20
+_RESULT_BYTES = 2**20
+_CALL_BYTES = 2**15
 _DECODED_ROWS = 256
 _ID_LISTS = pa.list_(pa.int32())
 
@@ -68,26 +71,72 @@ def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
     return np.array_equal(_encode(tokenizer, probe), by_word)
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    """Encode each distinct word once, and put the texts together from the words' ids."""
-    words = pc.ascii_split_whitespace(texts)
-    coded = words.flatten().dictionary_encode()
-    word_ids = _encode_each(tokenizer, coded.dictionary).take(coded.indices)
-    return pa.ListArray.from_arrays(word_ids.offsets.take(words.offsets), word_ids.values)
+def _encode_directly(tokenizer: Tokenizer, parts: list[pa.Array]) -> Iterator[pa.ListArray]:
+    return (_encode_each(tokenizer, texts) for texts in parts)
 
 
-def _encode_leaves(leaves: DataFrame, tokenizer: Broadcast, carried: list[str]) -> DataFrame:
-    """The ``carried`` columns, and the ``token_ids`` of each row's ``text`` on its own."""
+def _encode_by_word(tokenizer: Tokenizer, parts: list[pa.Array]) -> Iterator[pa.ListArray]:
+    """Encode each distinct word of all parts once, and put each part's texts together from those ids."""
+    words = [pc.ascii_split_whitespace(texts) for texts in parts]
+    coded = pa.chunked_array([part.flatten() for part in words]).dictionary_encode().chunks
+    word_starts = [part.offsets for part in words]
+    del words
+    distinct_ids = _encode_each(tokenizer, coded[-1].dictionary)
+    for codes, starts in zip(coded, word_starts, strict=True):
+        word_ids = distinct_ids.take(codes.indices)
+        yield pa.ListArray.from_arrays(word_ids.offsets.take(starts), word_ids.values)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _decoder(tokenizer: Tokenizer) -> Callable[[pa.ListArray], pa.Array]:
+    tokens = pa.array(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())), pa.string())
+    # Without a decoder the library puts a space between the tokens, and Arrow does so faster.
+    plain = tokenizer.decoder is None and not tokens.null_count
+
+    def decode(lists: pa.ListArray) -> pa.Array:
+        ids = lists.flatten().to_numpy(zero_copy_only=False)
+        if plain and np.all((ids >= 0) & (ids < len(tokens))):
+            offsets = pc.subtract(lists.offsets, lists.offsets[0])
+            return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(ids)), " ")
+        known = [[i for i in row or () if i is not None and i >= 0] for row in lists.to_pylist()]
+        return pa.array(tokenizer.decode_batch(known, skip_special_tokens=False), pa.string())
+
+    return decode
+
+
+def _map_to_ids(
+    rows: DataFrame,
+    find_ids: Callable[[Tokenizer, pa.RecordBatch], Iterator[tuple[pa.RecordBatch, pa.ListArray]]],
+    tokenizer: Broadcast,
+    carried: list[str],
+    decoded: bool = False,
+) -> DataFrame:
+    """The ``carried`` columns and ``token_ids``, which ``find_ids`` gives for a few rows at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = _in_task(tokenizer)
-        encode_all = _encode_by_word if _encodes_words_alone(local) else _encode_each
+        decode = _decoder(local) if decoded else None
         for batch in batches:
-            for part in text_slices(batch, _SLICE_BYTES):
-                yield part.select(carried).append_column("token_ids", encode_all(local, part["text"]))
+            for part, ids in find_ids(local, batch):
+                result = part.select(carried).append_column("token_ids", ids)
+                yield result.append_column("decoded", decode(ids)) if decode else result
+
+    added = StructType.fromDDL("token_ids array<int>" + ", decoded string" * decoded)
+    return rows.mapInArrow(run, StructType([*rows.select(carried).schema, *added]))
+
 
-    result = leaves.selectExpr(*carried, "CAST(NULL AS array<int>) AS token_ids")
-    return leaves.mapInArrow(encode, result.schema)
+def _leaf_ids(tokenizer: Tokenizer, leaves: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
+    """Encode each ``text`` on its own."""
+    encode_all = _encode_by_word if _encodes_words_alone(tokenizer) else _encode_directly
+    for many in text_slices(leaves, _VOCABULARY_BYTES):
+        parts = list(text_slices(many, _RESULT_BYTES))
+        yield from zip(parts, encode_all(tokenizer, [part["text"] for part in parts]), strict=True)
+
+
+def _tree_ids(tokenizer: Tokenizer, trees: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
+    """Join up each row's leaves, of which it has the ``text`` and the ``token_ids``."""
+    for row, (texts, ids) in enumerate(zip(trees["text"], trees["token_ids"], strict=True)):
+        leaves = list(map(Piece, texts.as_py(), vectors_of(ids.values)))
+        yield trees.slice(row, 1), list_column([concatenate_tree(leaves, partial(_encode, tokenizer)).ids], np.int32)
 
 
 def _deal_leaves(texts: DataFrame, leaf_chars: int) -> DataFrame:
@@ -105,41 +154,34 @@ def _deal_leaves(texts: DataFrame, leaf_chars: int) -> DataFrame:
     )
 
 
-def _concatenate(leaves: DataFrame, tokenizer: Broadcast) -> DataFrame:
-    """Gather each text's encoded leaves, which are no larger than its result, and join them up."""
-
-    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = partial(_encode, _in_task(tokenizer))
-        for batch in batches:
-            joined = [
-                concatenate_tree(list(map(Piece, texts.as_py(), vectors_of(ids.values))), encode).ids
-                for texts, ids in zip(batch["text"], batch["token_ids"], strict=True)
-            ]
-            yield batch.select(["doc_id", "repeats"]).append_column("token_ids", list_column(joined, np.int32))
-
-    return (
-        leaves.groupBy("doc_id", "digest", "repeats")
+def _encode_trees(texts: DataFrame, tokenizer: Broadcast, leaf_chars: int, decoded: bool) -> DataFrame:
+    """Encode the leaves, gather those of each text, which are no larger than its result, and join them."""
+    leaves = _deal_leaves(texts, leaf_chars)
+    trees = (
+        _map_to_ids(leaves, _leaf_ids, tokenizer, leaves.columns)
+        .groupBy("doc_id", "digest", "repeats")
         .agg(F.expr("sort_array(collect_list(struct(place, text, token_ids))) AS leaves"))
         .select("doc_id", "repeats", "leaves.text", "leaves.token_ids")
-        .mapInArrow(join_up, leaves.select("doc_id", "repeats", "token_ids").schema)
-        .withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
-        .select("doc_id", "token_ids")
     )
+    joined = _map_to_ids(trees, _tree_ids, tokenizer, ["doc_id", "repeats"], decoded)
+    return joined.withColumn("repeats", F.explode(F.sequence(F.lit(1), "repeats"))).drop("repeats")
 
 
-def encode_texts(docs: DataFrame, tokenizer: Broadcast, leaf_chars: int = LEAF_CHARS) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, tokenizer: Broadcast, leaf_chars: int = LEAF_CHARS, decoded: bool = False
+) -> DataFrame:
     """Per row: ``doc_id`` and the ``token_ids`` of the whole text, with no special tokens added.
 
-    A null or empty text has no tokens. Null and repeated ids are kept as they are, and an empty table
-    gives an empty result. ``leaf_chars`` never changes the result.
+    With ``decoded``, a column of that name holds what :func:`decode_ids` makes of the ids; that spares
+    each task a second Python worker. A null or empty text has no tokens. Null and repeated ids are kept
+    as they are, and an empty table gives an empty result. ``leaf_chars`` never changes the result.
     """
     if leaf_chars < 1:
         raise ValueError("A leaf must hold at least one character.")
     texts = id_and_text(docs)
     is_leaf = F.length("text") <= leaf_chars
-    leaves = _deal_leaves(texts.where(~is_leaf), leaf_chars)
-    trees = _concatenate(_encode_leaves(leaves, tokenizer, leaves.columns), tokenizer)
-    return _encode_leaves(texts.where(is_leaf), tokenizer, ["doc_id"]).union(trees)
+    single_leaves = _map_to_ids(texts.where(is_leaf), _leaf_ids, tokenizer, ["doc_id"], decoded)
+    return single_leaves.union(_encode_trees(texts.where(~is_leaf), tokenizer, leaf_chars, decoded))
 
 
 def decode_ids(token_ids: Column | str, tokenizer: Broadcast) -> Column:
@@ -149,22 +191,9 @@ def decode_ids(token_ids: Column | str, tokenizer: Broadcast) -> Column:
     """
 
     @F.arrow_udf("string")
-    def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        local = _in_task(tokenizer)
-        tokens = pa.array(map(local.id_to_token, range(local.get_vocab_size())), pa.string())
-        # Without a decoder the library puts a space between the tokens, and Arrow does so faster.
-        plain = local.decoder is None and not tokens.null_count
-
-        def texts_of(lists: pa.Array) -> pa.Array:
-            ids = lists.flatten().to_numpy(zero_copy_only=False)
-            if plain and np.all((ids >= 0) & (ids < len(tokens))):
-                offsets = pc.subtract(lists.offsets, lists.offsets[0])
-                return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(ids)), " ")
-            known = [[i for i in row or () if i is not None and i >= 0] for row in lists.to_pylist()]
-            return pa.array(local.decode_batch(known, skip_special_tokens=False), pa.string())
-
+    def decoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decode = _decoder(_in_task(tokenizer))
         for column in columns:
-            parts = (column.slice(at, _DECODED_ROWS) for at in range(0, len(column), _DECODED_ROWS))
-            yield pa.chunked_array(map(texts_of, parts), pa.string()).combine_chunks()
+            yield from (decode(column.slice(at, _DECODED_ROWS)) for at in range(0, len(column), _DECODED_ROWS))
 
-    return decode(token_ids)
+    return decoded(token_ids)

@@ -10,7 +10,7 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.llm.bpe import decode_ids, encode_texts, load_tokenizer
+from reelwright.llm.bpe import encode_texts, load_tokenizer
 from reelwright.llm.exact_dedup import mark_exact_copies
 from reelwright.llm.language import fit_languages, identify_languages
 from reelwright.llm.mixing import cycled_weights, plan_mix
@@ -91,11 +91,11 @@ def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     tokenizer = load_tokenizer(docs.sparkSession, path)
-    return encode_texts(docs, tokenizer).select(
+    return encode_texts(docs, tokenizer, decoded=True).select(
         "doc_id",
         F.expr("bigint(size(token_ids)) AS n_tokens"),
         F.expr("sha2(array_join(CAST(token_ids AS array<string>), ' '), 256) AS ids_sha256"),
-        F.sha2(decode_ids("token_ids", tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
 

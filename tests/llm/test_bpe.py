@@ -75,6 +75,7 @@ def test_encoding_and_decoding_equal_the_library(spark, path):
     ids = [library.encode(text, add_special_tokens=False).ids for text in texts]
     expected = list(zip(range(60), ids, library.decode_batch(ids, skip_special_tokens=False), strict=True))
     assert rows(encoded.withColumn("decoded", decode_ids("token_ids", shared))) == expected
+    assert rows(encode_texts(documents(spark, texts), shared, decoded=True)) == expected
     if library.decoder:
         assert [decoded for *_, decoded in expected] == texts
 
