@@ -98,13 +98,16 @@ def shingle_vectors(texts: DataFrame, width: int, idf_floor: float, min_shared:
     """
     text_count, total_bytes = texts.selectExpr("count(1)", "coalesce(sum(bytes), 0)").first()
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(2 * tasks, math.ceil(total_bytes / SIEVE_PASSES / _TEXT_BYTES_PER_BUCKET))
+    buckets = tasks * max(math.ceil(total_bytes / SIEVE_PASSES / _TEXT_BYTES_PER_BUCKET / tasks), 1)
     packet_schema = "bucket bigint, " + ", ".join(f"{name} array<bigint>" for name in _POSTING)
     shares = [
         materialize(
             texts.select("text_no", "text")
             .mapInArrow(partial(_pack, width=width, buckets=buckets, share=share), packet_schema)
-            .groupBy("bucket")
+            # There are few buckets per task, and hashing them would give some tasks several times their share.
+            .withColumn("task", F.pmod("bucket", F.lit(tasks)).cast("int"))
+            .repartitionById(tasks, "task")
+            .groupBy("task", "bucket")
             .applyInArrow(_sieve, ", ".join(f"{name} bigint" for name in _POSTING))
         )
         for share in range(SIEVE_PASSES)
