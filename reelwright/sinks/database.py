@@ -2,9 +2,9 @@
 
 Spark commits each partition on its own, so a plain JDBC write can stop halfway, and a task that is
 retried after its executor was lost can insert its rows twice. Here executors fill a staging table,
-its rows are counted, and one transaction then publishes them. That needs a database with
-transactional DDL, such as PostgreSQL. Labels work as they do for folder tables. NaN, which many
-databases reject, is stored as null.
+its rows are counted, and one transaction then publishes them; ``write_append`` hands over one bounded
+batch at a time. That needs a database with transactional DDL, such as PostgreSQL. Labels work as they
+do for folder tables. NaN, which many databases reject, is stored as null.
 """
 
 import logging
