@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.llm.shingles import window_hashes
@@ -53,10 +53,13 @@ def _originals(described: DataFrame) -> DataFrame:
 
     Otherwise a much copied toxic text would make every rare word in it look toxic.
     """
-    marks = described.select("doc_id", "toxic", F.explode("marks").alias("mark"))
-    first = F.min("doc_id").over(Window.partitionBy("mark", "toxic"))
-    earliest = marks.withColumn("first", first).groupBy("doc_id").agg(F.min("first").alias("first"))
-    return earliest.where("first = doc_id").select("doc_id")
+    marks = described.selectExpr("doc_id", "toxic", "array_distinct(marks) AS marks")
+    firsts = (
+        marks.select("*", F.explode("marks").alias("mark"))
+        .groupBy("mark", "toxic")
+        .agg(F.expr("min(struct(doc_id, size(marks) AS marks)) AS first"))
+    )
+    return firsts.groupBy("first").count().where("count = first.marks").select("first.doc_id")
 
 
 def mine_lexicons(examples: DataFrame) -> dict[str, list[str]]:
