@@ -3,14 +3,18 @@
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwright.functions.names import named, quoted
 from reelwright.operators.ordering import running_totals
+from reelwright.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+# So many distinct values of one group are sorted by one task with ease.
+TASK_VALUES = 100_000
+
 
 def _numbers(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     values = df.select(*map(quoted, by), named(column).cast("double").alias("_value"))
@@ -28,21 +32,41 @@ def _quantile(fraction: float) -> Column:
     )
 
 
-def describe_numeric(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+def _accumulated(frequencies: DataFrame, by: Sequence[str], task_values: int) -> DataFrame:
+    """The running totals of each group, by a plain window if no group proves too large for one."""
+    keys = [quoted(key) for key in by]
+    if not frequencies.groupBy(*keys).agg(F.count("*").alias("_values")).where(f"_values > {task_values}").isEmpty():
+        return running_totals(frequencies, ["_rows", "_sum"], ["_value"], by)
+    group = Window.partitionBy(*keys)
+    totals = {f"{name}_total": F.sum(name).over(group) for name in ("_rows", "_sum")}
+    return frequencies.withColumns({"_rows_running": F.sum("_rows").over(group.orderBy("_value")), **totals})
+
+
+def describe_numeric(df: DataFrame, column: str, by: Sequence[str] = (), task_values: int = TASK_VALUES) -> DataFrame:
     """Per group: ``count``, ``mean``, sample ``std``, ``min``, exact quartiles and ``max``.
 
     Spark's ``percentile`` gathers all distinct values of a group in one task. This counts each
-    distinct value instead and finds the quartiles in the running total of those counts.
+    distinct value instead and finds the quartiles in the running total of those counts. A group with
+    more than ``task_values`` of them is spread over many tasks; the result does not depend on that.
+    """
+    counted = _numbers(df, column, by).groupBy(*map(quoted, by), "_value").agg(F.count("*").alias("_rows"))
+    return describe_frequencies(materialize(counted), "_value", "_rows", by, task_values)
+
+
+def describe_frequencies(
+    counted: DataFrame, column: str, times: str, by: Sequence[str] = (), task_values: int = TASK_VALUES
+) -> DataFrame:
+    """:func:`describe_numeric` for values that each occur a positive number of ``times``.
+
+    ``counted`` is read twice and should be materialized.
     """
     keys = [quoted(key) for key in by]
-    frequencies = (
-        _numbers(df, column, by)
-        .groupBy(*keys, "_value")
-        .agg(F.expr("count(1) AS _rows"), F.expr("count(1) * _value AS _sum"))
+    frequencies = _numbers(counted, column, [*by, times]).select(
+        *keys, "_value", named(times).alias("_rows"), (named(times) * F.col("_value")).alias("_sum")
     )
     squares = "sum(_rows * pow(_value - _sum_total / _rows_total, 2))"
     return (
-        running_totals(frequencies, ["_rows", "_sum"], ["_value"], by)
+        _accumulated(frequencies, by, task_values)
         .groupBy(*keys)
         .agg(
             F.expr("coalesce(sum(_rows), 0) AS count"),

@@ -12,7 +12,7 @@ from reelwright.operators import ordering, pivots, profile
 from reelwright.operators.statistics import describe_numeric, histogram
 from reelwright.queries.ratings import pivot_observed_ratings
 from reelwright.session import changed_settings
-from tests.support import frame, rows, run_sql, tuples
+from tests.support import frame, plans_written, rows, run_sql, tuples
 
 MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -47,7 +47,8 @@ def test_summaries_of_few_values(spark):
     assert rows(describe_numeric(numbers(spark, [2]), "x")) == [(1, 2, None, 2, 2, 2, 2, 2)]
 
 
-def test_grouped_summaries_equal_numpy(spark):
+@pytest.mark.parametrize("task_values", [1_999, 2_000])
+def test_grouped_summaries_equal_numpy(spark, task_values):
     draw = np.random.default_rng(1)
     groups = {
         "continuous": draw.normal(1e9, 1, 2_000),
@@ -55,8 +56,9 @@ def test_grouped_summaries_equal_numpy(spark):
         None: np.array([1.0, 8.0]),
     }
     df = frame(spark, "g string, x double", [(g, x) for g, values in groups.items() for x in values])
-    with changed_settings(spark, MANY_RANGES):
-        found = {row[0]: row[1:] for row in describe_numeric(df, "x", by=["g"]).collect()}
+    with changed_settings(spark, MANY_RANGES), plans_written() as plans:
+        found = {row[0]: row[1:] for row in describe_numeric(df, "x", ["g"], task_values).collect()}
+    assert any("rangepartitioning" in plan for plan in plans) == (task_values < 2_000)
     for group, x in groups.items():
         expected = len(x), x.mean(), x.std(ddof=1), *np.percentile(x, [0, 25, 50, 75, 100])
         assert found[group] == pytest.approx(expected, rel=1e-11)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from reelwright.operators.joins import join_with_suffixes, left_enrich, lookup_join, repeated_lookups
 from reelwright.operators.ordering import dedup_first, next_value
-from reelwright.queries import matching, ratings
+from reelwright.queries import matching, ratings, reports
 from reelwright.scratch import materialize, release, shared_folder
 from reelwright.session import changed_settings
-from tests.support import frame, physical_plan, rows
+from tests.support import frame, physical_plan, plans_written, rows
 
 # No side may be broadcast, and a partition counts as skewed at a size that a test can reach.
 LARGE_DATA = {
@@ -76,6 +76,13 @@ def test_the_log_is_filtered_in_the_scan_and_counted_before_the_join(spark, data
     assert re.search(r"Exchange hashpartitioning\(movie_id.*\n.*partial_count", plan)
 
 
+def test_film_summaries_scan_the_log_once(spark, data_folders):
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}), plans_written() as plans:
+        plans.append(physical_plan(reports.film_rating_summary(spark, data_folders["awkward"])))
+    assert sum(plan.count("ratings.parquet") for plan in plans) == 1
+    assert not any("rangepartitioning" in plan for plan in plans)
+
+
 def test_a_narrow_report_reads_no_wide_catalog_column(spark, data_folders):
     with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = physical_plan(matching.title_disagreements(spark, data_folders["awkward"]))
