@@ -8,8 +8,10 @@ every link is verified on the full vectors. Pairs never become rows:
 * A text that shares less than the threshold of its weight with all others together matches none.
 * Each text is first compared with the most typical text of its buckets. That settles even a huge
   group of close copies in linear work.
-* In a bucket that still holds several classes, the texts outside the largest are compared with all
-  others, in tiles of bounded size. A candidate is skipped only if its weights alone rule out a match.
+* Where many texts of a bucket remain apart, as under a common boilerplate, only the weight that each
+  shares with other classes counts from then on. Copies thus no longer make a text look promising.
+* In a bucket that still holds several classes, probes are compared with all other texts, in tiles of
+  bounded size. A candidate is skipped only if its weights alone rule out a match.
 
 A null text is the empty text, and a text of fewer words than a shingle is one shingle. An empty table
 gives an empty result.
@@ -28,7 +30,7 @@ from reelwright.llm.weighted_sampling import sample_seeds, spanning_links, weigh
 from reelwright.operators.graphs import connected_components
 from reelwright.operators.joins import lookup_join
 from reelwright.operators.ordering import dedup_first
-from reelwright.scratch import materialize, release
+from reelwright.scratch import materialize, materialize_counted, release
 from reelwright.session import changed_settings
 
 # Every step is stored, so its shuffle files can go at once instead of piling up.
@@ -44,7 +46,8 @@ class Similarity:
     A pair of similarity s is missed with probability (1 - s ** band_size) ** bands: by default 1 in
     14,000 at 0.8 and 1 in two billion at 0.9. ``idf_floor`` is the weight of a shingle that is in all
     texts against one that is in one. At 0, the more often a text is copied, the more its copies' small
-    edits outweigh it. ``tile_shingles`` bounds a task's memory and never changes the result.
+    edits outweigh it. ``tile_shingles`` bounds a task's memory, and a bucket is crowded if it has more
+    than ``crowd_texts`` outside its largest class. Neither ever changes the result.
     """
 
     threshold: float = 0.8
@@ -53,6 +56,7 @@ class Similarity:
     bands: int = 24
     band_size: int = 5
     tile_shingles: int = 250_000
+    crowd_texts: int = 256
     seed: int = 0
 
 
@@ -84,12 +88,19 @@ def _block_count(size: str, similarity: Similarity) -> Column:
 
 
 def _pivot_tiles(buckets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Seat each text with one pivot: of all texts in its buckets, the one with the commonest shingles."""
+    """Seat each text with a pivot: of all texts in its buckets, the one with the commonest shingles.
+
+    Under a common boilerplate that is a stranger. So a text in a large bucket is also seated with the
+    pivot of its smallest, which is where its own copies are.
+    """
     typical = F.expr("min(struct(rarity, text_no)) AS pivot")
+    company = buckets.groupBy("bucket").agg(typical, F.count("*").alias("texts")).where("texts > 1")
+    nearest = f"if(max(texts) > {similarity.crowd_texts}, min(struct(texts, pivot)).pivot, min(pivot))"
     followers = (
-        lookup_join(buckets, buckets.groupBy("bucket").agg(typical), "bucket")
+        lookup_join(buckets, company, "bucket")
         .groupBy("text_no", "size")
-        .agg(F.min("pivot")["text_no"].alias("pivot"))
+        .agg(F.expr(f"array_distinct(array(min(pivot).text_no, {nearest}.text_no)) AS pivots"))
+        .selectExpr("text_no", "size", "explode(pivots) AS pivot")
         .where("pivot <> text_no")
     )
     pivots = followers.groupBy("pivot").agg(_block_count("sum(size)", similarity).alias("blocks"))
@@ -101,47 +112,86 @@ def _pivot_tiles(buckets: DataFrame, similarity: Similarity) -> DataFrame:
     return seats.withColumn("group", F.col("text_no"))
 
 
-def _within_reach(buckets: DataFrame, threshold: float) -> DataFrame:
+def _within_reach(members: DataFrame, threshold: float) -> DataFrame:
     """Take the texts out of each bucket that could match none in it, whatever shingles they share.
 
     A match needs an overlap of t / (1 + t) of both weights together, and no overlap exceeds a text's
-    shared weight. That limits the weight of its partners.
+    ``shared`` weight. That limits the weight of its partners. A text is ``close`` if they can still be
+    as heavy as itself, so the lighter text of every match is close.
     """
-    limited = buckets.withColumn("reach", F.col("shared") * (1 + 1 / threshold) - F.col("weight"))
-    extremes = limited.groupBy("bucket").agg(F.min("weight").alias("lightest"), F.count("*").alias("texts"))
-    members = lookup_join(limited, extremes.where("texts > 1"), "bucket").where("reach >= lightest")
-    return members.selectExpr("bucket", "text_no", "size", "text_no AS group")
+    reach = F.col("shared") * (1 + 1 / threshold) - F.col("weight")
+    hopeful = members.where(F.col("shared") >= threshold * F.col("weight"))
+    extremes = hopeful.groupBy("bucket").agg(F.min("weight").alias("lightest"), F.count("*").alias("texts"))
+    return (
+        lookup_join(hopeful, extremes.where("texts > 1"), "bucket")
+        .where(reach >= F.col("lightest"))
+        .select("bucket", "text_no", "size", "weight", "group", (reach >= F.col("weight")).alias("close"))
+    )
 
 
-def _remaining_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Seat every text outside its bucket's largest ``group`` with all other texts of the bucket.
+def _open_buckets(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The buckets in which two groups may still match, and how to cut each into tiles.
 
-    Such probes are hashed into rows of tiles and all texts into columns. Of buckets with the same
-    texts, one is enough.
+    Every such match has a text outside the ``largest`` group, and also a close one. Whichever of those
+    two sets is smaller provides the probes.
     """
     parts = members.groupBy("bucket", "group").agg(
-        F.sum("size").alias("size"), F.expr("bit_xor(xxhash64(text_no)) AS roster")
+        F.count("*").alias("texts"),
+        F.sum("size").alias("size"),
+        F.expr("sum(if(close, size, 0)) AS close_size"),
+        F.expr("bit_xor(xxhash64(text_no)) AS roster"),
     )
-    mixed = (
+    return (
         parts.groupBy("bucket")
         .agg(
             F.bit_xor("roster").alias("roster"),
             F.expr("max(struct(size, group)).group AS largest"),
-            _block_count("sum(size) - max(size)", similarity).alias("tile_rows"),
+            F.expr(f"sum(texts) - max(texts) > {similarity.crowd_texts} AS crowded"),
+            F.expr("sum(close_size) < sum(size) - max(size) AS few_close"),
+            _block_count("least(sum(close_size), sum(size) - max(size))", similarity).alias("tile_rows"),
             _block_count("sum(size)", similarity).alias("tile_columns"),
         )
         .where("tile_rows > 0")
     )
+
+
+def _shared_between_groups(members: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Per ``text_no`` that has any: the weight that is ``shared`` with members of other groups."""
+    texts = members.select("text_no", "group").distinct().hint("shuffle_hash").join(vectors, "text_no")
+    entries = F.inline(F.arrays_zip("shingles", "weights")).alias("shingle", "weight")
+    postings = texts.select("text_no", "group", entries)
+    common = postings.groupBy("shingle").agg(F.expr("min(group) <> max(group) AS common")).where("common")
+    shared = lookup_join(postings, common.hint("shuffle_hash"), "shingle", "semi")
+    return materialize(shared.groupBy("text_no").agg(F.sum("weight").alias("shared")))
+
+
+def _thinned(members: DataFrame, vectors: DataFrame, similarity: Similarity, threshold: float) -> DataFrame:
+    """Judge the reach of the texts in crowded buckets again, without what only their own group holds."""
+    crowds, count = materialize_counted(_open_buckets(members, similarity).where("crowded").select("bucket"))
+    if not count:
+        return members
+    crowded, others = (lookup_join(members, crowds, "bucket", how) for how in ("semi", "anti"))
+    shares = _shared_between_groups(crowded, vectors)
+    return materialize(others.unionByName(_within_reach(crowded.join(shares, "text_no"), threshold)))
+
+
+def _remaining_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Seat every probe of an open bucket with all other texts of the bucket.
+
+    Probes are hashed into rows of tiles and all texts into columns. Of buckets with the same texts,
+    one is enough.
+    """
     own_row, own_column = "pmod(xxhash64(text_no), tile_rows)", "pmod(xxhash64(text_no), tile_columns)"
     down = f"transform(sequence(0L, tile_rows - 1), n -> (n AS tile_row, {own_column} AS tile_column))"
     across = f"transform(sequence(0L, tile_columns - 1), n -> ({own_row} AS tile_row, n AS tile_column))"
     return (
-        lookup_join(members, dedup_first(mixed, ["roster"], ["bucket"]), "bucket")
-        .selectExpr("*", f"inline(if(group = largest, {down}, array_union({down}, {across})))")
+        lookup_join(members, dedup_first(_open_buckets(members, similarity), ["roster"], ["bucket"]), "bucket")
+        .withColumn("probes", F.expr("if(few_close, close, group <> largest)"))
+        .selectExpr("*", f"inline(if(probes, array_union({down}, {across}), {down}))")
         .selectExpr(
             "xxhash64(bucket, tile_row, tile_column) AS tile",
             "text_no",
-            f"group <> largest AND tile_row = {own_row} AS probe",
+            f"probes AND tile_row = {own_row} AS probe",
             "group",
         )
     )
@@ -184,7 +234,8 @@ def _text_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
         buckets = _buckets(vectors, similarity)
         by_pivots = _verified_components(_pivot_tiles(buckets, similarity), vectors, threshold)
-        members = materialize(_regrouped(_within_reach(buckets, threshold), by_pivots))
+        members = _within_reach(buckets.withColumn("group", F.col("text_no")), threshold)
+        members = _thinned(materialize(_regrouped(members, by_pivots)), vectors, similarity, threshold)
         by_tiles = _verified_components(_remaining_tiles(members, similarity), vectors, threshold)
         release(vectors)
 

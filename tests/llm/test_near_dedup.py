@@ -12,7 +12,7 @@ from reelwright.llm import queries
 from reelwright.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
 from reelwright.llm.weighted_sampling import sample_seeds, weighted_samples
 from tests.llm.support import documents, odd_documents, prose, stored
-from tests.support import rows, shuffled_rows
+from tests.support import rows, shuffled_bytes, shuffled_rows
 
 
 def shingles_of(text):
@@ -57,7 +57,10 @@ def test_the_query_equals_brute_force(spark, corpus):
     assert sum(kept for *_, kept in found) < len(set(texts.values()))
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(idf_floor=0, tile_shingles=700)])
+@pytest.mark.parametrize(
+    "similarity",
+    [Similarity(), Similarity(idf_floor=0, tile_shingles=700), Similarity(tile_shingles=700, crowd_texts=1)],
+)
 def test_families_chains_and_boilerplate_equal_brute_force(spark, similarity):
     draw, texts = random.Random(11), [prose("chain", 150)]
     for _ in range(30):
@@ -94,6 +97,20 @@ def test_a_large_group_of_near_copies_shuffles_rows_in_proportion(spark):
     assert shuffled_rows(spark, lambda: classes(2_000)) < 2.2 * shuffled_rows(spark, lambda: classes(1_000))
 
 
+def test_crowds_that_share_much_without_matching_shuffle_in_proportion(spark):
+    def classes(pages):
+        crawled_twice = [f"{prose('site', 60)} {prose(n // 2, 16)} {n}" for n in range(2 * pages)]
+        two_editions = [f"{prose('book', 60)} {prose(f'edition {n % 2}', 12)} {n}" for n in range(2 * pages)]
+        forms = [f"{prose('form', 60)} {prose(f'entry {n}', 6)}" for n in range(pages)]
+        texts = [*crawled_twice, *two_editions, *forms, prose("form", 48)]
+        found = near_duplicate_classes(documents(spark, texts), Similarity(tile_shingles=5_000, crowd_texts=16))
+        sizes = Counter(size for (size,) in found.where("kept").select("class_size").collect())
+        assert sizes == {2: pages, pages: 2, 1: pages + 1}
+        return found
+
+    assert shuffled_bytes(spark, lambda: classes(800)) < 2.2 * shuffled_bytes(spark, lambda: classes(400))
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     found = rows(near_duplicate_classes(docs))
