@@ -29,8 +29,23 @@ def _bundles(counts: np.ndarray) -> Iterator[tuple[int, int]]:
             count, size = count - size, 2 * size
 
 
-def nearest_subset_sum(lengths: np.ndarray, counts: np.ndarray, goal: int, seed: int) -> np.ndarray:
-    """Quotas within ``counts`` whose lengths sum as near to ``goal`` as any can; rather under it.
+def _binary_bundles(counts: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Split each count into one or two each of 1, 2, 4, ...; subsets of those make every smaller number."""
+    for at, count in enumerate(counts.tolist()):
+        size = 1
+        while count:
+            yield from [(at, size)] * (2 - count % 2)
+            count, size = (count - 1) // 2, 2 * size
+
+
+def _nearest(sums: np.ndarray, goal: int, over: bool) -> int:
+    """The one of the sorted ``sums`` that is nearest to ``goal``. Of two, the greater if ``over``."""
+    sums = sums[::-1] if over else sums
+    return int(sums[np.argmin(np.abs(sums - goal))])
+
+
+def nearest_subset_sum(lengths: np.ndarray, counts: np.ndarray, goal: int, seed: int, over: bool = False) -> np.ndarray:
+    """Quotas within ``counts`` whose lengths sum as near to ``goal`` as any can; rather under it, or ``over``.
 
     The bounded knapsack by dynamic programming. Each sum remembers the bundle that first reached it,
     which is enough to trace it back. Bundles come in seeded order, so that no length is favoured.
@@ -47,8 +62,7 @@ def nearest_subset_sum(lengths: np.ndarray, counts: np.ndarray, goal: int, seed:
         new_sums = tokens + np.flatnonzero(reached[:-tokens] & ~reached[tokens:])
         reached[new_sums], reached_by[new_sums] = True, index
 
-    sums = np.flatnonzero(reached)
-    remaining = sums[np.argmin(np.abs(sums - goal))]
+    remaining = _nearest(np.flatnonzero(reached), goal, over)
     quotas = np.zeros_like(counts)
     while remaining:
         at, size = bundles[reached_by[remaining]]
@@ -57,11 +71,71 @@ def nearest_subset_sum(lengths: np.ndarray, counts: np.ndarray, goal: int, seed:
     return quotas
 
 
+def _coarse_to_fine(lengths: np.ndarray, counts: np.ndarray, goal: int, over: bool) -> np.ndarray:
+    """Quotas as near as those of ``nearest_subset_sum``, without a table as long as the goal.
+
+    The largest bundles are settled first. Of the sums that are past the goal, or too low for the other
+    bundles to reach it, only the nearest are kept. Those between are multiples of the current bundle
+    size, so their number is at most a few times the sum of the distinct lengths, whatever the counts.
+    """
+    bundles = sorted(_binary_bundles(counts), key=lambda bundle: (-bundle[1], -lengths[bundle[0]]))
+    unsettled = int(lengths @ counts)
+    sums, steps = np.zeros(1, np.int64), []
+    for at, size in bundles:
+        tokens = int(lengths[at]) * size
+        unsettled -= tokens
+        new_sums = np.setdiff1d(sums + tokens, sums, assume_unique=True)
+        sums = np.sort(np.concatenate([sums, new_sums]), kind="stable")
+        low, high = np.searchsorted(sums, [goal - unsettled, goal])
+        sums = sums[max(low - 1, 0) : high + 1]
+        steps.append((at, size, new_sums[(sums[0] <= new_sums) & (new_sums <= sums[-1])]))
+
+    remaining = _nearest(sums, goal, over)
+    quotas = np.zeros_like(counts)
+    for at, size, new_sums in reversed(steps):
+        if remaining in new_sums:
+            quotas[at] += size
+            remaining -= lengths[at] * size
+    return quotas
+
+
+def _nearest_by_exchange(lengths: np.ndarray, counts: np.ndarray, budget: int, over: bool) -> np.ndarray:
+    """Find the nearest sum of all, then let quotas stray ever further from proportion until they make it."""
+    best = int(lengths @ _coarse_to_fine(lengths, counts, budget, over))
+    shares, slack = _in_proportion(lengths, counts, best), 1
+    while True:
+        least, most = np.maximum(shares - slack, 0), np.minimum(shares + slack, counts)
+        quotas = least + _coarse_to_fine(lengths, most - least, best - int(lengths @ least), over)
+        if lengths @ quotas == best:
+            return quotas
+        slack *= 2
+
+
+def _fit(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int, over: bool) -> np.ndarray:
+    """Double the knapsack's part of the budget until it fits, is the whole, or an exchange needs less room."""
+    window = EXACT_TOKENS
+    while True:
+        quotas = _in_proportion(lengths, counts, max(budget - window, 0))
+        quotas += nearest_subset_sum(lengths, counts - quotas, budget - int(lengths @ quotas), seed, over)
+        if lengths @ quotas == budget or window >= budget:
+            return quotas
+        if window >= lengths.sum():
+            return _nearest_by_exchange(lengths, counts, budget, over)
+        window *= 2
+
+
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.ndarray:
     """How many documents of each positive length to take, of the ``counts`` that there are.
 
-    All but the last ``EXACT_TOKENS`` of the budget are spent in proportion. That keeps the source's
-    spread of lengths, and the knapsack's table as small for a trillion tokens as for a million.
+    They sum as near to ``budget`` as any choice can; rather under it. At first all but the last
+    ``EXACT_TOKENS`` are spent in proportion, which keeps the source's spread of lengths and the
+    knapsack's table small. If that misses, the search widens until no nearer sum can exist.
     """
-    quotas = _in_proportion(lengths, counts, max(budget - EXACT_TOKENS, 0))
-    return quotas + nearest_subset_sum(lengths, counts - quotas, budget - int(lengths @ quotas), seed)
+    unit = int(np.gcd.reduce(lengths)) or 1
+    lengths, goal = lengths // unit, (budget + (unit - 1) // 2) // unit
+    rounded_down = goal * unit < budget
+    left_out = max(int(lengths @ counts) - goal, 0)
+    # Choosing the documents to leave out is the same problem, and the smaller goal is the cheaper one.
+    if left_out < goal:
+        return counts - _fit(lengths, counts, left_out, seed, over=not rounded_down)
+    return _fit(lengths, counts, goal, seed, over=rounded_down)

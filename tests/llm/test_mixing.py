@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwright.llm import queries
-from reelwright.llm.knapsack import fit_budget, nearest_subset_sum
+from reelwright.llm.knapsack import EXACT_TOKENS, fit_budget, nearest_subset_sum
 from reelwright.llm.mixing import cycled_weights, mix_sources, plan_mix
 from tests.llm.support import DOCUMENTS, odd_documents, prose, stored
 from tests.support import frame, rows
@@ -88,6 +88,36 @@ def test_a_huge_budget_is_met_exactly_and_keeps_the_spread_of_lengths():
     assert lengths @ quotas == budget and quotas / counts == pytest.approx(1 / 3, rel=1e-3)
 
 
+def test_a_very_long_document_is_taken_when_the_short_ones_cannot_fill_the_budget():
+    assert fit_budget(np.array([100, 300_000]), np.array([6_000, 1]), 750_000, seed=0).tolist() == [4_500, 1]
+
+
+@pytest.mark.parametrize("seed", range(25))
+def test_very_long_documents_come_as_near_to_the_budget_as_any_subset(seed):
+    draw = random.Random(seed)
+    lengths = np.array([draw.randrange(1, 500), *draw.sample(range(EXACT_TOKENS + 1, 5 * EXACT_TOKENS), 3)])
+    counts = np.array([draw.randrange(1_000), *draw.choices(range(1, 7), k=3)])
+    budget = draw.randrange(lengths @ counts + 1)
+    quotas = fit_budget(lengths, counts, budget, seed)
+    assert (0 <= quotas).all() and (quotas <= counts).all()
+    sums = np.unique(lengths @ np.indices(counts + 1).reshape(4, -1))
+    assert lengths @ quotas == sums[np.argmin(np.abs(sums - budget))]
+
+
+def test_a_huge_budget_that_nothing_meets_gets_the_nearest_sum_and_keeps_the_spread():
+    lengths, counts = np.array([777, 2**17, 2**18]), np.array([1, 10**7, 10**7])
+    quotas = fit_budget(lengths, counts, 2**17 * 10**7 + 1_000, seed=0)
+    assert lengths @ quotas == 2**17 * 10**7 + 777
+    assert quotas[1:] / counts[1:] == pytest.approx(1 / 3, rel=1e-3)
+
+
+def test_lengths_with_a_common_divisor_come_nearest_to_every_budget():
+    lengths, counts = np.array([30, 42]), np.array([6, 5])
+    sums = np.unique(lengths @ np.indices(counts + 1).reshape(2, -1))
+    for budget in range(lengths @ counts + 1):
+        assert lengths @ fit_budget(lengths, counts, budget, seed=0) == sums[np.argmin(np.abs(sums - budget))]
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     weights = cycled_weights(docs, [1, 2, 3])
