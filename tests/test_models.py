@@ -8,7 +8,7 @@ import pytest
 
 from reelwright.models.catalog_gaps import estimate_revenue, predict_genres
 from reelwright.models.match_scores import score_matches
-from reelwright.models.recommender import recommend
+from reelwright.models.recommender import SHRINKAGE, recommend
 from reelwright.plans.catalog import clean_catalog
 from reelwright.queries import predictions
 from reelwright.queries.inputs import read_matches
@@ -78,6 +78,13 @@ def test_a_user_who_has_seen_nearly_everything_gets_what_is_left(spark):
     assert [row[:3] for row in rows(found)] == [(1, 1, 2_501), (1, 2, 2_500)]
 
 
+def test_all_films_of_a_long_history_meet(spark):
+    log = [(user, film) for user in (1, 2, 3) for film in range(400)] + [(4, film) for film in range(395, 400)]
+    found = rows(recommend(frame(spark, "user_id bigint, movie_id bigint", log)))
+    # Each of the five films has the other four and the first six as its ten neighbours.
+    assert found[:6] == [(4, film + 1, film, pytest.approx(5 * 3 / (4 + SHRINKAGE))) for film in range(6)]
+
+
 def test_estimated_revenue_beats_the_median(spark, generated):
     found = predictions.estimate_missing_revenue(spark, generated).toPandas()
     assert len(found) == defined_result(generated, "clean_catalog").num_rows
