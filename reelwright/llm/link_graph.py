@@ -36,7 +36,8 @@ def propagate_trust(
     alike, so the scores are personalised PageRank up to one factor per walk.
 
     Each step moves only the mass that arrived in the step before, which shrinks by ``damping`` or
-    more. It ends when no host received more than ``tolerance``.
+    more. It ends when all hosts together received no more than ``tolerance``, so all scores together
+    fall short by at most ``tolerance * damping / (1 - damping)``.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("The damping must lie from 0 up to 1, and the tolerance above 0.")
@@ -44,9 +45,9 @@ def propagate_trust(
     arriving = seeds.select("host", "trusted").dropna().distinct().withColumn("mass", F.lit(1.0))
     steps: list[DataFrame] = []
     while True:
-        arrived, found = materialize_with(arriving, most=F.expr("coalesce(max(mass), 0D)"))
+        arrived, found = materialize_with(arriving, moving=F.expr("coalesce(sum(mass), 0D)"))
         steps.append(arrived)
-        if found["most"] <= tolerance:
+        if found["moving"] <= tolerance:
             break
         arriving = (
             lookup_join(moves, arrived.selectExpr("struct(host, trusted) AS node", "mass"), "node")

@@ -81,6 +81,14 @@ def test_a_host_is_blamed_for_where_it_links_unless_it_is_more_trusted(spark):
     assert rows(blocked) == [(f"{host}.test",) for host in ("banned", "big-casino", "farm", "feeder", "tout")]
 
 
+def test_distrust_spread_over_thousands_of_hosts_still_reaches_their_hub(spark):
+    farms = [f"http://farm{n}/" for n in range(2_000)]
+    pages = [(n, url, "<a href=//casino>") for n, url in enumerate(farms)]
+    pages += [(-1, "http://casino/", ""), (-2, "http://hub/", "".join(f"<a href={url}>" for url in farms))]
+    hub = judge_urls(frame(spark, PAGES, pages), rule_table(spark, [])).where("host = 'hub'")
+    assert rows(hub.select("verdict", "distrust")) == [("block", pytest.approx(0.85**2))]
+
+
 def test_edges_come_from_outward_links_and_shared_domains(spark):
     html = '<a href="/x"><a href="http://a.site.test/"><a data-href="//no.test"><a href=https://b.test>' * 2
     found = rows(host_edges(frame(spark, PAGES, [(1, "http://a.site.test", html), (2, None, html)])))
