@@ -27,6 +27,9 @@ UNMARKED_SHARE = 2 / 3
 # If the fixed prose outweighs the varying this many times, the host's pages are copies of one article.
 COPIES_RATIO = 4
 
+# At the end of a declared article, a bare div with less prose than this is a slogan rather than a passage.
+SLOGAN_CHARS = 80
+
 _STATE_NAME = re.compile(r"(?:has|no|with|tag|category)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -112,11 +115,12 @@ def _within(page: Page, blocks: list[Block], article: int) -> list[Block]:
     return [block for block in blocks if block.element in inside]
 
 
-def _without_side_slots(page: Page, blocks: list[Block], template: Mapping[int, float]) -> list[Block]:
+def _without_side_slots(page: Page, blocks: list[Block], article: int, template: Mapping[int, float]) -> list[Block]:
     """Drop the values of the other slots that the template has within and after the running text.
 
     The running text is in the fullest cell and its like. A cell of the template that holds none of it
     is another field if it comes after the text, as comments do, or is small and bare, as adverts are.
+    In a declared article, though, later cells continue the text, except nested articles and slogans.
     """
     cells = [0]
     for index, element in enumerate(page.elements[1:], 1):
@@ -140,11 +144,19 @@ def _without_side_slots(page: Page, blocks: list[Block], template: Mapping[int,
     running = {slot(block) for block in body if cells[block.element] == fullest}
     holds_text = _subtree_sums(page, ((block, slot(block) in running) for block in body))
     last = max(at for at, block in enumerate(blocks) if slot(block) in running)
-    aside = [False]
+    aside, in_declared = [False], [False]
     for index, element in enumerate(page.elements[1:], 1):
         is_slot = element.tag in CELLS and element.token in template
         aside.append(aside[element.parent] or (is_slot and not holds_text[index]))
-    return [b for at, b in enumerate(blocks) if not (aside[b.element] and (at > last or is_small_and_bare(b)))]
+        in_declared.append(index == article if element.tag == "article" else in_declared[element.parent])
+
+    def is_other_field(at: int, block: Block) -> bool:
+        if at <= last:
+            return is_small_and_bare(block)
+        is_slogan = page.elements[block.element].tag == "div" and prose[block.element] < SLOGAN_CHARS
+        return not in_declared[block.element] or (is_slogan and is_small_and_bare(block))
+
+    return [b for at, b in enumerate(blocks) if not (aside[b.element] and is_other_field(at, b))]
 
 
 def article_text(page: Page, template: Mapping[int, float]) -> str:
@@ -159,5 +171,6 @@ def article_text(page: Page, template: Mapping[int, float]) -> str:
     if sum(block.prose for block in shown if block.token in template) > COPIES_RATIO * template.get(START, 0):
         template = {}
     blocks = [block for block in shown if block.token not in template]
-    article = _within(page, blocks, _article_element(page, blocks, template))
-    return "\n".join(block.text for block in _without_side_slots(page, article, template))
+    article = _article_element(page, blocks, template)
+    kept = _without_side_slots(page, _within(page, blocks, article), article, template)
+    return "\n".join(block.text for block in kept)

@@ -61,6 +61,20 @@ def test_the_template_removes_what_no_single_page_gives_away(spark):
         assert article_text(read_page(markup), {}) != text
 
 
+def test_a_declared_article_keeps_its_differently_named_sections(spark):
+    layout = """<article><h1>{}</h1><section class=body><p>{}</p></section>
+        <section class=results><h2>{}</h2><p>{}</p></section><div class=outlook>{}</div>
+        <section class=conclusion>{}</section><div class=zk>{short}</div><div class=comments><p>{long}</p></div>
+        <div class=yx><article><p>{long}</p></article></div></article>"""
+    texts = [[prose((n, at), words) for at, words in enumerate((4, 400, 3, 60, 40, 8))] for n in range(8)]
+    pages = [
+        (n, f"https://essays.test/{n}", layout.format(*parts, short=prose(n, 5), long=prose(n, 40)))
+        for n, parts in enumerate(texts)
+    ]
+    found = rows(extract_articles(frame(spark, PAGES, pages)))
+    assert [row[2].split("\n") for row in found] == texts
+
+
 def test_a_class_whose_order_varies_is_no_template(spark):
     parts = ["<div class=a>Fixed</div>", "<div class=b>Also fixed</div>"]
     pages = [(n, "http://steady.test/", "".join(parts) + prose(n, 9)) for n in range(6)]
