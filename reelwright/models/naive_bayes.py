@@ -17,8 +17,9 @@ def classify_words(examples: DataFrame, texts: DataFrame, key: str, smoothing: f
     """Learn from ``examples`` (``label``, ``words``) and give each ``key`` of ``texts`` a ``label``.
 
     A word that a label's examples never use costs the same whichever word it is. So only the pairs of
-    word and label that occur are stored, as their gain over that cost. A text chooses among the labels
-    with which it shares a word. If there is none it gets the most frequent, or null without examples.
+    word and label that occur are stored, as their gain over that cost. The best of all labels for a text
+    is then one with which it shares a word, or the one that scores best at its length without any gain.
+    A text without a known word gets the most frequent label, or null without examples.
     """
     uses = materialize(examples.select("label", F.explode("words").alias("word")).groupBy("word", "label").count())
     vocabulary = uses.select("word").distinct()
@@ -32,8 +33,15 @@ def classify_words(examples: DataFrame, texts: DataFrame, key: str, smoothing: f
     known = materialize(lookup_join(counted, vocabulary, "word", "semi"))
     gains = uses.select("word", "label", _fixed_log(1 + F.col("count") / smoothing).alias("gain"))
     sums = lookup_join(known, gains, "word").groupBy(key, "label").agg(F.expr("sum(count * gain) AS gain"))
-    lengths = known.groupBy(key).agg(F.sum("count").alias("length"))
-    score = _fixed_log(F.col("examples")) + F.col("length") * unseen_word + F.col("gain")
-    best = dedup_first(lookup_join(sums, labels, "label").join(lengths, key), [key], [score.desc(), "label"])
+    # Texts of n words in all have fewer than the root of 2n distinct lengths.
+    lengths, seen = materialize_with(
+        known.groupBy(key).agg(F.sum("count").alias("length")), lengths=F.to_json(F.collect_set("length"))
+    )
+    each_length = F.explode(F.from_json(F.lit(seen["lengths"]), "array<bigint>"))
+    base = _fixed_log(F.col("examples")) + F.col("length") * unseen_word
+    defaults = dedup_first(labels.withColumn("length", each_length), ["length"], [base.desc(), "label"])
+    sharing = lookup_join(sums, labels, "label").join(lengths, key)
+    candidates = sharing.unionByName(lookup_join(lengths, defaults, "length").withColumn("gain", F.lit(0)))
+    best = dedup_first(candidates, [key], [(base + F.col("gain")).desc(), "label"])
     label = F.coalesce("label", F.lit(found["commonest"])).alias("label")
     return texts.select(key).join(best, key, "left").select(key, label)

@@ -139,6 +139,14 @@ def test_any_number_of_genres_and_words_is_learned(spark):
     assert [row[3] for row in rows(predict_genres(films))] == [f"G{genre}" for genre in range(200)] * 2
 
 
+def test_a_genre_that_shares_no_word_can_still_be_the_likeliest(spark):
+    dramas = [{"overview": "love", "genres": "[{'name': 'Drama'}]"}] * 9
+    western = {"overview": "horses " * 8 + "mesa", "genres": "[{'name': 'Western'}]"}
+    films = catalog(spark, *dramas, western, *({"overview": text, "genres": "[]"} for text in ("mesa", "mesa mesa")))
+    # The odds start at 9 to 1 for a drama, and each "mesa" counts 13 to 3 for a western.
+    assert [row[3] for row in rows(predict_genres(films))[-2:]] == ["Drama", "Western"]
+
+
 def test_shapes_form_tight_clusters(spark, generated):
     counts = defined_result(generated, "stream_rating_counts").to_pandas().set_index("movie_id")
     counts = counts[counts.sum(axis=1) >= 50].sort_index()
