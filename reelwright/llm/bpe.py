@@ -43,7 +43,7 @@ def load_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(tokenizer)
 
 
-def _in_task(tokenizer: Broadcast) -> Tokenizer:
+def task_tokenizer(tokenizer: Broadcast) -> Tokenizer:
     """Spark already runs one task per core, so the library must not start threads of its own."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return tokenizer.value
@@ -113,7 +113,7 @@ def _map_to_ids(
     """The ``carried`` columns and ``token_ids``, which ``find_ids`` gives for a few rows at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = _in_task(tokenizer)
+        local = task_tokenizer(tokenizer)
         decode = _decoder(local) if decoded else None
         for batch in batches:
             for part, ids in find_ids(local, batch):
@@ -192,7 +192,7 @@ def decode_ids(token_ids: Column | str, tokenizer: Broadcast) -> Column:
 
     @F.arrow_udf("string")
     def decoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decode = _decoder(_in_task(tokenizer))
+        decode = _decoder(task_tokenizer(tokenizer))
         for column in columns:
             yield from (decode(column.slice(at, _DECODED_ROWS)) for at in range(0, len(column), _DECODED_ROWS))
 

@@ -78,6 +78,13 @@ def text_slices(batch: pa.RecordBatch, max_bytes: int) -> Iterator[pa.RecordBatc
         yield batch.slice(start, length)
 
 
+def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts without nulls, end to end, and where each starts; the last entry is their end."""
+    starts = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64))
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), pa.scalar("", texts.type))
+    return np.frombuffer(joined[0].as_buffer(), np.uint8), starts
+
+
 def list_column(rows: list[np.ndarray], dtype: type) -> pa.ListArray:
     """NumPy vectors as one Arrow column of lists."""
     return pa.array(rows, pa.list_(pa.from_numpy_dtype(dtype)))

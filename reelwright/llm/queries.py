@@ -10,20 +10,26 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwright.filesystem import remove_on_exit
 from reelwright.llm.bpe import encode_texts, load_tokenizer
 from reelwright.llm.exact_dedup import mark_exact_copies
+from reelwright.llm.fill_in_middle import fill_in_middle, restored_text
 from reelwright.llm.language import fit_languages, identify_languages
 from reelwright.llm.mixing import cycled_weights, plan_mix
 from reelwright.llm.near_dedup import near_duplicate_classes
 from reelwright.llm.quality import judge_quality
 from reelwright.llm.sharding import assign_shards
 from reelwright.llm.templates import extract_articles
+from reelwright.llm.token_files import TokenStore
+from reelwright.llm.token_store import fetch_documents, stored_keys, write_token_store
 from reelwright.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from reelwright.llm.urls import judge_urls, rule_table
+from reelwright.scratch import scratch_path
 
 SHARDS = 16
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER_FILE = "word_bpe_49k.json"
+STORE_TOKENIZER_FILE = "byte_bpe_50k.json"
 URL_RULES = (
     ("block", "net/"),
     ("allow", "example.net/en/"),
@@ -140,3 +146,31 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS)).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
     )
+
+
+def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for infilling, with digests of the result and of the text restored from it."""
+    return fill_in_middle(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def stored_token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's place, length and checksum, as fetched by its key from a newly written token store.
+
+    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], STORE_TOKENIZER_FILE)
+    folder = scratch_path(spark, "tokens")
+    write_token_store(read_corpus_table(spark, data_dir, "documents"), load_tokenizer(spark, path), folder)
+    remove_on_exit(spark, folder)
+    store = TokenStore.open(folder)
+    return fetch_documents(stored_keys(spark, store), store, as_bytes=True).selectExpr(
+        "doc_id", "start", "octet_length(token_ids) DIV 4 AS n_tokens", "crc32(token_ids) AS ids_crc32"
+    )
