@@ -1,27 +1,41 @@
 """Encoding many texts with a byte-level tokenizer, each distinct piece of them only once.
 
 Such a tokenizer always starts a new word at a space that is followed by something other than white
-space, whatever came before. The pieces between those places therefore have the same ids wherever they
-stand, and most of them repeat. Any other tokenizer encodes each text whole. The ids are the
-``tokenizers`` library's either way.
+space, and always ends one between a letter and a full stop or comma. The pieces between those places
+therefore have the same ids wherever they stand, and most of them repeat. Any other tokenizer encodes
+each text whole. The ids are the ``tokenizers`` library's either way.
 """
 
+import os
+import string
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from reelwright.llm.corpus import text_slices, utf8_bytes
 
-# The bytes with which some kind of white space starts in UTF-8.
+# The bytes with which some kind of white space starts in UTF-8, and the ASCII letters.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 # The library is fastest on texts of about this size, and is called with this much at once.
 _RUN_BYTES = 2**11
 _CALL_BYTES = 2**15
 
+_ID_LISTS = pa.list_(pa.int32())
+
 
-def _starts_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return (data.take(places, mode="clip") == 0x20) & ~_MAY_START_SPACE[data.take(places + 1, mode="clip")]
+def _piece_bounds(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where the pieces of texts with these ``starts`` begin; the last entry is their end."""
+    is_bound = np.append(data == ord(" "), False)
+    is_bound[:-2] &= ~_MAY_START_SPACE[data[1:]]
+    is_bound[starts[starts > 0] - 1] = False
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    is_bound[stops] = _IS_LETTER[data[stops - 1]]
+    is_bound[starts] = True
+    return np.flatnonzero(is_bound)
 
 
 def _cut(data: np.ndarray, bounds: np.ndarray) -> pa.StringArray:
@@ -40,7 +54,7 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
         and isinstance(model, models.BPE)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and vocabulary.keys() >= set(splitter.alphabet())
-        and not any(" " in token.content or token.lstrip or token.rstrip for token in added.values())
+        and not any(set(token.content) & set(" .,") or token.lstrip or token.rstrip for token in added.values())
     )
     if not is_plain:
         return None
@@ -51,38 +65,50 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
 
 
 class PieceEncoder:
-    """Turns Arrow arrays of texts without nulls into lists of ids, adding no special tokens."""
+    """Turns Arrow arrays of texts without nulls into lists of ids, adding no special tokens.
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
-        self._token_bytes = _token_bytes(tokenizer)
+    It remembers the first ``memory_bytes`` of distinct pieces that it meets, among which are the common ones.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, memory_bytes: int = 4 * 2**20) -> None:
+        self._tokenizer, self._token_bytes = tokenizer, _token_bytes(tokenizer)
+        self._memory_bytes = memory_bytes
+        self._memory = pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. The more texts come at once, the more of their pieces repeat."""
+        """The ids of each text."""
         data, starts = utf8_bytes(texts)
         if self._token_bytes is None or not len(data):
             return self._encode_each(texts)
-        is_bound = np.append(data == 0x20, True)
-        is_bound[is_bound] = _starts_word(data, np.flatnonzero(is_bound))
-        is_bound[starts[starts > 0] - 1] = False
-        is_bound[starts] = True
-        bounds = np.flatnonzero(is_bound)
-        pieces = _cut(data, bounds).dictionary_encode()
-        ids = self._encode_distinct(pieces.dictionary).take(pieces.indices)
+        bounds = _piece_bounds(data, starts)
+        ids = self._encode_pieces(_cut(data, bounds))
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(bounds, starts)), ids.values)
 
+    def _encode_pieces(self, pieces: pa.StringArray) -> pa.ListArray:
+        known, known_ids = self._memory
+        coded = pa.chunked_array([known, pieces]).dictionary_encode().chunks[-1]
+        distinct, distinct_ids = coded.dictionary, known_ids
+        if len(distinct) > len(known):
+            distinct_ids = pa.concat_arrays([known_ids, self._encode_distinct(distinct[len(known) :])])
+            fits = np.cumsum(pc.binary_length(distinct)) <= self._memory_bytes
+            self._memory = distinct.filter(fits), distinct_ids.filter(fits)
+        return distinct_ids.take(coded.indices)
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], pa.list_(pa.int32()))]
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        parts = [pa.array([], _ID_LISTS)]
         for few in text_slices(pa.record_batch({"text": texts}), _CALL_BYTES):
             encodings = self._tokenizer.encode_batch_fast(few["text"].to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
+            parts.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
         return pa.concat_arrays(parts)
 
     def _encode_distinct(self, pieces: pa.Array) -> pa.ListArray:
         """Encode runs of pieces as one text each, and tell their ids apart by the bytes that they cover."""
         data, starts = utf8_bytes(pieces)
         firsts = starts[:-1]
-        continues = _starts_word(data, firsts) & (np.diff(starts) > 1) & (np.diff(firsts // _RUN_BYTES, prepend=-1) == 0)
+        has_room = np.diff(firsts // _RUN_BYTES, prepend=-1) == 0
+        seconds = np.minimum(firsts + 1, starts[1:] - 1)
+        continues = has_room & (data[firsts] == ord(" ")) & ~_MAY_START_SPACE[data[seconds]]
         ids = self._encode_each(_cut(data, np.append(firsts[~continues], len(data)))).flatten()
         covered = np.cumsum(self._token_bytes[ids.to_numpy()])
         return pa.ListArray.from_arrays(np.searchsorted(covered, starts, "right").astype(np.int32), ids)

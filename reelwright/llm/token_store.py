@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.filesystem import matching_paths
-from reelwright.llm.bpe import task_tokenizer
 from reelwright.llm.byte_pieces import PieceEncoder
 from reelwright.llm.corpus import id_and_text, text_slices
 from reelwright.llm.token_files import SLOT, TokenStore, new_file
@@ -32,7 +31,7 @@ PART_KEYS = 1_000_000
 
 # Text that is worth a shard of its own, and text that is encoded at once.
 _MIN_SHARD_TEXT_BYTES = 2**20
-_ENCODED_BYTES = 16 * 2**20
+_ENCODED_BYTES = 6 * 2**20
 
 # The stretches of the stream that are dealt to reading tasks, and the ids that one of them holds at once.
 _STRETCH_IDS = 2**18
@@ -41,15 +40,14 @@ _READ_IDS = 2**21
 _PLACES = "doc_id bigint, shard int, offset bigint, length int"
 
 
-def _write_shard(batches: Iterator[pa.RecordBatch], store: TokenStore, tokenizer: Broadcast) -> Iterator[pa.RecordBatch]:
+def _write_shard(batches: Iterator[pa.RecordBatch], store: TokenStore, encoder: Broadcast) -> Iterator[pa.RecordBatch]:
     """Write a task's texts as the shard of its number, and tell each one's place. No rows make no file."""
     shard, file, written = TaskContext.get().partitionId(), None, 0
     with ExitStack() as opened:
         for part in (part for batch in batches for part in text_slices(batch, _ENCODED_BYTES)):
             if file is None:
                 file = opened.enter_context(new_file(store.shard_path(shard)))
-                encoder = PieceEncoder(task_tokenizer(tokenizer))
-            ids = encoder.encode(part["text"])
+            ids = encoder.value.encode(part["text"])
             counts = ids.value_lengths().to_numpy()
             stream = np.insert(ids.flatten().to_numpy().astype(store.id_type), np.cumsum(counts), store.end_id)
             file.write(stream.data)
@@ -109,12 +107,14 @@ def write_token_store(
     highest_id = max(end_id, *tokenizer.value.get_vocab().values())
     store = TokenStore(folder, 2 if highest_id < 2**16 else 4, end_id, 1 + row_count // part_keys)
 
+    # A Python worker keeps its copy between tasks, and with it the pieces that it has encoded.
+    encoder = spark.sparkContext.broadcast(PieceEncoder(tokenizer.value))
     to_fill_cluster = min(task_count(spark), 1 + text_bytes // _MIN_SHARD_TEXT_BYTES)
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
     places = materialize(
         texts.repartitionByRange(max(math.ceil(text_bytes / shard_text_bytes), to_fill_cluster), *order)
         .sortWithinPartitions(*order)
-        .mapInArrow(partial(_write_shard, store=store, tokenizer=tokenizer), _PLACES)
+        .mapInArrow(partial(_write_shard, store=store, encoder=encoder), _PLACES)
     )
     _write_index(places, store)
     release(places)

@@ -27,7 +27,7 @@ def library():
 
 @pytest.fixture(scope="module")
 def encoder(library):
-    return PieceEncoder(library)
+    return PieceEncoder(library, memory_bytes=500)
 
 
 @pytest.fixture(scope="module")
