@@ -16,18 +16,19 @@ from reelwright.sinks.warehouse import FolderWarehouse, Warehouse, open_warehous
 from reelwright.sources import schemas
 from reelwright.sources.locations import INFOBOX_FORMATS, TABLE_FORMATS, SourceLocations
 from reelwright.sources.tables import read_table
-from reelwright.sources.text_files import read_numbered_lines, read_whole_files
+from reelwright.sources.text_files import read_numbered_lines
 from reelwright.streaming import films, ratings
 from reelwright.streaming.runner import Schedule, read_inbox
 
 PASSWORD_VARIABLE = "REELWRIGHT_DB_PASSWORD"
 
-# Each kind of raw file with its reader and its job.
+# Each kind of raw file with its job.
 _INGESTS = {
-    "infoboxes": (read_whole_files, ingest.ingest_infobox_files),
-    "catalog": (read_whole_files, ingest.ingest_catalog_files),
-    "typed-catalog": (read_whole_files, ingest.ingest_catalog_strictly),
-    "ratings": (read_numbered_lines, ingest.ingest_rating_lines),
+    "infoboxes": ingest.ingest_infobox_files,
+    "catalog": ingest.ingest_catalog_files,
+    "catalog-export": ingest.ingest_catalog_export,
+    "typed-catalog": ingest.ingest_catalog_strictly,
+    "ratings": ingest.ingest_rating_lines,
 }
 
 # Each feed that keeps the loaded tables current, with its raw table and its job.
@@ -40,6 +41,7 @@ _FEEDS = {
 # Each streaming job with the raw table whose schema its files have.
 _STREAMS = {
     "append": ("ratings", ratings.incremental_append),
+    "logged-append": ("ratings", ratings.append_with_progress),
     "counts": ("ratings", ratings.count_half_stars),
     "days": ("ratings", ratings.track_days),
     "distinct": ("ratings", ratings.append_distinct),
@@ -80,8 +82,8 @@ def _load_files(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    read, job = _INGESTS[args.kind]
-    job(read(spark, args.files), _warehouse(spark, args, args.kind == "infoboxes"), args.label)
+    files = read_numbered_lines(spark, args.files) if args.kind == "ratings" else args.files
+    _INGESTS[args.kind](files, _warehouse(spark, args, args.kind == "infoboxes"), args.label)
 
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -1,5 +1,6 @@
 """The few things that PySpark has no call for, done on whichever file system holds the path."""
 
+from collections.abc import Sequence
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,13 @@ def remove_now(spark: SparkSession, own_folder: str) -> None:
     file_system.delete(path, True)
 
 
+def make_folders(spark: SparkSession, folders: Sequence[str]) -> None:
+    """Make empty folders, all on one file system."""
+    file_system, _ = _locate(spark, folders[0])
+    for folder in folders:
+        file_system.mkdirs(spark._jvm.org.apache.hadoop.fs.Path(folder))
+
+
 def write_text(spark: SparkSession, file: str, text: str) -> None:
     """Write a small text file."""
     file_system, path = _locate(spark, file)

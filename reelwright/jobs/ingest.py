@@ -1,19 +1,24 @@
 """Take in raw files: store what can be read, and quarantine the rest with its original text.
 
 Each job parses its input once and appends. Given a ``label``, such as the name of a delivery,
-running it again adds nothing.
+running it again adds nothing. Files that are given by their path may be of any size, since many
+tasks share the reading of each.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from reelwright.functions.cells import cell_type
 from reelwright.operators.joins import lookup_join
 from reelwright.operators.records import FIELDS
 from reelwright.plans.catalog import clean_catalog, refused_files
+from reelwright.plans.infoboxes import string_field
 from reelwright.scratch import cached, materialize
 from reelwright.sinks.warehouse import FolderWarehouse, Warehouse
-from reelwright.sources.csv_records import OK, parse_number_lines, split_csv_files
-from reelwright.sources.json_records import RECORD, split_json_arrays
-from reelwright.sources.schemas import CATALOG_COLUMNS, RATING_COLUMNS, RATING_FIELDS
+from reelwright.sources.csv_records import OK, parse_number_lines, read_csv_files, read_numbered_csv, split_csv_files
+from reelwright.sources.json_records import RECORD, read_json_records, split_json_arrays
+from reelwright.sources.schemas import CATALOG_COLUMNS, CATALOG_EXPORT, RATING_COLUMNS, RATING_FIELDS
+from reelwright.sources.text_files import Files
 
 INFOBOX_RECORDS, INFOBOX_FILE_QUARANTINE = "infobox_records", "infobox_file_quarantine"
 CATALOG_RECORDS, CATALOG_FILE_QUARANTINE = "catalog_records", "catalog_file_quarantine"
@@ -21,32 +26,62 @@ RATING_RECORDS, RATING_LINE_QUARANTINE = "rating_records", "rating_line_quaranti
 TYPED_CATALOG, REFUSED_CATALOG_FILES = "typed_catalog", "refused_catalog_files"
 
 
-def ingest_infobox_files(
-    files: DataFrame, warehouse: FolderWarehouse, label: str | None = None
-) -> None:
-    """Store the objects of JSON array files, in order and with every key and cell type intact."""
-    with cached(split_json_arrays(files)) as elements:
-        is_record = elements["status"] == RECORD
-        records = elements.where(is_record).select("file_id", "element_no", FIELDS)
-        warehouse.table(INFOBOX_RECORDS).append(records, label)
-        rejects = elements.where(~is_record).drop(FIELDS)
-        warehouse.table(INFOBOX_FILE_QUARANTINE).append(rejects, label)
+def _store_elements(elements: DataFrame, warehouse: FolderWarehouse, label: str | None) -> None:
+    is_record = elements["status"] == RECORD
+    warehouse.table(INFOBOX_RECORDS).append(elements.where(is_record).select("file_id", "element_no", FIELDS), label)
+    warehouse.table(INFOBOX_FILE_QUARANTINE).append(elements.where(~is_record).drop(FIELDS), label)
 
 
-def _well_formed_records(files: DataFrame, warehouse: Warehouse, label: str | None) -> DataFrame:
+def ingest_infobox_files(files: Files, warehouse: FolderWarehouse, label: str | None = None) -> None:
+    """Store the objects of JSON array files, in order and with every key and cell type intact."""
+    if isinstance(files, str):
+        _store_elements(read_json_records(warehouse.spark, files), warehouse, label)
+    else:
+        with cached(split_json_arrays(files)) as elements:
+            _store_elements(elements, warehouse, label)
+
+
+def scrape_outcomes(warehouse: FolderWarehouse) -> DataFrame:
+    """What became of every ingested scrape file and element, with a short profile of each stored record."""
+    cells = F.map_values(FIELDS)
+    records = warehouse.table(INFOBOX_RECORDS).read()
+    profiles = records.select(
+        "file_id",
+        "element_no",
+        F.lit(RECORD).alias("status"),
+        F.size(cells).alias("key_count"),
+        F.size(F.filter(cells, lambda cell: F.is_variant_null(cell))).alias("null_keys"),
+        F.size(F.filter(cells, lambda cell: cell_type(cell) == "list")).alias("list_keys"),
+        string_field("url"),
+        string_field("title"),
+    )
+    rejects = warehouse.table(INFOBOX_FILE_QUARANTINE).read().drop("source_text")
+    return profiles.unionByName(rejects, allowMissingColumns=True)
+
+
+def ingest_catalog_export(path: str, warehouse: Warehouse, label: str | None = None) -> None:
+    """Store every record of a full export as text and in order. Torn records stay, so that they can be mended."""
+    records = read_numbered_csv(warehouse.spark, path, CATALOG_EXPORT)
+    warehouse.table(CATALOG_RECORDS).append(records.select("file_id", "record_no", "record.*"), label)
+
+
+def _well_formed_records(files: Files, warehouse: Warehouse, label: str | None) -> DataFrame:
     """The records of catalog CSV files, after quarantining those of the wrong width."""
-    records = materialize(split_csv_files(files, CATALOG_COLUMNS))
+    if isinstance(files, str):
+        records = materialize(read_csv_files(warehouse.spark, files, CATALOG_COLUMNS))
+    else:
+        records = materialize(split_csv_files(files, CATALOG_COLUMNS))
     malformed = records.where("NOT well_formed").drop("well_formed")
     warehouse.table(CATALOG_FILE_QUARANTINE).append(malformed, label)
     return records.where("well_formed").drop("well_formed", "source_text")
 
 
-def ingest_catalog_files(files: DataFrame, warehouse: Warehouse, label: str | None = None) -> None:
+def ingest_catalog_files(files: Files, warehouse: Warehouse, label: str | None = None) -> None:
     """Store the records of catalog CSV files as text; those of the wrong width are quarantined."""
     warehouse.table(CATALOG_RECORDS).append(_well_formed_records(files, warehouse, label), label)
 
 
-def ingest_catalog_strictly(files: DataFrame, warehouse: Warehouse, label: str | None = None) -> None:
+def ingest_catalog_strictly(files: Files, warehouse: Warehouse, label: str | None = None) -> None:
     """Store each catalog CSV file typed and whole, or refuse it and note the value that stopped it.
 
     Malformed, torn and adult records are left out beforehand and refuse nothing.

@@ -15,13 +15,14 @@ from reelwright.sinks.warehouse import (
     FolderWarehouse,
     LoadReport,
     Warehouse,
-    append_in_waves,
+    append_in_batches,
     open_warehouse,
     write_append,
     write_replace,
 )
 from reelwright.sources.locations import RawFiles, SourceLocations
 from reelwright.sources.schemas import CATALOG_COLUMNS, RATING_COLUMNS
+from reelwright.sources.text_files import read_numbered_lines
 
 MOVIES = "movies"
 RATINGS = "ratings"
@@ -71,7 +72,7 @@ def load_ratings(ratings: DataFrame, warehouse: Warehouse, label: str | None = N
 def load_deliveries(ratings: DataFrame, warehouse: Warehouse, label: str | None = None) -> LoadReport:
     """Append a long log to ``ratings`` in order of delivery, reporting each batch while the load runs."""
     delivered = ratings.select(*RATING_COLUMNS, "delivered_on")
-    return append_in_waves(delivered, warehouse, RATINGS, label, source="delivered_on")
+    return append_in_batches(delivered, warehouse, RATINGS, label, source="delivered_on")
 
 
 def load_warehouse(
@@ -86,14 +87,14 @@ def load_warehouse(
     """Replace ``movies`` and append ``ratings`` at ``target``, a folder or a JDBC address.
 
     Running again leaves ``movies`` as it is but appends the ratings again, unless both runs give
-    them the same ``ratings_label``. With ``progress`` they are stored and reported wave by wave.
+    them the same ``ratings_label``. With ``progress`` they are stored and reported batch by batch.
     """
     warehouse = open_warehouse(spark, target, options)
     records, catalog = sources.read_infoboxes(spark), sources.read_catalog(spark)
     ratings = sources.read_ratings(spark)
     movies = load_movies(records, catalog, warehouse, strict)
     if progress:
-        return [movies, append_in_waves(ratings, warehouse, RATINGS, ratings_label)]
+        return [movies, append_in_batches(ratings, warehouse, RATINGS, ratings_label)]
     return [movies, load_ratings(ratings, warehouse, ratings_label)]
 
 
@@ -117,7 +118,7 @@ def files_to_warehouse(
     infoboxes: str, catalog: str, ratings: str, target: FolderWarehouse, label: str | None = None
 ) -> list[LoadReport]:
     """Run :func:`load_raw_files` on three folders of raw files."""
-    return load_raw_files(RawFiles.in_folders(target.spark, infoboxes, catalog, ratings), target, label)
+    return load_raw_files(RawFiles(infoboxes, catalog, read_numbered_lines(target.spark, ratings)), target, label)
 
 
 def monthly_ratings_table(warehouse: FolderWarehouse) -> PartitionedTable:

@@ -11,6 +11,7 @@ from reelwright.operators.records import FIELDS
 from reelwright.plans.catalog import VERSION_COLUMNS, initial_versions, present_films, split_updates, version_periods
 from reelwright.plans.infoboxes import (
     FILM_COLUMNS,
+    TITLE_ID,
     blank_columns,
     film_cells,
     film_pages,
@@ -21,10 +22,11 @@ from reelwright.plans.infoboxes import (
 from reelwright.plans.movies import MOVIE_COLUMNS, build_movies, movie_changes
 from reelwright.plans.ratings import RATING_KEY, RATING_VERSION, timed_ratings
 from reelwright.plans.sketches import delivery_sketches
-from reelwright.scratch import cached, materialize, materialize_counted
+from reelwright.scratch import cached, materialize, materialize_counted, release
+from reelwright.sinks.buckets import BucketedTable
 from reelwright.sinks.folders import KeyedTable
 from reelwright.sinks.merges import insert_missing, upsert_newer
-from reelwright.sinks.warehouse import FolderWarehouse, is_loaded, write_replace
+from reelwright.sinks.warehouse import FolderWarehouse, is_loaded, write_buckets, write_merge, write_replace
 from reelwright.sources.json_records import RECORD, split_json_arrays
 
 CATALOG_HISTORY = "catalog_history"
@@ -34,6 +36,10 @@ SPARSE_FILM_COLUMNS = "sparse_film_columns"
 # Where a scraped record comes from, in the order that makes one earlier than another.
 ORIGIN = ("pos", "file_id", "element_no")
 
+# A changed film costs the rewriting of its bucket, which at this size is one task's work for a few seconds.
+BUCKET_FILMS = 100_000
+_MIN_BUCKETS = 8
+
 
 def current_ratings_table(warehouse: FolderWarehouse) -> KeyedTable:
     """Each user's latest rating of each film."""
@@ -75,6 +81,21 @@ def broken_scrapes_table(warehouse: FolderWarehouse) -> KeyedTable:
     return warehouse.keyed_table("scrape_quarantine", ["file_id", "element_no"])
 
 
+def movies_table(warehouse: FolderWarehouse) -> BucketedTable:
+    """The film table. Once it follows feeds it is bucketed like its two sources."""
+    return warehouse.bucketed_table(MOVIES, "imdb_id")
+
+
+def joinable_films_table(warehouse: FolderWarehouse) -> BucketedTable:
+    """The clean films of all scrapes, bucketed by title id."""
+    return warehouse.bucketed_table("films_by_title", "imdb_id")
+
+
+def joinable_catalog_table(warehouse: FolderWarehouse) -> BucketedTable:
+    """The current catalog's films that have a well-formed title id, bucketed by it."""
+    return warehouse.bucketed_table("catalog_by_title", "imdb_id")
+
+
 def merge_rating_delivery(ratings: DataFrame, warehouse: FolderWarehouse) -> None:
     """Merge delivered ratings into the current ones. A late row never replaces a newer rating."""
     upsert_newer(current_ratings_table(warehouse), timed_ratings(ratings), RATING_VERSION)
@@ -164,51 +185,86 @@ def _log_changes(changes: DataFrame, warehouse: FolderWarehouse, version: int) -
     warehouse.table(MOVIE_CHANGES).append(entries, label=str(version))
 
 
+def _joinable_catalog(warehouse: FolderWarehouse) -> DataFrame:
+    """No other id can match a page, and null or a placeholder would crowd one bucket."""
+    return current_catalog(warehouse).drop(*VERSION_COLUMNS).where(F.col("imdb_id").rlike(rf"^{TITLE_ID}\z"))
+
+
+def _joined_in_place(films: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Build films from co-partitioned sources, each bucket meeting only its counterpart."""
+    return build_movies(films.hint("merge"), catalog)
+
+
 def start_following(
-    records: DataFrame, catalog: DataFrame, warehouse: FolderWarehouse, file_id_type: str = "bigint"
+    records: DataFrame,
+    catalog: DataFrame,
+    warehouse: FolderWarehouse,
+    file_id_type: str = "bigint",
+    bucket_films: int = BUCKET_FILMS,
 ) -> None:
     """Store the first scrape and export as the state that feeds apply to, unless that is done.
 
-    From here on ``movies`` has one row per catalog id, and its change log begins.
+    From here on ``movies`` has one row per catalog id, and its change log begins. It and both sources
+    share their buckets, of about ``bucket_films`` each.
     """
-    if not follows_feeds(warehouse):
-        start_scraped_films(records, warehouse, file_id_type)
-        start_catalog(catalog, warehouse)
-        movies = build_movies(current_films(warehouse), current_catalog(warehouse))
-        write_replace(movies, warehouse, MOVIES)
-        _log_changes(movie_changes(movies, movies).limit(0), warehouse, version=0)
+    if follows_feeds(warehouse):
+        return
+    start_scraped_films(records, warehouse, file_id_type)
+    start_catalog(catalog, warehouse)
+    films, listings = joinable_films_table(warehouse), joinable_catalog_table(warehouse)
+    bucket_count = max(_MIN_BUCKETS, catalog_table(warehouse).read().count() // bucket_films)
+    films.replace_all(current_films(warehouse), bucket_count)
+    listings.replace_all(_joinable_catalog(warehouse), bucket_count)
+    with films.co_partitioned() as scraped, listings.co_partitioned() as listed:
+        write_buckets(_joined_in_place(scraped, listed), warehouse, movies_table(warehouse), bucket_count)
+    movies = movies_table(warehouse).read()
+    _log_changes(movie_changes(movies, movies).limit(0), warehouse, version=0)
 
 
 def refresh_movies(ids: DataFrame, warehouse: FolderWarehouse) -> None:
     """Rebuild the films with these catalog ids from the stored sources, and log what changed.
 
-    The changes are merged into a new full copy of ``movies``, so that any tool can read it. The log is
-    written first, labelled with the version of the table that it ``applies_to``. A run that stops
-    anywhere and is repeated with the same ids neither loses nor doubles entries.
+    Only the buckets of those films are read, none of them is shuffled, and only those in which a film
+    changes are written. The log is written first, labelled with the version of the table that it
+    ``applies_to``. A run that stops anywhere and is repeated with the same ids neither loses nor doubles entries.
     """
-    movies, named_ids = warehouse.table(MOVIES), ids.toDF("id").distinct()
-    old = movies.read().join(named_ids.toDF("kaggle_id"), "kaggle_id", "semi")
-    new = build_movies(current_films(warehouse), current_catalog(warehouse).join(named_ids, "id", "semi"))
-    changes, change_count = materialize_counted(movie_changes(old.select(*MOVIE_COLUMNS), new))
+    films, listings = joinable_films_table(warehouse), joinable_catalog_table(warehouse)
+    movies = movies_table(warehouse)
+    if not movies.bucket_count():
+        movies.replace_all(movies.read(), listings.bucket_count())
+    listed_at, loaded_at = listings.locate(ids.toDF("id")), movies.locate(ids.toDF("kaggle_id"))
+    with (
+        films.co_partitioned(films.buckets_of(listed_at)) as scraped,
+        listings.rows_at(listed_at) as listed,
+        movies.rows_at(loaded_at) as old,
+    ):
+        changes, change_count = materialize_counted(movie_changes(old, _joined_in_place(scraped, listed)))
     if change_count:
         _log_changes(changes, warehouse, movies.version())
-        untouched = movies.read().join(changes, "kaggle_id", "anti").select(*MOVIE_COLUMNS)
         written = changes.where("change_type <> 'delete'").select(*MOVIE_COLUMNS).distinct()
-        write_replace(untouched.union(written), warehouse, MOVIES)
+        write_merge(changes.select("kaggle_id"), written, warehouse, movies)
+    else:
+        warehouse.publish(movies)
+    release(listed_at, loaded_at, changes)
 
 
 def apply_catalog_feed(updates: DataFrame, warehouse: FolderWarehouse, label: str | None = None) -> None:
     """Apply raw catalog updates, and bring the films that they name up to date in ``movies``."""
     apply_catalog_updates(updates, warehouse, label)
     if follows_feeds(warehouse):
-        refresh_movies(split_updates(updates)[0].select("id"), warehouse)
+        ids = materialize(split_updates(updates)[0].select("id").distinct())
+        joinable_catalog_table(warehouse).merge(ids, _joinable_catalog(warehouse).join(ids, "id", "semi"))
+        refresh_movies(ids, warehouse)
+        release(ids)
 
 
 def apply_scrape_feed(files: DataFrame, warehouse: FolderWarehouse) -> None:
     """Merge later scrape files, and add their films to ``movies`` where the catalog knows them."""
     scraped = merge_scrape_files(files, warehouse)
     if follows_feeds(warehouse):
-        refresh_movies(lookup_join(current_catalog(warehouse), scraped, "imdb_id", "semi").select("id"), warehouse)
+        joinable_films_table(warehouse).merge(scraped, current_films(warehouse).join(scraped, "imdb_id", "semi"))
+        with joinable_catalog_table(warehouse).rows_at(scraped) as listed:
+            refresh_movies(listed.select("id"), warehouse)
 
 
 def apply_rating_feed(lines: DataFrame, warehouse: FolderWarehouse) -> None:

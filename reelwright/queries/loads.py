@@ -5,17 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.functions.cells import cell_type
 from reelwright.jobs import ingest, load
-from reelwright.operators.records import FIELDS
 from reelwright.plans.catalog import STRICT_TYPES
-from reelwright.plans.infoboxes import string_field
 from reelwright.plans.movies import movies_with_ratings
 from reelwright.queries.inputs import read_ratings, read_records
 from reelwright.sinks.warehouse import load_metrics as read_audit
 from reelwright.sinks.warehouse import load_progress, scratch_warehouse
 from reelwright.sources.csv_records import OK
-from reelwright.sources.json_records import RECORD
 from reelwright.sources.locations import RawFiles, SourceLocations
 from reelwright.sources.schemas import CATALOG_COLUMNS, RATING_COLUMNS
 from reelwright.sources.tables import read_table
@@ -105,20 +101,7 @@ def read_infobox_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each element of the scrape files, with a short profile of every record."""
     warehouse = scratch_warehouse(spark)
     ingest.ingest_infobox_files(read_table(spark, data_dir, "infobox_files"), warehouse)
-    cells = F.map_values(FIELDS)
-    records = warehouse.table(ingest.INFOBOX_RECORDS).read()
-    profiles = records.select(
-        "file_id",
-        "element_no",
-        F.lit(RECORD).alias("status"),
-        F.size(cells).alias("key_count"),
-        F.size(F.filter(cells, lambda cell: F.is_variant_null(cell))).alias("null_keys"),
-        F.size(F.filter(cells, lambda cell: cell_type(cell) == "list")).alias("list_keys"),
-        string_field("url"),
-        string_field("title"),
-    )
-    rejects = warehouse.table(ingest.INFOBOX_FILE_QUARANTINE).read().drop("source_text")
-    return profiles.unionByName(rejects, allowMissingColumns=True)
+    return ingest.scrape_outcomes(warehouse)
 
 
 def read_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:

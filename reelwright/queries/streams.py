@@ -10,7 +10,8 @@ from reelwright.queries.inputs import read_movies, read_ratings
 from reelwright.sinks.warehouse import FolderWarehouse, scratch_warehouse
 from reelwright.sources.tables import read_table
 from reelwright.streaming import films, ratings
-from reelwright.streaming.runner import Schedule, replay
+from reelwright.streaming.progress import rows_per_batch
+from reelwright.streaming.runner import Schedule, replay, replay_files
 
 
 def _new_run(spark: SparkSession) -> tuple[FolderWarehouse, Schedule]:
@@ -27,6 +28,18 @@ def resume_ratings_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(ratings.DELIVERED_RATINGS).read()
 
 
+def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery's stored rows beside the stream's own account of its batch, across a stop and two restarts."""
+    warehouse, schedule = _new_run(spark)
+    stream = replay_files(read_ratings(spark, data_dir), "delivered_on")
+    for run in (replace(schedule, max_batches=1), schedule, schedule):
+        ratings.append_with_progress(stream, warehouse, run)
+    offsets = (f"bigint(get_json_object({name}, '$.logOffset')) AS {name}" for name in ("start_offset", "end_offset"))
+    return rows_per_batch(warehouse, ratings.DELIVERED_RATINGS, ["delivered_on"]).selectExpr(
+        "delivered_on", "rows_loaded", "batch_no", "run_no", *offsets, "batch_rows"
+    )
+
+
 def stream_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's number of ratings per half star, kept current batch by batch."""
     warehouse, schedule = _new_run(spark)

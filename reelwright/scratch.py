@@ -35,15 +35,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/reelwright/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, partition_by: str | None = None, file_rows: int = 0) -> DataFrame:
     """Compute ``df`` once into the shared folder and return it with its lineage cut.
 
     Parquet serves later steps better than an RDD checkpoint: they read only the columns they need,
     and their joins are planned from real sizes. The copy lasts until it is released or Spark shuts
-    down.
+    down. Very wide rows need a limit of ``file_rows``, which bounds how many are read at once.
     """
     path = scratch_path(df.sparkSession, "step")
-    df.write.parquet(path, partitionBy=partition_by)
+    df.write.option("maxRecordsPerFile", file_rows).parquet(path, partitionBy=partition_by)
     remove_on_exit(df.sparkSession, path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     _STEP_FOLDERS[stored] = path

@@ -1,8 +1,11 @@
 """A Spark session suited to the library's jobs. Any other session gives the same results."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, as_completed, wait
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -17,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_Item, _Result = TypeVar("_Item"), TypeVar("_Result")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -44,3 +49,19 @@ def changed_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterato
 def task_count(spark: SparkSession) -> int:
     """Enough tasks to fill the cluster, even while dynamic allocation has started only a few cores."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def concurrent_jobs(
+    spark: SparkSession, job: Callable[[_Item], _Result], items: Iterable[_Item], at_once: int
+) -> Iterator[_Result]:
+    """Run ``job`` on each item, ``at_once`` at a time, and yield the results as they come.
+
+    The jobs belong to the caller's job group. After a failure no more start, and those under way finish.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        running: set[Future[_Result]] = set()
+        for item in items:
+            done, running = wait(running, None if len(running) == at_once else 0, FIRST_COMPLETED)
+            yield from (future.result() for future in done)
+            running.add(pool.submit(inheritable_thread_target(spark)(job), item))
+        yield from (future.result() for future in as_completed(running))

@@ -1,78 +1,127 @@
-"""The bounded batches of a load. Only their sizes are collected, one small entry per million rows."""
+"""Cutting a load into batches of an exact size, without shuffling or sorting its rows.
 
-import json
-from collections.abc import Iterable, Iterator, Sequence
+Each task copies its input split into one file per source. The files' row counts then tell which files, and
+which rows of the first and the last, make up each batch. A batch's job reads only those, so the whole load
+reads its input once, however many batches there are and however the sources are mixed in it.
+"""
+
+import uuid
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelwright.filesystem import matching_paths, remove_now
 from reelwright.functions.names import named
-from reelwright.operators.joins import lookup_join
-from reelwright.operators.ordering import rank_rows
-from reelwright.scratch import materialize, release
+from reelwright.session import changed_settings
 
-_BATCHES = """array<struct<
-    batch_no: bigint, source: string, rows_loaded: bigint, from_row: bigint, to_row: bigint, seconds: double>>"""
+# With files of several sources open at once, a task need not sort its split by source.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
 
 
 class Batch(NamedTuple):
-    """The rows from ``from_row`` up to ``to_row`` of a load, stored so many ``seconds`` after it began."""
+    """The rows ``from_row`` up to ``to_row`` of a load: its ``files``, less ``skipped`` rows of the first.
+
+    Of the last file it has the rows before ``stop``.
+    """
 
     batch_no: int
     source: str | None
-    rows_loaded: int
     from_row: int
     to_row: int
-    seconds: float
+    files: list[str]
+    skipped: int
+    stop: int
 
+    @property
+    def size(self) -> int:
+        """Its number of rows."""
+        return self.to_row - self.from_row
 
-def _numbered(sizes: Iterable[tuple[str | None, int, float]]) -> list[Batch]:
-    batches, loaded = [], 0
-    for batch_no, (source, rows, seconds) in enumerate(sizes, start=1):
-        batches.append(Batch(batch_no, source, rows, loaded, loaded + rows, seconds))
-        loaded += rows
-    return batches
 
+def plan_batches(files: Iterable[tuple[str | None, str, int]], batch_rows: int) -> Iterator[Batch]:
+    """Cut each source into full batches and a rest, given each file's source, name and rows in order."""
+    batch_no = loaded = 0
+    for source, own_files in groupby(files, key=lambda file: file[0]):
+        for _, pieces in groupby(_pieces(own_files, batch_rows), key=lambda piece: piece[0]):
+            _, names, starts, stops = zip(*pieces, strict=True)
+            batch_no, from_row, loaded = batch_no + 1, loaded, loaded + sum(stops) - sum(starts)
+            yield Batch(batch_no, source, from_row, loaded, list(names), starts[0], stops[-1])
 
-def batch_log(spark: SparkSession, batches: Sequence[Batch]) -> DataFrame:
-    """One row per batch."""
-    entries = F.lit(json.dumps([batch._asdict() for batch in batches]))
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(entries, _BATCHES)))
 
+def _pieces(files: Iterable[tuple[str | None, str, int]], batch_rows: int) -> Iterator[tuple[int, str, int, int]]:
+    """For each batch of one source and each file that it touches: the range of the file's rows in it."""
+    before = 0
+    for _, name, size in files:
+        for batch in range(before // batch_rows, (before + size - 1) // batch_rows + 1):
+            yield batch, name, max(batch * batch_rows - before, 0), min((batch + 1) * batch_rows - before, size)
+        before += size
 
-def written_batches(spark: SparkSession, folder: str, started: float) -> list[Batch]:
-    """The Parquet files of one write, in the order in which they were finished. Reads only footers."""
-    finished = F.expr("double(_metadata.file_modification_time)")
-    files = spark.read.schema(StructType()).parquet(folder).groupBy(finished, "_metadata.file_name").count()
-    return _numbered((None, rows, max(end - started, 0.0)) for end, _, rows in sorted(files.collect()))
 
+class StagedLoad:
+    """A copy of ``rows`` in a new folder that starts with ``prefix``, or a complete one that an earlier run left.
 
-def cut_into_waves(
-    rows: DataFrame, source: str | None, batch_rows: int, wave_batches: int
-) -> Iterator[tuple[DataFrame, list[Batch]]]:
-    """Cut each ``source`` into full batches and a rest, and yield the rows of ``wave_batches`` at a time.
-
-    Rows are ordered by a hash of their content, so the same rows always make the same batches, however
-    they are partitioned. A table without rows is one wave without batches.
+    The column ``source``, if any, tells which rows belong together and is not part of the batches.
     """
-    content = F.struct(*(named(name) for name in rows.columns if name != source))
-    origin = F.struct((F.lit(None) if source is None else named(source)).cast("string").alias("source"))
-    described = rows.select(content.alias("row"), origin.alias("origin"), F.xxhash64(F.to_json(content)).alias("draw"))
-    batches = _numbered(
-        (name, min(batch_rows, size - start), 0.0)
-        for name, size in described.groupBy("origin.source").count().orderBy("source").collect()
-        for start in range(0, size, batch_rows)
+
+    def __init__(self, rows: DataFrame, source: str | None, batch_rows: int, prefix: str) -> None:
+        self._spark, self._batch_rows = rows.sparkSession, batch_rows
+        content = F.struct(*(named(name) for name in rows.columns if name != source))
+        origin = F.lit(None).cast("string") if source is None else named(source)
+        staged = rows.select(content.alias("row"), origin.alias("source"))
+        self._schema = staged.schema
+
+        marks = matching_paths(self._spark, f"{prefix}-*/_SUCCESS")
+        self.is_resumed = bool(marks)
+        self._folder = marks[0].removesuffix("/_SUCCESS") if marks else f"{prefix}-{uuid.uuid4().hex}"
+        if not marks:
+            with changed_settings(self._spark, _UNSORTED_WRITE):
+                (
+                    staged.withColumn("tag", F.expr("concat('s', md5(to_json(struct(source))))"))
+                    .write.option("maxRecordsPerFile", batch_rows)
+                    .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+                    .parquet(self._folder, partitionBy="tag")
+                )
+
+    def batches(self) -> Iterator[Batch]:
+        """The batches in order of their sources. Only counts per file are fetched, a part at a time."""
+        staged = self._spark.read.schema(StructType([*self._schema]).add("tag", "string")).parquet(self._folder)
+        files = staged.groupBy("source", F.expr("concat('tag=', tag, '/', _metadata.file_name) AS file")).count()
+        in_order = files.orderBy("source", "file").selectExpr("string(source)", "file", "count")
+        return plan_batches(in_order.toLocalIterator(), self._batch_rows)
+
+    def rows_of(self, batch: Batch) -> DataFrame:
+        """The rows of one batch, read from its own files only."""
+        first, last = (F.col("_metadata.file_name") == batch.files[end].rpartition("/")[2] for end in (0, -1))
+        index = F.col("_metadata.row_index")
+        own = self._spark.read.schema(self._schema).parquet(*(f"{self._folder}/{name}" for name in batch.files))
+        return own.where((~first | (index >= batch.skipped)) & (~last | (index < batch.stop))).select("row.*")
+
+    def discard(self) -> None:
+        """Remove the copy if this run made it."""
+        if not self.is_resumed:
+            remove_now(self._spark, self._folder)
+
+
+def written_batches(spark: SparkSession, folder: str, started: float) -> DataFrame:
+    """The Parquet files of one write as batches, in the order in which they were finished. Reads only footers."""
+    files = (
+        spark.read.schema(StructType())
+        .parquet(folder)
+        .selectExpr("_metadata.file_path AS file", "double(_metadata.file_modification_time) AS finished")
+        .groupBy("file", "finished")
+        .agg(F.count("*").alias("rows_loaded"))
     )
-    first_batches = (
-        batch_log(rows.sparkSession, batches)
-        .groupBy(F.struct("source").alias("origin"))
-        .agg(F.min("batch_no").alias("first_batch"))
+    so_far = Window.partitionBy(F.regexp_replace("file", "[^/]+$", "")).orderBy("finished", "file")
+    to_row = F.sum("rows_loaded").over(so_far)
+    return files.select(
+        F.count("*").over(so_far).alias("batch_no"),
+        F.lit(None).cast("string").alias("source"),
+        "rows_loaded",
+        (to_row - F.col("rows_loaded")).alias("from_row"),
+        to_row.alias("to_row"),
+        F.greatest(F.col("finished") - started, F.lit(0.0)).alias("seconds"),
     )
-    wave = f"(first_batch - 1 + (rank - 1) DIV {batch_rows}) DIV {wave_batches} AS wave"
-    ranked = rank_rows(described, ["draw"], "rank", by=["origin"])
-    staged = materialize(lookup_join(ranked, first_batches, "origin").selectExpr("row", wave), "wave")
-    for number, start in enumerate(range(0, len(batches) or 1, wave_batches)):
-        yield staged.where(F.col("wave") == number).select("row.*"), batches[start : start + wave_batches]
-    release(staged)

@@ -10,7 +10,7 @@ do for folder tables. NaN, which many databases reject, is stored as null.
 import logging
 import math
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +70,11 @@ class DatabaseTable:
             )
         return row_count
 
+    def appender(self, like: DataFrame, batch_rows: int = BATCH_ROWS) -> Callable[[DataFrame, str | None], int]:
+        """Prepare once for many appends of such rows."""
+        self._create_if_missing(like, self.name)
+        return lambda rows, label: self.append(rows, label, batch_rows)
+
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the table, whatever rows and columns it had, and return their number."""
         with self._staged(rows, BATCH_ROWS) as (staging, row_count):

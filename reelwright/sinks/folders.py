@@ -14,9 +14,11 @@ which makes retries safe.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from hashlib import sha256
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +30,9 @@ from reelwright.operators.ordering import dedup_first
 BATCH_ROWS = 1_000_000
 DELETED = "_deleted"
 LIVE_LIST = "_LIVE"
+BUCKET = "table_bucket"
+APPEND, REPLACE = "append", "replace"
 
-_APPEND, _REPLACE = "append", "replace"
 _VERSION = "table_version"
 _HIDDEN = "_versions"
 
@@ -39,6 +42,28 @@ def label_tag(label: str | None) -> str:
     return "none" if label is None else sha256(label.encode()).hexdigest()[:24]
 
 
+def _save(rows: DataFrame, folder: str, batch_rows: int = BATCH_ROWS, partition_by: str | None = None) -> None:
+    (
+        rows.write.option("maxRecordsPerFile", batch_rows)
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        .parquet(folder, partitionBy=partition_by)
+    )
+
+
+def _save_counted(rows: DataFrame, folder: str, batch_rows: int = BATCH_ROWS) -> int:
+    written = Observation()
+    _save(rows.observe(written, F.expr("count(1) AS rows")), folder, batch_rows)
+    return written.get["rows"]
+
+
+def _latest(parts: Sequence[str]) -> list[str]:
+    return list({part.rpartition("/")[2]: part for part in parts}.values())
+
+
+def _superseded(parts: Sequence[str]) -> list[str]:
+    return sorted(set(parts) - set(_latest(parts)))
+
+
 @dataclass(frozen=True)
 class _Version:
     path: str
@@ -61,6 +86,7 @@ class _VersionedFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        self.name = path.rpartition("/")[2]
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -94,9 +120,14 @@ class _VersionedFolder:
     def _live(self) -> list[_Version]:
         """The latest replace and every write after it."""
         versions = self._completed()
-        replaces = [index for index, version in enumerate(versions) if version.action == _REPLACE]
+        replaces = [index for index, version in enumerate(versions) if version.action == REPLACE]
         return versions[max(replaces, default=0) :]
 
+    def _parts(self, versions: Sequence[_Version], column: str) -> list[str]:
+        """The subfolders by a column's value of some writes, in the order of writing."""
+        paths = {version.path for version in versions if version.is_hidden}
+        return [part for part in self._find(f"*/{column}=*") if part.rpartition("/")[0] in paths] if paths else []
+
     def _find(self, pattern: str) -> list[str]:
         """The matching paths in the order of writing, since hidden writes follow all plain ones."""
         parents = (self.path, f"{self.path}/{_HIDDEN}")
@@ -109,23 +140,15 @@ class _VersionedFolder:
             if unlike:
                 raise ValueError(f"The rows and {self.path} differ in the columns {sorted(unlike)}.")
 
-    def _write(
-        self,
-        rows: DataFrame,
-        action: str,
-        label: str | None = None,
-        batch_rows: int = BATCH_ROWS,
-        partition_by: str | None = None,
-        hidden: bool = True,
-    ) -> None:
-        number = max((version.number for version in self._attempted()), default=0) + 1
+    def _next_number(self) -> int:
+        return max((version.number for version in self._attempted()), default=0) + 1
+
+    def _new_folder(self, number: int, action: str, label: str | None = None, hidden: bool = True) -> str:
         parent = f"{self.path}/{_HIDDEN}" if hidden else self.path
-        folder = f"{_VERSION}={number:010d}-{action}-{label_tag(label)}-{uuid.uuid4().hex[:8]}"
-        (
-            rows.write.option("maxRecordsPerFile", batch_rows)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .parquet(f"{parent}/{folder}", partitionBy=partition_by)
-        )
+        return f"{parent}/{_VERSION}={number:010d}-{action}-{label_tag(label)}-{uuid.uuid4().hex[:16]}"
+
+    def _write(self, rows: DataFrame, action: str, label: str | None = None, partition_by: str | None = None) -> None:
+        _save(rows, self._new_folder(self._next_number(), action, label), partition_by=partition_by)
 
     def _scan(self, paths: Sequence[str], schema: StructType | str | None = None) -> DataFrame:
         if not paths:
@@ -141,35 +164,59 @@ class FolderTable(_VersionedFolder):
         self, rows: DataFrame, label: str | None = None, batch_rows: int = BATCH_ROWS
     ) -> int:
         """Add ``rows``, in files of at most ``batch_rows`` rows, and return how many were added."""
-        if self.has_label(label):
-            return 0
-        live = self._live()
-        self._require_same_columns(rows, live)
-        return self._write_counted(rows, _APPEND, label, batch_rows, any(v.is_hidden for v in live))
+        return 0 if self.has_label(label) else self.appender(rows, batch_rows)(rows, label)
+
+    def appender(self, like: DataFrame, batch_rows: int = BATCH_ROWS) -> Callable[[DataFrame, str | None], int]:
+        """Prepare once for many appends of such rows under new labels, which may then run side by side."""
+        live, number = self._live(), self._next_number()
+        if self._parts(live, BUCKET):
+            raise ValueError(f"{self.path} has buckets, so rows must be merged into it.")
+        self._require_same_columns(like, live)
+        hidden, one_at_a_time = any(version.is_hidden for version in live), Lock()
+
+        def append(rows: DataFrame, label: str | None) -> int:
+            row_count = _save_counted(rows, self._new_folder(number, APPEND, label, hidden), batch_rows)
+            if hidden:
+                with one_at_a_time:
+                    self._list_live_folders()
+            return row_count
+
+        return append
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the table, whatever rows and columns it had, and return their number."""
-        in_plain_sight = [version for version in self._live() if not version.is_hidden]
-        row_count = self._write_counted(rows, _REPLACE, None, BATCH_ROWS, hidden=True)
-        for version in in_plain_sight:
-            # A file that is not Parquet makes a plain read of these stale rows fail.
-            write_text(self.spark, f"{version.path}/REPLACED", f"See {self.path}/{LIVE_LIST}.\n")
-        return row_count
+        with self._superseding(REPLACE) as folder:
+            return _save_counted(rows, folder)
 
     def live_folders(self) -> list[str]:
         """The plain Parquet folders that make up the table now, for other tools to read."""
-        return [version.path for version in self._live()]
+        live = self._live()
+        return _latest(self._parts(live, BUCKET)) or [version.path for version in live]
+
+    def obsolete_folders(self) -> list[str]:
+        """Unfinished and replaced writes, and buckets that a later write has replaced."""
+        return super().obsolete_folders() + _superseded(self._parts(self._live(), BUCKET))
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not affect the result."""
-        return self._scan(self.live_folders()).drop(_VERSION)
+        return self._scan(self.live_folders()).drop(_VERSION, BUCKET)
 
-    def _write_counted(self, rows: DataFrame, action: str, label: str | None, batch_rows: int, hidden: bool) -> int:
-        written = Observation()
-        self._write(rows.observe(written, F.expr("count(1) AS rows")), action, label, batch_rows, hidden=hidden)
-        if hidden:
-            write_text(self.spark, f"{self.path}/{LIVE_LIST}", "".join(f"{path}\n" for path in self.live_folders()))
-        return written.get["rows"]
+    def read_tagged(self) -> DataFrame:
+        """The table with the :func:`label_tag` of the write that brought each row, as ``tag``."""
+        return self._scan(self.live_folders()).withColumn("tag", F.split(_VERSION, "-")[2]).drop(_VERSION, BUCKET)
+
+    def _list_live_folders(self) -> None:
+        write_text(self.spark, f"{self.path}/{LIVE_LIST}", "".join(f"{path}\n" for path in self.live_folders()))
+
+    @contextmanager
+    def _superseding(self, action: str) -> Iterator[str]:
+        """The folder for a write that makes earlier rows stale."""
+        in_plain_sight = [version for version in self._live() if not version.is_hidden]
+        yield self._new_folder(self._next_number(), action)
+        self._list_live_folders()
+        for version in in_plain_sight:
+            # A file that is not Parquet makes a plain read of these stale rows fail.
+            write_text(self.spark, f"{version.path}/REPLACED", f"See {self.path}/{LIVE_LIST}.\n")
 
 
 class PartitionedTable(_VersionedFolder):
@@ -182,16 +229,15 @@ class PartitionedTable(_VersionedFolder):
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Write ``rows``. Rebalancing gives small partitions one file and splits large ones."""
-        self._write(rows.hint("rebalance", self.column), _APPEND, partition_by=self.column)
+        self._write(rows.hint("rebalance", self.column), APPEND, partition_by=self.column)
 
     def live_folders(self) -> list[str]:
         """The latest folder of each partition."""
-        return self._latest(self._partitions())
+        return _latest(self._parts(self._completed(), self.column))
 
     def obsolete_folders(self) -> list[str]:
         """Unfinished writes, and partitions that a later write has replaced."""
-        partitions = self._partitions()
-        return super().obsolete_folders() + sorted(set(partitions) - set(self._latest(partitions)))
+        return super().obsolete_folders() + _superseded(self._parts(self._completed(), self.column))
 
     def read(self) -> DataFrame:
         """The table as it is now; a filter on the partition column skips whole folders."""
@@ -200,15 +246,6 @@ class PartitionedTable(_VersionedFolder):
             return self.spark.createDataFrame([], self.schema)
         return self._scan(folders, self.schema).drop(_VERSION)
 
-    def _partitions(self) -> list[str]:
-        completed = {version.path for version in self._completed()}
-        folders = self._find(f"*/{self.column}=*")
-        return [folder for folder in folders if folder.rpartition("/")[0] in completed]
-
-    @staticmethod
-    def _latest(partitions: Sequence[str]) -> list[str]:
-        return list({path.rpartition("/")[2]: path for path in partitions}.values())
-
 
 class KeyedTable(_VersionedFolder):
     """A table with one row per key, null keys being equal.
@@ -230,7 +267,7 @@ class KeyedTable(_VersionedFolder):
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must be unique by key, the table."""
-        self._write(rows, _REPLACE)
+        self._write(rows, REPLACE)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or replace ``rows``, unique by key; delete those whose ``_deleted`` is true."""
@@ -240,11 +277,11 @@ class KeyedTable(_VersionedFolder):
         live = self._live()
         self._require_same_columns(changes.drop(DELETED), live)
         if not live:
-            self._write(changes.where(f"NOT {DELETED}").drop(DELETED), _REPLACE, label)
+            self._write(changes.where(f"NOT {DELETED}").drop(DELETED), REPLACE, label)
         elif len(live) > self.max_upserts:
-            self._write(self._overlay(self.read(), changes, changes), _REPLACE, label)
+            self._write(self._overlay(self.read(), changes, changes), REPLACE, label)
         else:
-            self._write(changes, _APPEND, label)
+            self._write(changes, APPEND, label)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not affect the result."""

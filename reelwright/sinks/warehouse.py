@@ -3,6 +3,7 @@
 import logging
 import re
 import time
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -10,14 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.names import literal
-from reelwright.scratch import scratch_path
-from reelwright.sinks.batches import Batch, batch_log, cut_into_waves, written_batches
+from reelwright.scratch import scratch_path, shared_folder
+from reelwright.session import concurrent_jobs
+from reelwright.sinks.batches import Batch, StagedLoad, written_batches
+from reelwright.sinks.buckets import BucketedTable
 from reelwright.sinks.database import DatabaseTable
-from reelwright.sinks.folders import BATCH_ROWS, FolderTable, KeyedTable, PartitionedTable
+from reelwright.sinks.folders import BATCH_ROWS, FolderTable, KeyedTable, PartitionedTable, label_tag
+from reelwright.sinks.publishing import publish_buckets, publish_folder
 
 AUDIT_TABLE = "load_audit"
 PROGRESS_TABLE = "load_progress"
 
+# Each batch that is under way takes a thread of the process that submits the jobs.
+_MAX_BATCHES_AT_ONCE = 256
+
 log = logging.getLogger(__name__)
 
 
@@ -39,26 +46,32 @@ class FolderWarehouse:
     root: str
     database: str | None = None
 
-    def publish(self, name: str) -> None:
-        """Point ``<database>.<name>`` at a table that has just been replaced. No file is touched."""
-        if self.database is None:
-            return
-        spark, known_as = self.spark, f"{_checked(self.database)}.{name}"
-        (folder,) = self.table(name).live_folders()
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {literal(f'{self.root}/_catalog')}")
-        if spark.catalog.tableExists(known_as):
-            if spark.catalog.getTable(known_as).tableType != "EXTERNAL":
-                raise ValueError(f"The catalog has a table of its own called {known_as}.")
-            if spark.table(known_as).dtypes == self.table(name).read().dtypes:
-                spark.sql(f"ALTER TABLE {known_as} SET LOCATION {literal(folder)}")
-                return
-            spark.sql(f"DROP TABLE {known_as}")
-        spark.sql(f"CREATE TABLE {known_as} USING parquet LOCATION {literal(folder)}")
+    @property
+    def staging_folder(self) -> str:
+        """Where loads keep their rows until all batches are stored."""
+        return f"{self.root}/_staging"
+
+    @property
+    def batches_at_once(self) -> int:
+        """A batch is about one task's work, so the cluster takes one per core."""
+        return min(self.spark.sparkContext.defaultParallelism, _MAX_BATCHES_AT_ONCE)
+
+    def publish(self, table: FolderTable) -> None:
+        """Point ``<database>.<name>`` at a table that has just been replaced or merged into."""
+        if self.database is not None:
+            location = literal(f"{self.root}/_catalog")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_checked(self.database)} LOCATION {location}")
+            publish = publish_buckets if isinstance(table, BucketedTable) else publish_folder
+            publish(table, f"{self.database}.{table.name}")
 
     def table(self, name: str) -> FolderTable:
         """A table to append to or replace."""
         return FolderTable(self.spark, f"{self.root}/{_checked(name)}")
 
+    def bucketed_table(self, name: str, key: str) -> BucketedTable:
+        """A table to join without a shuffle, and to merge into bucket by bucket."""
+        return BucketedTable(self.spark, f"{self.root}/{_checked(name)}", key)
+
     def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         """A table to upsert into."""
         return KeyedTable(self.spark, f"{self.root}/{_checked(name)}", keys)
@@ -76,6 +89,16 @@ class DatabaseWarehouse:
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    @property
+    def staging_folder(self) -> str:
+        """Where loads keep their rows until all batches are stored."""
+        return f"{shared_folder(self.spark)}/reelwright/staging-{label_tag(self.url)}"
+
+    @property
+    def batches_at_once(self) -> int:
+        """One batch may already open as many connections as the options allow."""
+        return 1
+
     def table(self, name: str) -> DatabaseTable:
         """A table to append to or replace."""
         return DatabaseTable(self.spark, self.url, _checked(name), self.options)
@@ -131,17 +154,22 @@ def _record(warehouse: Warehouse, report: LoadReport) -> LoadReport:
 
 
 def load_progress(warehouse: Warehouse) -> DataFrame:
-    """One row per appended :class:`Batch`, with its load's ``table_name`` and ``label``."""
+    """One row per appended batch, under its load's ``table_name`` and ``label``.
+
+    It has the ``batch_no``, its ``source``, the ``rows_loaded`` from ``from_row`` up to ``to_row``, and
+    the ``seconds`` from the start of the run until it was stored.
+    """
     return warehouse.table(PROGRESS_TABLE).read()
 
 
-def _record_batches(warehouse: Warehouse, name: str, label: str | None, batches: Sequence[Batch]) -> None:
-    load = F.lit(name).alias("table_name"), F.lit(label).cast("string").alias("label")
-    entries = batch_log(warehouse.spark, batches).select(*load, "*")
-    first = min((batch.batch_no for batch in batches), default=0)
-    warehouse.table(PROGRESS_TABLE).append(entries, None if label is None else f"{name}/{label}/{first}")
-    for batch in batches:
-        log.info("%s: rows %d to %d stored after %.1f s", name, batch.from_row, batch.to_row, batch.seconds)
+def _progress_entry(spark: SparkSession, name: str, label: str | None, batch: Batch, seconds: float) -> DataFrame:
+    return spark.sql(
+        "SELECT :name AS table_name, string(:label) AS label, bigint(:batch_no) AS batch_no,"
+        " string(:source) AS source, bigint(:size) AS rows_loaded, bigint(:from_row) AS from_row,"
+        " bigint(:to_row) AS to_row, double(:seconds) AS seconds",
+        {key: getattr(batch, key) for key in ("batch_no", "source", "size", "from_row", "to_row")}
+        | {"name": name, "label": label, "seconds": seconds},
+    )
 
 
 def write_replace(rows: DataFrame, warehouse: Warehouse, name: str) -> LoadReport:
@@ -149,10 +177,24 @@ def write_replace(rows: DataFrame, warehouse: Warehouse, name: str) -> LoadRepor
     started = time.time()
     loaded = warehouse.table(name).replace(rows)
     if isinstance(warehouse, FolderWarehouse):
-        warehouse.publish(name)
+        warehouse.publish(warehouse.table(name))
     return _record(warehouse, LoadReport(name, "replace", None, loaded, time.time() - started))
 
 
+def write_buckets(rows: DataFrame, warehouse: FolderWarehouse, table: BucketedTable, bucket_count: int) -> LoadReport:
+    """Replace a table with ``rows`` in so many buckets, publish it, and record the load."""
+    started, loaded = time.time(), table.replace_all(rows, bucket_count)
+    warehouse.publish(table)
+    return _record(warehouse, LoadReport(table.name, "replace", None, loaded, time.time() - started))
+
+
+def write_merge(ids: DataFrame, rows: DataFrame, warehouse: FolderWarehouse, table: BucketedTable) -> LoadReport:
+    """Put ``rows`` in place of those with ``ids``, publish the table, and record the rows that were rewritten."""
+    started, written = time.time(), table.merge(ids, rows)
+    warehouse.publish(table)
+    return _record(warehouse, LoadReport(table.name, "merge", None, written, time.time() - started))
+
+
 def is_loaded(warehouse: Warehouse, name: str, label: str | None) -> bool:
     """Whether a load with this label has been completed and recorded."""
     found = label is not None and warehouse.table(AUDIT_TABLE).has_label(f"{name}/{label}")
@@ -161,36 +203,60 @@ def is_loaded(warehouse: Warehouse, name: str, label: str | None) -> bool:
     return found
 
 
-def append_in_waves(
+def append_in_batches(
     rows: DataFrame,
     warehouse: Warehouse,
     name: str,
     label: str | None = None,
     batch_rows: int = BATCH_ROWS,
-    wave_batches: int = 32,
     source: str | None = None,
+    at_once: int | None = None,
 ) -> LoadReport:
-    """Append ``rows`` batch by batch, and log and record each batch as soon as it is stored.
+    """Append ``rows`` as concurrent jobs that each commit, count, log and record one batch.
 
-    ``wave_batches`` are written side by side and committed together; give a large cluster more. The
-    column ``source``, if any, names each row's file: it is not stored, and no batch spans two files.
-    A load with a ``label`` that stopped can be run again with the same rows and sizes. It then adds
-    only the missing waves, and the report counts only those.
+    The column ``source``, if any, names each row's file: it is not stored, and no batch spans two files.
+    ``at_once`` batches are under way at a time, by default as many as the warehouse takes.
+
+    A load with a ``label`` that stops keeps its staged rows. Running it again goes on with those, adds
+    only the missing batches, and reports only their rows.
     """
-    started, table = time.time(), warehouse.table(name)
+    started, spark = time.time(), warehouse.spark
     if is_loaded(warehouse, name, label):
         return LoadReport(name, "append", label, 0, time.time() - started)
+    table, progress = warehouse.table(name), warehouse.table(PROGRESS_TABLE)
+    load_tag = uuid.uuid4().hex if label is None else label_tag(f"{name}/{label}")
+    staged = StagedLoad(rows, source, batch_rows, f"{warehouse.staging_folder}/{load_tag}")
+
+    def label_of(batch: Batch) -> str | None:
+        return None if label is None else f"{name}/{label}/{batch.batch_no}"
+
+    is_cut_anew = label is not None and not staged.is_resumed
+    if is_cut_anew and {table.has_label(label_of(batch)) for batch in staged.batches()} == {True, False}:
+        staged.discard()
+        raise RuntimeError(f"{name} holds a part of {label!r}, but the staged rows that tell which part are gone.")
+
+    no_rows = (rows if source is None else rows.drop(source)).limit(0)
+    no_entries = _progress_entry(spark, name, label, Batch(0, None, 0, 0, [], 0, 0), 0).limit(0)
+    append_rows, append_entry = table.appender(no_rows, batch_rows), progress.appender(no_entries)
+
+    def store(batch: Batch) -> tuple[int, int]:
+        is_new = not table.has_label(label_of(batch))
+        if is_new and (counted := append_rows(staged.rows_of(batch), label_of(batch))) != batch.size:
+            raise RuntimeError(f"Batch {batch.batch_no} of {name} stored {counted} of its {batch.size} rows.")
+        if is_new or not progress.has_label(label_of(batch)):
+            seconds = time.time() - started
+            log.info("%s: rows %d to %d stored after %.1f s", name, batch.from_row, batch.to_row, seconds)
+            append_entry(_progress_entry(spark, name, label, batch, seconds), label_of(batch))
+        return batch.size, batch.size * is_new
+
     added = total = 0
-    for number, (wave, batches) in enumerate(cut_into_waves(rows, source, batch_rows, wave_batches)):
-        wave_label = None if label is None else f"{label}/wave {number}"
-        planned = sum(batch.rows_loaded for batch in batches)
-        if not table.has_label(wave_label):
-            if table.append(wave, wave_label, batch_rows) != planned:
-                raise RuntimeError(f"Wave {number} of {name} did not store its {planned} rows.")
-            added += planned
-        total += planned
-        _record_batches(warehouse, name, label, [b._replace(seconds=time.time() - started) for b in batches])
+    for size, new in concurrent_jobs(spark, store, staged.batches(), at_once or warehouse.batches_at_once):
+        added, total = added + new, total + size
+    if not total:
+        append_rows(no_rows, None)
+        append_entry(no_entries, None)
     report = _record(warehouse, LoadReport(name, "append", label, total, time.time() - started))
+    staged.discard()
     return replace(report, rows_loaded=added)
 
 
@@ -204,18 +270,20 @@ def write_append(
     """Append ``rows`` in bounded batches, and record the load and each of its batches.
 
     A database takes one transaction per batch. A folder takes all batches side by side, as the files
-    of one write without a shuffle; :func:`append_in_waves` reports sooner but sorts the rows first.
+    of one write without a shuffle; :func:`append_in_batches` reports sooner but copies the rows first.
     A ``label`` is loaded and recorded only once, even if a run stopped between the two, and the report
     counts the rows that this call added.
     """
     if isinstance(warehouse, DatabaseWarehouse):
-        return append_in_waves(rows, warehouse, name, label, batch_rows, wave_batches=1)
+        return append_in_batches(rows, warehouse, name, label, batch_rows)
     started, table = time.time(), warehouse.table(name)
     if is_loaded(warehouse, name, label):
         return LoadReport(name, "append", label, 0, time.time() - started)
     added = table.append(rows, label, batch_rows)
-    batches = written_batches(warehouse.spark, table.folder_of(label), started)
-    _record_batches(warehouse, name, label, batches)
-    total = sum(batch.rows_loaded for batch in batches)
+    folder = table.folder_of(label)
+    load = F.lit(name).alias("table_name"), F.lit(label).cast("string").alias("label")
+    entries = written_batches(warehouse.spark, folder, started).select(*load, "*")
+    warehouse.table(PROGRESS_TABLE).append(entries, None if label is None else f"{name}/{label}")
+    total = added or warehouse.spark.read.parquet(folder).count()
     report = _record(warehouse, LoadReport(name, "append", label, total, time.time() - started))
     return replace(report, rows_loaded=added)

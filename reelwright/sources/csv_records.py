@@ -1,7 +1,8 @@
 """Headered CSV, bound to columns by name because exports do not keep their column order."""
 
 import operator
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from reelwright.functions.conversions import INTEGER, PLAIN_DECIMAL
 from reelwright.functions.names import literals, quoted
+from reelwright.operators.joins import lookup_join
+from reelwright.scratch import materialize
+from reelwright.sources.large_files import BLOCK_BYTES, CutFiles, cut_files
+from reelwright.sources.record_bounds import CSV
 from reelwright.sources.text_files import file_position
 
 OK = "ok"
@@ -17,32 +22,86 @@ OK = "ok"
 # A record runs to the next line end outside quotes. Possessive loops keep the regex engine from
 # recursing, so the length of a field has no limit.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
-_FIELD_AND_COMMA = r'((?:[^",]++|"[^"]*+")*+),'
+_FIELD_AND_COMMA = r'((?:"[^"]*+")*+[^,]*+),'
 _QUOTING = r'^"|"\z|"(")'
 _LINE_SYNTAX = {"bigint": INTEGER, "double": PLAIN_DECIMAL}
 
+# Spark's parser gives NUL and U+FFFF meanings of its own, so they pass it as texts that no data can foresee.
+_STAND_INS = {character: uuid.uuid4().hex for character in "\0\uffff"}
 
-def read_csv(spark: SparkSession, path: str, schema: str, multi_line: bool = False) -> DataFrame:
-    """Read files that share one header into ``pos`` and the columns of ``schema``, found by name.
 
-    ``multi_line`` allows line breaks in quoted fields, at the price of one task per file. If all
-    columns are text, torn records are padded with nulls for later cleaning; with typed columns, a
-    line that does not fit fails the job. So does a missing column or a differing header.
-    """
-    wanted = StructType.fromDDL(schema)
-    all_text = all(field.dataType == StringType() for field in wanted)
-    reader = spark.read.options(header=True, escape='"', multiLine=multi_line, enforceSchema=False)
-    header = reader.csv(path).columns
+def _bind_header(header: Sequence[str], schema: str | None, path: str) -> tuple[StructType, StructType]:
+    """The wanted columns, and all columns in the order of the header."""
+    as_text = StructType([StructField(name, StringType()) for name in header])
+    wanted = as_text if schema is None else StructType.fromDDL(schema)
     missing = [name for name in wanted.names if name not in header]
     if missing:
         raise ValueError(f"The header of {path} lacks the columns {missing}.")
-    in_file_order = StructType(
-        [wanted[name] if name in wanted.names else StructField(name, StringType()) for name in header]
-    )
-    rows = reader.csv(path, in_file_order, mode="PERMISSIVE" if all_text else "FAILFAST")
+    return wanted, StructType([wanted[field.name] if field.name in wanted.names else field for field in as_text])
+
+
+def _parser_options(schema: StructType) -> dict[str, str]:
+    return {"escape": '"', "mode": "PERMISSIVE" if all(f.dataType == StringType() for f in schema) else "FAILFAST"}
+
+
+def read_csv(spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = False) -> DataFrame:
+    """Read files that share one header into ``pos`` and the columns of ``schema``, found by name.
+
+    Without a schema, all columns are read as text. ``multi_line`` allows line breaks in quoted fields,
+    through :func:`read_numbered_csv`. If all columns are text, torn records are padded with nulls for
+    later cleaning; with typed columns, a line that does not fit fails the job. So does a missing column
+    or a differing header.
+    """
+    if multi_line:
+        records = read_numbered_csv(spark, path, schema)
+        return records.selectExpr("format_string('%s#%019d', file_id, record_no) AS pos", "record.*")
+    wanted, in_file_order = _bind_header(spark.read.csv(path, header=True, escape='"').columns, schema, path)
+    rows = spark.read.csv(path, in_file_order, header=True, enforceSchema=False, **_parser_options(wanted))
     return rows.select(file_position().alias("pos"), *map(quoted, wanted.names))
 
 
+def _trimmed_records(cut: CutFiles, first: int | None = None) -> DataFrame:
+    """``source_text`` without its line end and the empty lines after it. The header's ``record_no`` is 0."""
+    return cut.records(first).select(
+        "file_id", F.expr("record_no - 1 AS record_no"), F.rtrim("text", F.lit("\r\n")).alias("source_text")
+    )
+
+
+def _replaced(text: Column, pairs: Iterable[tuple[str, str]]) -> Column:
+    return reduce(lambda changed, pair: F.replace(changed, *map(F.lit, pair)), pairs, text)
+
+
+def read_numbered_csv(
+    spark: SparkSession, path: str, schema: str | None = None, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """Read multi-line CSV files of any size: ``file_id``, ``record_no`` from 1 and the struct ``record``.
+
+    Many tasks share one file, as :mod:`reelwright.sources.large_files` describes, and Spark's parser
+    splits each record. Lines end in LF or CRLF, and empty ones are skipped. A file that stops inside a
+    quoted field is an error; otherwise the rules are those of :func:`read_csv`.
+    """
+    cut = cut_files(spark, path, CSV, block_bytes)
+    if broken := cut.states.where("NOT is_whole").first():
+        raise ValueError(f"{broken.file_id} stops inside a quoted field.")
+    headers = _trimmed_records(cut, first=1).select(_fields(F.col("source_text"))).distinct().take(2)
+    if len(headers) != 1:
+        raise ValueError(f"The files of {path} do not have one and the same header.")
+    header = [name or f"_c{place}" for place, name in enumerate(headers[0][0])]
+    wanted, in_file_order = _bind_header(header, schema, path)
+
+    by_place = ", ".join(f"_{place} {field.dataType.simpleString()}" for place, field in enumerate(in_file_order))
+    parsed = F.from_csv(_replaced(F.col("source_text"), _STAND_INS.items()), by_place, _parser_options(wanted))
+    originals = [(stand_in, character) for character, stand_in in _STAND_INS.items()]
+
+    def cell(field: StructField) -> Column:
+        value = F.col(f"record._{header.index(field.name)}")
+        return (_replaced(value, originals) if field.dataType == StringType() else value).alias(field.name)
+
+    records = _trimmed_records(cut).where("record_no > 0").select("file_id", "record_no", parsed.alias("record"))
+    # Filters are not pushed through a generator, so the parse is not copied into each of them.
+    return records.withColumn("record", F.explode(F.array("record"))).withColumn("record", F.struct(*map(cell, wanted)))
+
+
 def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.regexp_replace(field, _QUOTING, "$1")).otherwise(field)
 
@@ -53,6 +112,25 @@ def _fields(record: Column) -> Column:
     return F.transform(written, _unquoted)
 
 
+def _with_layout(files: DataFrame, header: Column, columns: Sequence[str]) -> DataFrame:
+    """Add the ``width`` of each file's header, and the ``places`` of ``columns`` in it."""
+    places = f"transform(array({literals(columns)}), name -> int(array_position(header, name)) - 1)"
+    layout = {"width": F.size("header"), "places": F.expr(places)}
+    return files.withColumn("header", _fields(header)).withColumns(layout).drop("header")
+
+
+def _bound(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    fields = records.withColumn("texts", _fields(F.col("source_text")))
+    values = F.expr("transform(places, place -> nullif(get(texts, place), ''))")
+    return fields.withColumn("bound", values).selectExpr(
+        "file_id",
+        "record_no",
+        "size(texts) = width AS well_formed",
+        *(f"bound[{index}] AS {quoted(column)}" for index, column in enumerate(columns)),
+        "if(size(texts) = width, NULL, source_text) AS source_text",
+    )
+
+
 def split_csv_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Split each ``file_text`` into records, binding ``columns`` by that file's own header.
 
@@ -60,25 +138,35 @@ def split_csv_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``file_id``, ``record_no`` from 1, ``well_formed`` (as many fields as the header), the text
     columns, null where empty or missing, and the ``source_text`` of a malformed record.
     """
-    header = _fields(F.regexp_extract("file_text", _RECORD, 0))
-    places = f"transform(array({literals(columns)}), name -> int(array_position(header, name)) - 1)"
     each_record = F.posexplode(F.regexp_extract_all("file_text", F.lit(_RECORD), 0))
     records = (
-        files.withColumn("header", header)
-        .withColumns({"width": F.size("header"), "places": F.expr(places)})
+        _with_layout(files, F.regexp_extract("file_text", _RECORD, 0), columns)
         .select("file_id", "width", "places", each_record.alias("record_no", "source_text"))
         .where("record_no > 0")
     )
     # Files differ widely in size, so spread their records before the costlier split into fields.
-    fields = records.hint("rebalance").withColumn("texts", _fields(F.col("source_text")))
-    values = F.expr("transform(places, place -> nullif(get(texts, place), ''))")
-    return fields.withColumn("bound", values).selectExpr(
-        "file_id",
-        "record_no",
-        "size(texts) = width AS well_formed",
-        *(f"bound[{index}] AS {quoted(column)}" for index, column in enumerate(columns)),
-        "if(size(texts) = width, NULL, source_text) AS source_text",
-    )
+    return _bound(records.hint("rebalance"), columns)
+
+
+def read_csv_files(spark: SparkSession, path: str, columns: Sequence[str], block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Read CSV files of any size in parallel, with the result of :func:`split_csv_files`.
+
+    A file that stops inside a quoted field gives one malformed record, numbered 0, with its opening.
+    """
+    cut = cut_files(spark, path, CSV, block_bytes)
+    headers = _with_layout(_trimmed_records(cut, first=1), F.col("source_text"), columns)
+    layouts = materialize(headers.select("file_id", "width", "places"))
+    records = _bound(lookup_join(_trimmed_records(cut).where("record_no > 0"), layouts, "file_id"), columns)
+    broken = cut.files().where("NOT is_whole").toDF("file_id", "well_formed", "source_text")
+    return records.unionByName(broken.withColumn("record_no", F.lit(0)), allowMissingColumns=True)
+
+
+def number_line_texts(lines: DataFrame, header: Sequence[str]) -> DataFrame:
+    """The fields of each ``line_text`` that has as many as the ``header`` and is not it, unpadded and unquoted."""
+    line = F.regexp_replace("line_text", r"\r\z", "")
+    fields = lines.where(line != ",".join(header)).select(F.split(line, ",").alias("texts"))
+    unquoted = (F.regexp_replace(F.trim(F.get("texts", at)), r'(?s)^"(.*)"\z', "$1") for at in range(len(header)))
+    return fields.where(F.size("texts") == len(header)).select(*unquoted).toDF(*header)
 
 
 def parse_number_lines(lines: DataFrame, fields: Mapping[str, tuple[str, str]]) -> DataFrame:

@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.names import named
+from reelwright.operators.joins import lookup_join
 from reelwright.operators.records import FIELDS, FIELDS_TYPE
-from reelwright.sources.text_files import read_whole_files
+from reelwright.scratch import materialize
+from reelwright.sources.large_files import BLOCK_BYTES, cut_files
+from reelwright.sources.record_bounds import JSON_ARRAY
 
 RECORD, NOT_OBJECT, BAD_FILE = "record", "not_object", "bad_file"
 
@@ -45,6 +48,18 @@ def _parse_arrays(files: DataFrame) -> DataFrame:
     return listed.withColumn("elements", _if_used_up(first, second))
 
 
+def _with_status(elements: DataFrame, *keep: str) -> DataFrame:
+    """Turn each ``element`` into ``status``, ``fields`` and, unless it is an object, its ``source_text``."""
+    return elements.withColumn(FIELDS, F.col("element").try_cast(FIELDS_TYPE)).select(
+        "file_id",
+        "element_no",
+        F.when(F.isnull(FIELDS), NOT_OBJECT).otherwise(RECORD).alias("status"),
+        FIELDS,
+        F.when(F.isnull(FIELDS), F.to_json("element")).alias("source_text"),
+        *keep,
+    )
+
+
 def split_json_arrays(files: DataFrame) -> DataFrame:
     """Split each ``file_text`` into a record frame: ``file_id``, ``element_no`` and ``status``.
 
@@ -56,20 +71,34 @@ def split_json_arrays(files: DataFrame) -> DataFrame:
         F.when(F.isnull("elements"), F.col("file_text")).alias("bad_text"),
         F.posexplode_outer("elements").alias("index", "element"),
     )
-    status = F.when(F.isnull("index"), BAD_FILE).when(F.isnull(FIELDS), NOT_OBJECT).otherwise(RECORD)
-    return elements.withColumn(FIELDS, F.col("element").try_cast(FIELDS_TYPE)).select(
-        "file_id",
-        F.expr("coalesce(index + 1, 0) AS element_no"),
-        status.alias("status"),
-        FIELDS,
-        F.when(F.isnull(FIELDS), F.nvl(F.to_json("element"), "bad_text")).alias("source_text"),
-    )
+    numbered = _with_status(elements.withColumn("element_no", F.expr("coalesce(index + 1, 0)")), "bad_text")
+    status = F.when(F.col("element_no") == 0, BAD_FILE).otherwise(F.col("status"))
+    return numbered.withColumns({"status": status, "source_text": F.nvl("source_text", "bad_text")}).drop("bad_text")
 
 
-def read_json_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file or folder of JSON arrays, as :func:`split_json_arrays` describes.
+def read_json_records(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Read a file or folder of JSON arrays of any size, with the result of :func:`split_json_arrays`.
 
-    An array cannot be split, so one task parses each file. Large scrapes should come as many files
-    or as JSON Lines.
+    Many tasks share one file, as :mod:`reelwright.sources.large_files` describes. Its ``file_id`` is
+    its path. A fault anywhere in it makes it a bad file, whose ``source_text`` is only its opening.
     """
-    return split_json_arrays(read_whole_files(spark, path))
+    cut = cut_files(spark, path, JSON_ARRAY, block_bytes)
+    # The first and last elements bring the file's own brackets, which are thus checked as well.
+    alone = F.expr("concat(if(record_no = 1, '', '['), text, if(is_last, '', ']'))")
+    parsed = _parse_arrays(cut.records().withColumn("file_text", alone)).selectExpr(
+        "file_id",
+        "record_no AS element_no",
+        "get(elements, 0) AS element",
+        "array_size(elements) <=> 1 OR (array_size(elements) <=> 0 AND record_no = 1 AND is_last) AS is_sound",
+    )
+    elements = materialize(_with_status(parsed.where("element IS NOT NULL OR NOT is_sound"), "is_sound"))
+    faulty = elements.where("NOT is_sound").select("file_id", "is_sound").distinct()
+    bad_files = materialize(
+        cut.files()
+        .join(faulty, "file_id", "left")
+        .where("NOT is_whole OR NOT is_sound")
+        .selectExpr("file_id", "0L AS element_no", f"'{BAD_FILE}' AS status", "opening AS source_text")
+    )
+    cut.release()
+    kept = lookup_join(elements.drop("is_sound"), bad_files, "file_id", "anti")
+    return kept.unionByName(bad_files, allowMissingColumns=True)

@@ -9,7 +9,7 @@ from reelwright.operators.records import FIELDS
 from reelwright.sources import schemas
 from reelwright.sources.csv_records import read_csv
 from reelwright.sources.json_records import BAD_FILE, parse_records, read_json_records
-from reelwright.sources.text_files import file_position, read_numbered_lines, read_whole_files
+from reelwright.sources.text_files import Files, file_position
 
 INFOBOX_FORMATS = ("json", "jsonl", "parquet")
 TABLE_FORMATS = ("csv", "parquet")
@@ -43,7 +43,7 @@ class SourceLocations:
         if self.infobox_format == "json":
             problem = F.raise_error(F.format_string("%s is not one complete JSON array", "file_id"))
             return read_json_records(spark, self.infoboxes).select(
-                F.format_string("%s#%010d", "file_id", "element_no").alias("pos"),
+                F.format_string("%s#%019d", "file_id", "element_no").alias("pos"),
                 F.when(F.col("status") == BAD_FILE, problem).otherwise(F.col(FIELDS)).alias(FIELDS),
             )
         if self.infobox_format == "jsonl":
@@ -68,14 +68,8 @@ class SourceLocations:
 
 @dataclass(frozen=True)
 class RawFiles:
-    """A delivery as unparsed text: whole scrape and catalog files, and the numbered lines of rating files."""
+    """A delivery as unparsed text: scrape and catalog files, and the numbered lines of rating files."""
 
-    infoboxes: DataFrame
-    catalog: DataFrame
+    infoboxes: Files
+    catalog: Files
     rating_lines: DataFrame
-
-    @classmethod
-    def in_folders(cls, spark: SparkSession, infoboxes: str, catalog: str, ratings: str) -> "RawFiles":
-        """The files of three folders, each identified by its path."""
-        whole_files = (read_whole_files(spark, folder) for folder in (infoboxes, catalog))
-        return cls(*whole_files, read_numbered_lines(spark, ratings))

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# The path of files of any size, or small ones that are kept in a table as ``file_id`` and ``file_text``.
+Files = str | DataFrame
+
 _FILE = "_metadata.file_path"
 _SPLIT_START = "_metadata.file_block_start"
 
@@ -12,12 +15,6 @@ def file_position() -> Column:
     return F.format_string("%s#%015d-%019d", _FILE, _SPLIT_START, F.monotonically_increasing_id())
 
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per non-empty file: its path as ``file_id``, and ``file_text``."""
-    files = spark.read.text(path, wholetext=True)
-    return files.selectExpr(f"{_FILE} AS file_id", "value AS file_text")
-
-
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line: the path as ``file_id``, ``line_no`` from 1, and ``line_text``.
 

@@ -17,6 +17,7 @@ from reelwright.sinks.folders import DELETED, FolderTable, KeyedTable
 from reelwright.sinks.merges import accumulate
 from reelwright.sinks.warehouse import FolderWarehouse, Warehouse, write_append
 from reelwright.sources.schemas import RATING_COLUMNS
+from reelwright.streaming.progress import ProgressLog
 from reelwright.streaming.runner import Schedule, run_aggregate, run_batches
 
 DELIVERED_RATINGS = "delivered_ratings"
@@ -59,6 +60,21 @@ def incremental_append(
     run_batches(stream, lambda batch, label: write_append(batch, warehouse, table, label), schedule)
 
 
+def append_with_progress(
+    stream: DataFrame, warehouse: FolderWarehouse, schedule: Schedule, table: str = DELIVERED_RATINGS
+) -> None:
+    """Append every batch exactly once, and keep the stream's own account of it in the progress table."""
+    target, progress = warehouse.table(table), ProgressLog(warehouse, schedule.checkpoint)
+    if not target.exists():
+        target.append(warehouse.spark.createDataFrame([], stream.schema).limit(0))
+
+    def write(batch: DataFrame, label: str) -> None:
+        # Spark reports the rows that are read, so a batch that is already stored must be read all the same.
+        progress.enter(label, batch.count() if target.has_label(label) else target.append(batch, label))
+
+    run_batches(stream, write, schedule, "append", progress.report)
+
+
 def count_half_stars(stream: DataFrame, warehouse: FolderWarehouse, schedule: Schedule) -> None:
     """After each batch, store the new counts of the films it touched."""
     run_aggregate(half_star_counts(stream), rating_counts_table(warehouse), schedule)

@@ -1,19 +1,25 @@
 """Read a folder as a stream, and hand over each batch under a label that survives restarts."""
 
+import json
 import math
 from collections.abc import Callable
 from concurrent.futures import Future
 from dataclasses import dataclass
+from threading import Lock
+from typing import Any
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructType
 
 from reelwright.filesystem import matching_paths
+from reelwright.functions.names import named
 from reelwright.scratch import scratch_path
 from reelwright.sinks.folders import BATCH_ROWS, KeyedTable
 
 _MIN_ROWS_PER_TASK = 50_000
+_REPORT_SECONDS = 5
 
 
 @dataclass(frozen=True)
@@ -76,39 +82,73 @@ def replay(history: DataFrame, file_format: str = "parquet", batches: int = 3) -
     return read_inbox(spark, inbox, history.schema, file_format, _share(files, batches))
 
 
+def replay_files(history: DataFrame, file_column: str, batches: int = 3) -> DataFrame:
+    """Stream stored rows as the files in which they came, one per value of a column, in at least ``batches``."""
+    spark = history.sparkSession
+    inbox = scratch_path(spark, "inbox")
+    history.withColumn("_file", named(file_column)).repartition("_file").write.parquet(inbox, partitionBy="_file")
+    files = len(matching_paths(spark, f"{inbox}/*/part-*"))
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": _share(files, batches)}
+    return spark.readStream.schema(history.schema).options(**options).parquet(inbox)
+
+
+class _Reports:
+    """Hands Spark's report on each finished batch of a query to a function, once and in order."""
+
+    def __init__(self, receive: Callable[[dict[str, Any]], object] | None) -> None:
+        self._receive, self._lock, self._latest = receive, Lock(), -1
+
+    def catch_up(self, query: StreamingQuery) -> None:
+        if self._receive is None:
+            return
+        with self._lock:
+            for progress in query.recentProgress:
+                # A trigger that finds nothing new is reported too, but adds no batch.
+                if progress.batchId > self._latest and "addBatch" in progress.durationMs:
+                    self._receive(json.loads(progress.json))
+                    self._latest = progress.batchId
+
+
 def run_batches(
     stream: DataFrame,
     write_batch: Callable[[DataFrame, str], object],
     schedule: Schedule,
     output_mode: str = "append",
+    on_progress: Callable[[dict[str, Any]], object] | None = None,
 ) -> None:
     """Call ``write_batch`` with each batch and its label until the schedule ends the run.
 
     After a crash, Spark repeats the last batch if it is not sure that it was written. The label is
     the same then, so tables that take a label only once hold every batch exactly once.
+
+    ``on_progress`` gets Spark's report on each batch within seconds, and before the next one is written.
     """
-    stream_id: Future[str] = Future()
+    started: Future[StreamingQuery] = Future()
+    reports = _Reports(on_progress)
     allowed = math.inf if schedule.max_batches is None else schedule.max_batches
     offered = 0
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         nonlocal offered
+        reports.catch_up(started.result())
         offered += 1
         if offered > allowed:
             raise InterruptedError(f"Stopping as planned after {allowed} batches.")
-        write_batch(batch, f"{stream_id.result()}/{batch_id}")
+        write_batch(batch, f"{started.result().id}/{batch_id}")
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
     query = writer.start(checkpointLocation=schedule.checkpoint)
-    stream_id.set_result(query.id)
+    started.set_result(query)
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(_REPORT_SECONDS):
+            reports.catch_up(query)
     except StreamingQueryException:
         if offered <= allowed:
             raise
     finally:
         query.stop()
+        reports.catch_up(query)
 
 
 def run_aggregate(totals: DataFrame, table: KeyedTable, schedule: Schedule) -> None:

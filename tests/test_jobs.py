@@ -11,7 +11,6 @@ from reelwright.plans.movies import build_movies, movies_with_ratings
 from reelwright.queries.inputs import read_films, read_records
 from reelwright.queries.loads import files_to_warehouse
 from reelwright.queries.updates import update_warehouse
-from reelwright.sinks.folders import FolderTable
 from reelwright.sources.locations import SourceLocations
 from reelwright.sources.tables import read_table
 from tests.support import (
@@ -113,7 +112,7 @@ def test_a_refresh_that_is_stopped_and_repeated_equals_a_rebuild(spark, awkward,
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(FolderTable, "replace", stop)
+        patch.setattr(updates, "write_merge", stop)
         updates.apply_catalog_feed(feed, warehouse)
     for _ in range(2):
         updates.apply_catalog_feed(feed, warehouse)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrameWriter
 from reelwright.sinks.folders import LIVE_LIST, KeyedTable
 from reelwright.sinks.warehouse import (
     AUDIT_TABLE,
-    append_in_waves,
     load_progress,
     open_warehouse,
     scratch_warehouse,
@@ -41,7 +40,7 @@ def stopping_before(target, name, appends=0):
     append = kind.append
 
     def append_or_stop(table, *args):
-        made.append(getattr(table, "name", None) or table.path.rpartition("/")[2])
+        made.append(table.name)
         if made.count(name) > appends:
             raise InterruptedError
         return append(table, *args)
@@ -117,18 +116,6 @@ def test_a_large_append_reports_batches_that_add_up(spark, warehouse):
     ]
 
 
-def test_waves_are_reported_as_they_are_stored_and_a_stopped_load_resumes(spark, target):
-    log = spark.range(35).selectExpr("id % 20 AS mark", "if(id < 25, 'April', 'May') AS file")
-    sizes = {"batch_rows": 10, "wave_batches": 2, "source": "file"}
-    with stopping_before(target, "marks", appends=1):
-        append_in_waves(log, target, "marks", "spring", **sizes)
-    assert progress(target) == [(1, "April", 10, 0, 10), (2, "April", 10, 10, 20)]
-    assert append_in_waves(log.repartition(3), target, "marks", "spring", **sizes).rows_loaded == 15
-    assert progress(target)[2:] == [(3, "April", 5, 20, 25), (4, "May", 10, 25, 35)]
-    assert rows(target.table("marks").read()) == rows(log.drop("file"))
-    assert audit(target) == [("marks", "append", "spring", 35)]
-
-
 def test_a_plain_read_never_shows_replaced_rows(spark, warehouse):
     films, marks = warehouse.table("films"), warehouse.table("marks")
     for write in (films.replace, films.replace, marks.append, marks.append):

@@ -16,7 +16,7 @@ from reelwright.jobs import ingest
 from reelwright.session import changed_settings
 from reelwright.sources.csv_records import read_csv, split_csv_files
 from reelwright.sources.json_records import parse_records, read_json_records, split_json_arrays
-from reelwright.sources.text_files import read_numbered_lines, read_whole_files
+from reelwright.sources.text_files import read_numbered_lines
 from tests.support import raw_frame, rows
 
 
@@ -63,7 +63,7 @@ def test_only_one_whole_standard_json_value_is_read(spark):
 
 def test_stored_records_come_back_exactly(spark, folder, warehouse):
     records = [{"a": "1", "A": 1, "b ": ["é"], "c": None, "d": [], "e": '["é"]'}, {}]
-    files = read_whole_files(spark, folder(good=json.dumps(records), bad="{"))
+    files = folder(good=json.dumps(records), bad="{")
     for _ in range(2):
         ingest.ingest_infobox_files(files, warehouse, label="first delivery")
     stored = warehouse.table(ingest.INFOBOX_RECORDS).read().orderBy("element_no")
@@ -99,7 +99,7 @@ def test_written_csv_records_are_read_back(spark, records, line_end):
 
 def test_each_catalog_file_is_read_by_its_own_header(spark, folder, warehouse):
     path = folder(a="id,title\n1,One\n", b="title,status,id\nTwo,new,2\nThree\n")
-    ingest.ingest_catalog_files(read_whole_files(spark, path), warehouse)
+    ingest.ingest_catalog_files(path, warehouse)
     stored = warehouse.table(ingest.CATALOG_RECORDS).read()
     assert rows(stored.select("id", "title", "adult")) == [("1", "One", None), ("2", "Two", None)]
     quarantine = by_name(warehouse.table(ingest.CATALOG_FILE_QUARANTINE).read())
