@@ -51,14 +51,9 @@ def _numbered(few_rows: DataFrame, order_by: str, first_row_no: int) -> DataFram
     )
 
 
-def slice_rows(df: DataFrame, order_by: str, start: int, stop: int) -> DataFrame:
-    """Preview the rows from ``start`` up to but excluding ``stop``, with zero-based ``row_no``."""
-    return _numbered(_one_wave(df).orderBy(named(order_by)).limit(stop).offset(start), order_by, start)
-
-
 def head(df: DataFrame, order_by: str, n: int = 5) -> DataFrame:
     """Preview the first ``n`` rows, with zero-based ``row_no``."""
-    return slice_rows(df, order_by, 0, n)
+    return _numbered(_one_wave(df).orderBy(named(order_by)).limit(n), order_by, 0)
 
 
 def tail(df: DataFrame, order_by: str, n: int = 5) -> DataFrame:
@@ -77,6 +72,23 @@ def _ordered_ranges(df: DataFrame, order_by: Ordering, by: Sequence[str]) -> Dat
     )
 
 
+def slice_rows(df: DataFrame, order_by: str, start: int, stop: int) -> DataFrame:
+    """The rows from ``start`` up to but excluding ``stop`` by a unique column, with zero-based ``row_no``.
+
+    The counts of ordered ranges tell which of them hold the slice. Only those are read again and sorted,
+    each in a task of its own, so no task gets the rows before a far slice or all of a long one.
+    """
+    ranges = _ordered_ranges(df, [named(order_by)], ())
+    through = F.sum("count").over(Window.partitionBy("_group").orderBy("_range"))
+    spans = ranges.groupBy("_group", "_range").count().select("_range", through - F.col("count"), through)
+    overlapping = spans.toDF("number", "first", "stop").where(f"first < {stop} AND stop > {start}")
+    firsts = dict(overlapping.drop("stop").collect()) or {-1: 0}
+    first = F.create_map(*(F.lit(n).cast("bigint") for entry in firsts.items() for n in entry))[F.col("_range")]
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(named(order_by)))
+    numbered = ranges.where(F.col("_range").isin(*firsts)).select((first + within - 1).alias("row_no"), "*")
+    return numbered.where(f"row_no >= {start} AND row_no < {stop}").drop("_group", "_range")
+
+
 def next_value(df: DataFrame, column: str, order_by: Ordering, into: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``into``: ``column`` in the group's next row, null in its last, however large the group is.
 

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.conversions import convert
+from reelwright.functions.times import utc_time
 from reelwright.operators.casting import all_convert, cast_date, cast_failures, cast_lenient, cast_strict, to_flag
 from reelwright.operators.filters import keep_equal_and_drop
 from reelwright.operators.ordering import dedup_first, next_value, rank_rows
+from reelwright.operators.temporal import as_of_join
 from reelwright.scratch import materialize
 from reelwright.sources.schemas import CATALOG_COLUMNS
 
@@ -36,6 +38,9 @@ _ENTRY_NAME = r"""(?s)'name': (['"])(.*?)\1"""
 # Of two versions of a film, the one that is greater in these columns is the newer.
 VERSION_COLUMNS = ("exported_at", "update_id")
 
+# The figures that change over a film's life, and that an analysis of its ratings must not see too early.
+AS_OF_COLUMNS = ("title", "budget", "revenue", "popularity", "vote_average", "vote_count")
+
 
 def general_audience(catalog: DataFrame) -> DataFrame:
     """Rows flagged as not adult. This also removes torn rows, whose flag holds other text."""
@@ -163,3 +168,21 @@ def version_periods(versions: DataFrame) -> DataFrame:
         .selectExpr("id", "version_no", "update_id", "exported_at AS valid_from", "valid_to", *values)
         .withColumn("version_no", F.col("version_no").cast("int"))
     )
+
+
+def ratings_as_of(ratings: DataFrame, history: DataFrame, columns: Sequence[str] = AS_OF_COLUMNS) -> DataFrame:
+    """Give every rating a ``status``, and its film's ``version_no`` and ``columns`` as they were when it was made.
+
+    ``history`` is the result of :func:`version_periods`. The values are null unless the status is
+    ``matched``: the rating has ``no_time``, is of an ``unknown_film``, or the film was ``not_listed`` then.
+    """
+    moment = utc_time(F.col("rated_epoch"))
+    versions = history.select(F.col("id").alias("movie_id"), "version_no", "valid_from", "valid_to", *columns)
+    status = (
+        F.when(moment.isNull(), "no_time")
+        .when(~F.col("is_known"), "unknown_film")
+        .when(F.isnull("version"), "not_listed")
+        .otherwise("matched")
+    )
+    values = (f"version.{name}" for name in ("version_no", *columns))
+    return as_of_join(ratings, versions, "movie_id", moment).select(*ratings.columns, status.alias("status"), *values)

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.operators.grids import quantile_grid
 from reelwright.operators.statistics import describe_numeric
 from reelwright.plans.catalog import clean_catalog
 from reelwright.plans.movies import MEASURES, match_films, measure_pairs, sound_matches
@@ -16,6 +17,22 @@ def in_whole_numbers(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns({c: F.round(c) for c in ("wiki_value", "kaggle_value")})
 
 
+def plotted_numbers(matches: DataFrame) -> DataFrame:
+    """The rounded points of each ``comparison``: one per measure, and a close-up of takings below a billion."""
+    also_zoomed = "measure = 'revenue' AND wiki_value < 1e9"
+    comparisons = f"if({also_zoomed}, array(measure, 'revenue_below_billion'), array(measure))"
+    return in_whole_numbers(measure_pairs(matches).withColumn("comparison", F.explode(F.expr(comparisons))))
+
+
+def scatter_grids(matches: DataFrame) -> DataFrame:
+    """Each ``comparison`` of numbers, and one of release dates in days since 1970, in at most 1,024 cells."""
+    numbers = plotted_numbers(matches).select("comparison", "wiki_value", "kaggle_value").fillna(0)
+    days = matches.selectExpr("'release_date'", "unix_date(release_date_wiki)", "unix_date(release_date_kaggle)")
+    grid = quantile_grid(numbers.union(days), "wiki_value", "kaggle_value", by=["comparison"])
+    extremes = (f"{side}_{extreme}" for side in ("wiki", "kaggle") for extreme in ("min", "max"))
+    return grid.toDF("comparison", "wiki_band", "kaggle_band", "films", *extremes)
+
+
 def id_coverage(films: DataFrame, raw_catalog: DataFrame) -> DataFrame:
     """Per ``imdb_id`` of tallied films or the raw catalog: its rows at each stage, and ``outcome``."""
     catalog = clean_catalog(raw_catalog)

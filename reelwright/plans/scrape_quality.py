@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.cells import cell_text, cell_type
+from reelwright.functions.dates import DATE_FORMS, MONTHS
 from reelwright.functions.durations import MINUTE_FORMS
 from reelwright.functions.money import MONEY_FORMS
 from reelwright.functions.patterns import first_match
 from reelwright.operators.filters import filter_unmatched
 from reelwright.operators.joins import lookup_join
 from reelwright.operators.records import FIELDS, explode_fields, has_keys
-from reelwright.operators.text import collapse_ranges, flatten_text, strip_citations
+from reelwright.operators.shapes import written_forms
+from reelwright.operators.text import collapse_ranges, flatten_text, normalize_dates, strip_citations
 from reelwright.plans.infoboxes import (
     FILM_TEST,
     LINK_KEY,
@@ -84,6 +86,23 @@ def unparsed_texts(records: DataFrame) -> DataFrame:
     )
 
 
+def _misread_dates(records: DataFrame) -> DataFrame:
+    """As :func:`unparsed_texts`, the release dates that give no day, or only a year out of a longer text."""
+    cells = filled_cells(records, ["Release date"], keep="pos").withColumn("flat_text", F.col("cell"))
+    return (
+        normalize_dates(flatten_text(cells, ["flat_text"]), "cell", into="day", form_into="form")
+        .where(f"day IS NULL OR (form = {len(DATE_FORMS)} AND length(flat_text) > 4)")
+        .groupBy("field", "flat_text")
+        .agg(F.count("*").alias("records"), F.min("pos").alias("first_pos"))
+    )
+
+
+def missed_forms(records: DataFrame) -> DataFrame:
+    """The ranked written forms of the amounts, running times and release dates that the parsers miss."""
+    missed = unparsed_texts(records).union(_misread_dates(records))
+    return written_forms(missed.withColumnRenamed("flat_text", "text"), {"M": MONTHS.split("|")})
+
+
 def duplicate_conflicts(records: DataFrame) -> DataFrame:
     """Compare each discarded copy of a film with the record that is kept.
 

@@ -1,14 +1,20 @@
-"""Validate, profile and unnest the catalog."""
+"""Validate, profile and unnest the catalog, and profile the raw columns of all sources."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.operators import profile
+from reelwright.operators import inference, profile
 from reelwright.operators.filters import filter_outside_domain
 from reelwright.operators.ordering import rank_rows
+from reelwright.operators.records import cells_to_text, explode_fields, merge_synonym_keys
 from reelwright.plans.catalog import list_entries, mend_torn_rows, rejected_values
+from reelwright.plans.infoboxes import SYNONYMS
 from reelwright.plans.match_quality import duplicate_keys
-from reelwright.queries.inputs import read_catalog
+from reelwright.queries.inputs import read_catalog, read_first_films
+from reelwright.sources.csv_records import number_line_texts
+from reelwright.sources.schemas import RATING_FIELDS
 from reelwright.sources.tables import read_table
 
 
@@ -50,6 +56,25 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.union(ratings)
 
 
+def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The narrowest type of every raw column of the three sources, and the values that block each type."""
+    cells = cells_to_text(explode_fields(merge_synonym_keys(read_first_films(spark, data_dir), SYNONYMS)))
+    lines = read_table(spark, data_dir, "rating_lines").distinct()
+    evidence = {
+        "catalog": inference.column_evidence(read_table(spark, data_dir, "film_catalog")),
+        "infobox": inference.type_evidence(cells, "cell", by=["key"]),
+        "ratings": inference.column_evidence(number_line_texts(lines, list(RATING_FIELDS))),
+    }
+    named = (found.select(F.lit(source).alias("source_name"), "*") for source, found in evidence.items())
+    return inference.narrowest_types(reduce(DataFrame.union, named))
+
+
+def catalog_with_inferred_types(spark: SparkSession, data_dir: str, tolerance: float = 0.05) -> DataFrame:
+    """The raw catalog, each column in the narrowest type that all but a few of its values fit; those become null."""
+    catalog = read_table(spark, data_dir, "film_catalog")
+    return inference.apply_types(catalog, inference.infer_types(catalog, tolerance))
+
+
 def duplicate_catalog_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that several clean catalog rows share, which would multiply rows in a join."""
     return duplicate_keys(read_catalog(spark, data_dir))

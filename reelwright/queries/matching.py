@@ -95,10 +95,7 @@ def suspect_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_source_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scatter plot data: how many pairs give each combination of running times, budgets, takings."""
-    also_zoomed = "measure = 'revenue' AND wiki_value < 1e9"
-    comparisons = f"if({also_zoomed}, array(measure, 'revenue_below_billion'), array(measure))"
-    pairs = measure_pairs(read_matches(spark, data_dir, _MEASURES))
-    points = match_quality.in_whole_numbers(pairs.withColumn("comparison", F.explode(F.expr(comparisons))))
+    points = match_quality.plotted_numbers(read_matches(spark, data_dir, _MEASURES))
     counts = profile.compare_pairs(points, "wiki_value", "kaggle_value", fill=0, by=["comparison"])
     return counts.withColumnRenamed("count", "films")
 
@@ -109,6 +106,11 @@ def compare_source_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumnRenamed("count", "films").withColumn("days_apart", F.datediff(*_DATES))
 
 
+def source_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five scatter plots of the sources' values as grids that stay small however many films there are."""
+    return match_quality.scatter_grids(read_matches(spark, data_dir, _MEASURES))
+
+
 def language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many films each source gives each language, a list of languages counting as one value."""
     languages = sound_matches(read_matches(spark, data_dir, ["language"])).selectExpr(

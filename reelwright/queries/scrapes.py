@@ -8,10 +8,11 @@ from reelwright.functions.money import MONEY_FORMS
 from reelwright.operators import profile, text
 from reelwright.operators.filters import filter_non_string, filter_not_null
 from reelwright.operators.ordering import head, slice_rows, tail
-from reelwright.operators.records import FIELDS, cells_to_text, explode_fields, field, records_to_table
-from reelwright.plans import infoboxes, scrape_quality
+from reelwright.operators.records import FIELDS, cells_to_text, explode_fields, field, filter_by_keys, records_to_table
+from reelwright.plans import infoboxes, scrape_quality, synonyms
 from reelwright.plans.infoboxes import SYNONYMS, standard_cells, string_field
 from reelwright.queries.inputs import read_films, read_first_films, read_records
+from reelwright.scratch import materialize
 from reelwright.sources.json_records import split_json_arrays
 from reelwright.sources.tables import read_table
 
@@ -118,6 +119,18 @@ def unparsed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return scrape_quality.unparsed_texts(read_first_films(spark, data_dir))
 
 
+def discover_written_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written forms that the money, date and time rules miss most often: which rule to write next."""
+    return scrape_quality.missed_forms(materialize(read_first_films(spark, data_dir).select("pos", FIELDS)))
+
+
+def suggest_key_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw keys of all scrapes' films that seem to be other names for a commoner key."""
+    later = split_json_arrays(read_table(spark, data_dir, "infobox_files"))
+    records = read_records(spark, data_dir).select(FIELDS).union(later.select(FIELDS))
+    return synonyms.key_synonyms(filter_by_keys(records, **infoboxes.FILM_TEST))
+
+
 def non_string_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The money cells that hold a list or a number, with the text they are flattened to."""
     cells = explode_fields(read_records(spark, data_dir), "pos")

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.jobs import load, updates
+from reelwright.plans.catalog import ratings_as_of
 from reelwright.plans.movies import movies_with_ratings
 from reelwright.queries.inputs import read_ratings, read_records
-from reelwright.sinks.warehouse import scratch_warehouse
+from reelwright.sinks.warehouse import FolderWarehouse, scratch_warehouse
 from reelwright.sources.locations import SourceLocations
+from reelwright.sources.schemas import RATING_COLUMNS
 from reelwright.sources.tables import read_table
 
 
@@ -29,12 +31,21 @@ def upsert_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.current_catalog(warehouse).drop("exported_at")
 
 
-def refresh_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The films that the later catalog exports add to, change in or remove from the film table."""
+def _after_catalog_feed(spark: SparkSession, data_dir: str) -> FolderWarehouse:
     warehouse = scratch_warehouse(spark)
     updates.start_following(read_records(spark, data_dir), read_table(spark, data_dir, "film_catalog"), warehouse)
     updates.apply_catalog_feed(read_table(spark, data_dir, "catalog_updates"), warehouse)
-    changes = warehouse.table(updates.MOVIE_CHANGES).read()
+    return warehouse
+
+
+def refreshed_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole film table, joined from co-partitioned sources and then refreshed bucket by bucket."""
+    return _after_catalog_feed(spark, data_dir).table(load.MOVIES).read()
+
+
+def refresh_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The films that the later catalog exports add to, change in or remove from the film table."""
+    changes = _after_catalog_feed(spark, data_dir).table(updates.MOVIE_CHANGES).read()
     return changes.select(
         "kaggle_id", "change_type", "changed_columns", "title", "runtime", "budget", "revenue"
     )
@@ -57,6 +68,11 @@ def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(updates.CATALOG_HISTORY).read()
 
 
+def ratings_as_of_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating with its film's catalog values as they stood when it was made."""
+    return ratings_as_of(read_ratings(spark, data_dir).select(*RATING_COLUMNS), catalog_history(spark, data_dir))
+
+
 def update_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rated films of a loaded warehouse after later scrapes, catalog updates and rating files."""
     warehouse = scratch_warehouse(spark, published=True)
