@@ -41,7 +41,8 @@ def repeated_lookups(rows: DataFrame, on: str) -> Iterator[Callable[[DataFrame],
     """
     row_count = rows.count()
     most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(1, min(most, math.ceil(row_count / _MIN_ROWS_PER_TASK)))
+    # Spark does not take a single partition for a hashed one, and would shuffle it for every lookup.
+    partitions = max(2, min(most, math.ceil(row_count / _MIN_ROWS_PER_TASK)))
     crowded = rows.groupBy(named(on)).count().where(F.col("count") > row_count / partitions)
     is_hot = named(on).isin([row[0] for row in crowded.collect()])
     salts = F.when(is_hot, partitions).otherwise(1)

@@ -3,8 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -17,6 +18,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _STEP_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
+# Within ``materialize_alone``, the steps that have been stored so far.
+_INNER_STEPS: ContextVar[list[DataFrame]] = ContextVar("inner_steps")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a local session may leave it unset."""
@@ -47,6 +51,7 @@ def materialize(df: DataFrame, partition_by: str | None = None, file_rows: int =
     remove_on_exit(df.sparkSession, path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     _STEP_FOLDERS[stored] = path
+    _INNER_STEPS.get([]).append(stored)
     return stored
 
 
@@ -56,6 +61,19 @@ def release(*steps: DataFrame) -> None:
         remove_now(step.sparkSession, _STEP_FOLDERS.pop(step))
 
 
+def materialize_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the frame that ``build`` returns, and release every step that building it has stored."""
+    steps: list[DataFrame] = []
+    token = _INNER_STEPS.set(steps)
+    try:
+        result = build()
+    finally:
+        _INNER_STEPS.reset(token)
+    stored = materialize(result)
+    release(*(step for step in steps if step in _STEP_FOLDERS))
+    return stored
+
+
 def materialize_with(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``df`` and evaluate whole-table ``aggregates`` in the same pass."""
     observation = Observation()
