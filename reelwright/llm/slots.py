@@ -1,17 +1,21 @@
 """Picking a page's article out of the slots that its host's template leaves open.
 
-What the template fixes is never article text. But adverts, comments and teasers vary from page to
-page too, so the open slots must still be told apart: by how much varying prose each holds across the
-host, and by what the markup calls them.
+What the template fixes is not article text. Of the slots that vary, the one with the most prose across the
+host is the running text. The article is the smallest element that holds both it and the varying headline,
+or the ``article`` or ``main`` element around that. All that varies in there is kept, however short.
+
+The template cannot tell a comment or an advert inside the article from a paragraph, since all of them vary.
+That tie alone is left to the markup: an element goes only if its tag, or a whole name of it, says what it is.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
-from reelwright.llm.markup import CELLS, CONTAINERS, START, Block, Element, Page
+from reelwright.llm.markup import CELLS, CONTAINERS, Block, Element, Page
 
-# Elements, and words in the names of elements, that mark the furniture around an article.
+# Elements that are furniture, words that name furniture, and words that may go with those in a name.
+# So "share-box" is furniture, and "market-share" is not.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
@@ -19,158 +23,133 @@ FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pagination popup promo related replies reply share sidebar social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+LAYOUT_WORDS = frozenset(
+    "area article articles bar block bottom box button buttons container entry form hint icons inline inner item "
+    "left links list main page panel post posts reader right section signup site slot thread top unit user "
+    "wrap wrapper".split()
+)
 
-# The least share of the varying prose in an article that the markup points to, and in any other.
-MARKED_SHARE = 0.2
-UNMARKED_SHARE = 2 / 3
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-# If the fixed prose outweighs the varying this many times, the host's pages are copies of one article.
-COPIES_RATIO = 4
 
-# At the end of a declared article, a bare div with less prose than this is a slogan rather than a passage.
-SLOGAN_CHARS = 80
+def _tag(page: Page, block: Block) -> str:
+    return page.elements[block.element].tag
 
-_STATE_NAME = re.compile(r"(?:has|no|with|tag|category)[-_]")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+
+def _lineage(page: Page, index: int) -> list[int]:
+    """An element and those around it, up to the root."""
+    lineage = [index]
+    while lineage[-1]:
+        lineage.append(page.elements[lineage[-1]].parent)
+    return lineage
 
 
-def _subtree_sums(page: Page, amounts: Iterable[tuple[Block, int]]) -> list[int]:
-    """For each element, the sum of the amounts of all blocks inside it."""
-    sums = [0] * len(page.elements)
-    for block, amount in amounts:
-        sums[block.element] += amount
-    for index in range(len(sums) - 1, 0, -1):
-        sums[page.elements[index].parent] += sums[index]
-    return sums
+def _enclosing(page: Page, index: int, tags: Collection[str]) -> int:
+    """The innermost element of a lineage that has one of ``tags``, else the root."""
+    return next((n for n in _lineage(page, index) if page.elements[n].tag in tags), 0)
 
 
-def _headlines(page: Page, blocks: list[Block]) -> list[int]:
-    return _subtree_sums(page, ((block, page.elements[block.element].tag == "h1") for block in blocks))
+def _holders(page: Page, blocks: Iterable[Block]) -> set[int]:
+    """The elements that have one of the blocks somewhere inside."""
+    found = {block.element for block in blocks}
+    for index in range(len(page.elements) - 1, 0, -1):
+        if index in found:
+            found.add(page.elements[index].parent)
+    return found
 
 
-def _name_words(element: Element) -> set[str]:
-    names = (name for name in element.names if not _STATE_NAME.match(name))
-    return {word.lower() for name in names for word in _NAME_WORD.findall(name)}
+def _running_text(page: Page, blocks: list[Block], template: Mapping[int, float]) -> Block:
+    """The first block of the slot with the most prose: across the host if the template knows it, else here."""
+    here: Counter[int] = Counter()
+    for block in blocks:
+        here[page.elements[block.element].token] += block.prose
+    has_children = {element.parent for element in page.elements}
 
+    def fullness(block: Block) -> tuple[bool, float]:
+        token = page.elements[block.element].token
+        prose = here[token] if block.element in has_children else template.get(token, here[token])
+        return _tag(page, block) not in _HEADINGS, prose
 
-def _furniture(page: Page) -> list[bool]:
-    """Which elements are furniture. Whatever it is called, a wrapper of the headline and most prose is not."""
-    prose = _subtree_sums(page, ((b, b.prose) for b in page.blocks if page.elements[b.element].tag != "h1"))
-    headlines = _headlines(page, page.blocks)
+    return max(blocks, key=fullness)
+
+
+def _names_furniture(element: Element, words: frozenset[str]) -> bool:
+    names = ({word.lower() for word in _NAME_WORD.findall(name)} for name in element.names)
+    return any(name & words and name - words <= LAYOUT_WORDS for name in names)
+
+
+def _without_furniture(page: Page, blocks: list[Block], text: Block, words: frozenset[str]) -> list[Block]:
+    """Whatever it is called, a wrapper of both a main heading and the running ``text`` is no furniture."""
+    wrappers = _holders(page, [text]) & _holders(page, (b for b in blocks if _tag(page, b) == "h1"))
     furniture, in_article = [False], [False]
     for index, element in enumerate(page.elements[1:], 1):
-        words = _name_words(element)
         page_header = "header" in (element.tag, *element.names) and not in_article[element.parent]
-        marked = page_header or element.tag in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS)
-        wrapper = headlines[index] and 2 * prose[index] > prose[0]
-        furniture.append(furniture[element.parent] or (marked and not wrapper))
+        marked = page_header or element.tag in FURNITURE_TAGS or _names_furniture(element, words)
+        furniture.append(furniture[element.parent] or (marked and index not in wrappers))
         in_article.append(in_article[element.parent] or element.tag in ("article", "main"))
-    return furniture
-
-
-def _less_furniture(template: Mapping[int, float], page: Page, furniture: list[bool]) -> dict[int, float]:
-    """The template with the prose of the furniture taken off the elements around it."""
-    remaining = dict(template)
-    outermost = {e.token: e for n, e in enumerate(page.elements) if furniture[n] and not furniture[e.parent]}
-    for token in outermost.keys() & template.keys():
-        element = outermost[token]
-        while element.parent >= 0:
-            element = page.elements[element.parent]
-            if element.token in remaining:
-                remaining[element.token] = max(remaining[element.token] - template[token], 0)
-    return remaining
-
-
-def _article_element(page: Page, blocks: list[Block], template: Mapping[int, float]) -> int:
-    """The fullest ``article``, else the innermost container of the headline or of most of the prose."""
-    own = _subtree_sums(page, ((block, block.prose) for block in blocks))
-    filled = _subtree_sums(page, ((block, 1) for block in blocks))
-    headlines = _headlines(page, blocks)
-
-    def share(index: int) -> float:
-        token = page.elements[index].token
-        if token in template and template.get(START):
-            return template[token] / template[START]
-        return own[index] / max(own[0], 1)
-
-    shares = {n: share(n) for n, element in enumerate(page.elements) if element.tag in CONTAINERS}
-    articles = [n for n in shares if page.elements[n].tag == "article" and filled[n]]
-    if marked := [n for n in articles if headlines[n] or shares[n] >= MARKED_SHARE]:
-        return max(marked, key=lambda n: (headlines[n] > 0, own[n]))
-    headed = [n for n in shares if 0 < headlines[n] < filled[n] and shares[n] >= MARKED_SHARE]
-    full = [n for n in shares if filled[n] and shares[n] >= UNMARKED_SHARE]
-    return max([n for n in headed if headlines[n] == headlines[0]] or full, default=0)
-
-
-def _within(page: Page, blocks: list[Block], article: int) -> list[Block]:
-    """The blocks in an element. Unless the markup calls it an article, lists of links in it are menus."""
-    chars = _subtree_sums(page, ((block, len(block.text)) for block in blocks))
-    prose = _subtree_sums(page, ((block, block.prose) for block in blocks))
-    declared = page.elements[article].tag == "article"
-    inside = {article}
-    for index, element in enumerate(page.elements):
-        menu = not declared and element.tag in CONTAINERS and 3 * prose[index] < chars[index]
-        if element.parent in inside and not menu:
-            inside.add(index)
-    return [block for block in blocks if block.element in inside]
+    return [block for block in blocks if not furniture[block.element]]
 
 
-def _without_side_slots(page: Page, blocks: list[Block], article: int, template: Mapping[int, float]) -> list[Block]:
-    """Drop the values of the other slots that the template has within and after the running text.
+def _text_cell(page: Page, text: Block) -> int:
+    """The cell of the running text, or the element around it if the text goes on in cells like it."""
+    index = _enclosing(page, text.element, CELLS | {"td", "main"})
+    cell = page.elements[index]
+    alike = sum((e.parent, e.tag, e.names) == (cell.parent, cell.tag, cell.names) for e in page.elements)
+    is_passage = cell.tag == "div" and alike > 1 and (cell.names or index == text.element)
+    return cell.parent if is_passage or cell.tag == "section" else index
 
-    The running text is in the fullest cell and its like. A cell of the template that holds none of it
-    is another field if it comes after the text, as comments do, or is small and bare, as adverts are.
-    In a declared article, though, later cells continue the text, except nested articles and slogans.
-    """
-    cells = [0]
-    for index, element in enumerate(page.elements[1:], 1):
-        cells.append(index if element.tag in CELLS else cells[element.parent])
-    body = [block for block in blocks if page.elements[block.element].tag != "h1"]
-    prose: Counter[int] = Counter()
-    for block in body:
-        prose[cells[block.element]] += block.prose
-    if len(prose) < 2:
-        return blocks
-
-    def slot(block: Block) -> tuple[int, str, bool]:
-        cell = page.elements[cells[block.element]]
-        return cell.parent, cell.label, cells[block.element] == block.element
-
-    def is_small_and_bare(block: Block) -> bool:
-        element = page.elements[block.element]
-        return element.tag in CELLS and template.get(element.token, 0) < MARKED_SHARE * template.get(START, 0)
-
-    ((fullest, _),) = prose.most_common(1)
-    running = {slot(block) for block in body if cells[block.element] == fullest}
-    holds_text = _subtree_sums(page, ((block, slot(block) in running) for block in body))
-    last = max(at for at, block in enumerate(blocks) if slot(block) in running)
-    aside, in_declared = [False], [False]
+
+def _article_slot(page: Page, blocks: list[Block], text: Block) -> int:
+    """The element that holds the article whose running text starts with ``text``."""
+    around_text = set(_lineage(page, text.element))
+    meets_text = [0]
     for index, element in enumerate(page.elements[1:], 1):
-        is_slot = element.tag in CELLS and element.token in template
-        aside.append(aside[element.parent] or (is_slot and not holds_text[index]))
-        in_declared.append(index == article if element.tag == "article" else in_declared[element.parent])
+        meets_text.append(index if index in around_text else meets_text[element.parent])
+
+    slot = _text_cell(page, text)
+    earlier = (b for b in blocks[: blocks.index(text)] if _tag(page, b) in _HEADINGS and b.prose)
+    if headings := [*earlier, *(b for b in blocks if _tag(page, b) == "h1")]:
+        headline = min(headings, key=lambda b: (_tag(page, b), -meets_text[b.element]))
+        if _tag(page, headline) == "h1" and headline.prose and (own := _enclosing(page, headline.element, ["article"])):
+            return own
+        slot = min(slot, meets_text[headline.element])
+    return _enclosing(page, slot, ["article"]) or _enclosing(page, slot, ["main"]) or slot
+
+
+def _within(page: Page, blocks: list[Block], slot: int) -> list[Block]:
+    """The blocks in the slot. In an ``article`` a further one is a comment; elsewhere mere links are a menu."""
+    is_declared = page.elements[slot].tag == "article"
+    has_prose = _holders(page, (b for b in blocks if b.prose or _tag(page, b) in _HEADINGS))
+    inside = {slot}
+    for index, element in enumerate(page.elements):
+        is_apart = element.tag == "article" if is_declared else element.tag in CONTAINERS and index not in has_prose
+        if element.parent in inside and not is_apart:
+            inside.add(index)
+    return [block for block in blocks if block.element in inside]
 
-    def is_other_field(at: int, block: Block) -> bool:
-        if at <= last:
-            return is_small_and_bare(block)
-        is_slogan = page.elements[block.element].tag == "div" and prose[block.element] < SLOGAN_CHARS
-        return not in_declared[block.element] or (is_slogan and is_small_and_bare(block))
 
-    return [b for at, b in enumerate(blocks) if not (aside[b.element] and is_other_field(at, b))]
+def _article(page: Page, template: Mapping[int, float], words: frozenset[str]) -> tuple[Element, list[Block]]:
+    blocks = [block for block in page.blocks if block.token not in template]
+    blocks = blocks and _without_furniture(page, blocks, _running_text(page, blocks, template), words)
+    slot = _article_slot(page, blocks, _running_text(page, blocks, template)) if blocks else 0
+    return page.elements[slot], _within(page, blocks, slot)
 
 
-def article_text(page: Page, template: Mapping[int, float]) -> str:
+def article_text(page: Page, template: Mapping[int, float], furniture_words: frozenset[str] = FURNITURE_WORDS) -> str:
     """The blocks of the article in page order, one per line.
 
     ``template`` maps each fixed token to the mean varying prose in the element that it starts. Without
-    one, the page is its own template: all its markup is fixed and all its text varies.
+    one, the page is its own template: all its markup is fixed and all its text varies. So is a page whose
+    headed article the template has taken for fixed, because the host has it under many addresses.
     """
-    furniture = _furniture(page)
-    shown = [block for block in page.blocks if not furniture[block.element]]
-    template = _less_furniture(template, page, furniture)
-    if sum(block.prose for block in shown if block.token in template) > COPIES_RATIO * template.get(START, 0):
-        template = {}
-    blocks = [block for block in shown if block.token not in template]
-    article = _article_element(page, blocks, template)
-    kept = _without_side_slots(page, _within(page, blocks, article), article, template)
+
+    def is_headed(blocks: list[Block]) -> bool:
+        return any(_tag(page, block) in _HEADINGS for block in blocks)
+
+    _, kept = _article(page, template, furniture_words)
+    if template and not is_headed(kept):
+        element, alone = _article(page, {}, furniture_words)
+        is_copy = is_headed(alone) and (element.tag == "article" or all(b.token in template for b in alone))
+        kept = alone if is_copy or not kept else kept
     return "\n".join(block.text for block in kept)

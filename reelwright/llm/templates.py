@@ -12,7 +12,7 @@ A host's pages never meet in a task. An occurrence vector is known by a linear f
 partial aggregates can add up, and order and nesting are checked page by page and then aggregated.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reelwright.llm.corpus import whole_text
 from reelwright.llm.markup import END, KIND, START, TEXT, read_page
-from reelwright.llm.slots import article_text
+from reelwright.llm.slots import FURNITURE_WORDS, article_text
 from reelwright.llm.urls import host_of
 from reelwright.operators.joins import lookup_join
 from reelwright.scratch import materialize, release
@@ -152,17 +152,22 @@ def deduce_templates(pages: DataFrame, min_share: float = 0.1, min_text_pages: i
     return templates
 
 
-def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
+def extract_articles(
+    pages: DataFrame, templates: DataFrame | None = None, furniture_words: Iterable[str] = FURNITURE_WORDS
+) -> DataFrame:
     """Per row: ``page_id``, ``url`` and the article's ``text``, with one block per line.
 
     ``templates`` default to those deduced from these pages. Null or empty markup gives the empty text.
-    A page without a host, alone on its host or among nothing but its copies is its own template.
-    Repeated rows get equal results, and an empty table gives an empty result.
+    A page without a host, alone on its host or among nothing but its copies is its own template. Markup
+    of any length is read whole, and no block is dropped for its size. Of slots that tie in prose, the
+    first is the running text. Repeated rows get equal results, other columns are ignored whatever their
+    names, and an empty table gives an empty result.
     """
+    words = frozenset(furniture_words)
 
     def extract(markup: pa.Scalar, template: pa.Scalar) -> str:
         fixed: Mapping[int, float] = dict(template.as_py() or ())
-        return article_text(read_page(markup.as_py()), fixed)
+        return article_text(read_page(markup.as_py()), fixed, words)
 
     @F.arrow_udf("string")
     def article(markup: pa.Array, template: pa.Array) -> pa.Array:

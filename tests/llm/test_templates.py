@@ -3,11 +3,13 @@
 import html
 import re
 import time
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelwright.llm import queries
-from reelwright.llm.markup import read_page
+from reelwright.llm.markup import KIND, START, read_page
 from reelwright.llm.slots import article_text
 from reelwright.llm.templates import deduce_templates, extract_articles, place_classes
 from tests.llm.support import LONG_TEXT, PAGES, prose, stored, with_clashes
@@ -22,8 +24,8 @@ LAYOUTS = {
         <div>Filed by our staff</div>{body}<p>Tell your friends!</p></div><div><div>{other}</div></div></div>
         <div>All rights reserved</div>""",
     "numbered": """<div class=c1>{other}</div><div class=c2><h2>{title}</h2>{body}</div><div class=c3>{other}</div>""",
-    "opaque": """<div class=qa><h1>{title}</h1><div class=zk>{other}</div><div class=wm>{body}</div>
-        <div class=yx><h3>{other}</h3><div><p>{other}</p></div></div><p class=cookieHint>{other}</div>""",
+    "opaque": """<div class=zk>{other}</div><div class=qa><h1>{title}</h1><div class=wm>{body}</div>
+        <p class=cookieHint>{other}</div><div class=yx><h3>{other}</h3><div><p>{other}</p></div></div>""",
     "table": """<table><tr><td><a href=/>Home</a><td><h2>{title}</h2>{body}<td>{legal}<tr><td>{other}</table>""",
 }
 
@@ -49,6 +51,8 @@ def test_the_query_finds_every_article(spark, corpus):
         text = "\n".join(filter(None, lines))
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert rows(queries.page_articles(spark, corpus)) == sorted(expected)
+    without_names = extract_articles(queries.read_corpus_table(spark, corpus, "pages"), furniture_words=())
+    assert rows(without_names) == sorted(row[:3] for row in expected)
 
 
 def test_the_template_removes_what_no_single_page_gives_away(spark):
@@ -61,18 +65,40 @@ def test_the_template_removes_what_no_single_page_gives_away(spark):
         assert article_text(read_page(markup), {}) != text
 
 
-def test_a_declared_article_keeps_its_differently_named_sections(spark):
-    layout = """<article><h1>{}</h1><section class=body><p>{}</p></section>
-        <section class=results><h2>{}</h2><p>{}</p></section><div class=outlook>{}</div>
-        <section class=conclusion>{}</section><div class=zk>{short}</div><div class=comments><p>{long}</p></div>
-        <div class=yx><article><p>{long}</p></article></div></article>"""
-    texts = [[prose((n, at), words) for at, words in enumerate((4, 400, 3, 60, 40, 8))] for n in range(8)]
-    pages = [
-        (n, f"https://essays.test/{n}", layout.format(*parts, short=prose(n, 5), long=prose(n, 40)))
-        for n, parts in enumerate(texts)
-    ]
-    found = rows(extract_articles(frame(spark, PAGES, pages)))
-    assert [row[2].split("\n") for row in found] == texts
+def test_all_that_varies_in_the_article_is_kept_whatever_its_size_or_name(spark):
+    layout = """<div class=zk>{short}</div><{tag}><h1>{}</h1><div class=lead>{}</div><section><p>{}</p></section>
+        <section id=related-work><h2>{}</h2><p>{}</p></section><section id=market-share><p>{}</p></section>
+        <div class=ad-slot>{long}</div><div class=conclusion>{}</div><div>{}</div>
+        <div class=comments><p>{long}</p></div>{nested}</{tag}><div class=yx><p>{long}</p></div>"""
+    pages, expected = [], []
+    for n, tag in enumerate(["article", "main", "div"] * 8):
+        parts = [prose((n, at), words) for at, words in enumerate((4, 50, 400, 3, 60, 60, 100, 1))]
+        nested = f"<article><p>{prose(-n, 900)}</p></article>" * (tag == "article")
+        markup = layout.format(*parts, tag=tag, short=prose(n, 5), long=prose(n, 40), nested=nested)
+        pages.append((n, f"https://{tag}.test/{n}", markup))
+        expected.append(parts)
+    assert [row[2].split("\n") for row in rows(extract_articles(frame(spark, PAGES, pages)))] == expected
+
+
+def test_the_host_decides_which_slot_is_the_article_where_one_page_would_mislead(spark):
+    bodies = [prose(n, 60 if n else 3) for n in range(8)]
+    markup = [f"<div class=a>{prose(-n - 1, 20)}</div><div class=b><p>{text}</div>" for n, text in enumerate(bodies)]
+    pages = frame(spark, PAGES, [(n, "http://a.test/", page) for n, page in enumerate(markup)])
+    assert [row[2] for row in rows(extract_articles(pages))] == bodies
+    assert article_text(read_page(markup[0]), {}) != bodies[0]
+
+
+def test_classes_equal_those_of_whole_occurrence_vectors(spark):
+    optional = "</div><div class=extra><ul><li>x</ul></div>"
+    markup = [page + optional * (n % 3 == 0) for n, (_, page, _) in enumerate(site("named", 12))]
+    counts, by_vector = [Counter(read_page(page).tokens) for page in markup], defaultdict(set)
+    for token in set().union(*counts):
+        by_vector[tuple(page[token] for page in counts)].add(token)
+    frequent = [tokens for vector, tokens in by_vector.items() if len(vector) - vector.count(0) >= 2]
+    expected = sorted(sorted(tokens) for tokens in frequent if any(token & KIND == START for token in tokens))
+    template = deduce_templates(frame(spark, PAGES, [(0, "http://a.test/", page) for page in markup]))
+    classes = template.groupBy("class_id").agg(F.sort_array(F.collect_list("token")))
+    assert len(expected) == 3 and [tokens for _, tokens in rows(classes)] == expected
 
 
 def test_a_class_whose_order_varies_is_no_template(spark):
@@ -101,6 +127,8 @@ def test_classes_must_nest():
         ("<title>t</title><script>'<p>'</script><!-- <p>c --><style>p{}</style>1 < 2", "1 < 2"),
         ("<article><ul><li>a<li><a href=x>b</a></ul><p hidden>c<p>d<button>e</button></article>", "a\nb\nd"),
         ("<form><div class=nav>menu</div><h1>Title</h1><p>All in a form</form>", "Title\nAll in a form"),
+        ("<div class=a>tied</div><div class=b>also</div>", "tied"),
+        ("<div><h1>A</h1><div>one</div><div><a href=/>Home</a></div><div>two</div></div>", "A\none\ntwo"),
         ("</div></p><p>kept<script>never closed", "kept"),
     ],
 )
