@@ -5,22 +5,22 @@ blocked seeds against them (Anti-TrustRank, Krishnan and Raj, 2006): a host is t
 links, not for who links to it.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.operators.joins import lookup_join
+from reelwright.operators.joins import lookup_join, repeated_lookups
 from reelwright.scratch import materialize, materialize_with, release
 
+_NODE = "to_json(struct(host, trusted)) AS node"
+
 
 def _moves(edges: DataFrame) -> DataFrame:
     """Both walks as one graph: the ``share`` of its mass that a ``node`` passes to each ``target``."""
     both_ways = edges.selectExpr(
         """inline(array(
-            (named_struct('host', src, 'trusted', true) AS node, dst AS target, weight),
-            (named_struct('host', dst, 'trusted', false) AS node, src AS target, weight)))"""
-    )
+            (src AS host, true AS trusted, dst AS target, weight),
+            (dst AS host, false AS trusted, src AS target, weight)))"""
+    ).selectExpr(_NODE, "target", "weight")
     totals = both_ways.groupBy("node").agg(F.expr("greatest(sum(weight), 1) AS total"))
     return lookup_join(both_ways, totals, "node").selectExpr("node", "target", "weight / total AS share")
 
@@ -37,27 +37,30 @@ def propagate_trust(
 
     Each step moves only the mass that arrived in the step before, which shrinks by ``damping`` or
     more. It ends when all hosts together received no more than ``tolerance``, so all scores together
-    fall short by at most ``tolerance * damping / (1 - damping)``.
+    fall short by at most ``tolerance * damping / (1 - damping)``. The edges are placed once and stay
+    where they are, and only the latest step's running totals are kept.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("The damping must lie from 0 up to 1, and the tolerance above 0.")
     moves = materialize(_moves(edges.select("src", "dst", "weight").dropna()))
-    arriving = seeds.select("host", "trusted").dropna().distinct().withColumn("mass", F.lit(1.0))
-    steps: list[DataFrame] = []
-    while True:
-        arrived, found = materialize_with(arriving, moving=F.expr("coalesce(sum(mass), 0D)"))
-        steps.append(arrived)
-        if found["moving"] <= tolerance:
-            break
-        arriving = (
-            lookup_join(moves, arrived.selectExpr("struct(host, trusted) AS node", "mass"), "node")
-            .groupBy(F.col("target").alias("host"), F.col("node.trusted").alias("trusted"))
-            .agg((damping * F.expr("sum(share * mass)")).alias("mass"))
-        )
-    scores = materialize(
-        reduce(DataFrame.union, steps)
-        .groupBy("host")
-        .agg(F.expr("sum(if(trusted, mass, 0)) AS trust"), F.expr("sum(if(trusted, 0, mass)) AS distrust"))
-    )
-    release(moves, *steps)
+    state = seeds.select("host", "trusted").dropna().distinct().selectExpr("*", "1D AS mass", "1D AS total")
+    superseded: list[DataFrame] = []
+    with repeated_lookups(moves, "node") as moves_from:
+        while True:
+            state, found = materialize_with(state, moving=F.expr("coalesce(sum(mass), 0D)"))
+            release(*superseded)
+            superseded = [state]
+            if found["moving"] <= tolerance:
+                break
+            passed = damping * F.col("share") * F.col("mass")
+            moving = moves_from(state.where("mass > 0").selectExpr(_NODE, "trusted", "mass"))
+            state = (
+                state.withColumn("mass", F.lit(0.0))
+                .union(moving.select("target", "trusted", passed, passed))
+                .groupBy("host", "trusted")
+                .agg(F.sum("mass").alias("mass"), F.sum("total").alias("total"))
+            )
+    sums = F.expr("sum(if(trusted, total, 0)) AS trust"), F.expr("sum(if(trusted, 0, total)) AS distrust")
+    scores = materialize(state.groupBy("host").agg(*sums))
+    release(moves, state)
     return scores

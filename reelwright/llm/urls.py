@@ -5,7 +5,7 @@ shuffled.
 """
 
 import string
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +13,7 @@ from pyspark.sql import functions as F
 from reelwright.functions.names import literals
 from reelwright.llm.link_graph import propagate_trust
 from reelwright.operators.joins import lookup_join
-from reelwright.scratch import materialize
-
-# Words that mark a host name as gambling, adult content, drug sales, tracking or spam.
-SPAM_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "xxx")
+from reelwright.scratch import materialize, release
 
 _ADDRESS = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?(?:https?:)?//([^/?#"'\s<>]+)"""
@@ -67,57 +64,41 @@ def match_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     return matched.select(*addresses.columns, "best.rule", "best.verdict")
 
 
-def host_edges(pages: DataFrame, kinship: float = 0.25) -> DataFrame:
-    """The graph of hosts, as ``src``, ``dst`` and ``weight``.
-
-    A host that links to another gets an edge of weight 1, however often it does. Since hosts of one
-    domain tend to have one owner, a host and its last two labels are also tied both ways, with the
-    weight ``kinship``. Under a shared domain that tie is spread over so many hosts that it fades.
-    """
+def host_edges(pages: DataFrame) -> DataFrame:
+    """The graph of hosts: an edge of ``weight`` 1 from ``src`` to ``dst``, however often one links to the other."""
     linked = F.transform(F.regexp_extract_all("html", F.lit(_LINKED_HOST)), _ascii_lower)
     links = pages.select(host_of(F.col("url")).alias("src"), F.explode_outer(linked).alias("dst"))
-    links = materialize(links.where("src <> ''").distinct())
-    kin = (
-        links.selectExpr("explode(array(src, dst)) AS host")
-        .selectExpr("host", "substring_index(host, '.', -2) AS domain")
-        .where("domain RLIKE '[a-z]'")
-        .selectExpr("stack(2, host, domain, domain, host) AS (src, dst)")
-    )
-    edges = links.withColumn("weight", F.lit(1.0)).union(kin.withColumn("weight", F.lit(kinship)))
-    return edges.where("src <> dst AND weight > 0").groupBy("src", "dst").agg(F.max("weight").alias("weight"))
-
+    return links.where("src <> '' AND src <> dst").distinct().withColumn("weight", F.lit(1.0))
 
-def seed_hosts(ruled: DataFrame, spam_words: Sequence[str] = SPAM_WORDS) -> DataFrame:
-    """The hosts whose standing is known, and whether each is ``trusted``.
 
-    A host is blocked if its name has a spam word or the rules block most of its pages. Otherwise it
-    is trusted if they allow most of them.
-    """
-    spam_name = f"arrays_overlap(split(host, '[^a-z]+'), array({literals(spam_words)}))"
-    trusted = f"""CASE WHEN {spam_name} OR 2 * count_if(verdict = 'block') > count(1) THEN false
-                       WHEN 2 * count_if(verdict = 'allow') > count(1) THEN true END"""
+def seed_hosts(ruled: DataFrame) -> DataFrame:
+    """The hosts of whose pages the rules allow most, which are ``trusted``, or block most, which are not."""
+    trusted = """CASE WHEN 2 * count_if(verdict = 'block') > count(1) THEN false
+                      WHEN 2 * count_if(verdict = 'allow') > count(1) THEN true END"""
     return ruled.groupBy("host").agg(F.expr(trusted).alias("trusted")).dropna()
 
 
 def judge_urls(
-    pages: DataFrame,
-    rules: DataFrame,
-    spam_words: Sequence[str] = SPAM_WORDS,
-    min_distrust: float = 0.1,
+    pages: DataFrame, rules: DataFrame, seeds: DataFrame | None = None, min_distrust: float = 0.1
 ) -> DataFrame:
     """Per row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust``.
 
     ``rules`` has ``rule`` and ``verdict``, which is ``allow`` or ``block``. Where none fits, a page is
-    blocked if its host has at least ``min_distrust``, and more distrust than trust.
+    blocked if its host has at least ``min_distrust``, and more distrust than trust. Both spread along
+    links only, from the :func:`seed_hosts` and from any further ``seeds`` with ``host`` and ``trusted``.
+    A host's name and its neighbours under a domain count for nothing.
 
     An address that is null or has no ``://`` has an empty host and path, and is allowed, as is a host
-    that no seed reaches. Null markup has no links. Repeated rows get equal results, and an empty
-    table gives an empty result.
+    that no seed reaches or whose trust ties with its distrust. Null markup has no links, and addresses
+    and markup of any length are read whole. Repeated rows get equal results, other columns are ignored
+    whatever their names, and an empty table gives an empty result.
     """
     url = F.col("url")
     addresses = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"))
-    ruled = materialize(match_rules(addresses, rules))
-    standing = propagate_trust(host_edges(pages), seed_hosts(ruled, spam_words))
+    ruled, edges = materialize(match_rules(addresses, rules)), materialize(host_edges(pages))
+    known = seed_hosts(ruled) if seeds is None else seed_hosts(ruled).union(seeds.select("host", "trusted"))
+    standing = propagate_trust(edges, known)
+    release(edges)
     distrusted = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
     return (
         lookup_join(ruled, standing, "host", "left")

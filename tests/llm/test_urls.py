@@ -5,6 +5,7 @@ All hosts are made up for the tests.
 
 import random
 import re
+from functools import partial
 
 import numpy as np
 import pytest
@@ -12,8 +13,9 @@ import pytest
 from reelwright.llm import queries
 from reelwright.llm.link_graph import propagate_trust
 from reelwright.llm.urls import host_edges, judge_urls, rule_table
+from reelwright.session import changed_settings
 from tests.llm.support import PAGES, stored, with_clashes
-from tests.support import frame, rows
+from tests.support import frame, rows, shuffled_rows
 
 
 def by_rules(url):
@@ -33,13 +35,26 @@ def ruled(row):
     return page_id, host, path, rule, verdict if rule else None
 
 
-def test_the_query_follows_the_rules_and_blocks_spam_hosts(spark, corpus):
+def test_the_query_follows_the_rules(spark, corpus):
     found = rows(queries.url_verdicts(spark, corpus))
     assert list(map(ruled, found)) == sorted((p["page_id"], *by_rules(p["url"])) for p in stored(corpus, "pages"))
-    assert {("-" in host, verdict) for _, host, _, rule, verdict, *_ in found if not rule} == {
-        (True, "block"),
-        (False, "allow"),
-    }
+
+
+def test_the_query_blocks_by_links_and_never_by_names_or_domains(spark, tmp_path):
+    links = {"banned.net": None, "casino.co.uk": "banned.net", "ads.paper.com": "casino.co.uk"}
+    innocent = dict.fromkeys(["paper.com", "library.co.uk", "adult-education.edu"])
+    pages = [(0, f"http://{host}/", to and f"<a href=//{to}>") for host, to in (links | innocent).items()]
+    frame(spark, PAGES, pages).write.parquet(f"{tmp_path}/pages.parquet")
+    verdicts = dict(rows(queries.url_verdicts(spark, str(tmp_path)).select("host", "verdict")))
+    assert verdicts == dict.fromkeys(links, "block") | dict.fromkeys(innocent, "allow")
+
+
+def test_more_steps_do_not_shuffle_the_edges_again(spark):
+    edges = spark.range(10_000).selectExpr("id DIV 100 AS src", "id % 100 AS dst", "1D AS weight")
+    seeds = frame(spark, "host bigint, trusted boolean", [(0, True)])
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        few, many = (shuffled_rows(spark, partial(propagate_trust, edges, seeds, 0.5, stop)) for stop in (0.6, 0.1))
+    assert 0 < many - few < 10_000
 
 
 def test_scores_equal_a_direct_solution(spark):
@@ -77,7 +92,8 @@ def test_a_host_is_blamed_for_where_it_links_unless_it_is_more_trusted(spark):
         for n, (host, targets) in enumerate(links.items())
     ]
     rules = rule_table(spark, [("allow", "library.test/"), ("block", "banned.test/")])
-    blocked = judge_urls(frame(spark, PAGES, pages), rules).where("verdict = 'block'").select("host")
+    seeds = frame(spark, "host string, trusted boolean", [("big-casino.test", False)])
+    blocked = judge_urls(frame(spark, PAGES, pages), rules, seeds).where("verdict = 'block'").select("host")
     assert rows(blocked) == [(f"{host}.test",) for host in ("banned", "big-casino", "farm", "feeder", "tout")]
 
 
@@ -85,15 +101,14 @@ def test_distrust_spread_over_thousands_of_hosts_still_reaches_their_hub(spark):
     farms = [f"http://farm{n}/" for n in range(2_000)]
     pages = [(n, url, "<a href=//casino>") for n, url in enumerate(farms)]
     pages += [(-1, "http://casino/", ""), (-2, "http://hub/", "".join(f"<a href={url}>" for url in farms))]
-    hub = judge_urls(frame(spark, PAGES, pages), rule_table(spark, [])).where("host = 'hub'")
+    hub = judge_urls(frame(spark, PAGES, pages), rule_table(spark, [("block", "casino/")])).where("host = 'hub'")
     assert rows(hub.select("verdict", "distrust")) == [("block", pytest.approx(0.85**2))]
 
 
-def test_edges_come_from_outward_links_and_shared_domains(spark):
+def test_edges_come_from_outward_links(spark):
     html = '<a href="/x"><a href="http://a.site.test/"><a data-href="//no.test"><a href=https://b.test>' * 2
     found = rows(host_edges(frame(spark, PAGES, [(1, "http://a.site.test", html), (2, None, html)])))
-    host, domain = "a.site.test", "site.test"
-    assert found == [(host, "b.test", 1), (host, domain, 0.25), (domain, host, 0.25)]
+    assert found == [("a.site.test", "b.test", 1)]
 
 
 def test_odd_rows(spark):
