@@ -6,9 +6,10 @@
 4. A logistic classifier learns the model's posterior labels from the voters' hits and from all the
    words of a text, so it can also pick up words that no voter knows.
 
-A score depends on the whole text and nothing else. A null text is the empty text, and repeated texts
-get equal scores. Rows with a null id are scored but not trained on, and null labels are ignored.
-An empty table gives an empty result.
+A score depends on the whole text and nothing else, and abuse counts in a very long text as in a short
+one. A null text is the empty text, and repeated texts get equal scores. A score that ties with the
+threshold is toxic. Rows with a null id are scored but not trained on, and null labels are ignored. Other
+columns are never read, whatever their names. An empty table gives an empty result.
 """
 
 import math
@@ -24,41 +25,60 @@ from pyspark.sql import functions as F
 from reelwright.llm.corpus import Sample, id_and_text, list_column, vectors_of, whole_text
 from reelwright.llm.label_model import LabelModel, fit_label_model
 from reelwright.llm.lexicon_mining import mine_lexicons
-from reelwright.llm.voters import LEXICONS, PATTERNS, Panel, Reading
+from reelwright.llm.voters import LEXICONS, PATTERNS, SEVERE, Panel, Reading
 from reelwright.operators.joins import lookup_join
+from reelwright.scratch import materialize, release
 
 WORD_BUCKETS = 2**18
 
+# A labelled text counts as so many others, lest the unlabelled ones pull the label model away from the
+# labels where its assumptions fail (Nigam and others, 2000).
+_LABEL_WEIGHT = 10
+
 _MIN_STEPS = 40_000
 _EPOCHS = 4
-_LEARNING_RATE = 0.1
+_WORD_RATE, _SIGNAL_RATE = 0.1, 2.0
+_WORD_DECAY = 0.05
+_FIRST_BIAS = -2.0
 
 
 def _features(reading: Reading) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed words of a text; and a constant, each voter's hits and its hits per hundred words."""
+    """The hashed words of a text; and a constant, and each voter's vote and hits."""
     hashes = np.fromiter(map(xxhash.xxh32_intdigest, map(str.encode, set(reading.words))), np.int64)
-    per_hundred = reading.hits * (100 / max(len(reading.words), 100))
-    signals = np.concatenate([[1.0], np.log1p(reading.hits), np.log1p(per_hundred)])
+    signals = np.concatenate([[1.0], reading.votes, np.log1p(reading.hits)])
     return np.sort(hashes % WORD_BUCKETS).astype(np.int32), signals
 
 
 @dataclass(frozen=True)
 class LinearClassifier:
-    """Logistic regression on a text's signals and on its set of words, scaled to length 1."""
+    """Logistic regression on a text's signals and the mean weight of its words. Neither grows with clean text."""
 
     word_weights: np.ndarray
     signal_weights: np.ndarray
 
     def probability(self, words: np.ndarray, signals: np.ndarray) -> float:
         """The chance that a text with these features is toxic."""
-        margin = self.word_weights[words].sum() / math.sqrt(len(words) or 1) + self.signal_weights @ signals
+        margin = self.word_weights[words].sum() / (len(words) or 1) + self.signal_weights @ signals
         return (1 + math.tanh(margin / 2)) / 2
 
-    def learn(self, words: np.ndarray, signals: np.ndarray, target: float, rate: float) -> None:
-        """One step of gradient descent on the cross-entropy with a soft ``target``."""
-        step = rate * (target - self.probability(words, signals))
-        self.word_weights[words] += step / math.sqrt(len(words) or 1)
-        self.signal_weights[:] += step * signals
+
+def _descend(examples: Sequence[tuple[np.ndarray, np.ndarray, float]], voters: int, seed: int) -> LinearClassifier:
+    """Gradient descent on the cross-entropy of words and signals with their soft targets.
+
+    Signals take AdaGrad's steps, so that a voter which seldom fires is still learned. A word's weight decays
+    with each use, so that common words, which a long text dilutes, do not stand in for the constant.
+    """
+    classifier = LinearClassifier(np.zeros(WORD_BUCKETS), np.zeros(1 + 2 * voters))
+    classifier.signal_weights[0] = _FIRST_BIAS
+    squares = np.full(1 + 2 * voters, 0.1)
+    steps = max(_MIN_STEPS, _EPOCHS * len(examples)) if examples else 0
+    for step, at in enumerate(np.random.default_rng(seed).integers(len(examples) or 1, size=steps)):
+        words, signals, target = examples[at]
+        error, rate = target - classifier.probability(words, signals), 1 - step / steps
+        squares += (error * signals) ** 2
+        classifier.word_weights[words] += _WORD_RATE * rate * (error - _WORD_DECAY * classifier.word_weights[words])
+        classifier.signal_weights[:] += _SIGNAL_RATE * rate * error * signals / np.sqrt(squares)
+    return classifier
 
 
 @dataclass(frozen=True)
@@ -70,22 +90,39 @@ class ToxicityModel:
     classifier: LinearClassifier
 
 
-def _model_votes(docs: DataFrame, labels: DataFrame, panel: Panel) -> LabelModel:
-    """Fit the label model to all documents. Only counts per pattern of votes and label are collected."""
+def _cast_votes(docs: DataFrame, panel: Panel) -> DataFrame:
+    """Every document's ``doc_id`` and ``votes``, stored."""
 
     @F.arrow_udf("array<boolean>")
     def votes_on(texts: pa.Array) -> pa.Array:
         return list_column([reading.votes for reading in panel.read(texts)], np.bool_)
 
-    voted = id_and_text(docs).select("doc_id", votes_on("text").alias("votes"))
+    return materialize(id_and_text(docs).select("doc_id", votes_on("text").alias("votes")))
+
+
+def _model_votes(voted: DataFrame, labels: DataFrame, voters: int, severe: Sequence[Reading]) -> LabelModel:
+    """Fit the label model to all documents. Only counts per pattern of votes and label are collected."""
     labelled = lookup_join(voted, labels, "doc_id", "left").fillna(-1, ["label"])
-    patterns = sorted(labelled.groupBy("votes", "label").agg(F.count("*").alias("texts")).collect())
-    votes = np.array([row.votes for row in patterns], int).reshape(-1, len(panel.names))
-    counts, known = np.array([row.texts for row in patterns]), np.array([row.label for row in patterns])
-    return fit_label_model(votes, counts, known)
+    weighed = labelled.groupBy("votes", "label").agg(F.expr(f"sum(if(label < 0, 1, {_LABEL_WEIGHT}))"))
+    patterns = [*sorted(weighed.collect()), *((reading.votes, 1, 1) for reading in severe)]
+    votes, known, counts = (np.array([row[field] for row in patterns], int) for field in range(3))
+    return fit_label_model(votes.reshape(-1, voters), counts, known)
+
+
+def _strata(voted: DataFrame, label_model: LabelModel) -> DataFrame:
+    """Each ``doc_id`` with a ``label``: 0 without a vote, 1 if its votes are not believed, 2 if they are."""
+
+    @F.arrow_udf("bigint")
+    def stratum(column: pa.Array) -> pa.Array:
+        votes = column.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(label_model.parents))
+        return pa.array(votes.any(axis=1) * (1 + (label_model.posterior(votes) >= 0.5)), pa.int64())
 
+    return voted.select("doc_id", stratum("votes").alias("label"))
+
+
+def _examples(sample: DataFrame, panel: Panel, label_model: LabelModel) -> list[tuple[np.ndarray, np.ndarray, float]]:
+    """The words, signals and posterior label of each text of a bounded sample."""
 
-def _teach_classifier(sample: DataFrame, panel: Panel, label_model: LabelModel, seed: int) -> LinearClassifier:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             found = [(*_features(reading), reading.votes) for reading in panel.read(batch["text"])]
@@ -101,14 +138,7 @@ def _teach_classifier(sample: DataFrame, panel: Panel, label_model: LabelModel,
         .sort_by("doc_id")
     )
     words, signals = vectors_of(examples["words"]), vectors_of(examples["signals"])
-    targets = examples["posterior"].to_numpy()
-    classifier = LinearClassifier(np.zeros(WORD_BUCKETS), np.zeros(1 + 2 * len(panel.names)))
-    classifier.signal_weights[0] = math.log((targets.sum() + 1) / ((1 - targets).sum() + 10))
-    if len(targets):
-        steps = max(_MIN_STEPS, _EPOCHS * len(targets))
-        for step, at in enumerate(np.random.default_rng(seed).integers(len(targets), size=steps)):
-            classifier.learn(words[at], signals[at], targets[at], _LEARNING_RATE * (1 - step / steps))
-    return classifier
+    return list(zip(words, signals, examples["posterior"].to_pylist(), strict=True))
 
 
 def fit_toxicity(
@@ -121,14 +151,24 @@ def fit_toxicity(
     """Fit a model to a corpus. ``labels``, which may be empty, has ``doc_id`` and ``toxic`` (0 or 1).
 
     The label model sees all documents. ``sample`` bounds the two training samples: the labelled
-    texts from which lexicons are mined, and the texts from which the classifier learns.
+    texts from which lexicons are mined, and the texts from which the classifier learns. Those are drawn
+    by their posteriors, so that toxic texts are well represented however rare they are. The draw depends
+    only on the votes, which the classifier sees, and so does not bias its probabilities. Each term of
+    a ``SEVERE`` lexicon counts as one more toxic text, so it is known even if the corpus never has it.
     """
     labels = labels.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label")).dropna()
     mined = mine_lexicons(sample.balanced(docs, labels))
     panel = Panel({**lexicons, **mined}, patterns)
-    label_model = _model_votes(docs, labels, panel)
-    classifier = _teach_classifier(sample.uniform(docs), panel, label_model, sample.seed)
-    return ToxicityModel(panel, label_model, classifier)
+    terms = [term for name in SEVERE for term in lexicons.get(name, ())]
+    severe = list(panel.read(pa.array(terms, pa.string())))
+    voted = _cast_votes(docs, panel)
+    label_model = _model_votes(voted, labels, len(panel.names), severe)
+    strata = materialize(_strata(voted, label_model))
+    examples = _examples(sample.balanced(docs, strata), panel, label_model)
+    release(voted, strata)
+    # A term teaches its voter only, since the words of "kill you" are harmless apart.
+    examples += [(np.zeros(0, np.int32), _features(reading)[1], 1.0) for reading in severe]
+    return ToxicityModel(panel, label_model, _descend(examples, len(panel.names), sample.seed))
 
 
 def _score(model: ToxicityModel) -> Column:

@@ -1,6 +1,8 @@
 """Lexicons and patterns that each give a cheap, fallible opinion on whether a text is toxic."""
 
+import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -20,6 +22,9 @@ LEXICONS = {
     "dismissal": ("get lost", "go to hell", "nobody likes you", "shut up"),
 }
 
+# Lexicons of which one term is enough, unless the corpus shows otherwise.
+SEVERE = ("threats",)
+
 # The outward signs of abuse, in RE2 syntax.
 PATTERNS = {
     "name_calling": r"(?i)\byou(?:'re| are) (?:such an?|nothing but|an? (?:complete|total|utter))\b",
@@ -28,11 +33,11 @@ PATTERNS = {
     "outbursts": r"[!?]{3,}",
 }
 
-# Voters on all lexicons together, with the fewest hits and the fewest hits per word that they ask for.
-POOLED = {"any_abuse": (1, 0.0), "repeated_abuse": (2, 0.001), "dense_abuse": (2, 0.01)}
+# Voters on all lexicons together: the fewest hits that they ask for, within a stretch of so many characters.
+# No voter looks at a text's length, so clean text around an abusive passage never takes a vote away.
+POOLED = {"any_abuse": (1, math.inf), "repeated_abuse": (2, 12_000), "dense_abuse": (2, 1_200)}
 
-# One hit in a very long text is no evidence.
-MIN_HITS_PER_WORD = 0.001
+_WORD = 0.001
 
 _WORD = re.compile(r"\w+")
 
@@ -42,6 +47,11 @@ def words_of(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+def _most_within(places: Sequence[int], stretch: float) -> int:
+    """How many of some sorted places one stretch can cover."""
+    return max((bisect_left(places, place + stretch) - at for at, place in enumerate(places)), default=0)
+
+
 class Reading(NamedTuple):
     """A text's words, and for each voter how many ``hits`` it found and whether it ``votes`` toxic."""
 
@@ -77,14 +87,14 @@ class Panel:
         """Let all voters read each whole text. A word counts once, however many terms fit it."""
         automaton = self._automaton()
         matches = [pc.count_substring_regex(texts, p).to_pylist() for p in self.patterns.values()]
-        single = [(1, MIN_HITS_PER_WORD)] * (len(self.lexicons) + len(self.patterns))
-        min_hits, min_rates = np.array([*single, *POOLED.values()]).T
+        min_hits = np.array([1] * (len(self.lexicons) + len(self.patterns)) + [n for n, _ in POOLED.values()])
         for row, text in enumerate(texts):
             words = words_of(text.as_py())
             places = [set() for _ in self.lexicons]
             for end, (length, voters) in automaton.iter(f" {' '.join(words)} ") if automaton else ():
                 for voter in voters:
                     places[voter].add(end - length)
-            pooled = [len(set().union(*places))] * len(POOLED)
+            anywhere = sorted(set().union(*places))
+            pooled = (_most_within(anywhere, stretch) for _, stretch in POOLED.values())
             hits = np.array([*map(len, places), *(found[row] for found in matches), *pooled])
-            yield Reading(words, hits, hits >= np.maximum(min_hits, min_rates * len(words)))
+            yield Reading(words, hits, hits >= min_hits)

@@ -8,12 +8,16 @@ import pyarrow as pa
 import pytest
 
 from reelwright.llm import queries
+from reelwright.llm.corpus import Sample
 from reelwright.llm.label_model import fit_label_model
 from reelwright.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from reelwright.llm.voters import LEXICONS, PATTERNS, Panel
 from tests.llm.support import LABELS, LONG_TEXT, documents, odd_documents, prose, stored
 from tests.support import frame, rows
 
+# Letters from which no abusive word can come about by chance, however much is drawn.
+NO_WORDS = "bcdfghkqz"
+
 
 def test_the_query_catches_toxic_documents_and_ignores_held_out_labels(spark, corpus, tmp_path):
     found = rows(queries.toxicity_scores(spark, corpus))
@@ -37,7 +41,7 @@ def test_voters_match_whole_words_stems_phrases_and_patterns():
     abusive, harmless, long, empty = (dict(zip(panel.names, r.hits * r.votes)) for r in panel.read(pa.array(texts)))
     assert +Counter(abusive) == {"stupidity": 2, "dismissal": 1, "name_calling": 1} | dict.fromkeys(panel.names[-3:], 3)
     assert not any(harmless.values()) and not any(empty.values())
-    assert +Counter(long) == {"any_abuse": 1}
+    assert +Counter(long) == {"stupidity": 1, "any_abuse": 1}
 
 
 def test_the_label_model_finds_accuracies_and_an_echo_without_labels():
@@ -55,6 +59,30 @@ def test_the_label_model_finds_accuracies_and_an_echo_without_labels():
     assert model.posterior(echo) == pytest.approx(toxic[(votes == echo).all(axis=1)].mean(), abs=0.02)
 
 
+def test_posteriors_equal_bayes_rule_on_counted_votes():
+    draw = np.random.default_rng(1)
+    toxic = draw.random(40_000) < 0.3
+    first, third = (draw.random(len(toxic)) < np.where(toxic, *chances) for chances in [(0.7, 0.1), (0.5, 0.2)])
+    votes = np.column_stack([first, first ^ (draw.random(len(toxic)) < 0.2), third]).astype(int)
+    cells, counts = np.unique(np.column_stack([votes, toxic]), axis=0, return_counts=True)
+    model, patterns = fit_label_model(cells[:, :3], counts, cells[:, 3]), np.unique(votes, axis=0)
+    counted = [toxic[(votes == pattern).all(axis=1)].mean() for pattern in patterns]
+    assert len(patterns) == 8 and model.posterior(patterns) == pytest.approx(counted, abs=0.03)
+
+
+def test_a_threat_is_flagged_however_much_clean_text_comes_before_it(spark, corpus):
+    model = queries.toxicity_model(queries.read_corpus_table(spark, corpus, "documents"), corpus)
+    texts = [prose(1, size, NO_WORDS) + end for size in (50, 2_000, 20_000) for end in ("", " I will kill you")]
+    assert [score >= 0.5 for _, score in rows(score_toxicity(documents(spark, texts), model))] == [False, True] * 3
+
+
+def test_rare_toxic_texts_are_still_learned_from(spark):
+    texts = [prose(n, 8, NO_WORDS) + " shut up, you stupid loser" * (n % 2_000 == 0) for n in range(20_000)]
+    docs = documents(spark, texts)
+    model = fit_toxicity(docs, frame(spark, LABELS, []), sample=Sample(max_texts=100))
+    assert [n for n, score in rows(score_toxicity(docs, model)) if score >= 0.5] == list(range(0, 20_000, 2_000))
+
+
 def test_without_labels_the_classifier_learns_words_beyond_the_voters(spark):
     draw = random.Random(9)
     abuse = ["idiot", "loser", "scum", "shut up", "bastard"]
