@@ -174,7 +174,8 @@ def encode_texts(
 
     With ``decoded``, a column of that name holds what :func:`decode_ids` makes of the ids; that spares
     each task a second Python worker. A null or empty text has no tokens. Null and repeated ids are kept
-    as they are, and an empty table gives an empty result. ``leaf_chars`` never changes the result.
+    as they are, other columns are ignored whatever their names, and an empty table gives an empty result.
+    A very long text is encoded whole, and ``leaf_chars`` never changes the result.
     """
     if leaf_chars < 1:
         raise ValueError("A leaf must hold at least one character.")

@@ -7,7 +7,8 @@ A Misra-Gries summary finds every digest that is frequent. Those are counted exa
 of each is broadcast, so that its copies are settled where they are read. All other digests are rare
 enough to be shuffled in the ordinary way.
 
-A null text is the empty text, a null id loses every tie, and an empty table gives an empty result.
+A null text is the empty text, a null id loses every tie, and very long texts are hashed whole. Other columns
+are never read, whatever their names. An empty table gives an empty result.
 """
 
 from collections.abc import Iterator

@@ -84,8 +84,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_confidence: fl
 
     Probabilities are calibrated, so a guess that reaches ``min_confidence`` is right about that often
     or more; the others are rejected. A text that is null or has no letter is ``und`` with probability
-    0, as is every text if nothing was learned. Repeated rows get equal results, and an empty table
-    gives an empty result. Nothing is shuffled.
+    0, as is every text if nothing was learned. Of languages that tie, the first in alphabetical order wins.
+    All subwords of a very long text count. Repeated rows get equal results, other columns are ignored
+    whatever their names, and an empty table gives an empty result. Nothing is shuffled.
     """
     guess_type = pa.struct({"language": pa.string(), "probability": pa.float64()})
 

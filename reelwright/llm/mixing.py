@@ -6,7 +6,8 @@ seeded ranking decides which. Only counts per length meet in one task, never a s
 
 Null is a source like any other, and a source without a positive weight is left out. A null or empty
 text has size 0 and is taken only when its whole source is. Repeated rows count as separate documents.
-An empty table gives an empty result. Reruns agree, whatever the partitioning.
+A very long text is taken whole or not at all. Other columns are never read, whatever their names. An
+empty table gives an empty result. Reruns agree, whatever the partitioning.
 """
 
 from collections.abc import Sequence

@@ -152,7 +152,8 @@ def judge_quality(
 
     A null or empty text has no words and fails the base rules. Null is a stratum of its own, and a
     stratum without cutoffs is judged by the base rules alone. A signal that equals its cutoff passes.
-    Repeated rows get equal results, and an empty table gives an empty result.
+    Very long texts are counted whole. Repeated rows get equal results, other columns are ignored whatever
+    their names, and an empty table gives an empty result.
     """
     measured = measure_quality(docs, stratum)
     return apply_cutoffs(measured, calibrate_cutoffs(measured, labels, rules, risk, confidence), rules)

@@ -80,7 +80,8 @@ def assign_shards(
 
     Null is a key like any other. Rows with equal keys start at the same place but overflow one by
     one, so even a hot key cannot unbalance the shards. Existing columns named ``shard`` or ``slot``
-    are replaced, and an empty table stays empty. The result does not depend on the partitioning.
+    are replaced, and an empty table stays empty. A row counts as one whether its text is null, empty or
+    very long. The result does not depend on the partitioning.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("There must be at least one shard and virtual node, and no negative slack.")

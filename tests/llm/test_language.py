@@ -1,13 +1,14 @@
 """Language identification: accuracy on held-out texts, and honest probabilities."""
 
 import random
+from functools import reduce
 
 import numpy as np
 import pytest
 
 from reelwright.llm import queries, subword_model
 from reelwright.llm.corpus import Sample
-from reelwright.llm.language import fit_languages, identify_languages
+from reelwright.llm.language import LanguageModel, fit_languages, identify_languages
 from tests.llm.support import DOCUMENTS, documents, odd_documents, prose, stored
 from tests.support import frame, rows
 
@@ -77,6 +78,25 @@ def test_subwords_stay_within_words_and_across_blocks(monkeypatch):
     assert buckets("AB, a 1 größer!") == expected
 
 
+def test_guesses_equal_a_softmax_over_subwords_that_are_listed_one_by_one(spark, model):
+    def bucket(subword):
+        return reduce(lambda value, letter: (value + ord(letter)) * 0x9E3779B1 % 2**32, subword, 0) >> 14
+
+    texts, classifier, expected = [prose(n, 1 + n % 3, LETTERS["aa"] + "KUé") for n in range(30)], model.classifier, []
+    for n, text in enumerate(texts):
+        words = [f" {word} " for word in text.lower().split()]
+        subwords = [w[at : at + size] for w in words for size in range(1, 5) for at in range(len(w) - size + 1)]
+        logits = [classifier.bucket_logits[bucket(subword)] for subword in subwords if subword != " "]
+        powers = np.exp(np.sum(logits, 0, float) * classifier.sharpness / (len(logits) + classifier.half_length))
+        expected.append((n, model.languages[powers.argmax()], pytest.approx(powers.max() / powers.sum(), abs=1e-4)))
+    assert [row[:3] for row in rows(identify_languages(documents(spark, texts), model))] == expected
+
+
+def test_the_first_of_tied_languages_is_guessed_and_rejected(spark):
+    undecided = LanguageModel(["aa", "bb"], subword_model.SubwordModel(np.zeros((2**18, 2), np.float32)))
+    assert rows(identify_languages(documents(spark, ["word"]), undecided)) == [(0, "aa", 0.5, True)]
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     learned = fit_languages(docs)

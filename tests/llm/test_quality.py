@@ -5,13 +5,13 @@ import random
 import re
 from bisect import bisect_right
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelwright.llm import queries
-from reelwright.llm.quality import Rule, calibrate_cutoffs, judge_quality, measure_quality, tolerated_failures
+from reelwright.llm.quality import RUNGS, Rule, calibrate_cutoffs, judge_quality, measure_quality, tolerated_failures
 from tests.llm.support import DOCUMENTS, LABELS, ODD_DOCUMENTS, documents, odd_documents, prose, stored
 from tests.support import frame, rows
 
@@ -75,6 +75,25 @@ def test_each_stratum_gets_its_own_cutoff_and_keeps_the_risk_on_unseen_rows(spar
     assert rejected["rare", 0] == rejected["rare", 1] == 0
 
 
+def test_the_chosen_cutoffs_equal_those_of_trying_every_candidate(spark):
+    draw, rules = random.Random(5), [Rule("first", "a", 100.0, 10.0), Rule("second", "b", 100.0, 10.0)]
+    docs = [(n, n % 3 > 0, *(draw.gauss(30 if n % 3 else 45, 8) for _ in rules)) for n in range(900)]
+
+    def is_certified(failures):
+        return sum(math.comb(600, k) * 0.05**k * 0.95 ** (600 - k) for k in range(failures + 1)) <= 0.1 / 3
+
+    candidates = []
+    for rung, ladder in product(range(RUNGS), (1, 2, 3)):
+        cutoffs = [100 * 0.1 ** (rung / (RUNGS - 1)) if ladder & bit else None for bit in (1, 2)]
+        rejected = Counter(good for _, good, *signals in docs if any(c and s > c for s, c in zip(signals, cutoffs)))
+        if is_certified(good := rejected[True]):
+            candidates.append((good - rejected[False], rung, ladder, cutoffs, good, rejected[False]))
+    table = frame(spark, "doc_id bigint, good boolean, a double, b double", docs)
+    measured = table.selectExpr("doc_id", "a", "b", "'all' AS stratum", "false AS base_failed")
+    found = calibrate_cutoffs(measured, table.selectExpr("doc_id", "int(good) AS quality"), rules)
+    assert rows(found.select("cutoffs", "good_rejected", "bad_rejected")) == [min(candidates)[3:]]
+
+
 def test_more_strata_call_for_more_evidence(spark):
     def tolerated(other_strata):
         strata = ["main"] * 1_020 + [f"other {n}" for n in range(other_strata)]

@@ -8,7 +8,7 @@ import pytest
 
 from reelwright.llm import queries
 from reelwright.llm.sharding import assign_shards, ring_points, write_shards
-from tests.llm.support import odd_documents, stored
+from tests.llm.support import documents, odd_documents, stored
 from tests.support import rows
 
 
@@ -39,6 +39,25 @@ def test_a_row_passes_only_full_shards_on_its_way_clockwise(spark, slack):
         assert all(loads[passed] >= int(200 * (1 + slack)) for passed in way[: way.index(shard)])
 
 
+def test_places_equal_those_of_walking_every_row_around_the_ring(spark):
+    found = rows(assign_shards(spark.range(503).selectExpr("id", "xxhash64(id)"), 5, "id", virtual_nodes=3))
+    points, owners = zip(*ring_points(5, 3), strict=True)
+    waiting = sorted((bisect_left(points, position) % 15, -position, key) for key, position, *_ in found)
+    room, loads, expected = [101, 101, 101, 100, 100], [0] * 5, {}
+    for distance in range(15):
+        for point, _, key in waiting:
+            shard = owners[(point + distance) % 15]
+            if key not in expected and loads[shard] < room[shard]:
+                expected[key] = shard, loads[shard]
+                loads[shard] += 1
+    assert {key: (shard, slot) for key, _, shard, slot in found} == expected
+
+
+def test_the_query_takes_a_null_text_as_empty(spark, tmp_path):
+    documents(spark, [None, ""]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert [row[:3] for row in rows(queries.shard_assignments(spark, str(tmp_path)))] == [(0, 1, 0), (1, 1, 0)]
+
+
 def test_little_moves_when_a_shard_or_a_few_rows_are_added(spark):
     def placed(row_count, shards, partitions):
         keys = spark.range(row_count, numPartitions=partitions)
