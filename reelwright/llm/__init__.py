@@ -1,9 +1,9 @@
 """Operators that turn raw web text into training data for language models.
 
 Document operators read the columns ``doc_id`` (an integer) and ``text``; page operators read
-``page_id``, ``url`` and ``html``. Those that judge rows return one narrow row per input row and
-ignore all other columns. Those that filter or repeat rows return the input's columns unchanged,
-whatever their names.
+``page_id``, ``url`` and ``html``; mining reads ``vec_id``, ``embedding`` and ``label``. Those that
+judge rows return one narrow row per input row and ignore all other columns. Those that filter or
+repeat rows return the input's columns unchanged, whatever their names.
 """
 
 import sys

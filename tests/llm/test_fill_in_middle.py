@@ -83,7 +83,7 @@ def test_texts_with_parts_of_sentinels_are_restored(spark, how):
     assert rows(made.select("doc_id", restored_text(F.col("output"), F.col("form"), how))) == list(enumerate(texts))
 
 
-@pytest.mark.parametrize("sentinels", [("<P>", "<P>", "<M>"), ("ab", "bc", "<M>"), ("##", "<S>", "<M>"), ("", "s", "m")])
+@pytest.mark.parametrize("sentinels", [("<P>", "<P>", "<M>"), ("ab", "bc", "m"), ("##", "s", "m"), ("", "s", "m")])
 def test_sentinels_that_could_be_misread_are_refused(sentinels):
     with pytest.raises(ValueError, match="cannot overlap"):
         Infilling(sentinels=sentinels)

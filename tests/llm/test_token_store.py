@@ -87,8 +87,8 @@ def test_shards_are_one_stream_and_every_key_finds_its_place(spark, tmp_path, na
 
 
 def test_one_key_takes_four_small_reads_of_a_large_store(spark, tmp_path, tokenizer, monkeypatch):
-    store = write_token_store(spark.range(100_000).selectExpr("id AS doc_id", "'a b' AS text"), tokenizer, str(tmp_path))
-    reads = []
+    docs = spark.range(100_000).selectExpr("id AS doc_id", "'a b' AS text")
+    store, reads = write_token_store(docs, tokenizer, str(tmp_path)), []
 
     class CountingFile(pa.OSFile):
         def read_at(self, size, offset):
