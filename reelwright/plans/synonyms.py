@@ -65,7 +65,8 @@ def key_synonyms(records: DataFrame) -> DataFrame:
     exactly = "CAST({} AS decimal(18)) * CAST({} AS decimal(18))".format
     least_product, product = exactly(MIN_CHANCE_OVERLAP, total), exactly("records", "target_records")
     shared = _shared_values(records, keys.where(f"{exactly('records', 'records')} > {least_product}"))
-    counted = lookup_join(lookup_join(shared, keys, "key_name"), keys.toDF("target_key", "target_records"), "target_key")
+    as_targets = keys.toDF("target_key", "target_records")
+    counted = lookup_join(lookup_join(shared, keys, "key_name"), as_targets, "target_key")
     pairs = materialize(counted.where(f"target_records > records AND {product} >= {least_product}"))
     candidates = (
         pairs.join(_joint_records(layouts, pairs), ["key_name", "target_key"], "left")

@@ -8,13 +8,7 @@ from reelwright.operators.filters import filter_bounds, filter_disagreement, fil
 from reelwright.plans import identity, match_quality
 from reelwright.plans.catalog import general_audience
 from reelwright.plans.infoboxes import tallied_films
-from reelwright.plans.movies import (
-    BAD_MATCH_BOUNDS,
-    match_films,
-    measure_pairs,
-    reconcile,
-    sound_matches,
-)
+from reelwright.plans.movies import BAD_MATCH_BOUNDS, match_films, reconcile, sound_matches
 from reelwright.queries.inputs import read_catalog, read_matches, read_movies, read_records
 from reelwright.sources.tables import read_table
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelwright.filesystem import matching_paths, remove_now
+from reelwright.filesystem import matching_paths, remove_now, remove_on_exit
 from reelwright.functions.names import named
 from reelwright.session import changed_settings
 
@@ -100,6 +100,11 @@ class StagedLoad:
         own = self._spark.read.schema(self._schema).parquet(*(f"{self._folder}/{name}" for name in batch.files))
         return own.where((~first | (index >= batch.skipped)) & (~last | (index < batch.stop))).select("row.*")
 
+    def discard_on_exit(self) -> None:
+        """Have a copy that no later run will look for removed even if this one stops."""
+        if not self.is_resumed:
+            remove_on_exit(self._spark, self._folder)
+
     def discard(self) -> None:
         """Remove the copy if this run made it."""
         if not self.is_resumed:

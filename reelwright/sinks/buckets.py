@@ -23,7 +23,7 @@ _JOIN_BY_BUCKET = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 class BucketedTable(FolderTable):
-    """A table whose rows lie in buckets by Spark's hash of a ``key`` that is never null. A bucket is one task's work."""
+    """Rows in buckets by Spark's hash of a ``key`` that is never null. A bucket is one task's work."""
 
     def __init__(self, spark: SparkSession, path: str, key: str) -> None:
         super().__init__(spark, path)

@@ -226,6 +226,8 @@ def append_in_batches(
     table, progress = warehouse.table(name), warehouse.table(PROGRESS_TABLE)
     load_tag = uuid.uuid4().hex if label is None else label_tag(f"{name}/{label}")
     staged = StagedLoad(rows, source, batch_rows, f"{warehouse.staging_folder}/{load_tag}")
+    if label is None:
+        staged.discard_on_exit()
 
     def label_of(batch: Batch) -> str | None:
         return None if label is None else f"{name}/{label}/{batch.batch_no}"

@@ -82,7 +82,8 @@ def test_one_changed_film_is_joined_in_place_and_rewrites_one_bucket(spark, ware
     pages = records(spark, *map(page, range(FILMS)))
     catalog = raw_frame(spark, "film_catalog", [{"pos": n, **catalog_row(n)} for n in range(FILMS)])
     updates.start_following(pages, catalog, warehouse, bucket_films=10)
-    tables = [t(warehouse) for t in (updates.movies_table, updates.joinable_catalog_table, updates.joinable_films_table)]
+    openers = updates.movies_table, updates.joinable_catalog_table, updates.joinable_films_table
+    tables = [open_table(warehouse) for open_table in openers]
 
     def rewritten_buckets(feed):
         before = [set(table.live_folders()) for table in tables]
@@ -103,5 +104,5 @@ def test_one_changed_film_is_joined_in_place_and_rewrites_one_bucket(spark, ware
     assert rows(movies) == rows(build_movies(updates.current_films(warehouse), updates.current_catalog(warehouse)))
 
     load.load_movies(pages, catalog.where("pos < 3"), warehouse)
-    updates.apply_catalog_feed(update(spark, 4, 2, title="After a new load"), warehouse)
-    assert rows(warehouse.table(load.MOVIES).read().select("title")) == [("After a new load",), ("Film 0",), ("Film 1",)]
+    updates.apply_catalog_feed(update(spark, 4, 2, title="After a load"), warehouse)
+    assert rows(warehouse.table(load.MOVIES).read().select("title")) == [("After a load",), ("Film 0",), ("Film 1",)]

@@ -71,8 +71,8 @@ def test_a_planted_form_leads_and_rare_words_are_abstracted(spark):
 
 def test_a_planted_synonym_is_found_but_not_a_key_that_stands_beside_its_like(spark):
     def pages(size):
-        people = (f"Person {n % 15}" for n in range(size))
-        return [{"Director" if n % 4 else "Regie": [f" {who}", ""], "Writer": who, "year": 1} for n, who in enumerate(people)]
+        credits = (("Director" if n % 4 else "Regie", f"Person {n % 15}") for n in range(size))
+        return [{key: [f" {who}", ""], "Writer": who, "year": 1} for key, who in credits]
 
     assert rows(key_synonyms(records(spark, *pages(60)))) == [("Regie", "Director", 15, 45, 0, 15)]
     assert rows(key_synonyms(records(spark, *pages(52)))) == []

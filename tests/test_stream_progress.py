@@ -50,6 +50,7 @@ def test_a_crash_around_the_second_entry_loses_and_doubles_nothing(
     log = progress_table(warehouse).read()
     entries = rows(log.select("batch_no", "run_no", "is_reported", "start_offset", "end_offset", "batch_rows"))
     assert entries == [(n, *own, *OFFSETS[n : n + 2], 10) for n, own in enumerate([(1, True), second_entry, (2, True)])]
-    assert log.where("is_reported <> (seconds > 0 AND processed_rows_per_second > 0 AND started_at IS NOT NULL)").isEmpty()
+    has_timings = "(seconds > 0 AND processed_rows_per_second > 0 AND started_at IS NOT NULL) IS TRUE"
+    assert log.where(f"is_reported <> ({has_timings})").isEmpty()
     assert seen_while_running[0] == [(0,)]
     assert rows(warehouse.table(DELIVERED_RATINGS).read()) == rows(spark.range(30))
