@@ -13,11 +13,14 @@ every link is verified on the full vectors. Pairs never become rows:
 * In a bucket that still holds several classes, probes are compared with all other texts, in tiles of
   bounded size. A candidate is skipped only if its weights alone rule out a match.
 
-A null text is the empty text, and a text of fewer words than a shingle is one shingle. An empty table
-gives an empty result.
+A null text is the empty text, a text of fewer words than a shingle is one shingle, and a very long one
+counts with all its shingles. A similarity that ties with the threshold is a link. Other columns are never
+read, whatever their names. An empty table gives an empty result.
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +33,17 @@ from reelwright.llm.weighted_sampling import sample_seeds, spanning_links, weigh
 from reelwright.operators.graphs import connected_components
 from reelwright.operators.joins import lookup_join
 from reelwright.operators.ordering import dedup_first
-from reelwright.scratch import materialize, materialize_counted, release
-from reelwright.session import changed_settings
+from reelwright.scratch import materialize, materialize_alone, materialize_counted, materialize_with, release
+from reelwright.session import changed_settings, task_count
 
 # Every step is stored, so its shuffle files can go at once instead of piling up.
 _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _ROUNDING = 1e-9
 
+# A tile of fewer shingles than this costs more to start than to compare.
+_MIN_TILE_SHINGLES = 5_000
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -87,6 +93,11 @@ def _block_count(size: str, similarity: Similarity) -> Column:
     return F.ceil(F.expr(size) / similarity.tile_shingles)
 
 
+def _with_tiles_of(similarity: Similarity, even_share: float) -> Similarity:
+    """Shrink the tiles to one task's share of the work, so that one large group spreads over the cluster."""
+    return replace(similarity, tile_shingles=min(similarity.tile_shingles, max(int(even_share), _MIN_TILE_SHINGLES)))
+
+
 def _pivot_tiles(buckets: DataFrame, similarity: Similarity) -> DataFrame:
     """Seat each text with a pivot: of all texts in its buckets, the one with the commonest shingles.
 
@@ -96,13 +107,15 @@ def _pivot_tiles(buckets: DataFrame, similarity: Similarity) -> DataFrame:
     typical = F.expr("min(struct(rarity, text_no)) AS pivot")
     company = buckets.groupBy("bucket").agg(typical, F.count("*").alias("texts")).where("texts > 1")
     nearest = f"if(max(texts) > {similarity.crowd_texts}, min(struct(texts, pivot)).pivot, min(pivot))"
-    followers = (
+    followers, found = materialize_with(
         lookup_join(buckets, company, "bucket")
         .groupBy("text_no", "size")
         .agg(F.expr(f"array_distinct(array(min(pivot).text_no, {nearest}.text_no)) AS pivots"))
         .selectExpr("text_no", "size", "explode(pivots) AS pivot")
-        .where("pivot <> text_no")
+        .where("pivot <> text_no"),
+        work=F.expr("coalesce(sum(size), 0)"),
     )
+    similarity = _with_tiles_of(similarity, found["work"] / task_count(buckets.sparkSession))
     pivots = followers.groupBy("pivot").agg(_block_count("sum(size)", similarity).alias("blocks"))
     followers = lookup_join(followers, pivots, "pivot").selectExpr(
         "xxhash64(pivot, pmod(xxhash64(text_no), blocks)) AS tile", "text_no", "false AS probe"
@@ -130,7 +143,7 @@ def _within_reach(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def _open_buckets(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The buckets in which two groups may still match, and how to cut each into tiles.
+    """The buckets in which two groups may still match, and how many shingles they and their probes have.
 
     Every such match has a text outside the ``largest`` group, and also a close one. Whichever of those
     two sets is smaller provides the probes.
@@ -148,10 +161,10 @@ def _open_buckets(members: DataFrame, similarity: Similarity) -> DataFrame:
             F.expr("max(struct(size, group)).group AS largest"),
             F.expr(f"sum(texts) - max(texts) > {similarity.crowd_texts} AS crowded"),
             F.expr("sum(close_size) < sum(size) - max(size) AS few_close"),
-            _block_count("least(sum(close_size), sum(size) - max(size))", similarity).alias("tile_rows"),
-            _block_count("sum(size)", similarity).alias("tile_columns"),
+            F.expr("least(sum(close_size), sum(size) - max(size)) AS probe_shingles"),
+            F.sum("size").alias("all_shingles"),
         )
-        .where("tile_rows > 0")
+        .where("probe_shingles > 0")
     )
 
 
@@ -181,11 +194,18 @@ def _remaining_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     Probes are hashed into rows of tiles and all texts into columns. Of buckets with the same texts,
     one is enough.
     """
+    buckets, found = materialize_with(
+        dedup_first(_open_buckets(members, similarity), ["roster"], ["bucket"]),
+        work=F.expr("coalesce(sum(double(probe_shingles) * all_shingles), 0D)"),
+    )
+    similarity = _with_tiles_of(similarity, math.sqrt(found["work"] / task_count(members.sparkSession)))
+    cuts = {"tile_rows": "probe_shingles", "tile_columns": "all_shingles"}
+    buckets = buckets.withColumns({name: _block_count(size, similarity) for name, size in cuts.items()})
     own_row, own_column = "pmod(xxhash64(text_no), tile_rows)", "pmod(xxhash64(text_no), tile_columns)"
     down = f"transform(sequence(0L, tile_rows - 1), n -> (n AS tile_row, {own_column} AS tile_column))"
     across = f"transform(sequence(0L, tile_columns - 1), n -> ({own_row} AS tile_row, n AS tile_column))"
     return (
-        lookup_join(members, dedup_first(_open_buckets(members, similarity), ["roster"], ["bucket"]), "bucket")
+        lookup_join(members, buckets, "bucket")
         .withColumn("probes", F.expr("if(few_close, close, group <> largest)"))
         .selectExpr("*", f"inline(if(probes, array_union({down}, {across}), {down}))")
         .selectExpr(
@@ -218,19 +238,23 @@ def _regrouped(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _text_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per distinct text: ``digest``, ``class_id``, ``class_size`` and whether the text ``stays``."""
+    """Per distinct text: ``digest``, its ``copies``, ``class_id``, ``class_size`` and whether the text ``stays``.
+
+    Identical texts are found on narrow rows, so texts are shuffled only if their copies are too many to broadcast.
+    """
     threshold = similarity.threshold - _ROUNDING
     with changed_settings(docs.sparkSession, _PROMPT_CLEANUP):
-        texts = materialize(
+        rows = materialize(
             id_and_text(docs)
-            .groupBy("text")
-            .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
             .select("*", _digest(), F.octet_length("text").alias("bytes"))
             .withColumn("text_no", F.monotonically_increasing_id())
         )
+        firsts = F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.min("text_no").alias("group")
+        index = materialize(rows.groupBy("digest").agg(*firsts))
+        repeats = rows.select("text_no").join(index.selectExpr("group AS text_no"), "text_no", "anti")
+        texts = rows.join(materialize(repeats), "text_no", "anti")
         vectors = shingle_vectors(texts, similarity.shingle_words, similarity.idf_floor, threshold)
-        index = materialize(texts.selectExpr("digest", "first_id", "copies", "text_no AS group"))
-        release(texts)
+        release(rows)
 
         buckets = _buckets(vectors, similarity)
         by_pivots = _verified_components(_pivot_tiles(buckets, similarity), vectors, threshold)
@@ -244,7 +268,7 @@ def _text_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         F.expr("min(struct(isnull(first_id), first_id, digest)) AS first"), F.sum("copies").alias("class_size")
     )
     return lookup_join(grouped, classes, "group").selectExpr(
-        "digest", "first.first_id AS class_id", "class_size", "digest = first.digest AS stays"
+        "digest", "copies", "first.first_id AS class_id", "class_size", "digest = first.digest AS stays"
     )
 
 
@@ -254,13 +278,19 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     The class is named after its smallest id, and that row is kept. A null id loses to any other, and
     rows that repeat both id and text share one verdict.
     """
-    classes = lookup_join(docs.select("doc_id", _digest()), _text_classes(docs, similarity), "digest", "left")
+    texts = materialize_alone(partial(_text_classes, docs, similarity))
+    classes = lookup_join(docs.select("doc_id", _digest()), texts, "digest", "left")
     return classes.selectExpr("doc_id", "class_id", "class_size", "stays AND doc_id <=> class_id AS kept")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep exactly one row of each class, the one with the smallest id, even if that is repeated."""
-    beaten = _text_classes(docs, similarity).where("NOT stays").select("digest").hint("shuffle_hash")
+    """Keep exactly one row of each class, the one with the smallest id, even if that is repeated.
+
+    Only the texts that have a copy or near copy are joined back. If Spark finds them few enough to
+    broadcast, no other row is shuffled.
+    """
+    texts = materialize_alone(lambda: _text_classes(docs, similarity).where("class_size > 1").select("digest", "stays"))
     rows = docs.select(F.struct("*").alias("row"), "doc_id", _digest())
-    firsts = dedup_first(rows, ["digest"], [F.asc_nulls_last("doc_id")])
-    return firsts.join(beaten, "digest", "anti").select("row.*")
+    winners = lookup_join(rows, texts.where("stays"), "digest", "semi")
+    firsts = dedup_first(winners, ["digest"], [F.asc_nulls_last("doc_id")])
+    return lookup_join(rows, texts, "digest", "anti").unionByName(firsts).select("row.*")

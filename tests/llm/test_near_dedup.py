@@ -119,4 +119,4 @@ def test_odd_rows(spark):
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes and set(rows(kept)) <= set(rows(docs))
     assert [row[0] for row in rows(kept)] == [None, -9, 1, 4, 5, 6, 7, 8, 8]
-    assert drop_near_duplicates(docs.limit(0)).count() == 0
+    assert drop_near_duplicates(docs.limit(0)).count() == near_duplicate_classes(docs.limit(0)).count() == 0
