@@ -2,9 +2,12 @@
 
 This module belongs to :mod:`reelwright.llm`. Each stage takes ``(spark, docs, sf_dir)``, where ``docs``
 is all that the stage before it kept and ``sf_dir`` is the data folder. All stages but the last return
-the columns of their input. Odd rows are treated as the operators' docstrings say.
+the columns of their input, whatever their names; the last ignores all but ``doc_id`` and ``text``. Every
+stage takes a null text as empty, reads very long texts whole, and gives no rows for an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.llm.exact_dedup import drop_exact_copies
@@ -12,31 +15,40 @@ from reelwright.llm.mixing import cycled_weights, mix_sources
 from reelwright.llm.near_dedup import drop_near_duplicates
 from reelwright.llm.queries import SOURCE_WEIGHTS, read_corpus_table, round_trip, toxicity_model
 from reelwright.llm.toxicity import drop_toxic
-from reelwright.scratch import materialize, release
+from reelwright.scratch import materialize_alone, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a weakly supervised model of this corpus scores as toxic."""
+    """Drop the documents that a weakly supervised model of this corpus scores at 0.5 or more.
+
+    Repeated rows stay or go together, and nulls in other columns do not matter.
+    """
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of texts that differ only in white space."""
+    """Keep one of each group of texts that differ only in white space.
+
+    That is the longest, then the one with the smallest id, a null id last. A repeated row stays once.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates."""
+    """Keep one document of each class of near duplicates: that with the smallest id, a null id last."""
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, under its own id, so that the sources meet their weights."""
+    """Take each document up to three times, under its own id, so that the sources meet their weights.
+
+    Null is a source like any other. Repeated rows count apart, and a seeded draw decides among equal lengths.
+    """
     return mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHTS))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row its token ids, with digests of them and of the text that they decode to."""
+    """Give each row, repeated or without an id too, its token ids and digests of them and of their text."""
     return round_trip(docs)
 
 
@@ -50,11 +62,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read back."""
+    """Apply the stages to ``documents``. Each result is written to the shared folder and read back.
+
+    Once it is there, all that its stage stored on the way is removed, and so is the result before it.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     superseded: list[DataFrame] = []
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_alone(partial(stage, spark, docs, sf_dir))
         release(*superseded)
         superseded = [docs]
     return docs
