@@ -1,12 +1,14 @@
 """The pipeline: each stage's decisions take effect on what the one before it kept."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
 
 import corpus_pipeline
+from reelwright.filesystem import matching_paths
 from reelwright.llm.queries import TOKENIZER_FILE
-from reelwright.scratch import materialize
+from reelwright.scratch import materialize, shared_folder
 from tests.llm.support import DOCUMENTS, LABELS, odd_documents, prose, tokenizer_path
 from tests.support import frame, rows
 
@@ -24,7 +26,10 @@ def test_toxic_texts_and_copies_go_and_the_rest_is_mixed_and_encoded(spark, fold
     texts += [texts[0].replace(" ", "\t"), texts[1] + " more"]
     docs = [(n, text, "en", "small" if n < 60 else "large") for n, text in enumerate(texts)]
     frame(spark, DOCUMENTS, docs).write.parquet(f"{folder}/documents.parquet")
+    steps = partial(matching_paths, spark, f"{shared_folder(spark)}/reelwright/*")
+    before = set(steps())
     result = corpus_pipeline.run(spark, folder).collect()
+    assert len(set(steps()) - before) == 1
     copies = Counter(row.doc_id for row in result)
     assert max(copies) < 180 and all(len(row.token_ids) == row.n_tokens >= 100 for row in result)
     assert Counter((n < 60, copies[n]) for n in range(180)) == {(True, 2): 60, (False, 1): 60, (False, 0): 60}
