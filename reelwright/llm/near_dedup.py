@@ -238,7 +238,7 @@ def _regrouped(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _text_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per distinct text: ``digest``, its ``copies``, ``class_id``, ``class_size`` and whether the text ``stays``.
+    """Per distinct text: ``digest``, ``class_id``, ``class_size`` and whether the text ``stays``.
 
     Identical texts are found on narrow rows, so texts are shuffled only if their copies are too many to broadcast.
     """
@@ -268,7 +268,7 @@ def _text_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         F.expr("min(struct(isnull(first_id), first_id, digest)) AS first"), F.sum("copies").alias("class_size")
     )
     return lookup_join(grouped, classes, "group").selectExpr(
-        "digest", "copies", "first.first_id AS class_id", "class_size", "digest = first.digest AS stays"
+        "digest", "first.first_id AS class_id", "class_size", "digest = first.digest AS stays"
     )
 
 
@@ -284,13 +284,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep exactly one row of each class, the one with the smallest id, even if that is repeated.
-
-    Only the texts that have a copy or near copy are joined back. If Spark finds them few enough to
-    broadcast, no other row is shuffled.
-    """
-    texts = materialize_alone(lambda: _text_classes(docs, similarity).where("class_size > 1").select("digest", "stays"))
+    """Keep exactly one row of each class, the one with the smallest id, even if that is repeated."""
+    beaten = materialize_alone(lambda: _text_classes(docs, similarity).where("NOT stays").select("digest"))
     rows = docs.select(F.struct("*").alias("row"), "doc_id", _digest())
-    winners = lookup_join(rows, texts.where("stays"), "digest", "semi")
-    firsts = dedup_first(winners, ["digest"], [F.asc_nulls_last("doc_id")])
-    return lookup_join(rows, texts, "digest", "anti").unionByName(firsts).select("row.*")
+    firsts = dedup_first(rows, ["digest"], [F.asc_nulls_last("doc_id")])
+    return firsts.join(beaten.hint("shuffle_hash"), "digest", "anti").select("row.*")
