@@ -40,14 +40,24 @@ _READ_IDS = 2**21
 _PLACES = "doc_id bigint, shard int, offset bigint, length int"
 
 
-def _write_shard(batches: Iterator[pa.RecordBatch], store: TokenStore, encoder: Broadcast) -> Iterator[pa.RecordBatch]:
+def _worker_encoder(shared: Broadcast) -> PieceEncoder:
+    """A Python worker keeps a broadcast value between tasks, and so the pieces that its encoder remembers.
+
+    The encoder is made here, since a broadcast one could be unpickled only where this package is installed.
+    """
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = PieceEncoder(shared.value["tokenizer"])
+    return shared.value["encoder"]
+
+
+def _write_shard(batches: Iterator[pa.RecordBatch], store: TokenStore, shared: Broadcast) -> Iterator[pa.RecordBatch]:
     """Write a task's texts as the shard of its number, and tell each one's place. No rows make no file."""
     shard, file, written = TaskContext.get().partitionId(), None, 0
     with ExitStack() as opened:
         for part in (part for batch in batches for part in text_slices(batch, _ENCODED_BYTES)):
             if file is None:
                 file = opened.enter_context(new_file(store.shard_path(shard)))
-            ids = encoder.value.encode(part["text"])
+            ids = _worker_encoder(shared).encode(part["text"])
             counts = ids.value_lengths().to_numpy()
             stream = np.insert(ids.flatten().to_numpy().astype(store.id_type), np.cumsum(counts), store.end_id)
             file.write(stream.data)
@@ -107,14 +117,13 @@ def write_token_store(
     highest_id = max(end_id, *tokenizer.value.get_vocab().values())
     store = TokenStore(folder, 2 if highest_id < 2**16 else 4, end_id, 1 + row_count // part_keys)
 
-    # A Python worker keeps its copy between tasks, and with it the pieces that it has encoded.
-    encoder = spark.sparkContext.broadcast(PieceEncoder(tokenizer.value))
+    shared = spark.sparkContext.broadcast({"tokenizer": tokenizer.value})
     to_fill_cluster = min(task_count(spark), 1 + text_bytes // _MIN_SHARD_TEXT_BYTES)
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
     places = materialize(
         texts.repartitionByRange(max(math.ceil(text_bytes / shard_text_bytes), to_fill_cluster), *order)
         .sortWithinPartitions(*order)
-        .mapInArrow(partial(_write_shard, store=store, encoder=encoder), _PLACES)
+        .mapInArrow(partial(_write_shard, store=store, shared=shared), _PLACES)
     )
     _write_index(places, store)
     release(places)

@@ -1,5 +1,6 @@
 """Token stores, against the ``tokenizers`` library and a plain read of their files."""
 
+import pickle
 import zlib
 from pathlib import Path
 
@@ -111,6 +112,18 @@ def test_unfinished_files_and_stores_are_never_seen_and_nothing_is_overwritten(s
         write_token_store(documents(spark, ["a"]), tokenizer, str(tmp_path))
 
 
+def test_no_broadcast_needs_this_package_on_executors(spark, tmp_path, tokenizer, monkeypatch):
+    broadcast, pickled = spark.sparkContext.broadcast, []
+
+    def note_and_broadcast(value):
+        pickled.append(pickle.dumps(value))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", note_and_broadcast)
+    write_token_store(documents(spark, ["a"]), tokenizer, str(tmp_path))
+    assert pickled and b"reelwright" not in b"".join(pickled)
+
+
 def test_odd_rows(spark, tmp_path, tokenizer, library):
     docs = odd_documents(spark)
     store, again = (write_token_store(docs.repartition(n), tokenizer, f"{tmp_path}/{n}") for n in (1, 3))
