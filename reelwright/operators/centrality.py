@@ -3,37 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.operators.graphs import links_on_cycles, repeated_neighbours
 from reelwright.operators.joins import lookup_join
+from reelwright.operators.meetings import meeting_once
 from reelwright.operators.solver import solve_grouped_system
-from reelwright.scratch import materialize
-
-
-def _corrections(links: DataFrame) -> DataFrame:
-    """Links to further groups, whose ``times`` cancel every meeting of two nodes but the first.
-
-    Nodes that have their repeated meetings in the same groups form a troupe. However large, it is
-    corrected for as one group, and only its leader is searched for meetings with other troupes. Those
-    are taken off the two troupes together and given back to each alone.
-    """
-    cyclic = materialize(links_on_cycles(links))
-    groups = F.expr("struct(count(1) AS size, bit_xor(xxhash64(1, group)), bit_xor(xxhash64(2, group))) AS groups")
-    nodes = cyclic.groupBy("node").agg(groups)
-    leaders = nodes.groupBy("groups").agg(F.min("node").alias("troupe"), F.count("*").alias("members"))
-    troupes = materialize(lookup_join(nodes, leaders, "groups"))
-    leaders = troupes.where("node = troupe")
-
-    meetings = repeated_neighbours(lookup_join(cyclic, leaders, "node", "semi")).selectExpr(
-        "explode(array(a, b)) AS troupe", "to_json(array(a, b)) AS group", "-extra AS times"
-    )
-    alone = (
-        leaders.selectExpr("troupe", "1 - groups.size AS times")
-        .union(meetings.selectExpr("troupe", "-times"))
-        .groupBy("troupe")
-        .agg(F.expr("to_json(array(troupe)) AS group"), F.sum("times").alias("times"))
-    )
-    entries = meetings.withColumn("alone", F.lit(False)).union(alone.withColumn("alone", F.lit(True)))
-    return lookup_join(troupes, entries, "troupe").where("members > 1 OR NOT alone").select("node", "group", "times")
+from reelwright.scratch import materialize, materialize_alone
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, relative_error: float = 1e-7) -> DataFrame:
@@ -46,8 +19,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, relative_error: float = 1
     the links. That counts a neighbour once per shared group, which further groups with negative
     weights make up for.
     """
-    shared = links.selectExpr("node", "concat('group ', `group`) AS `group`", "1L AS times")
-    members = materialize(shared.union(_corrections(links)))
+    members = materialize_alone(lambda: meeting_once(links))
     nodes = materialize(
         lookup_join(members, members.groupBy("group").agg(F.count("*").alias("size")), "group")
         .groupBy("node")

@@ -74,7 +74,7 @@ def hop_distances(links: DataFrame, start: DataFrame) -> DataFrame:
         links = materialize(lookup_join(links, reduce(DataFrame.union, levels[first_level:-1]), "node", "anti"))
 
 
-def _wedges(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+def wedges(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Paths of two links, of which any two with the same ends form a cycle of four.
 
     The first frame joins nodes ``a`` < ``b`` through a ``group``, the second a ``larger`` and a
@@ -99,39 +99,3 @@ def _wedges(links: DataFrame) -> tuple[DataFrame, DataFrame]:
         .selectExpr("top.group AS larger", "other.group AS smaller", "node")
     )
     return through_groups, through_nodes
-
-
-def links_on_cycles(links: DataFrame) -> DataFrame:
-    """The links by which a node shares a group with someone whom it also meets in another."""
-
-    def closed(wedges: DataFrame, *ends: str) -> DataFrame:
-        keyed = wedges.withColumn("ends", F.struct(*ends))
-        return lookup_join(keyed, keyed.groupBy("ends").count().where("count > 1"), "ends", "semi")
-
-    through_groups, through_nodes = _wedges(links)
-    return (
-        closed(through_groups, "a", "b")
-        .selectExpr("explode(array(a, b)) AS node", "group")
-        .union(closed(through_nodes, "larger", "smaller").selectExpr("node", "explode(array(larger, smaller))"))
-        .distinct()
-    )
-
-
-def repeated_neighbours(links: DataFrame) -> DataFrame:
-    """The nodes ``a`` < ``b`` that share several groups, with how many ``extra`` beyond the first.
-
-    Nodes that are in the very same groups all form such pairs, so merge them beforehand.
-    """
-    through_groups, through_nodes = _wedges(links)
-    from_nodes = through_groups.groupBy("a", "b").agg(F.expr("count(1) - 1 AS extra"))
-    from_groups = (
-        through_nodes.withColumnRenamed("node", "a")
-        .join(through_nodes.withColumnRenamed("node", "b"), ["larger", "smaller"])
-        .where("a < b")
-        .groupBy("a", "b", "larger")
-        .agg(F.count("*").alias("extra"))
-        .drop("larger")
-    )
-    # Seen from its best-connected corner a pair shows all of its groups, from any other only some.
-    found = from_nodes.union(from_groups).where("extra > 0")
-    return found.groupBy("a", "b").agg(F.max("extra").alias("extra"))

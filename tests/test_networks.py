@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from reelwright.operators.centrality import page_rank
-from reelwright.operators.graphs import connected_components, hop_distances, repeated_neighbours
+from reelwright.operators.graphs import connected_components, hop_distances
+from reelwright.operators.meetings import meeting_once
 from reelwright.queries.predictions import debiased_film_scores
 from reelwright.queries.reports import people_influence
 from tests.support import defined_result, frame, rows, shuffled_rows, tuples
@@ -59,11 +60,40 @@ def test_distances_take_the_shortest_way(spark):
     assert found == {**{node: min(node, 9 - node) for node in range(9)}, 20: 4}
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_repeated_neighbours_equal_brute_force(spark, seed):
-    links = skewed_links(seed)
-    expected = sorted((*pair, count - 1) for pair, count in shared_groups(links).items() if count > 1)
-    assert rows(repeated_neighbours(frame(spark, LINKS, links))) == expected
+def dense_links(seed):
+    """Groups of every size over few nodes, so that they overlap in many ways."""
+    draw = random.Random(seed)
+    return [(node, group) for group in range(14) for node in draw.sample(range(50), 2 + 2 * group)]
+
+
+def twice_filmed_cast(cast):
+    """Two films with one cast. Everyone also makes two films with a partner, and is in some of nine larger ones."""
+    draw = random.Random(5)
+    links = [(person, film) for person in range(cast) for film in (-1, -2)]
+    links += [(person + side, 2 * person + n) for person in range(cast) for side in (0, cast) for n in (0, 1)]
+    for film in range(-11, -2):
+        links += [(person, film) for person in draw.sample(range(cast), 4)]
+        links += [(film * cast - extra, film) for extra in range(cast)]
+    return links
+
+
+@pytest.mark.parametrize(
+    "links", [skewed_links(1), skewed_links(2), dense_links(3), twice_filmed_cast(30), []], ids=lambda links: len(links)
+)
+def test_all_neighbours_and_no_others_meet_exactly_once(spark, links):
+    members, meetings = defaultdict(list), Counter()
+    for node, group, times in rows(meeting_once(frame(spark, LINKS, links))):
+        members[group, times].append(node)
+    for (_, times), nodes in members.items():
+        meetings.update(dict.fromkeys(combinations(nodes, 2), times))
+    assert len({group for group, _ in members}) == len(members)
+    assert dict(meetings) == dict.fromkeys(shared_groups(links), 1)
+
+
+@pytest.mark.parametrize("cast", [200, 400])
+def test_a_shared_cast_whose_people_differ_elsewhere_adds_fewer_rows_than_it_has_links(spark, cast):
+    links = twice_filmed_cast(cast)
+    assert meeting_once(frame(spark, LINKS, links)).count() < 1.3 * len(links)
 
 
 def test_page_rank_equals_a_direct_solution(spark):
