@@ -10,6 +10,7 @@ every link is verified on the full vectors. Pairs never become rows:
   group of close copies in linear work.
 * Where many texts of a bucket remain apart, as under a common boilerplate, only the weight that each
   shares with other classes counts from then on. Copies thus no longer make a text look promising.
+  What is still crowded then is split by its rarest shingles; see :mod:`reelwright.llm.crowds`.
 * In a bucket that still holds several classes, probes are compared with all other texts, in tiles of
   bounded size. A candidate is skipped only if its weights alone rule out a match.
 
@@ -28,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.llm.corpus import id_and_text, list_column, vectors_of, whole_text
+from reelwright.llm.crowds import split_crowds
 from reelwright.llm.shingles import shingle_vectors
 from reelwright.llm.weighted_sampling import sample_seeds, spanning_links, weighted_samples
 from reelwright.operators.graphs import connected_components
@@ -53,7 +55,7 @@ class Similarity:
     14,000 at 0.8 and 1 in two billion at 0.9. ``idf_floor`` is the weight of a shingle that is in all
     texts against one that is in one. At 0, the more often a text is copied, the more its copies' small
     edits outweigh it. ``tile_shingles`` bounds a task's memory, and a bucket is crowded if it has more
-    than ``crowd_texts`` outside its largest class. Neither ever changes the result.
+    than ``crowd_texts`` outside its largest class. Neither ever loses a link.
     """
 
     threshold: float = 0.8
@@ -179,13 +181,15 @@ def _shared_between_groups(members: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def _thinned(members: DataFrame, vectors: DataFrame, similarity: Similarity, threshold: float) -> DataFrame:
-    """Judge the reach of the texts in crowded buckets again, without what only their own group holds."""
+    """Judge the texts of crowded buckets again without what only their own group holds, and split the rest."""
     crowds, count = materialize_counted(_open_buckets(members, similarity).where("crowded").select("bucket"))
     if not count:
         return members
     crowded, others = (lookup_join(members, crowds, "bucket", how) for how in ("semi", "anti"))
     shares = _shared_between_groups(crowded, vectors)
-    return materialize(others.unionByName(_within_reach(crowded.join(shares, "text_no"), threshold)))
+    hopeful = materialize(_within_reach(crowded.join(shares, "text_no"), threshold))
+    split = partial(split_crowds, hopeful, vectors, threshold, similarity.crowd_texts)
+    return materialize_alone(lambda: others.unionByName(split()))
 
 
 def _remaining_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
