@@ -111,14 +111,43 @@ def _nearest_by_exchange(lengths: np.ndarray, counts: np.ndarray, budget: int, o
         slack *= 2
 
 
+def _residues(lengths: np.ndarray, counts: np.ndarray, modulus: int) -> np.ndarray:
+    """Which remainders a sum can leave: the same knapsack on a ring."""
+    reached = np.arange(modulus) == 0
+    for at, size in _bundles(np.where(lengths % modulus, np.minimum(counts, modulus), 0)):
+        if reached.all():
+            break
+        reached |= np.roll(reached, lengths[at] * size)
+    return reached
+
+
+def _nearest_conceivable(lengths: np.ndarray, counts: np.ndarray, goal: int, over: bool) -> int:
+    """The nearest sum that its remainders do not rule out. A choice that makes it needs no further search.
+
+    Where all but a few documents have lengths with a common divisor, as padded ones do, most sums are
+    impossible however many documents there are. Such divisors are sought among the commonest lengths.
+    """
+    divisors = np.gcd.accumulate(lengths[np.lexsort((-lengths, -counts))])
+    sums = np.arange(max(goal - lengths.max(), 0), goal + lengths.max() + 1)
+    for modulus in np.unique(divisors[divisors <= EXACT_TOKENS]):
+        sums = sums[_residues(lengths, counts, modulus)[sums % modulus]]
+    return _nearest(sums, goal, over)
+
+
 def _fit(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int, over: bool) -> np.ndarray:
-    """Double the knapsack's part of the budget until it fits, is the whole, or an exchange needs less room."""
-    window = EXACT_TOKENS
+    """Double the knapsack's part of the budget until it fits, is the whole, or an exchange needs less room.
+
+    After a miss it also gets the scarcest lengths whole, since one odd document may decide the fit.
+    """
+    window, by_tokens = EXACT_TOKENS, np.argsort(lengths * counts, kind="stable")
     while True:
         quotas = _in_proportion(lengths, counts, max(budget - window, 0))
+        quotas[by_tokens[np.cumsum((lengths * counts)[by_tokens]) <= window - EXACT_TOKENS]] = 0
         quotas += nearest_subset_sum(lengths, counts - quotas, budget - int(lengths @ quotas), seed, over)
         if lengths @ quotas == budget or window >= budget:
             return quotas
+        if lengths @ quotas == _nearest_conceivable(lengths, counts, budget, over):
+            return quotas
         if window >= lengths.sum():
             return _nearest_by_exchange(lengths, counts, budget, over)
         window *= 2
