@@ -73,6 +73,11 @@ def _targets(sized: DataFrame, weights: DataFrame, budget: int | None, max_epoch
     )
 
 
+def _binned(sized: DataFrame) -> DataFrame:
+    """A ``bin`` holds the documents of one source and size."""
+    return sized.withColumn("bin", F.to_json(F.struct("key", "size")))
+
+
 def _with_copies(sized: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     """Add ``source_size``, ``target`` and the number of ``copies`` that the mix takes of each row."""
 
@@ -82,7 +87,7 @@ def _with_copies(sized: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
         quotas = fit_budget(lengths["size"].to_numpy(), lengths["count"].to_numpy(), budget, seed)
         return pa.table({"bin": lengths["bin"], "quota": quotas})
 
-    binned = sized.withColumn("bin", F.to_json(F.struct("key", "size")))
+    binned = _binned(sized)
     quotas = (
         lookup_join(binned.where("size > 0").groupBy("bin", "key", "size").count(), targets, "key")
         .groupBy("key")
@@ -120,9 +125,14 @@ def mix_sources(
     size: Column | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """Each row of ``docs``, unchanged, as many times as ``plan_mix`` takes it."""
+    """Each row of ``docs``, unchanged, as many times as ``plan_mix`` takes it.
+
+    The plan is reduced to one rule per source and size. Spark broadcasts those rules if they measure
+    small, and only otherwise shuffles the texts.
+    """
     sized = _sized(docs, size, seed, F.struct("*").alias("row"))
     planned = _with_copies(sized.drop("row"), _targets(sized, weights, budget, max_epochs), seed)
-    taken = planned.where("copies > 0").select("row_no", "copies").hint("shuffle_hash")
-    repeated = sized.join(taken, "row_no").select("row", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select("row.*")
+    rules = planned.groupBy("bin", "epochs").agg(F.expr("max(if(copies > epochs, (draw, row_no), NULL)) AS last"))
+    copies = F.expr("int(epochs) + if((draw, row_no) <= last, 1, 0)")
+    ruled = lookup_join(_binned(sized), materialize(rules), "bin")
+    return ruled.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")

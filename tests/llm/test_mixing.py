@@ -12,7 +12,7 @@ from reelwright.llm import queries
 from reelwright.llm.knapsack import EXACT_TOKENS, fit_budget, nearest_subset_sum
 from reelwright.llm.mixing import cycled_weights, mix_sources, plan_mix
 from tests.llm.support import DOCUMENTS, odd_documents, prose, stored
-from tests.support import frame, rows
+from tests.support import frame, rows, shuffled_bytes
 
 WEIGHTS = "source string, weight double"
 
@@ -127,3 +127,19 @@ def test_odd_rows(spark):
     assert (1, None, 0, 3, 9.0, 3) in plan
     empty = docs.limit(0)
     assert plan_mix(empty, weights).count() == mix_sources(empty, cycled_weights(empty, [1])).count() == 0
+
+
+@pytest.mark.parametrize(("step", "beyond", "miss"), [(3, 2, -1), (8, 5, 3), (512, 200, -199)])
+def test_padded_lengths_and_one_odd_document_need_no_exhaustive_search(monkeypatch, step, beyond, miss):
+    monkeypatch.delattr("reelwright.llm.knapsack._nearest_by_exchange")
+    lengths, counts = np.append(1, step * np.arange(1, 501)), np.append(1, np.full(500, 100))
+    budget = step * 4_000_000 + beyond
+    quotas = fit_budget(lengths, counts, budget, 0)
+    assert lengths @ quotas == budget + miss and (0 <= quotas).all() and (quotas <= counts).all()
+
+
+def test_mixing_does_not_shuffle_the_texts(spark):
+    docs = frame(spark, DOCUMENTS, [(n, prose(n, 2_000 + n % 5), None, "abc"[n % 3]) for n in range(90)])
+    weights = frame(spark, WEIGHTS, [("a", 1.0), ("b", 2.0), ("c", 4.0)])
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0]
+    assert shuffled_bytes(spark, lambda: mix_sources(docs, weights)) < text_bytes / 5
