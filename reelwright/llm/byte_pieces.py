@@ -1,9 +1,10 @@
 """Encoding many texts with a byte-level tokenizer, each distinct piece of them only once.
 
-Such a tokenizer always starts a new word at a space that is followed by something other than white
-space, and always ends one between a letter and a full stop or comma. The pieces between those places
-therefore have the same ids wherever they stand, and most of them repeat. Any other tokenizer encodes
-each text whole. The ids are the ``tokenizers`` library's either way.
+Such a tokenizer always starts a new word at a space or line feed that is followed by something other than
+white space, and takes such a line feed as a word of its own. It always ends a word between a letter and
+a punctuation mark. The pieces between those places therefore have the same ids wherever they stand, and
+most of them repeat. Any other tokenizer encodes each text whole. The ids are the ``tokenizers``
+library's either way.
 """
 
 import os
@@ -11,31 +12,43 @@ import string
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from reelwright.llm.corpus import text_slices, utf8_bytes
+from reelwright.llm.piece_memory import ID_LISTS, PieceMemory, piece_keys
 
-# The bytes with which some kind of white space starts in UTF-8, and the ASCII letters.
-_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# The bytes with which some kind of white space starts in UTF-8.
+_SPACE_STARTS = bytes([*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 # The library is fastest on texts of about this size, and is called with this much at once.
 _RUN_BYTES = 2**11
 _CALL_BYTES = 2**15
 
-_ID_LISTS = pa.list_(pa.int32())
 
+def _byte_table(members: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
 
-def _piece_bounds(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Where the pieces of texts with these ``starts`` begin; the last entry is their end."""
-    is_bound = np.append(data == ord(" "), False)
-    is_bound[:-2] &= ~_MAY_START_SPACE[data[1:]]
-    is_bound[starts[starts > 0] - 1] = False
-    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
-    is_bound[stops] = _IS_LETTER[data[stops - 1]]
-    is_bound[starts] = True
-    return np.flatnonzero(is_bound)
+
+class _Cuts:
+    """Where texts may be cut. The library takes ``special`` tokens out first, so no cut touches one."""
+
+    def __init__(self, special: list[bytes]) -> None:
+        self.starts_word = ~_byte_table(_SPACE_STARTS + b"".join(token[:1] for token in special))
+        self._is_mark = _byte_table(string.punctuation.encode()) & ~_byte_table(b"".join(special))
+        self._is_letter = _byte_table(string.ascii_letters.encode())
+
+    def bounds(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Where the pieces of texts with these ``starts`` begin; the last entry is their end."""
+        is_bound = np.zeros(len(data) + 1, bool)
+        is_bound[starts] = True
+        blanks = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+        blanks = blanks[~is_bound.take(blanks + 1)]
+        blanks = blanks[self.starts_word.take(data.take(blanks + 1))]
+        marks = np.flatnonzero(self._is_mark.take(data))
+        is_bound[blanks] = True
+        is_bound[blanks[data.take(blanks) == ord("\n")] + 1] = True
+        is_bound[marks[self._is_letter[data[marks - 1]]]] = True
+        return np.flatnonzero(is_bound)
 
 
 def _cut(data: np.ndarray, bounds: np.ndarray) -> pa.StringArray:
@@ -54,7 +67,8 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
         and isinstance(model, models.BPE)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and vocabulary.keys() >= set(splitter.alphabet())
-        and not any(set(token.content) & set(" .,") or token.lstrip or token.rstrip for token in added.values())
+        and not any(set(token.content) & set(" \n") for token in added.values())
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added.values())
     )
     if not is_plain:
         return None
@@ -67,39 +81,37 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
 class PieceEncoder:
     """Turns Arrow arrays of texts without nulls into lists of ids, adding no special tokens.
 
-    It remembers the first ``memory_bytes`` of distinct pieces that it meets, among which are the common ones.
+    It remembers the ids of short pieces in about ``memory_bytes``.
     """
 
-    def __init__(self, tokenizer: Tokenizer, memory_bytes: int = 4 * 2**20) -> None:
+    def __init__(self, tokenizer: Tokenizer, memory_bytes: int = 64 * 2**20) -> None:
         self._tokenizer, self._token_bytes = tokenizer, _token_bytes(tokenizer)
-        self._memory_bytes = memory_bytes
-        self._memory = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+        self._memory = PieceMemory(memory_bytes)
+        self._cuts = _Cuts([token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         data, starts = utf8_bytes(texts)
         if self._token_bytes is None or not len(data):
             return self._encode_each(texts)
-        bounds = _piece_bounds(data, starts)
-        ids = self._encode_pieces(_cut(data, bounds))
+        bounds = self._cuts.bounds(data, starts)
+        ids = self._encode_pieces(_cut(data, bounds), piece_keys(data, bounds))
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(bounds, starts)), ids.values)
 
-    def _encode_pieces(self, pieces: pa.StringArray) -> pa.ListArray:
-        known, known_ids = self._memory
-        coded = pa.chunked_array([known, pieces]).dictionary_encode().chunks[-1]
-        distinct, distinct_ids = coded.dictionary, known_ids
-        if len(distinct) > len(known):
-            distinct_ids = pa.concat_arrays([known_ids, self._encode_distinct(distinct[len(known) :])])
-            fits = np.cumsum(pc.binary_length(distinct)) <= self._memory_bytes
-            self._memory = distinct.filter(fits), distinct_ids.filter(fits)
-        return distinct_ids.take(coded.indices)
+    def _encode_pieces(self, pieces: pa.StringArray, keys: np.ndarray) -> pa.ListArray:
+        entries, missing = self._memory.find(keys)
+        if len(missing):
+            new = pieces.take(missing).dictionary_encode()
+            first = self._memory.add(piece_keys(*utf8_bytes(new.dictionary)), self._encode_distinct(new.dictionary))
+            entries[missing] = first + new.indices.to_numpy()
+        return self._memory.ids.take(entries)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        parts = [pa.array([], _ID_LISTS)]
+        parts = [pa.array([], ID_LISTS)]
         for few in text_slices(pa.record_batch({"text": texts}), _CALL_BYTES):
             encodings = self._tokenizer.encode_batch_fast(few["text"].to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
+            parts.append(pa.array([encoding.ids for encoding in encodings], ID_LISTS))
         return pa.concat_arrays(parts)
 
     def _encode_distinct(self, pieces: pa.Array) -> pa.ListArray:
@@ -108,7 +120,7 @@ class PieceEncoder:
         firsts = starts[:-1]
         has_room = np.diff(firsts // _RUN_BYTES, prepend=-1) == 0
         seconds = np.minimum(firsts + 1, starts[1:] - 1)
-        continues = has_room & (data[firsts] == ord(" ")) & ~_MAY_START_SPACE[data[seconds]]
+        continues = has_room & (data[firsts] == ord(" ")) & self._cuts.starts_word[data[seconds]]
         ids = self._encode_each(_cut(data, np.append(firsts[~continues], len(data)))).flatten()
         covered = np.cumsum(self._token_bytes[ids.to_numpy()])
         return pa.ListArray.from_arrays(np.searchsorted(covered, starts, "right").astype(np.int32), ids)

@@ -31,7 +31,7 @@ PART_KEYS = 1_000_000
 
 # Text that is worth a shard of its own, and text that is encoded at once.
 _MIN_SHARD_TEXT_BYTES = 2**20
-_ENCODED_BYTES = 6 * 2**20
+_ENCODED_BYTES = 2 * 2**20
 
 # The stretches of the stream that are dealt to reading tasks, and the ids that one of them holds at once.
 _STRETCH_IDS = 2**18

@@ -2,6 +2,7 @@
 
 import pickle
 import zlib
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +15,9 @@ from tokenizers import Tokenizer
 from reelwright.llm import queries, token_files
 from reelwright.llm.bpe import load_tokenizer
 from reelwright.llm.byte_pieces import PieceEncoder
+from reelwright.llm.corpus import utf8_bytes
 from reelwright.llm.perfect_hash import buckets_of, find_pilots, slots_of
+from reelwright.llm.piece_memory import ID_LISTS, KEY_BYTES, PieceMemory, piece_keys
 from reelwright.llm.token_files import TokenStore, new_file
 from reelwright.llm.token_store import fetch_documents, stored_keys, write_token_store
 from tests.llm.support import ODD_DOCUMENTS, documents, odd_documents, prose, stored, tokenizer_path
@@ -62,6 +65,24 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(library, encoder, texts)
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == [ids_of(library, text) for text in texts]
 
 
+def test_every_short_mix_of_blanks_marks_and_special_tokens_is_cut_safely(library):
+    parts = [" ", "\n", "\r", "s", "é", "'", "|", "#", "<|endoftext|>"]
+    texts = ["".join(mix) for mix in product(parts, repeat=4)]
+    assert PieceEncoder(library).encode(pa.array(texts)).to_pylist() == [ids_of(library, text) for text in texts]
+
+
+def test_a_memory_finds_only_the_very_pieces_it_was_given_and_starts_afresh_when_full():
+    def keys(*pieces):
+        return piece_keys(*utf8_bytes(pa.array(pieces)))
+
+    memory, longest = PieceMemory(2**16), "x" * KEY_BYTES
+    memory.add(keys("a", "a\x00", longest, longest + "y"), pa.array([[1], [2], [3], [4]], ID_LISTS))
+    entries, missing = memory.find(keys(longest, "a\x00", "a", "a\x00\x00", "\x00", longest + "y", longest + "z"))
+    assert memory.ids.take(entries[:3]).to_pylist() == [[3], [2], [1]] and missing.tolist() == [3, 4, 5, 6]
+    memory.add(keys(*map(str, range(5_000))), pa.array([[0]] * 5_000, ID_LISTS))
+    assert memory.find(keys("a", "7"))[1].tolist() == [0, 1] and len(memory.ids) == 0
+
+
 @pytest.mark.parametrize("size", [*range(12), 1_000, 200_000])
 def test_the_hash_is_minimal_and_perfect_in_any_order(size):
     fingerprints = np.arange(size, dtype=np.int64) * 2**40 - 2**50
