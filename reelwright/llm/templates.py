@@ -10,8 +10,10 @@ Tokens that one part of a template prints occur equally often on every page of t
 
 A host's pages never meet in a task. An occurrence vector is known by a linear fingerprint, which
 partial aggregates can add up, and order and nesting are checked page by page and then aggregated.
+Classes and templates reach each task once; see :mod:`reelwright.llm.host_values`.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwright.llm.corpus import whole_text
+from reelwright.llm.host_values import BROADCAST_BYTES, map_with_host_values
 from reelwright.llm.markup import END, KIND, START, TEXT, read_page
 from reelwright.llm.slots import FURNITURE_WORDS, article_text
 from reelwright.llm.urls import host_of
@@ -28,6 +31,9 @@ from reelwright.scratch import materialize, release
 
 _TOKENIZED = pa.struct({"tokens": pa.list_(pa.int64()), "prose": pa.list_(pa.int32())})
 
+# What a token of a class or a template weighs at most.
+_TOKEN_BYTES = 16
+
 
 class Placement(NamedTuple):
     """Where a token of a class stands on one page, and the varying prose in the element it starts.
@@ -41,13 +47,17 @@ class Placement(NamedTuple):
     prose: int
 
 
+def classes_by_token(classes: Iterable[Sequence[int]] | None) -> dict[int, Sequence[int]]:
+    """The members of each token's class."""
+    return {token: members for members in classes or () for token in members}
+
+
 def place_classes(
-    tokens: Sequence[int], prose: Sequence[int], classes: Sequence[Sequence[int]]
+    tokens: Sequence[int], prose: Sequence[int], class_of: Mapping[int, Sequence[int]]
 ) -> Iterator[Placement]:
     """Sweep a page with a stack of the unfinished occurrences of classes."""
-    class_of = {token: members for members in classes for token in members}
     follows: dict[int, int | None] = {}
-    held = dict.fromkeys(class_of, 0)
+    held: dict[int, int] = defaultdict(int)
     unfinished: list[list[int]] = []
     depth_of: dict[int, int] = {}
     varying = 0
@@ -116,7 +126,29 @@ def _equivalence_classes(tokenized: DataFrame, min_share: float, min_text_pages:
     )
 
 
-def deduce_templates(pages: DataFrame, min_share: float = 0.1, min_text_pages: int = 4) -> DataFrame:
+def _placements(tokenized: DataFrame, classes: DataFrame, broadcast_bytes: int) -> DataFrame:
+    """``host`` and a ``Placement`` for each page and each token of a class that the page has."""
+    placements_type = pa.list_(pa.struct(dict.fromkeys(Placement._fields, pa.int64())))
+
+    def place(batch: pa.RecordBatch, known: list[Mapping[int, Sequence[int]]]) -> pa.RecordBatch:
+        pages = zip(batch["tokens"], batch["prose"], known, strict=True)
+        placed = (list(place_classes(tokens.as_py(), prose.as_py(), class_of)) for tokens, prose, class_of in pages)
+        return batch.select(["host"]).append_column("placed", pa.array(placed, placements_type))
+
+    return map_with_host_values(
+        tokenized,
+        classes.groupBy("host").agg(F.collect_list("members").alias("value")),
+        _TOKEN_BYTES * F.size(F.flatten("value")),
+        classes_by_token,
+        place,
+        "host string, placed array<struct<token: bigint, follows: bigint, prose: bigint>>",
+        broadcast_bytes,
+    ).select("host", F.inline("placed"))
+
+
+def deduce_templates(
+    pages: DataFrame, min_share: float = 0.1, min_text_pages: int = 4, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """One row per ``host`` and ``token`` of its template, with its ``class_id``, ``follows`` and ``prose``.
 
     ``follows`` links the tokens into the nested template, as in ``Placement``, and ``prose`` is a mean
@@ -124,19 +156,10 @@ def deduce_templates(pages: DataFrame, min_share: float = 0.1, min_text_pages: i
     1 / ``min_share`` times the tokens of an average page. Text counts as fixed only if it is on
     ``min_text_pages`` pages.
     """
-    placements_type = pa.list_(pa.struct(dict.fromkeys(Placement._fields, pa.int64())))
-
-    @F.arrow_udf("array<struct<token: bigint, follows: bigint, prose: bigint>>")
-    def placements(tokens: pa.Array, prose: pa.Array, classes: pa.Array) -> pa.Array:
-        rows = zip(tokens, prose, classes, strict=True)
-        return pa.array((list(place_classes(*(cell.as_py() for cell in row))) for row in rows), placements_type)
-
     tokenized = _tokenize(pages)
     classes = materialize(_equivalence_classes(tokenized, min_share, min_text_pages))
-    per_host = classes.groupBy("host").agg(F.collect_list("members").alias("classes"))
     placed = (
-        lookup_join(tokenized, per_host, "host")
-        .select("host", F.inline_outer(placements("tokens", "prose", "classes")))
+        _placements(tokenized, classes, broadcast_bytes)
         .groupBy("host", "token")
         .agg(
             F.expr("count(follows) = count(1) AND min(follows) = max(follows) AS steady"),
@@ -153,7 +176,10 @@ def deduce_templates(pages: DataFrame, min_share: float = 0.1, min_text_pages: i
 
 
 def extract_articles(
-    pages: DataFrame, templates: DataFrame | None = None, furniture_words: Iterable[str] = FURNITURE_WORDS
+    pages: DataFrame,
+    templates: DataFrame | None = None,
+    furniture_words: Iterable[str] = FURNITURE_WORDS,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Per row: ``page_id``, ``url`` and the article's ``text``, with one block per line.
 
@@ -161,23 +187,24 @@ def extract_articles(
     A page without a host, alone on its host or among nothing but its copies is its own template. Markup
     of any length is read whole, and no block is dropped for its size. Of slots that tie in prose, the
     first is the running text. Repeated rows get equal results, other columns are ignored whatever their
-    names, and an empty table gives an empty result.
+    names, and an empty table gives an empty result. Pages are shuffled only if all templates together
+    weigh more than ``broadcast_bytes``, which never changes the result.
     """
     words = frozenset(furniture_words)
 
-    def extract(markup: pa.Scalar, template: pa.Scalar) -> str:
-        fixed: Mapping[int, float] = dict(template.as_py() or ())
-        return article_text(read_page(markup.as_py()), fixed, words)
-
-    @F.arrow_udf("string")
-    def article(markup: pa.Array, template: pa.Array) -> pa.Array:
-        return pa.array(map(extract, markup, template), pa.string())
-
-    templates = deduce_templates(pages) if templates is None else templates
-    per_host = templates.groupBy("host").agg(
-        F.expr("map_from_entries(collect_list(struct(token, prose))) AS template")
-    )
-    hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    return lookup_join(hosted, materialize(per_host), "host", "left").select(
-        "page_id", "url", article(whole_text("html"), "template").alias("text")
+    def extract(batch: pa.RecordBatch, fixed: list[Mapping[int, float]]) -> pa.RecordBatch:
+        found = zip(batch["text"], fixed, strict=True)
+        texts = (article_text(read_page(markup.as_py()), template, words) for markup, template in found)
+        return batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
+    templates = deduce_templates(pages, broadcast_bytes=broadcast_bytes) if templates is None else templates
+    marked_up = pages.select("page_id", "url", whole_text("html").alias("text"))
+    return map_with_host_values(
+        marked_up.withColumn("host", host_of(F.col("url"))),
+        templates.groupBy("host").agg(F.expr("map_from_entries(collect_list(struct(token, prose))) AS value")),
+        _TOKEN_BYTES * F.size("value"),
+        lambda entries: dict(entries or ()),
+        extract,
+        marked_up.schema,
+        broadcast_bytes,
     )

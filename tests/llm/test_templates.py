@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelwright.llm import queries
 from reelwright.llm.markup import KIND, START, read_page
 from reelwright.llm.slots import article_text
-from reelwright.llm.templates import deduce_templates, extract_articles, place_classes
+from reelwright.llm.templates import classes_by_token, deduce_templates, extract_articles, place_classes
 from tests.llm.support import LONG_TEXT, PAGES, prose, stored, with_clashes
 from tests.support import frame, rows
 
@@ -65,6 +65,12 @@ def test_the_template_removes_what_no_single_page_gives_away(spark):
         assert article_text(read_page(markup), {}) != text
 
 
+def test_templates_too_large_to_broadcast_give_the_same_articles(spark):
+    made = [*(page for layout in LAYOUTS for page in site(layout, 12)), (None, "<p>lone", "lone"), ("", None, "")]
+    pages = frame(spark, PAGES, [(n, url, markup) for n, (url, markup, _) in enumerate(made)])
+    assert [row[2] for row in rows(extract_articles(pages, broadcast_bytes=0))] == [text for *_, text in made]
+
+
 def test_all_that_varies_in_the_article_is_kept_whatever_its_size_or_name(spark):
     layout = """<div class=zk>{short}</div><{tag}><h1>{}</h1><div class=lead>{}</div><section><p>{}</p></section>
         <section id=related-work><h2>{}</h2><p>{}</p></section><section id=market-share><p>{}</p></section>
@@ -113,7 +119,8 @@ def test_a_class_whose_order_varies_is_no_template(spark):
 
 def test_classes_must_nest():
     def follows(tokens):
-        return {p.token: p.follows for p in place_classes(tokens, [0] * len(tokens), [[2, 6, 10], [14, 18]])}
+        classes = classes_by_token([[2, 6, 10], [14, 18]])
+        return {p.token: p.follows for p in place_classes(tokens, [0] * len(tokens), classes)}
 
     assert follows([2, 14, 18, 14, 18, 6, 10]) == {2: 2, 6: 2, 10: 6, 14: 2, 18: 14}
     assert follows([2, 14, 6, 18, 10])[14] is None
