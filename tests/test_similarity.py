@@ -7,6 +7,7 @@ from itertools import pairwise
 
 import pytest
 
+from reelwright.operators import overlap
 from reelwright.operators.fuzzy import near_matches
 from reelwright.operators.overlap import top_overlaps
 from reelwright.queries.matching import rematch_by_title
@@ -133,3 +134,38 @@ def test_doubling_the_films_of_heavy_raters_doubles_the_shuffle(spark):
         return top_overlaps(frame(spark, "item bigint, member bigint", heavy_raters(50, films)))
 
     assert shuffled_bytes(spark, lambda: overlaps(4_000)) < 2.2 * shuffled_bytes(spark, lambda: overlaps(2_000))
+
+
+def tiers(sizes, items_each):
+    """Items of very different sizes, each with nine tenths of the first so many members."""
+    draw = random.Random(9)
+    return {
+        (tier * items_each + item, member)
+        for tier, size in enumerate(sizes)
+        for item in range(items_each)
+        for member in draw.sample(range(size), size * 9 // 10)
+    }
+
+
+@pytest.mark.parametrize(("k", "block_links"), [(1, 150), (3, 400)])
+def test_pruning_by_size_keeps_partners_that_only_one_side_wants_and_those_at_the_bound(spark, k, block_links):
+    links = tiers([5, 10, 20, 40, 80], 12)
+    links |= {(-size, member) for size in (3, 6, 12, 13, 24, 26, 52, 104, 200) for member in range(size)}
+    links |= {(-1_000 - size, -1 - member) for size in (4, 8, 16, 32, 64) for member in range(size)}
+    found = top_overlaps(frame(spark, "item bigint, member bigint", links), k, 3, block_links)
+    assert rows(found) == exact_overlaps(links, k, 3)
+
+
+def test_links_are_not_sent_to_blocks_whose_sizes_rule_out_a_place(spark, monkeypatch):
+    links, tile_counts, sent = tiers([10, 20, 40, 80, 160], 20), overlap._tile_counts, []
+
+    def note_and_count(seats, *args):
+        sent.append(seats.selectExpr("sum(size(items))").first()[0])
+        return tile_counts(seats, *args)
+
+    monkeypatch.setattr(overlap, "_tile_counts", note_and_count)
+    # With more places than items, no item has a last place and nothing can be pruned.
+    for k in (1, 100):
+        top_overlaps(frame(spark, "item bigint, member bigint", links), k, block_links=720)
+    _, pruned, _, unpruned = sent
+    assert pruned < 0.75 * unpruned
