@@ -11,6 +11,7 @@ from reelwright.operators import overlap
 from reelwright.operators.fuzzy import near_matches
 from reelwright.operators.overlap import top_overlaps
 from reelwright.queries.matching import rematch_by_title
+from reelwright.session import changed_settings
 from tests.support import defined_result, frame, rows, shuffled_bytes, shuffled_rows
 
 
@@ -169,3 +170,17 @@ def test_links_are_not_sent_to_blocks_whose_sizes_rule_out_a_place(spark, monkey
         top_overlaps(frame(spark, "item bigint, member bigint", links), k, block_links=720)
     _, pruned, _, unpruned = sent
     assert pruned < 0.75 * unpruned
+
+
+def test_links_reach_many_tiles_without_a_row_for_each(spark):
+    draw = random.Random(10)
+    links = {(item, member) for member in range(3_000) for item in draw.sample(range(60), 15)}
+    table = frame(spark, "item bigint, member bigint", links)
+    assert shuffled_rows(spark, lambda: top_overlaps(table, block_links=3_000)) < 3 * len(links)
+
+
+def test_overlaps_do_not_depend_on_how_members_are_batched(spark):
+    links = heavy_raters(20, 150)
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = rows(top_overlaps(frame(spark, "item bigint, member bigint", links)))
+    assert found == exact_overlaps(links, 10, 3)
