@@ -8,6 +8,7 @@ from reelwright.operators.casting import epoch_to_timestamp
 from reelwright.operators.joins import lookup_join
 from reelwright.operators.ordering import dedup_first
 from reelwright.operators.pivots import pivot_counts, pivot_name
+from reelwright.session import tasks_for
 from reelwright.sources.schemas import RATING_COLUMNS
 
 HALF_STARS = tuple(halves / 2 for halves in range(1, 11))
@@ -112,11 +113,17 @@ def audit_deliveries(ratings: DataFrame) -> DataFrame:
 
 
 def user_profiles(ratings: DataFrame) -> DataFrame:
-    """Per user: activity, mean rating, and ``crowd_mean``, what everyone gave the same films."""
+    """Per user: activity, mean rating, and ``crowd_mean``, what everyone gave the same films.
+
+    A distinct count keeps an entry for nearly every row of a task, so the tasks grow in number with the log.
+    """
+    tasks = tasks_for(ratings.sparkSession, ratings.count())
     film_means = film_totals(ratings).selectExpr("movie_id", "mean_rating AS film_mean")
     rows = valid_ratings(ratings).withColumn("rated_on", utc_day(F.col("rated_epoch")))
+    # A hash join streams the ratings of a hot film, which a merge join would have to sort.
     by_film = (
-        lookup_join(rows, film_means, "movie_id")
+        lookup_join(rows, film_means.hint("shuffle_hash"), "movie_id")
+        .repartition(tasks, "user_id", "movie_id")
         .groupBy("user_id")
         .agg(
             F.count("*").alias("rating_count"),
@@ -126,7 +133,7 @@ def user_profiles(ratings: DataFrame) -> DataFrame:
         )
     )
     # A second distinct count in the same aggregate would make Spark triple the rows.
-    by_day = rows.groupBy("user_id").agg(
+    by_day = rows.repartition(tasks, "user_id", "rated_on").groupBy("user_id").agg(
         F.count_distinct("rated_on").alias("active_days"), F.max("rated_on").alias("last_day")
     )
     return by_film.join(by_day, "user_id")
