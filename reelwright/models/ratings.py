@@ -9,6 +9,7 @@ from reelwright.operators.joins import lookup_join
 from reelwright.operators.solver import solve_grouped_system
 from reelwright.plans.ratings import HALF_STARS, valid_ratings
 from reelwright.scratch import materialize, materialize_with
+from reelwright.session import tasks_for
 
 _MID_SCALE = (HALF_STARS[0] + HALF_STARS[-1]) / 2
 
@@ -32,8 +33,10 @@ def debiased_scores(ratings: DataFrame, penalty: float = 10.0, max_error: float
     users, mean = _totals(valid, "user_id")
     n, surplus = F.col("n"), F.col("total") - F.col("n") * mean
     raters = users.select("user_id", 1 / (n + penalty), surplus / (n + penalty))
-    pairs = valid.groupBy("user_id", "movie_id").agg(
-        F.count("*").alias("n"), F.sum("rating").alias("total")
+    pairs = (
+        valid.repartition(tasks_for(ratings.sparkSession, ratings.count()), "user_id", "movie_id")
+        .groupBy("user_id", "movie_id")
+        .agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
     )
     links = materialize(
         lookup_join(pairs, raters.toDF("user_id", "coupling", "lone_offset"), "user_id")
@@ -43,11 +46,13 @@ def debiased_scores(ratings: DataFrame, penalty: float = 10.0, max_error: float
     # Each diagonal exceeds the rest of its row by this margin, which bounds the error of a solution
     # by the largest miss per margin.
     margin = (1 + F.sum(F.expr("weight * coupling"))) * penalty
-    films = links.groupBy("node").agg(
-        F.sum("weight").alias("rating_count"),
-        (F.sum("weight") + penalty).alias("diagonal"),
-        F.sum("surplus").alias("target"),
-        (margin * max_error).alias("tolerance"),
+    films = materialize(
+        links.groupBy("node").agg(
+            F.sum("weight").alias("rating_count"),
+            (F.sum("weight") + penalty).alias("diagonal"),
+            F.sum("surplus").alias("target"),
+            (margin * max_error).alias("tolerance"),
+        )
     )
     solved = films.join(solve_grouped_system(films, links), "node")
     return solved.select("node", "rating_count", F.col("value") + mean).toDF(

@@ -1,81 +1,145 @@
-"""Solve a large sparse linear system in which unknowns are coupled through groups."""
+"""Solve a large sparse linear system in which unknowns are coupled through groups.
+
+Nodes are hashed into blocks, and groups with their links into shards. Both are packed into arrays once and
+stay where they are. In each step a block sends every shard the entries that it needs, and gets one sum back
+for each. So a step shuffles 16 bytes per node and shard that links to it, and no key and nothing per group.
+"""
 
 import math
 from collections.abc import Callable
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.operators.joins import repeated_lookups
-from reelwright.scratch import materialize, materialize_with, release
+from reelwright.operators import solver_parts
+from reelwright.scratch import cached, materialize, materialize_with, release
+
+# Executors then need NumPy and Arrow, but not this package.
+cloudpickle.register_pickle_by_value(solver_parts)
 
 MAX_STEPS = 1_000
+SHARD_LINKS = 4_000_000
+
+_MIN_SHARD_LINKS = 200_000
+_MESSAGE = "block int, shard int, data binary"
+_STATE = "block int, data binary, energy double, curvature double, unsettled bigint"
+
+
+def _placed(rows: DataFrame, key: str, parts: int) -> DataFrame:
+    return rows.repartitionById(parts, key).sortWithinPartitions(key)
 
-_GIVEN = ("node", "diagonal", "tolerance", "pivot")
 
+def _visitor(placed: DataFrame, key: str, parts: int) -> Callable[..., DataFrame]:
+    """A function that brings rows to the ``placed`` ones with the same ``key``, and runs a task on both."""
 
-def _conjugate_gradient(equations: DataFrame, with_image: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def visit(rows: DataFrame, task: Callable[..., pa.Table], schema: str, *arguments: object) -> DataFrame:
+        arriving = rows.toDF(*rows.columns).repartitionById(parts, key)
+        both = placed.groupBy(key).cogroup(arriving.groupBy(key))
+        return both.applyInArrow(lambda own, arrived: task(own, arrived, *arguments), schema)
+
+    return visit
+
+
+def _cells(links: DataFrame, node_type: str, spread: list, parts: int) -> DataFrame:
+    """The packed links of each shard. Those of the ``spread`` groups follow their nodes instead."""
+    spread_no = F.array_position(F.lit(spread), F.col("group")) if spread else F.lit(0)
+    pack_shard, spread_groups = solver_parts.pack_shard, len(spread)
+    cells = (
+        links.selectExpr(f"CAST(node AS {node_type}) AS node", "`group`", "weight", "coupling")
+        .withColumn("shard", F.when(spread_no > 0, F.xxhash64("node")).otherwise(F.xxhash64("group")))
+        .withColumn("shard", F.expr(f"int(pmod(shard, {parts}))"))
+        .repartitionById(parts, "shard")
+        .sortWithinPartitions("shard")
+        .withColumns({"block": F.expr(f"int(pmod(xxhash64(node), {parts}))"), "spread_no": spread_no.cast("int")})
+        .withColumns({name: F.col(name).cast("double") for name in ("weight", "coupling")})
+        .groupBy("shard")
+        .applyInArrow(
+            lambda shard: pack_shard(shard, spread_groups),
+            f"shard int, block int, keys array<{node_type}>, own_pulls binary, nodes binary, groups binary,"
+            " weights binary",
+        )
+    )
+    return _placed(cells, "shard", parts)
+
+
+def _blocks(nodes: DataFrame, cells: DataFrame, node_type: str, parts: int) -> DataFrame:
+    """The packed equations of each block, with their routes to the shards."""
+    figures = (f"double({name}) AS {name}" for name in ("diagonal", "target", "tolerance"))
+    equations, needs = (
+        rows.repartitionById(parts, "block").groupBy("block")
+        for rows in (
+            nodes.selectExpr(f"int(pmod(xxhash64(node), {parts})) AS block", "node AS node", *figures),
+            cells.select("block", "shard", "keys", "own_pulls"),
+        )
+    )
+    blocks = equations.cogroup(needs).applyInArrow(
+        solver_parts.pack_block,
+        f"block int, keys array<{node_type}>, given binary, start binary, routes binary, route_starts binary,"
+        " shards binary",
+    )
+    return _placed(blocks, "block", parts)
+
+
+def _conjugate_gradient(state: DataFrame, advance: Callable[[DataFrame, float, float], DataFrame]) -> DataFrame:
     """The preconditioned method in the form of Chronopoulos and Gear (1989): one write per step.
 
-    ``with_image`` adds the column ``image``, the matrix times the vector ``residual / pivot``.
+    ``advance`` takes a step with a momentum, and adds the matrix times the new ``residual / pivot``.
     """
-    state = equations.selectExpr(
-        *_GIVEN, "0D AS value", "target AS residual", "0D AS direction", "0D AS direction_image"
-    )
-    sums = {
-        "energy": F.expr("sum(residual * residual / pivot)"),
-        "curvature": F.expr("sum(image * residual / pivot)"),
-        "unsettled": F.expr("count_if(abs(residual) > tolerance)"),
-    }
-    last_energy, step = math.inf, 1.0
+    sums = {name: F.sum(name) for name in ("energy", "curvature", "unsettled")}
+    last_energy, step, momentum = math.inf, 0.0, 0.0
     superseded: list[DataFrame] = []
     for _ in range(MAX_STEPS):
-        state, found = materialize_with(with_image(state), **sums)
+        state, found = materialize_with(advance(state, step, momentum), **sums)
         release(*superseded)
         superseded = [state]
         if not found["unsettled"]:
-            return state.select("node", "value")
+            return state
         momentum = found["energy"] / last_energy
-        step = found["energy"] / (found["curvature"] - momentum * found["energy"] / step)
+        step = found["energy"] / (found["curvature"] - (momentum * found["energy"] / step if step else 0))
         last_energy = found["energy"]
-        direction = f"(residual / pivot + {momentum!r}D * direction)"
-        direction_image = f"(image + {momentum!r}D * direction_image)"
-        state = state.selectExpr(
-            *_GIVEN,
-            f"value + {step!r}D * {direction} AS value",
-            f"residual - {step!r}D * {direction_image} AS residual",
-            f"{direction} AS direction",
-            f"{direction_image} AS direction_image",
-        )
     raise ArithmeticError(f"No solution within {MAX_STEPS} steps; is the system positive definite?")
 
 
-def solve_grouped_system(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def solve_grouped_system(nodes: DataFrame, links: DataFrame, shard_links: int = SHARD_LINKS) -> DataFrame:
     """Find each ``node``'s ``value`` x such that, for every node i::
 
         diagonal[i] * x[i] - sum over groups g of weight[i, g] * coupling[g] * total[g] = target[i]
         where total[g] = sum over nodes j of weight[j, g] * x[j]
 
     ``nodes`` has ``node``, ``diagonal``, ``target`` and ``tolerance``, by how much the node's
-    equation may miss. ``links`` has ``node``, ``group``, ``weight`` and the group's ``coupling``,
-    and should be materialized. The system must be positive definite.
+    equation may miss. ``links`` has ``node``, ``group``, ``weight`` and the group's ``coupling``.
+    Both should be materialized. The system must be positive definite.
 
-    The links stay where they are from step to step. Only vectors and partial sums are shuffled, and
-    only three numbers per step are collected.
+    A task holds about ``shard_links`` links, and a group with more is spread over all shards. Per step,
+    only three numbers and the totals of such groups are collected.
     """
-    own_pull = links.groupBy("node").agg(F.expr("sum(coupling * weight * weight) AS own_pull"))
-    pivot = F.expr("diagonal - coalesce(own_pull, 0)")
-    equations = materialize(nodes.join(own_pull, "node", "left").withColumn("pivot", pivot))
-    total = F.expr("sum(coupling * weight * entry) AS total")
-    pull = F.expr("sum(weight * total) AS pull")
-    image = F.expr("diagonal * residual / pivot - coalesce(pull, 0)")
-
-    with repeated_lookups(links, "node") as by_node, repeated_lookups(links, "group") as by_group:
-
-        def with_image(state: DataFrame) -> DataFrame:
-            vector = state.selectExpr("node", "residual / pivot AS entry")
-            totals = by_node(vector).groupBy("group").agg(total)
-            pulls = by_group(totals).groupBy("node").agg(pull)
-            return state.join(pulls, "node", "left").withColumn("image", image).drop("pull")
-
-        return _conjugate_gradient(equations, with_image)
+    size, node_type = links.count() + nodes.count(), nodes.schema["node"].dataType.simpleString()
+    cores = nodes.sparkSession.sparkContext.defaultParallelism
+    parts = max(2, min(cores, math.ceil(size / _MIN_SHARD_LINKS)), math.ceil(size / shard_links))
+    crowded = links.groupBy("group").count().where(F.col("count") > shard_links)
+    spread = [group for group, _ in crowded.collect()] if size > shard_links else []
+
+    with (
+        cached(_cells(links, node_type, spread, parts)) as cells,
+        cached(_blocks(nodes, cells, node_type, parts)) as blocks,
+    ):
+        in_shards = _visitor(cells.select("shard", "nodes", "groups", "weights"), "shard", parts)
+        in_blocks = _visitor(blocks.drop("keys", "start"), "block", parts)
+
+        def spread_totals(entries: DataFrame) -> list[float]:
+            shares = in_shards(entries, solver_parts.partial_totals, "number bigint, total double", len(spread))
+            return [total for _, total in sorted(shares.groupBy("number").sum("total").collect())]
+
+        def advance(state: DataFrame, step: float, momentum: float) -> DataFrame:
+            own = state.selectExpr("block", f"{solver_parts.STATE} AS shard", "data")
+            entries = in_blocks(own, solver_parts.send_entries, _MESSAGE, step, momentum)
+            pulls = in_shards(entries, solver_parts.send_pulls, _MESSAGE, spread_totals(entries) if spread else [])
+            return in_blocks(pulls.union(own), solver_parts.next_state, _STATE, step, momentum)
+
+        state = _conjugate_gradient(blocks.selectExpr("block", "start AS data"), advance)
+        with_keys = _visitor(blocks.select("block", "keys"), "block", parts)
+        values = materialize(with_keys(state, solver_parts.unpack_values, f"node {node_type}, value double"))
+    release(state)
+    return values
