@@ -126,3 +126,8 @@ def test_debiased_scores_reach_the_minimum(spark, data_dir):
         film_offsets = np.bincount(film, surplus - user_offsets[user]) / (np.bincount(film) + 10)
     expected = np.column_stack([films, np.bincount(film), rating.mean() + film_offsets])
     assert np.abs(np.array(rows(debiased_film_scores(spark, data_dir))) - expected).max() <= 1e-7
+
+
+def test_the_steps_of_page_rank_shuffle_no_row_per_node(spark):
+    chain = [(node + side, node) for node in range(5_000) for side in (0, 1)]
+    assert shuffled_rows(spark, lambda: page_rank(frame(spark, LINKS, chain))) < 10 * len(chain)
