@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelwright.operators.joins import lookup_join
 from reelwright.operators.ordering import dedup_first
 from reelwright.scratch import materialize, materialize_with
+from reelwright.session import tasks_for
 
 
 def _fixed_log(value: Column) -> Column:
@@ -29,10 +30,13 @@ def classify_words(examples: DataFrame, texts: DataFrame, key: str, smoothing: f
     )
     unseen_word = _fixed_log(smoothing / (F.col("tokens") + smoothing * max(vocabulary.count(), 1)))
 
-    counted = texts.select(key, F.explode("words").alias("word")).groupBy(key, "word").count()
+    # Words compress so well that one file split holds far more of them than a task should group.
+    tasks = tasks_for(texts.sparkSession, texts.agg(F.sum(F.array_size("words"))).first()[0] or 0)
+    counted = texts.repartition(tasks, key).select(key, F.explode("words").alias("word")).groupBy(key, "word").count()
     known = materialize(lookup_join(counted, vocabulary, "word", "semi"))
     gains = uses.select("word", "label", _fixed_log(1 + F.col("count") / smoothing).alias("gain"))
-    sums = lookup_join(known, gains, "word").groupBy(key, "label").agg(F.expr("sum(count * gain) AS gain"))
+    matches = lookup_join(known.repartition(tasks, key), gains, "word")
+    sums = matches.groupBy(key, "label").agg(F.expr("sum(count * gain) AS gain"))
     # Texts of n words in all have fewer than the root of 2n distinct lengths.
     lengths, seen = materialize_with(
         known.groupBy(key).agg(F.sum("count").alias("length")), lengths=F.to_json(F.collect_set("length"))

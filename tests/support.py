@@ -134,6 +134,11 @@ def shuffled_bytes(spark: SparkSession, build: Callable[[], DataFrame]) -> int:
     return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, build))
 
 
+def most_rows_per_task(spark: SparkSession, build: Callable[[], DataFrame]) -> float:
+    """How many shuffled rows an average task receives in the stage where that is most."""
+    return max(stage.shuffleReadRecords() / stage.numTasks() for stage in _stages_of(spark, build) if stage.numTasks())
+
+
 def write_data_folder(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
     """Write a data folder with the given rows; the tables that are not named stay empty."""
     folder.mkdir(parents=True, exist_ok=True)
