@@ -1,6 +1,6 @@
 """The main job: rebuild the film table from both sources and append the rating log."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,11 +57,15 @@ def admit_catalog(catalog: DataFrame, warehouse: Warehouse, strict: bool = False
 
 
 def load_movies(
-    records: DataFrame, catalog: DataFrame, warehouse: Warehouse, strict: bool = False
+    records: DataFrame,
+    catalog: DataFrame,
+    warehouse: Warehouse,
+    strict: bool = False,
+    clean: Callable[[DataFrame], DataFrame] = clean_infoboxes,
 ) -> LoadReport:
     """Clean and reconcile page records and the raw catalog, and replace the table ``movies``."""
     admitted = admit_catalog(catalog, warehouse, strict)
-    return write_replace(build_movies(clean_infoboxes(records), admitted), warehouse, MOVIES)
+    return write_replace(build_movies(clean(records), admitted), warehouse, MOVIES)
 
 
 def load_ratings(ratings: DataFrame, warehouse: Warehouse, label: str | None = None) -> LoadReport:
@@ -83,16 +87,18 @@ def load_warehouse(
     strict: bool = False,
     ratings_label: str | None = None,
     progress: bool = False,
+    clean: Callable[[DataFrame], DataFrame] = clean_infoboxes,
 ) -> list[LoadReport]:
     """Replace ``movies`` and append ``ratings`` at ``target``, a folder or a JDBC address.
 
     Running again leaves ``movies`` as it is but appends the ratings again, unless both runs give
     them the same ``ratings_label``. With ``progress`` they are stored and reported batch by batch.
+    ``clean`` turns the page records into clean films, and may keep them for later jobs.
     """
     warehouse = open_warehouse(spark, target, options)
     records, catalog = sources.read_infoboxes(spark), sources.read_catalog(spark)
     ratings = sources.read_ratings(spark)
-    movies = load_movies(records, catalog, warehouse, strict)
+    movies = load_movies(records, catalog, warehouse, strict, clean)
     if progress:
         return [movies, append_in_batches(ratings, warehouse, RATINGS, ratings_label)]
     return [movies, load_ratings(ratings, warehouse, ratings_label)]

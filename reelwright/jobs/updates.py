@@ -175,6 +175,12 @@ def current_films(warehouse: FolderWarehouse) -> DataFrame:
     return blank_columns(films, warehouse.table(SPARSE_FILM_COLUMNS).read().first().names)
 
 
+def clean_and_keep_films(records: DataFrame, warehouse: FolderWarehouse, file_id_type: str = "bigint") -> DataFrame:
+    """The clean films for a first load, stored so that :func:`start_following` need not parse the scrape again."""
+    start_scraped_films(records, warehouse, file_id_type)
+    return current_films(warehouse)
+
+
 def follows_feeds(warehouse: FolderWarehouse) -> bool:
     """Whether :func:`start_following` has been completed."""
     return warehouse.table(MOVIE_CHANGES).exists()

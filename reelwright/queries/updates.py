@@ -1,5 +1,7 @@
 """Trial runs of the update jobs: each stores a starting table in scratch and merges into it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,7 +79,8 @@ def update_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rated films of a loaded warehouse after later scrapes, catalog updates and rating files."""
     warehouse = scratch_warehouse(spark, published=True)
     sources = SourceLocations.in_data_folder(data_dir)
-    load.load_warehouse(spark, sources, warehouse.root, {"database": warehouse.database})
+    clean = partial(updates.clean_and_keep_films, warehouse=warehouse)
+    load.load_warehouse(spark, sources, warehouse.root, {"database": warehouse.database}, clean=clean)
     updates.start_following(sources.read_infoboxes(spark), sources.read_catalog(spark), warehouse)
     updates.apply_scrape_feed(read_table(spark, data_dir, "infobox_files"), warehouse)
     updates.apply_catalog_feed(read_table(spark, data_dir, "catalog_updates"), warehouse)
