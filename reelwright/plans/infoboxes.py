@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Mapping, Sequence
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -116,9 +117,13 @@ def string_field(key: str) -> Column:
     return cell_string(field(key)).alias(key)
 
 
-def page_records(infoboxes: DataFrame) -> DataFrame:
-    """The raw table of scraped pages (``pos``, ``infobox``) as a record frame."""
-    return parse_records(infoboxes, "infobox").drop("infobox")
+def page_records(infoboxes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The raw table of scraped pages (``pos``, ``infobox``) as a record frame.
+
+    If standard ``keys`` are named, the records hold only those, their synonyms and the keys that tell a film.
+    """
+    wanted = [*chain(keys, *(SYNONYMS.get(key, ()) for key in keys), *FILM_TEST.values())] if keys else ()
+    return parse_records(infoboxes, "infobox", wanted).drop("infobox")
 
 
 def film_pages(records: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """Sparse JSON records, from one object per row or from files that each hold one array."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.functions.names import named
+from reelwright.functions.names import literal, named, quoted
 from reelwright.operators.joins import lookup_join
 from reelwright.operators.records import FIELDS, FIELDS_TYPE
 from reelwright.scratch import materialize
@@ -30,13 +31,32 @@ def _if_used_up(value: Column, second: Column) -> Column:
     return F.explode(F.array(checked))
 
 
-def parse_records(df: DataFrame, column: str) -> DataFrame:
-    """Make a record frame from a column of JSON text; anything but one whole object is unreadable."""
+def _parse_objects(df: DataFrame, column: str, kind: str) -> DataFrame:
+    """Add ``fields`` of the given type, null unless the text is one whole object."""
     listed = F.try_parse_json(F.concat(F.lit("["), named(column), F.lit(f',"{_END_MARK}"]')))
-    first, second = F.try_variant_get(FIELDS, "$[0]", FIELDS_TYPE), F.try_variant_get(FIELDS, "$[1]", "string")
+    first, second = F.try_variant_get(FIELDS, "$[0]", kind), F.try_variant_get(FIELDS, "$[1]", "string")
     return df.withColumn(FIELDS, listed).withColumn(FIELDS, _if_used_up(first, second))
 
 
+def parse_records(df: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Make a record frame from a column of JSON text; anything but one whole object is unreadable.
+
+    Spark prunes unread columns, but not unread keys of a map. If ``keys`` are named, the whole text is
+    still checked, but no other cell is built or carried through later sorts and shuffles.
+    """
+    if not keys:
+        return _parse_objects(df, column, FIELDS_TYPE)
+    # Keys may differ only in case, which the names of columns cannot.
+    places = {key: f"_{place}" for place, key in enumerate(keys)}
+    by_key, by_place = (", ".join(f"{quoted(name)}: variant" for name in names) for names in (places, places.values()))
+    cells = ", ".join(f"{literal(key)}, {FIELDS}.{place}" for key, place in places.items())
+    return (
+        _parse_objects(df, column, f"struct<{by_key}>")
+        .withColumn(FIELDS, F.col(FIELDS).cast(f"struct<{by_place}>"))
+        .withColumn(FIELDS, F.expr(f"nvl2({FIELDS}, map_filter(map({cells}), (key, cell) -> cell IS NOT NULL), NULL)"))
+    )
+
+
 def _parse_arrays(files: DataFrame) -> DataFrame:
     """Add ``elements``, null unless the text is one whole array.
 

@@ -1,5 +1,6 @@
 """Graph operators and the linear solver, against brute force on small networks."""
 
+import json
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
@@ -12,7 +13,7 @@ from reelwright.operators.graphs import connected_components, hop_distances
 from reelwright.operators.meetings import meeting_once
 from reelwright.queries.predictions import debiased_film_scores
 from reelwright.queries.reports import people_influence
-from tests.support import defined_result, frame, rows, shuffled_rows, tuples
+from tests.support import defined_result, frame, rows, shuffled_bytes, shuffled_rows, tuples, write_data_folder
 
 LINKS = "node bigint, group bigint"
 
@@ -131,3 +132,11 @@ def test_debiased_scores_reach_the_minimum(spark, data_dir):
 def test_the_steps_of_page_rank_shuffle_no_row_per_node(spark):
     chain = [(node + side, node) for node in range(5_000) for side in (0, 1)]
     assert shuffled_rows(spark, lambda: page_rank(frame(spark, LINKS, chain))) < 10 * len(chain)
+
+
+def test_ranking_people_does_not_shuffle_the_other_cells_of_their_films(spark, tmp_path):
+    # The pages are made up for the test.
+    page = {"Directed by": "Ada", "Starring": ["Ben"], "Plot": "x" * 20_000}
+    pages = [(pos, json.dumps({"imdb_link": f"tt{pos:07d}", **page})) for pos in range(100)]
+    folder = write_data_folder(tmp_path, infoboxes=pages)
+    assert shuffled_bytes(spark, lambda: people_influence(spark, folder)) < len(pages) * len(page["Plot"]) / 4

@@ -121,3 +121,16 @@ def test_bad_rating_lines_are_quarantined_with_text_and_reason(spark, folder, wa
     assert rows(warehouse.table(ingest.RATING_RECORDS).read().drop("file_id")) == [(2, 1, 2, 3.5, 4)]
     quarantine = warehouse.table(ingest.RATING_LINE_QUARANTINE).read().drop("file_id")
     assert rows(quarantine)[1:] == [(3, "1,2,many,4", "bad_value")]
+
+
+def test_records_parsed_for_some_keys_equal_the_whole_ones_without_the_others(spark):
+    keys = ["a", "A", "b. `c` ", "a"]
+    texts = ['{"a": null, "A": [1, {"z": 2}], "z": 3}', '{"b. `c` ": "é"}', '{"z": 1}', "{}", "[1]", '"a"', "null"]
+    texts += ['{"a": 1} 2', '{"a": 1, "z": }', '{"a": 1, "z": 1, "z": 2}', "", None]
+    pages = raw_frame(spark, "infoboxes", enumerate(texts))
+    wanted = F.map_filter("fields", lambda key, _: key.isin(keys))
+    expected = rows(parse_records(pages, "infobox").select("pos", F.to_json(wanted)))
+    found = rows(parse_records(pages, "infobox", keys).select("pos", F.to_json("fields")))
+    assert [(pos, text and json.loads(text)) for pos, text in found] == [
+        (pos, text and json.loads(text)) for pos, text in expected
+    ]
