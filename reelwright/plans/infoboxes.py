@@ -26,7 +26,7 @@ from reelwright.operators.text import (
     normalize_duration,
     normalize_money,
 )
-from reelwright.scratch import materialize
+from reelwright.scratch import TEXT_CODEC, materialize
 from reelwright.sources.json_records import parse_records
 
 # A film's page names a director, links to the title database and, unlike a series, has no episodes.
@@ -203,7 +203,7 @@ def judge_cells(cells: DataFrame) -> tuple[DataFrame, list[str]]:
     columns = [name for name in cells.columns if name in FILM_COLUMNS]
     seen = Observation()
     texts = cells_to_text(cells, but=MEASURE_FIELDS.values())
-    films = materialize(parse_measures(texts.observe(seen, fill_counts(columns).alias("counts"))))
+    films = materialize(parse_measures(texts.observe(seen, fill_counts(columns).alias("counts"))), codec=TEXT_CODEC)
     return films, sparse_columns(columns, seen.get["counts"])
 
 

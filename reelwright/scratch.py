@@ -16,6 +16,9 @@ from reelwright.filesystem import remove_now, remove_on_exit
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# For steps that hold mostly text, which Spark's default codec leaves far larger.
+TEXT_CODEC = "zstd"
+
 _STEP_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 # Within ``materialize_alone``, the steps that have been stored so far.
@@ -39,15 +42,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/reelwright/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, partition_by: str | None = None, file_rows: int = 0) -> DataFrame:
+def materialize(
+    df: DataFrame, partition_by: str | None = None, file_rows: int = 0, codec: str | None = None
+) -> DataFrame:
     """Compute ``df`` once into the shared folder and return it with its lineage cut.
 
     Parquet serves later steps better than an RDD checkpoint: they read only the columns they need,
     and their joins are planned from real sizes. The copy lasts until it is released or Spark shuts
     down. Very wide rows need a limit of ``file_rows``, which bounds how many are read at once.
+    Without a ``codec``, the session's applies.
     """
     path = scratch_path(df.sparkSession, "step")
-    df.write.option("maxRecordsPerFile", file_rows).parquet(path, partitionBy=partition_by)
+    df.write.option("maxRecordsPerFile", file_rows).parquet(path, partitionBy=partition_by, compression=codec)
     remove_on_exit(df.sparkSession, path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     _STEP_FOLDERS[stored] = path

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelwright.functions.names import literal, named, quoted
 from reelwright.operators.joins import lookup_join
 from reelwright.operators.records import FIELDS, FIELDS_TYPE
-from reelwright.scratch import materialize
+from reelwright.scratch import TEXT_CODEC, materialize
 from reelwright.sources.large_files import BLOCK_BYTES, cut_files
 from reelwright.sources.record_bounds import JSON_ARRAY
 
@@ -111,7 +111,8 @@ def read_json_records(spark: SparkSession, path: str, block_bytes: int = BLOCK_B
         "get(elements, 0) AS element",
         "array_size(elements) <=> 1 OR (array_size(elements) <=> 0 AND record_no = 1 AND is_last) AS is_sound",
     )
-    elements = materialize(_with_status(parsed.where("element IS NOT NULL OR NOT is_sound"), "is_sound"))
+    judged = _with_status(parsed.where("element IS NOT NULL OR NOT is_sound"), "is_sound")
+    elements = materialize(judged, codec=TEXT_CODEC)
     faulty = elements.where("NOT is_sound").select("file_id", "is_sound").distinct()
     bad_files = materialize(
         cut.files()

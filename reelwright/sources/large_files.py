@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelwright.scratch import materialize, release
+from reelwright.scratch import TEXT_CODEC, materialize, release
 from reelwright.sources import record_bounds
 from reelwright.sources.record_bounds import BLOCK, Syntax, gather_blocks, inner_records
 
@@ -136,5 +136,6 @@ def cut_files(spark: SparkSession, path: str, syntax: Syntax, block_bytes: int =
         "binary(value) AS piece",
     )
     gather = partial(gather_blocks, syntax=syntax, block_bytes=block_bytes)
-    blocks = materialize(pieces.mapInArrow(gather, from_arrow_schema(BLOCK)), file_rows=_BLOCKS_PER_FILE)
+    gathered = pieces.mapInArrow(gather, from_arrow_schema(BLOCK))
+    blocks = materialize(gathered, file_rows=_BLOCKS_PER_FILE, codec=TEXT_CODEC)
     return CutFiles(blocks, materialize(_block_states(blocks, syntax)))

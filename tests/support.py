@@ -134,6 +134,11 @@ def shuffled_bytes(spark: SparkSession, build: Callable[[], DataFrame]) -> int:
     return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, build))
 
 
+def written_bytes(spark: SparkSession, build: Callable[[], DataFrame]) -> int:
+    """How many bytes tasks write to files to build a frame and compute it."""
+    return sum(stage.outputBytes() for stage in _stages_of(spark, build))
+
+
 def most_rows_per_task(spark: SparkSession, build: Callable[[], DataFrame]) -> float:
     """How many shuffled rows an average task receives in the stage where that is most."""
     return max(stage.shuffleReadRecords() / stage.numTasks() for stage in _stages_of(spark, build) if stage.numTasks())
