@@ -1,10 +1,14 @@
 """The few things that PySpark has no call for, done on whichever file system holds the path."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# Reading a footer from an object store is mostly waiting.
+_FOOTERS_AT_ONCE = 16
+
 
 def _locate(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -18,6 +22,21 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in file_system.globStatus(path) or [])
 
 
+def parquet_files(spark: SparkSession, folder: str) -> list[tuple[float, str, int]]:
+    """Each Parquet file of a folder: when it was finished in epoch seconds, its name, and its footer's row count."""
+    file_system, path = _locate(spark, folder)
+    parquet, settings = spark._jvm.org.apache.parquet, file_system.getConf()
+    util, reader, options = parquet.hadoop.util, parquet.hadoop.ParquetFileReader, parquet.HadoopReadOptions
+
+    def described(status) -> tuple[float, str, int]:
+        file = util.HadoopInputFile.fromStatus(status, settings)
+        with closing(reader.open(file, options.builder(settings, file.getPath()).build())) as footer:
+            return status.getModificationTime() / 1000, file.getPath().getName(), footer.getRecordCount()
+
+    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+        return list(pool.map(described, file_system.listStatus(path, util.HiddenFileFilter.INSTANCE)))
+
+
 def remove_on_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a folder that this run has just made removed when Spark shuts down."""
     file_system, path = _locate(spark, own_folder)

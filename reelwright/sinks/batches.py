@@ -7,20 +7,32 @@ reads its input once, however many batches there are and however the sources are
 
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelwright.filesystem import matching_paths, remove_now, remove_on_exit
+from reelwright.filesystem import matching_paths, parquet_files, remove_now, remove_on_exit
 from reelwright.functions.names import named
 from reelwright.session import changed_settings
 
 # With files of several sources open at once, a task need not sort its split by source.
 _UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
 
+_WRITTEN_BATCH = pa.schema(
+    {
+        "batch_no": pa.int64(),
+        "source": pa.string(),
+        "rows_loaded": pa.int64(),
+        "from_row": pa.int64(),
+        "to_row": pa.int64(),
+        "seconds": pa.float64(),
+    }
+)
+
 
 class Batch(NamedTuple):
     """The rows ``from_row`` up to ``to_row`` of a load: its ``files``, less ``skipped`` rows of the first.
@@ -112,21 +124,20 @@ class StagedLoad:
 
 
 def written_batches(spark: SparkSession, folder: str, started: float) -> DataFrame:
-    """The Parquet files of one write as batches, in the order in which they were finished. Reads only footers."""
-    files = (
-        spark.read.schema(StructType())
-        .parquet(folder)
-        .selectExpr("_metadata.file_path AS file", "double(_metadata.file_modification_time) AS finished")
-        .groupBy("file", "finished")
-        .agg(F.count("*").alias("rows_loaded"))
-    )
-    so_far = Window.partitionBy(F.regexp_replace("file", "[^/]+$", "")).orderBy("finished", "file")
-    to_row = F.sum("rows_loaded").over(so_far)
-    return files.select(
-        F.count("*").over(so_far).alias("batch_no"),
-        F.lit(None).cast("string").alias("source"),
-        "rows_loaded",
-        (to_row - F.col("rows_loaded")).alias("from_row"),
-        to_row.alias("to_row"),
-        F.greatest(F.col("finished") - started, F.lit(0.0)).alias("seconds"),
-    )
+    """The Parquet files of one write as batches, in the order in which they were finished. Reads only footers.
+
+    A scan would go through every row to tell which file it is in, even if it read no column.
+    """
+    files = sorted(file for file in parquet_files(spark, folder) if file[2])
+    sizes = [size for _, _, size in files]
+    ends = list(accumulate(sizes))
+    batches = {
+        "batch_no": range(1, len(files) + 1),
+        "source": [None] * len(files),
+        "rows_loaded": sizes,
+        "from_row": [end - size for end, size in zip(ends, sizes, strict=True)],
+        "to_row": ends,
+        "seconds": [max(finished - started, 0.0) for finished, _, _ in files],
+    }
+    # Going through Arrow spares starting Python workers.
+    return spark.createDataFrame(pa.table(batches, _WRITTEN_BATCH)).coalesce(1)

@@ -134,6 +134,11 @@ def shuffled_bytes(spark: SparkSession, build: Callable[[], DataFrame]) -> int:
     return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, build))
 
 
+def scanned_rows(spark: SparkSession, build: Callable[[], DataFrame]) -> int:
+    """How many rows tasks read from their sources to build a frame and compute it."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, build))
+
+
 def written_bytes(spark: SparkSession, build: Callable[[], DataFrame]) -> int:
     """How many bytes tasks write to files to build a frame and compute it."""
     return sum(stage.outputBytes() for stage in _stages_of(spark, build))

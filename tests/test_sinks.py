@@ -17,7 +17,7 @@ from reelwright.sinks.warehouse import (
     write_append,
     write_replace,
 )
-from tests.support import frame, rows
+from tests.support import frame, rows, scanned_rows
 
 
 @pytest.fixture(params=["warehouse", "database"])
@@ -116,6 +116,25 @@ def test_a_large_append_reports_batches_that_add_up(spark, warehouse):
     ]
 
 
+def test_an_append_does_not_read_back_what_it_wrote(spark, warehouse):
+    def appended():
+        write_append(spark.range(10_000, numPartitions=2), warehouse, "marks")
+        return load_progress(warehouse)
+
+    assert scanned_rows(spark, appended) < 10_100
+    assert progress(warehouse) == [(1, None, 5_000, 0, 5_000), (2, None, 5_000, 5_000, 10_000)]
+
+
+def test_null_and_repeated_rows_count_in_a_batch_but_an_empty_file_is_none(spark, warehouse):
+    marks = spark.range(6, numPartitions=2).where("id >= 3").selectExpr("bigint(NULL) AS id")
+    write_append(marks.limit(0), warehouse, "marks")
+    assert progress(warehouse) == []
+    write_append(marks, warehouse, "marks")
+    assert progress(warehouse) == [(1, None, 3, 0, 3)]
+    assert 0 <= load_progress(warehouse).first().seconds
+    assert [entry[3] for entry in audit(warehouse)] == [0, 3]
+
+
 def test_a_plain_read_never_shows_replaced_rows(spark, warehouse):
     films, marks = warehouse.table("films"), warehouse.table("marks")
     for write in (films.replace, films.replace, marks.append, marks.append):
