@@ -23,7 +23,7 @@ from reelwright.plans.movies import MOVIE_COLUMNS, build_movies, movie_changes
 from reelwright.plans.ratings import RATING_KEY, RATING_VERSION, timed_ratings
 from reelwright.plans.sketches import delivery_sketches
 from reelwright.scratch import cached, materialize, materialize_counted, release
-from reelwright.sinks.buckets import BucketedTable
+from reelwright.sinks.buckets import BucketedTable, Placed
 from reelwright.sinks.folders import KeyedTable
 from reelwright.sinks.merges import insert_missing, upsert_newer
 from reelwright.sinks.warehouse import FolderWarehouse, is_loaded, write_buckets, write_merge, write_replace
@@ -227,31 +227,37 @@ def start_following(
     _log_changes(movie_changes(movies, movies).limit(0), warehouse, version=0)
 
 
-def refresh_movies(ids: DataFrame, warehouse: FolderWarehouse) -> None:
+def refresh_movies(ids: DataFrame, warehouse: FolderWarehouse, listed_at: Placed | None = None) -> None:
     """Rebuild the films with these catalog ids from the stored sources, and log what changed.
 
     Only the buckets of those films are read, none of them is shuffled, and only those in which a film
     changes are written. The log is written first, labelled with the version of the table that it
     ``applies_to``. A run that stops anywhere and is repeated with the same ids neither loses nor doubles entries.
+
+    A caller who has just found the ids in the joinable catalog gives their keys as ``listed_at``.
     """
     films, listings = joinable_films_table(warehouse), joinable_catalog_table(warehouse)
     movies = movies_table(warehouse)
     if not movies.bucket_count():
         movies.replace_all(movies.read(), listings.bucket_count())
-    listed_at, loaded_at = listings.locate(ids.toDF("id")), movies.locate(ids.toDF("kaggle_id"))
+    found_at, loaded_at = listed_at or listings.locate(ids.toDF("id")), movies.locate(ids.toDF("kaggle_id"))
     with (
-        films.co_partitioned(films.buckets_of(listed_at)) as scraped,
-        listings.rows_at(listed_at) as listed,
+        films.co_partitioned(found_at.buckets) as scraped,
+        listings.rows_at(found_at) as listed,
         movies.rows_at(loaded_at) as old,
     ):
         changes, change_count = materialize_counted(movie_changes(old, _joined_in_place(scraped, listed)))
     if change_count:
         _log_changes(changes, warehouse, movies.version())
+        stale = loaded_at.rows.join(changes, "kaggle_id", "semi")
         written = changes.where("change_type <> 'delete'").select(*MOVIE_COLUMNS).distinct()
-        write_merge(changes.select("kaggle_id"), written, warehouse, movies)
+        # These films have just been found to differ, so the merge need not compare them again.
+        write_merge(stale, written, warehouse, movies, True)
     else:
         warehouse.publish(movies)
-    release(listed_at, loaded_at, changes)
+    release(loaded_at.rows, changes)
+    if listed_at is None:
+        release(found_at.rows)
 
 
 def apply_catalog_feed(updates: DataFrame, warehouse: FolderWarehouse, label: str | None = None) -> None:
@@ -259,9 +265,11 @@ def apply_catalog_feed(updates: DataFrame, warehouse: FolderWarehouse, label: st
     apply_catalog_updates(updates, warehouse, label)
     if follows_feeds(warehouse):
         ids = materialize(split_updates(updates)[0].select("id").distinct())
-        joinable_catalog_table(warehouse).merge(ids, _joinable_catalog(warehouse).join(ids, "id", "semi"))
-        refresh_movies(ids, warehouse)
-        release(ids)
+        listings = joinable_catalog_table(warehouse)
+        listed = listings.place(_joinable_catalog(warehouse).join(ids, "id", "semi"))
+        listings.merge(ids, listed)
+        refresh_movies(ids, warehouse, Placed(listed.rows.select("imdb_id", "id"), listed.buckets))
+        release(ids, listed.rows)
 
 
 def apply_scrape_feed(files: DataFrame, warehouse: FolderWarehouse) -> None:
@@ -269,8 +277,11 @@ def apply_scrape_feed(files: DataFrame, warehouse: FolderWarehouse) -> None:
     scraped = merge_scrape_files(files, warehouse)
     if follows_feeds(warehouse):
         joinable_films_table(warehouse).merge(scraped, current_films(warehouse).join(scraped, "imdb_id", "semi"))
-        with joinable_catalog_table(warehouse).rows_at(scraped) as listed:
-            refresh_movies(listed.select("id"), warehouse)
+        listings = joinable_catalog_table(warehouse)
+        with listings.rows_at(Placed(scraped, listings.buckets_of(scraped))) as listed:
+            listed_at = listings.place(listed.select("imdb_id", "id"))
+        refresh_movies(listed_at.rows.select("id"), warehouse, listed_at)
+        release(listed_at.rows)
 
 
 def apply_rating_feed(lines: DataFrame, warehouse: FolderWarehouse) -> None:

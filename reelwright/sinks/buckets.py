@@ -8,13 +8,15 @@ declared over the folders while a job needs it. Readers that ignore buckets open
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelwright.filesystem import make_folders
 from reelwright.functions.names import literal, named, quoted
-from reelwright.scratch import materialize, release
+from reelwright.scratch import materialize_with, release
 from reelwright.session import changed_settings
 from reelwright.sinks.folders import APPEND, BUCKET, REPLACE, FolderTable
 
@@ -22,12 +24,20 @@ from reelwright.sinks.folders import APPEND, BUCKET, REPLACE, FolderTable
 _JOIN_BY_BUCKET = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
+class Placed(NamedTuple):
+    """Materialized ``rows`` that have a table's key, and the ``buckets`` to which they belong."""
+
+    rows: DataFrame
+    buckets: list[int]
+
+
 class BucketedTable(FolderTable):
     """Rows in buckets by Spark's hash of a ``key`` that is never null. A bucket is one task's work."""
 
     def __init__(self, spark: SparkSession, path: str, key: str) -> None:
         super().__init__(spark, path)
         self.key = key
+        self._layouts: dict[str, DataFrame] = {}
 
     def bucket_count(self) -> int:
         """The number of buckets; 0 if the table was last replaced by one without any."""
@@ -38,6 +48,12 @@ class BucketedTable(FolderTable):
         found = rows.select(self._bucket(self.bucket_count())).distinct().collect()
         return sorted(bucket for (bucket,) in found)
 
+    def place(self, rows: DataFrame) -> Placed:
+        """Materialize rows with the key and any other of the table's columns, and find their buckets meanwhile."""
+        typed = rows.to(StructType([field for field in self._layout().schema if field.name in rows.columns]))
+        stored, found = materialize_with(typed, buckets=F.collect_set(self._bucket(self.bucket_count())))
+        return Placed(stored, sorted(found["buckets"]))
+
     def replace_all(self, rows: DataFrame, bucket_count: int) -> int:
         """Make ``rows`` the table, in so many buckets, and return their number."""
         return self._write_buckets(rows.repartition(bucket_count, self.key), range(bucket_count), bucket_count, REPLACE)
@@ -45,7 +61,7 @@ class BucketedTable(FolderTable):
     def declare(self, name: str, buckets: Collection[int] | None = None) -> None:
         """Enter all or some buckets, as they are now, into the catalog as an external table."""
         folders = self._bucket_folders()
-        self._create(name, self.spark.read.parquet(folders[max(folders)]), max(folders), self.path)
+        self._create(name, self._layout(), max(folders), self.path)
         wanted = range(max(folders)) if buckets is None else buckets
         if places := " ".join(f"PARTITION ({BUCKET} = {n}) LOCATION {literal(folders[n])}" for n in wanted):
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {places}")
@@ -57,38 +73,58 @@ class BucketedTable(FolderTable):
             self.declare(name, buckets)
             yield self.spark.table(name).drop(BUCKET)
 
-    def locate(self, ids: DataFrame) -> DataFrame:
-        """The keys of the stored rows that have one of ``ids``, beside that column. Reads no other column."""
-        stored = self.read().select(*map(quoted, dict.fromkeys([self.key, *ids.columns])))
-        if ids.columns == [self.key]:
-            return materialize(ids.dropna().to(stored.schema))
-        return materialize(stored.join(ids, ids.columns, "semi"))
+    def locate(self, ids: DataFrame) -> Placed:
+        """The keys of the stored rows that have one of ``ids``, beside that column. Reads no other column.
+
+        Ids that come with their key need no search, and the table is not read.
+        """
+        if self.key in ids.columns:
+            return self.place(ids.dropna())
+        stored = self.read().select(*map(quoted, [self.key, *ids.columns]))
+        return self.place(stored.join(ids, ids.columns, "semi"))
 
     @contextmanager
-    def rows_at(self, located: DataFrame) -> Iterator[DataFrame]:
+    def rows_at(self, located: Placed) -> Iterator[DataFrame]:
         """The co-partitioned rows that :meth:`locate` has found, read from their buckets only."""
-        with self.co_partitioned(self.buckets_of(located)) as stored:
-            yield stored.join(located, located.columns, "semi").select(*map(quoted, stored.columns))
+        with self.co_partitioned(located.buckets) as stored:
+            yield stored.join(located.rows, located.rows.columns, "semi").select(*map(quoted, stored.columns))
 
-    def merge(self, ids: DataFrame, rows: DataFrame) -> int:
+    def merge(self, ids: DataFrame, rows: DataFrame | Placed, all_differ: bool = False) -> int:
         """Put ``rows`` in place of the stored rows that have one of ``ids``, and return the rows written.
 
         A row may move to another key. All buckets that differ afterwards are committed together, and the
-        others are not touched, so merging the same rows again writes nothing.
+        others are not touched, so merging the same rows again writes nothing. Telling them apart takes a pass
+        over the buckets, unless the caller knows that the old and new rows ``all_differ``.
         """
-        located, incoming = self.locate(ids), materialize(rows.to(self.read().schema))
-        with self.rows_at(located) as outgoing:
-            signed = outgoing.withColumn("_sign", F.lit(-1)).unionByName(incoming.withColumn("_sign", F.lit(1)))
-            balance = signed.groupBy(*map(quoted, outgoing.columns)).agg(F.sum("_sign").alias("_sign"))
-            changed, count, written = self.buckets_of(balance.where("_sign <> 0")), self.bucket_count(), 0
+        located = self.locate(ids)
+        incoming = rows if isinstance(rows, Placed) else self.place(rows.to(self._layout().schema))
+        touched = sorted({*located.buckets, *incoming.buckets})
+        changed = touched if all_differ else self._differing(located, incoming.rows)
+        count, written = self.bucket_count(), 0
         if changed:
             with self.co_partitioned(changed) as stored:
-                kept = stored.join(located, located.columns, "anti").select(*map(quoted, stored.columns))
-                arriving = incoming.where(self._bucket(count).isin(changed)).repartition(count, self.key)
+                kept = stored.join(located.rows, located.rows.columns, "anti").select(*map(quoted, stored.columns))
+                arriving = incoming.rows.where(self._bucket(count).isin(changed)).repartition(count, self.key)
                 written = self._write_buckets(kept.union(arriving), changed, count, APPEND)
-        release(located, incoming)
+        release(located.rows)
+        if incoming is not rows:
+            release(incoming.rows)
         return written
 
+    def _differing(self, located: Placed, incoming: DataFrame) -> list[int]:
+        """The buckets in which the ``incoming`` rows are not just the stored ones that they replace."""
+        with self.rows_at(located) as outgoing:
+            signed = outgoing.withColumn("_sign", F.lit(-1)).unionByName(incoming.withColumn("_sign", F.lit(1)))
+            balance = signed.groupBy(*map(quoted, outgoing.columns)).agg(F.sum("_sign").alias("_sign"))
+            return self.buckets_of(balance.where("_sign <> 0"))
+
+    def _layout(self) -> DataFrame:
+        """The empty folder that keeps the columns. Opening it takes a job, and only a replace makes a new one."""
+        _, folder = max(self._bucket_folders().items())
+        if folder not in self._layouts:
+            self._layouts[folder] = self.spark.read.parquet(folder)
+        return self._layouts[folder]
+
     def _bucket(self, bucket_count: int) -> Column:
         key, refusal = named(self.key), F.raise_error(f"A row for {self.name} has no {self.key}.")
         return F.when(key.isNull(), refusal).otherwise(F.pmod(F.hash(key), F.lit(bucket_count)))

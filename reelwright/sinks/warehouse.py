@@ -188,9 +188,14 @@ def write_buckets(rows: DataFrame, warehouse: FolderWarehouse, table: BucketedTa
     return _record(warehouse, LoadReport(table.name, "replace", None, loaded, time.time() - started))
 
 
-def write_merge(ids: DataFrame, rows: DataFrame, warehouse: FolderWarehouse, table: BucketedTable) -> LoadReport:
-    """Put ``rows`` in place of those with ``ids``, publish the table, and record the rows that were rewritten."""
-    started, written = time.time(), table.merge(ids, rows)
+def write_merge(
+    ids: DataFrame, rows: DataFrame, warehouse: FolderWarehouse, table: BucketedTable, all_differ: bool = False
+) -> LoadReport:
+    """Put ``rows`` in place of those with ``ids``, publish the table, and record the rows that were rewritten.
+
+    If the old and new rows are known to ``all_differ``, they are not compared.
+    """
+    started, written = time.time(), table.merge(ids, rows, all_differ)
     warehouse.publish(table)
     return _record(warehouse, LoadReport(table.name, "merge", None, written, time.time() - started))
 

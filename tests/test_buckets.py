@@ -1,5 +1,6 @@
 """Bucketed tables: joins without a shuffle, and refreshes that write only what changed."""
 
+import json
 import re
 from datetime import datetime
 from pathlib import Path
@@ -21,6 +22,7 @@ from tests.support import (
     raw_frame,
     records,
     rows,
+    scanned_rows,
     shuffled_rows,
 )
 
@@ -106,3 +108,40 @@ def test_one_changed_film_is_joined_in_place_and_rewrites_one_bucket(spark, ware
     load.load_movies(pages, catalog.where("pos < 3"), warehouse)
     updates.apply_catalog_feed(update(spark, 4, 2, title="After a load"), warehouse)
     assert rows(warehouse.table(load.MOVIES).read().select("title")) == [("After a load",), ("Film 0",), ("Film 1",)]
+
+
+def test_a_feed_searches_and_compares_each_stored_table_once(spark, warehouse):
+    films = 2_000
+    catalog = raw_frame(spark, "film_catalog", [{"pos": n, **catalog_row(n)} for n in range(films + 1)])
+    updates.start_following(records(spark, *map(page, range(films))), catalog, warehouse)
+
+    def passes(apply, feed):
+        """The rows that a feed reads, in whole tables. One bucket is an eighth of one."""
+        return scanned_rows(spark, lambda: apply(feed, warehouse) or spark.range(0)) / films
+
+    # The versions are read twice, and the keys of the joinable catalog and of the movies once each.
+    assert passes(updates.apply_catalog_feed, update(spark, 1, 7, title="Renamed")) < 5
+    # The scraped films are read twice, and the keys of the movies once.
+    assert passes(updates.apply_scrape_feed, raw_frame(spark, "infobox_files", [(1, json.dumps([page(films)]))])) < 4
+    titles = warehouse.table(load.MOVIES).read().where(f"kaggle_id IN (7, {films})").select("title")
+    assert rows(titles) == [(f"Film {films}",), ("Renamed",)]
+
+
+def test_a_refresh_copes_with_repeated_ids_null_keys_and_empty_feeds(spark, warehouse):
+    listed = [catalog_row(1), catalog_row(1, imdb_id="tt0000002"), catalog_row(3), catalog_row(3), catalog_row(4)]
+    catalog = raw_frame(spark, "film_catalog", [{"pos": pos, **row} for pos, row in enumerate(listed)])
+    pages = records(spark, *map(page, range(5)))
+    updates.start_following(pages, catalog, warehouse)
+    load.load_movies(pages, catalog, warehouse)
+
+    def stored():
+        return rows(warehouse.table(load.MOVIES).read().select("kaggle_id", "imdb_id"))
+
+    updates.apply_catalog_feed(raw_frame(spark, "catalog_updates", []), warehouse)
+    updates.apply_scrape_feed(raw_frame(spark, "infobox_files", [(1, None)]), warehouse)
+    assert len(stored()) == 5
+    feed = update(spark, 1, 3, title=None).union(update(spark, 2, 4, imdb_id=None)).union(update(spark, 3, 5, id=None))
+    updates.apply_catalog_feed(feed.union(feed), warehouse)
+    assert stored() == [(1, "tt0000001"), (1, "tt0000002"), (3, "tt0000003")]
+    updates.refresh_movies(frame(spark, "id bigint", [(1,), (1,), (None,)]), warehouse)
+    assert stored() == [(1, "tt0000002"), (3, "tt0000003")]
