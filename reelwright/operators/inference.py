infer_column_types: cast a value only to a type that it is written as

Symptom: Type inference spent most of its CPU on values that are not of the type being tested.
Evidence: On 0.04 GB, the three stages that test values took 59 s of JVM CPU. Every value was cast to all four types, and each cast that fails raises and catches an exception inside Spark.
Fix: Find each value's narrowest type once, check its syntax before casting, and derive the four blocking counts from that type.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1103 -> 326 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 38 -> 7 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 4802 -> 962 s, shuffle 3.94 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 2.46 GB, longest task 90 -> 16 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 1 GB of input CPU 894 -> 315 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 30 -> 7 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.functions.conversions import convert, is_blank
+from reelwright.functions.conversions import TYPE_SYNTAX, convert, is_blank
 from reelwright.functions.names import literal, literals, named, quoted
 
 # The types from narrow to wide, with their names in Spark.
@@ -20,23 +20,39 @@ TYPES = {"boolean": "boolean", "integer": "bigint", "decimal": "double", "date":
 EMPTY, STRING = "empty", "string"
 
 _COUNTS = ("value_count", *(f"not_{name}" for name in TYPES))
+_SYNTAX = {"boolean": "(?i:true|false)"} | TYPE_SYNTAX
 
 
 def _as_type(text: Column, name: str) -> Column:
     if name == "boolean":
-        return F.regexp_extract(text, r"(?i)^ *(true|false) *\z", 1).try_cast("boolean")
+        return F.regexp_extract(text, rf"^ *({_SYNTAX[name]}) *\z", 1).try_cast("boolean")
     return convert(text, TYPES[name])
 
 
+def _is_written_as(text: Column, *names: str) -> Column:
+    return text.rlike(rf"^ *(?:{'|'.join(_SYNTAX[TYPES[name]] for name in names)}) *\z")
+
+
+def _value_type(text: Column) -> Column:
+    """The narrowest type of one value; null if it is blank.
+
+    A cast that fails costs an exception inside Spark, so only text that is written as a type is cast to it.
+    """
+    found = F.when(is_blank(text), None).when(~_is_written_as(text, *TYPES), STRING)
+    for name in TYPES:
+        found = found.when(_is_written_as(text, name) & _as_type(text, name).isNotNull(), name)
+    return found.otherwise(STRING)
+
+
 def type_evidence(cells: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """Per group: the ``value_count`` of a text column, and ``not_<type>``, the values that block each type.
 
     Surrounding spaces are ignored, and nulls and blank texts are no values.
     """
-    text = named(column)
-    is_value = ~is_blank(text)
-    blocking = (F.count_if(is_value & _as_type(text, name).isNull()).alias(f"not_{name}") for name in TYPES)
-    return cells.groupBy(*map(quoted, by)).agg(F.count_if(is_value).alias("value_count"), *blocking)
+    typed, found = cells.withColumn("_type", _value_type(named(column))), F.col("_type")
+    fitting = {name: [name] for name in TYPES} | {"decimal": ["integer", "decimal"]}
+    blocking = (F.count_if(~found.isin(fitting[name])).alias(f"not_{name}") for name in TYPES)
+    return typed.groupBy(*map(quoted, by)).agg(F.count(found).alias("value_count"), *blocking)
 
 
 def column_evidence(df: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@ from collections import defaultdict
 from datetime import date
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from reelwright.functions.conversions import convert
 from reelwright.operators import inference
 from reelwright.operators.grids import quantile_grid
 from reelwright.plans.catalog import LENIENT_TYPES, STRICT_TYPES, clean_catalog
@@ -45,6 +47,29 @@ def test_the_evidence_of_deliveries_merges_into_that_of_the_whole(spark):
     assert rows(inference.merge_evidence(later.union(earlier))) == rows(inference.column_evidence(table))
 
 
+def test_a_value_is_cast_only_to_the_types_that_it_is_written_as(spark, monkeypatch):
+    def convert_or_fail(text, kind):
+        return F.coalesce(convert(text, kind), F.raise_error("A cast failed.").cast(kind))
+
+    monkeypatch.setattr(inference, "convert", convert_or_fail)
+    values = frame(spark, "text string", [("A title",), ("true",), ("12",), ("1.5",), ("2000-01-01",), ("",)])
+    assert rows(inference.column_evidence(values)) == [("text", 5, 4, 4, 3, 4)]
+
+
+def test_the_evidence_of_odd_and_repeated_values(spark):
+    cases = {
+        (0, 0, 0, 0, 0): [None, "", "  "],
+        (1, 0, 1, 1, 1): [" tRuE ", "FALSE"],
+        (1, 1, 0, 0, 1): ["1", " +007 ", "-9223372036854775808"],
+        (1, 1, 1, 0, 1): ["9223372036854775808", "1e999", "-1.5E-3"],
+        (1, 1, 1, 1, 0): [" 2000-02-29", "0001-01-01"],
+        (1, 1, 1, 1, 1): ["\t", "1\n", "1 2", "1.", "NaN", "١٢", "falſe", "truefalse", "0000-01-01", "2001-02-29"],
+    }
+    expected = {text: tuple(2 * count for count in counts) for counts, texts in cases.items() for text in texts}
+    cells = frame(spark, "text string", [(text,) for text in expected] * 2)
+    assert {row[0]: row[1:] for row in rows(inference.type_evidence(cells, "text", by=["text"]))} == expected
+
+
 def test_inference_finds_the_types_that_the_cleaning_rules_state(spark, data_folders):
     inferred = catalog_with_inferred_types(spark, data_folders["generated"])
     clean = clean_catalog(read_table(spark, data_folders["generated"], "film_catalog"))
